@@ -1,0 +1,214 @@
+"""Class-weighted training with MLlib on a prepared table that has a label and a ``split``."""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    ProbabilisticClassificationModel,
+)
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from creditloom.errors import require_columns
+from creditloom.functions import sql
+from creditloom.models.trees import Tree
+from creditloom.operators.sampling import SEED, TRAIN, VALIDATION
+from creditloom.sources.schemas import LABEL
+from creditloom.sources.storage import scratch_folder
+
+MAX_BINS = 64
+_ROWS_PER_TASK = 10_000
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Settings of a boosted model. Training stops after ``patience`` rounds without a better validation loss."""
+
+    rounds: int = 300
+    learning_rate: float = 0.05
+    patience: int = 30
+    max_depth: int = 5
+    min_leaf_rows: int = 20
+
+
+STANDARD_BOOSTING = Boosting()
+THOROUGH_BOOSTING = Boosting(rounds=500, patience=50)
+FAST_BOOSTING = Boosting(learning_rate=0.1)
+
+
+class Stop(NamedTuple):
+    """Where early stopping ends: the ``best`` round and the ``last`` one run, counted from 1."""
+
+    best: int
+    last: int
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """The ``trees`` up to the best round, and the weighted mean log loss of every round that was run."""
+
+    trees: list[Tree]
+    train_losses: list[float]
+    validation_losses: list[float]
+
+
+def class_weights(sizes: DataFrame) -> DataFrame:
+    """Add to the training count ``n`` of each class its ``share`` and two weights against the imbalance.
+
+    With ``balanced_weight`` all classes weigh the same and the total stays n; ``boosting_weight`` leaves good
+    loans at 1 and raises defaults to match them.
+    """
+    return sizes.selectExpr(
+        LABEL,
+        "n",
+        "n / sum(n) OVER () AS share",
+        "sum(n) OVER () / (count(*) OVER () * n) AS balanced_weight",
+        f"IF({LABEL} = 1, sum(IF({LABEL} = 0, n, 0)) OVER () / n, 1D) AS boosting_weight",
+    )
+
+
+class TrainingData:
+    """A prepared table with MLlib's ``vector``, the ``features`` struct and both class weights on every row."""
+
+    def __init__(self, prepared: DataFrame, features: Sequence[str]) -> None:
+        require_columns(prepared, LABEL, "split", *features)
+        sizes = prepared.where(f"split = '{TRAIN}'").groupBy(LABEL).agg(F.expr("count(*) AS n"))
+        classes = class_weights(sizes).collect()
+        if not classes or not features:
+            raise ValueError("there is nothing to train on: no training loans, or no usable feature")
+        weights = [
+            f"coalesce(try_element_at({sql.literal({c[LABEL]: c[name] for c in classes})}, {LABEL}), 1D) AS {name}"
+            for name in ("balanced_weight", "boosting_weight")
+        ]
+        rows = prepared.selectExpr("*", *weights, f"struct({', '.join(map(sql.quoted, features))}) AS features")
+        self.features = list(features)
+        self.n_train = sum(row.n for row in classes)
+        self.rows = VectorAssembler(inputCols=self.features, outputCol="vector").transform(rows)
+
+    def part(self, split: str) -> DataFrame:
+        """The rows of one split."""
+        return self.rows.where(f"split = '{split}'")
+
+    def training_rows(self) -> DataFrame:
+        """What a learner reads. MLlib caches it in these partitions, so a table of few files is spread first."""
+        rows = self.part(TRAIN).select("vector", LABEL, "balanced_weight", "boosting_weight")
+        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(self.n_train / _ROWS_PER_TASK))
+        return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
+
+
+def fit_logistic(data: TrainingData, max_iterations: int = 1000) -> LogisticRegressionModel:
+    """Minimise the balanced sum of log losses plus half the squared coefficients of the unscaled features."""
+    learner = LogisticRegression(
+        featuresCol="vector",
+        labelCol=LABEL,
+        weightCol="balanced_weight",
+        # MLlib averages the loss over weights that sum to the number of rows.
+        regParam=1 / data.n_train,
+        standardization=False,
+        maxIter=max_iterations,
+    )
+    return learner.fit(data.training_rows())
+
+
+def fit_tree(data: TrainingData, max_depth: int = 10) -> DecisionTreeClassificationModel:
+    """Fit one balanced decision tree by Gini impurity; it reports the ``leaf`` of each row that it scores."""
+    learner = DecisionTreeClassifier(
+        featuresCol="vector",
+        labelCol=LABEL,
+        weightCol="balanced_weight",
+        leafCol="leaf",
+        maxDepth=max_depth,
+        maxBins=MAX_BINS,
+        seed=SEED,
+    )
+    return learner.fit(data.training_rows())
+
+
+def with_baseline_pd(rows: DataFrame, model: ProbabilisticClassificationModel) -> DataFrame:
+    """Add the ``pd`` of a logistic or tree baseline to rows of ``TrainingData``."""
+    return model.transform(rows).withColumn("pd", vector_to_array("probability")[1])
+
+
+def early_stop(losses: Sequence[float], patience: int) -> Stop:
+    """Go through the rounds until one lies ``patience`` after the best so far; ties keep the earlier best."""
+    best = 1
+    for current, loss in enumerate(losses, 1):
+        if loss < losses[best - 1]:
+            best = current
+        if current - best >= patience:
+            return Stop(best, current)
+    return Stop(best, len(losses))
+
+
+def fit_boosted(data: TrainingData, settings: Boosting = STANDARD_BOOSTING) -> BoostedModel:
+    """Boost trees on the training loans, stop early on the validation loans and keep the best round.
+
+    MLlib can neither wait for a loss to improve nor continue a model. It does grow the same trees from the same
+    seed, so a short run is tried first and lengthened only if its validation curve has not reached the stop.
+    """
+    learner = GBTClassifier(
+        featuresCol="vector",
+        labelCol=LABEL,
+        weightCol="boosting_weight",
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        maxBins=MAX_BINS,
+        minInstancesPerNode=min(settings.min_leaf_rows, max(data.n_train // 10, 1)),
+        seed=SEED,
+    )
+    training, validation = data.training_rows(), data.part(VALIDATION)
+    if validation.isEmpty():
+        raise ValueError("early stopping needs validation loans, and there are none")
+    rounds = min(settings.patience + round(3 / settings.learning_rate), settings.rounds)
+    while True:
+        model = learner.setMaxIter(rounds).fit(training)
+        losses = _log_losses(model, validation)
+        stop = early_stop(losses, settings.patience)
+        if stop.last - stop.best >= settings.patience or rounds == settings.rounds:
+            break
+        rounds = min(2 * rounds, settings.rounds)
+    trees = _export_trees(training.sparkSession, model, data.features, stop.best)
+    return BoostedModel(trees, _log_losses(model, training)[: stop.last], losses[: stop.last])
+
+
+def _log_losses(model: GBTClassificationModel, rows: DataFrame) -> list[float]:
+    """MLlib reports the deviance, which is twice the log loss."""
+    return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
+
+
+def _export_trees(spark: SparkSession, model: GBTClassificationModel, features: Sequence[str], n: int) -> list[Tree]:
+    """The first ``n`` trees, from MLlib's saved node table: the only place with the rows of each leaf."""
+    folder = f"{scratch_folder(spark)}/model"
+    model.save(folder)
+    nodes: list[dict[int, Row]] = [{} for _ in range(n)]
+    for tree_id, node in spark.read.parquet(f"{folder}/data").where(f"treeID < {n}").collect():
+        nodes[tree_id][node.id] = node
+    # MLlib's weighted trees add up to half the log-odds.
+    scales = [2 * weight for weight in model.treeWeights]
+    return [_as_tree(tree_id + 1, nodes[tree_id], scales[tree_id], features) for tree_id in range(n)]
+
+
+def _as_tree(tree_id: int, nodes: Mapping[int, Row], scale: float, features: Sequence[str]) -> Tree:
+    splits = [node for _, node in sorted(nodes.items()) if node.leftChild >= 0]
+    leaves = [node for _, node in sorted(nodes.items()) if node.leftChild < 0]
+    child = {node.id: i for i, node in enumerate(splits)} | {node.id: -i - 1 for i, node in enumerate(leaves)}
+    return Tree(
+        tree_id,
+        split_feature=[features[node.split.featureIndex] for node in splits],
+        threshold=[node.split.leftCategoriesOrThreshold[0] for node in splits],
+        split_gain=[node.gain * node.impurityStats[0] for node in splits],
+        left_child=[child[node.leftChild] for node in splits],
+        right_child=[child[node.rightChild] for node in splits],
+        leaf_value=[scale * node.prediction for node in leaves],
+        leaf_count=[node.rawCount for node in leaves],
+    )
