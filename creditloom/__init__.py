@@ -1,3 +1,10 @@
 """Retail-loan default analytics on Spark: profile a book, prepare it, train, score and explain."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The little Python that runs in tasks travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,14 +3,26 @@
 from pyspark.sql import DataFrame
 
 
-class MissingInputError(FileNotFoundError):
+class InputError(Exception):
+    """A job was given something that it cannot work with; the message says what."""
+
+
+class MissingInputError(InputError, FileNotFoundError):
     """A table or model bundle that a job needs does not exist, or was never completely written."""
 
 
-class MissingColumnError(ValueError):
+class MissingColumnError(InputError, ValueError):
     """A table lacks a column that a job cannot do without."""
 
 
+class InvalidSettingError(InputError, ValueError):
+    """A job's parameter lies outside what the lending policy or the method allows."""
+
+
+class TooFewLoansError(InputError, ValueError):
+    """The book leaves a learner without training loans, validation loans or features."""
+
+
 def require_columns(df: DataFrame, *columns: str) -> None:
     """Raise MissingColumnError unless ``df`` has all ``columns``."""
     absent = [column for column in columns if column not in df.columns]

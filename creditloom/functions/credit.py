@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creditloom.errors import InvalidSettingError
+
 # Loan statuses that count as a default, and the early arrears that the broad definition adds.
 DEFAULT_STATUSES = (
     "Charged Off",
@@ -97,11 +99,16 @@ def expected_loss(pd: Column, exposure: Column) -> Column:
     return pd * LOSS_GIVEN_DEFAULT * exposure
 
 
-def is_approved(pd: Column, threshold: float = APPROVAL_THRESHOLD) -> Column:
-    """Whether the risk is strictly below the threshold, which must lie in the policy's range."""
+def check_threshold(threshold: float) -> None:
+    """Raise InvalidSettingError unless the approval threshold lies in the policy's range."""
     lowest, highest = THRESHOLD_PERCENTS[0] / 100, THRESHOLD_PERCENTS[-1] / 100
     if not lowest <= threshold <= highest:
-        raise ValueError(f"the approval threshold must be between {lowest} and {highest}, not {threshold}")
+        raise InvalidSettingError(f"the approval threshold must be between {lowest} and {highest}, not {threshold}")
+
+
+def is_approved(pd: Column, threshold: float = APPROVAL_THRESHOLD) -> Column:
+    """Whether the risk is strictly below the threshold."""
+    check_threshold(threshold)
     return pd < threshold
 
 

@@ -8,7 +8,7 @@ import math
 import re
 from collections.abc import Iterable, Mapping
 
-_PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _.,:+<()/-]*")
+_PLAIN_TEXT = re.compile(r"[^'\"\\$]*")
 
 
 def quoted(column: str) -> str:
@@ -37,6 +37,11 @@ def number(column: str) -> str:
     return f"nanvl(CAST({quoted(column)} AS DOUBLE), CAST(NULL AS DOUBLE))"
 
 
+def numbers(columns: Iterable[str]) -> str:
+    """Numeric columns, of which there may be none, as one array of doubles."""
+    return f"CAST(array({', '.join(f'double({quoted(column)})' for column in columns)}) AS ARRAY<DOUBLE>)"
+
+
 def value_or_null(column: str, data_type: str) -> str:
     """A column of any type with NaN turned into null, keeping its type."""
     if data_type in ("double", "float"):

@@ -1,12 +1,11 @@
 """The model bundle: all that scoring needs, as a folder of Parquet tables that is published as one unit."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.models.trees import TREES_SCHEMA, Tree, split_totals
+from creditloom.models.trees import TREES_SCHEMA, Ensemble, Tree
 from creditloom.operators.preparation import Preparation
 from creditloom.session import concurrently
 from creditloom.sources.storage import exists, new_version, read_table, resolve
@@ -21,27 +20,25 @@ class Bundle:
     """Boosted trees, the preparation that they were trained behind, and their metrics on the test loans."""
 
     preparation: Preparation
-    trees: Sequence[Tree]
+    ensemble: Ensemble
     metrics: Mapping[str, float | None] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
         """Load the bundle published at ``path``, or the model tables that lie directly in that folder."""
         folder = resolve(spark, path, "model bundle")
-        trees = read_table(spark, f"{folder}/{TREES_TABLE}", TREES_SCHEMA, "model bundle")
-        metrics = f"{folder}/{METRICS_TABLE}"
-        return cls(
-            *concurrently(
-                spark,
-                lambda: Preparation.load(spark, folder),
-                lambda: sorted(Tree(*row) for row in trees.collect()),
-                lambda: dict(read_table(spark, metrics, METRICS_SCHEMA).collect()) if exists(spark, metrics) else {},
-            )
+        tree_table = read_table(spark, f"{folder}/{TREES_TABLE}", TREES_SCHEMA, "model bundle")
+        preparation, trees, metrics = concurrently(
+            spark,
+            lambda: Preparation.load(spark, folder),
+            lambda: sorted(Tree(*row) for row in tree_table.collect()),
+            lambda: _read_metrics(spark, f"{folder}/{METRICS_TABLE}"),
         )
+        return cls(preparation, Ensemble(preparation.names, trees), metrics)
 
     def publish(self, spark: SparkSession, path: str) -> None:
         """Replace the bundle at ``path``. Until every table is written, readers get the earlier one."""
-        trees = small_frame(spark, self.trees, TREES_SCHEMA).coalesce(1)
+        trees = small_frame(spark, self.ensemble.trees, TREES_SCHEMA).coalesce(1)
         metrics = small_frame(spark, self.metrics.items(), METRICS_SCHEMA).coalesce(1)
         with new_version(spark, path) as folder:
             concurrently(
@@ -51,12 +48,11 @@ class Bundle:
                 lambda: metrics.write.parquet(f"{folder}/{METRICS_TABLE}"),
             )
 
-    @property
-    def base_value(self) -> float:
-        """The margin expected when no feature is known; contributions lead from here to a row's margin."""
-        return sum((fmean(tree.leaf_value, tree.leaf_count) for tree in self.trees), 0.0)
-
     def importance(self, spark: SparkSession) -> DataFrame:
         """Each feature's ``split_count`` and ``total_gain`` over all trees."""
-        totals = split_totals(self.trees, self.preparation.names)
-        return small_frame(spark, totals, "feature string, split_count bigint, total_gain double")
+        return small_frame(spark, self.ensemble.split_totals(), "feature string, split_count bigint, total_gain double")
+
+
+def _read_metrics(spark: SparkSession, path: str) -> dict[str, float | None]:
+    """A model that was trained elsewhere may come without metrics."""
+    return dict(read_table(spark, path, METRICS_SCHEMA).collect()) if exists(spark, path) else {}

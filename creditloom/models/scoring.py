@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from creditloom.functions import credit, sql
 from creditloom.models import shapley
 from creditloom.models.bundle import Bundle
-from creditloom.models.trees import Tree, margin
+from creditloom.models.trees import Ensemble
 from creditloom.operators.features import with_label
 from creditloom.operators.forms import ASSUMED_TEXT, as_loans
+from creditloom.sources.schemas import LABEL
 from creditloom.sources.tables import read_loans
 
+# Scored loans in the columns that the metrics take.
+LABELLED_SCORE = (f"{LABEL} AS label", "pd AS score")
 
-def with_pd(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+
+def with_pd(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     """Add ``margin`` and ``pd``, the probability of default, to rows that have their ``features``."""
-    return rows.withColumn("margin", margin(trees)).withColumn("pd", credit.probability(F.col("margin")))
+    return rows.withColumn("margin", ensemble.margin()).withColumn("pd", credit.probability(F.col("margin")))
 
 
 def score_loans(loans: DataFrame, bundle: Bundle) -> DataFrame:
     """Add ``features``, ``margin`` and ``pd`` to raw loans."""
-    return with_pd(bundle.preparation.with_features(loans, "loan_id"), bundle.trees)
+    return with_pd(bundle.preparation.with_features(loans, "loan_id"), bundle.ensemble)
 
 
 def scored_book(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
@@ -32,7 +36,7 @@ def scored_book(spark: SparkSession, data_dir: str, bundle: str | None = None) -
 def score_submissions(submissions: DataFrame, bundle: Bundle) -> DataFrame:
     """Add ``features``, ``margin`` and ``pd`` to submitted forms."""
     prepared = bundle.preparation.with_features(as_loans(submissions), "submission_id", ASSUMED_TEXT)
-    return with_pd(prepared, bundle.trees)
+    return with_pd(prepared, bundle.ensemble)
 
 
 def decisions(scored: DataFrame, threshold: float = credit.APPROVAL_THRESHOLD, keep: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +55,7 @@ def decisions(scored: DataFrame, threshold: float = credit.APPROVAL_THRESHOLD, k
 
 def with_contributions(scored: DataFrame, bundle: Bundle) -> DataFrame:
     """Add ``contributions``: how far each feature, in the bundle's order, moves the row's log-odds."""
-    return scored.withColumn("contributions", shapley.contributions(bundle.trees))
+    return scored.withColumn("contributions", shapley.contributions(bundle.ensemble))
 
 
 def contribution_rows(scored: DataFrame, bundle: Bundle, keep: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +65,7 @@ def contribution_rows(scored: DataFrame, bundle: Bundle, keep: Sequence[str] = (
         *keep,
         f"{sql.literal(bundle.preparation.names)}[slot] AS feature",
         "contribution",
-        f"{sql.literal(bundle.base_value)} AS base_value",
+        f"{sql.literal(bundle.ensemble.base_value)} AS base_value",
     )
 
 
@@ -70,12 +74,9 @@ def top_factors(bundle: Bundle, k: int, by_size: bool) -> Column:
 
     Ties go by name. The sorting happens inside the row, so no rows are multiplied or shuffled for it.
     """
-    factors = ", ".join(
-        f"named_struct('rank', -{'abs' if by_size else ''}(contributions[{slot}]), "
-        f"'feature', {sql.literal(name)}, 'contribution', contributions[{slot}])"
-        for slot, name in enumerate(bundle.preparation.names)
-    )
-    return F.expr(f"slice(sort_array(array({factors})), 1, {k})")
+    ranks = f"transform(contributions, contribution -> -{'abs' if by_size else ''}(contribution))"
+    factors = f"sort_array(arrays_zip({ranks}, {sql.literal(bundle.preparation.names)}, contributions))"
+    return F.expr(f"slice({factors}, 1, {k})").cast("array<struct<rank: double, feature: string, contribution: double>>")
 
 
 def explained_rejections(scored: DataFrame, bundle: Bundle, threshold: float, reasons: int) -> DataFrame:

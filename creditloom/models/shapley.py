@@ -6,21 +6,16 @@ So the contributions of neighbouring leaves are tabulated once for every combina
 explaining a row takes comparisons and table lookups. Rows are explained where they are, without a shuffle.
 """
 
-import sys
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.models.trees import Tree, feature_values
-
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from creditloom.models.trees import Ensemble, Tree
 
 # Leaves share a table while it needs at most this many splits. Deeper leaves get their own, and beyond the
 # second limit they are computed from the rows directly.
@@ -50,15 +45,16 @@ class _Block(NamedTuple):
     tables: dict[str, np.ndarray] | None
 
 
-def contributions(trees: Sequence[Tree], features: str = "features") -> Column:
-    """An array with the contribution of each field of the ``features`` struct."""
+def contributions(ensemble: Ensemble) -> Column:
+    """An array with the contribution of each element of a row's ``features``."""
+    trees = ensemble.trees
     widest = max((len(set(tree.split_feature)) for tree in trees), default=0)
     rules = {count: np.polynomial.legendre.leggauss((count + 1) // 2) for count in range(1, widest + 1)}
     blocks = [list(_blocks(tree, rules)) for tree in trees]
 
     @F.arrow_udf("array<double>")
     def tree_contributions(batch: pa.Array) -> pa.Array:
-        values = feature_values(batch)
+        values = ensemble.values_of(batch)
         totals = {feature: np.zeros(len(batch)) for feature in values}
         for tree, tree_blocks in zip(trees, blocks):
             went_left = {split: tree.goes_left(split, values) for split in range(len(tree.threshold))}
@@ -69,7 +65,7 @@ def contributions(trees: Sequence[Tree], features: str = "features") -> Column:
         return pa.ListArray.from_arrays(offsets, np.column_stack(list(totals.values())).ravel())
 
     # The result is repeatable; the mark only stops Spark from explaining again inside pushed-down filters.
-    return tree_contributions.asNondeterministic()(features)
+    return tree_contributions.asNondeterministic()("features")
 
 
 def _leaves(tree: Tree) -> list[_Leaf]:

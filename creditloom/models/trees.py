@@ -1,22 +1,20 @@
-"""Boosted trees as Spark expressions over the ``features`` struct of a preparation.
+"""Boosted trees, applied to the ``features`` array of a preparation.
 
-The trees are walked in Arrow batches with NumPy, all rows of a batch at once. Written as nested SQL conditions
-they score about as fast per row, but outgrow the JVM's limit on generated methods and take seconds to plan.
+The trees are walked with NumPy, all rows of an Arrow batch at once. Written as nested SQL conditions, a hundred
+trees outgrow the JVM's limit on compiled methods and score ten times slower.
 """
 
-import sys
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from creditloom.functions.batches import as_matrix
 
 TREES_SCHEMA = """tree_id bigint, split_feature array<string>, threshold array<double>, split_gain array<double>,
     left_child array<int>, right_child array<int>, leaf_value array<double>, leaf_count array<bigint>"""
@@ -46,61 +44,70 @@ class Tree(NamedTuple):
     def predict(self, values: Mapping[str, np.ndarray]) -> np.ndarray:
         """The value of the leaf that each row reaches."""
         leaf_type = np.min_scalar_type(-len(self.leaf_value)).type
+        return np.take(self.leaf_value, self._leaves_reached(self.root, values, leaf_type))
 
-        def leaves(node: int) -> np.ndarray:
-            if node < 0:
-                return leaf_type(-node - 1)
-            left, right = leaves(self.left_child[node]), leaves(self.right_child[node])
-            # Arithmetic on small integers is several times faster than np.where, which branches.
-            return right + self.goes_left(node, values).view(np.int8) * (left - right)
+    def _leaves_reached(self, node: int, values: Mapping[str, np.ndarray], leaf_type: type) -> np.ndarray:
+        if node < 0:
+            return leaf_type(-node - 1)
+        left = self._leaves_reached(self.left_child[node], values, leaf_type)
+        right = self._leaves_reached(self.right_child[node], values, leaf_type)
+        # Arithmetic on small integers is several times faster than np.where, which branches.
+        return right + self.goes_left(node, values).view(np.int8) * (left - right)
 
-        return np.take(self.leaf_value, leaves(self.root))
 
+class Ensemble(NamedTuple):
+    """Trees whose leaves add up to the log-odds of default, and the names of the ``features`` array's elements."""
 
-def feature_values(features: pa.StructArray) -> dict[str, np.ndarray]:
-    """A batch of the ``features`` struct as one array per feature."""
-    return {field.name: column.to_numpy() for field, column in zip(features.type, features.flatten())}
+    features: Sequence[str]
+    trees: Sequence[Tree]
 
+    @property
+    def base_value(self) -> float:
+        """The margin expected when no feature is known; contributions lead from here to a row's margin."""
+        return sum((fmean(tree.leaf_value, tree.leaf_count) for tree in self.trees), 0.0)
 
-def margin(trees: Sequence[Tree], features: str = "features") -> Column:
-    """The log-odds of default: the leaves reached, added in tree order."""
-
-    @F.arrow_udf("double")
-    def tree_margin(batch: pa.Array) -> pa.Array:
-        values, total = feature_values(batch), np.zeros(len(batch))
-        for tree in trees:
-            total += tree.predict(values)
-        return pa.array(total)
-
-    # The result is repeatable; the mark only stops Spark from scoring again inside pushed-down filters.
-    return tree_margin.asNondeterministic()(features)
-
+    def values_of(self, vectors: pa.ListArray) -> dict[str, np.ndarray]:
+        """A batch of the ``features`` column as one array per feature."""
+        return dict(zip(self.features, as_matrix(vectors, len(self.features))))
 
-def staged_log_loss(rows: DataFrame, trees: Sequence[Tree], label: str) -> DataFrame:
-    """The mean ``log_loss`` of the first ``round`` trees, for every round, from one pass over ``rows``."""
+    def margin(self) -> Column:
+        """A row's log-odds of default: the leaves that it reaches, added in tree order."""
 
-    def partition_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        losses, n = np.zeros(len(trees)), 0
-        for batch in batches:
-            values, total = feature_values(batch["features"]), np.zeros(len(batch))
-            against = np.where(batch[label].to_numpy() == 1, -1.0, 1.0)
-            n += len(batch)
-            for index, tree in enumerate(trees):
+        @F.arrow_udf("double")
+        def tree_margin(vectors: pa.Array) -> pa.Array:
+            values, total = self.values_of(vectors), np.zeros(len(vectors))
+            for tree in self.trees:
                 total += tree.predict(values)
-                losses[index] += np.maximum(against * total, 0).sum() + np.log1p(np.exp(-np.abs(total))).sum()
-        if n:
-            rounds = np.arange(1, len(trees) + 1, dtype=np.int32)
-            yield pa.record_batch({"round": rounds, "loss": losses, "n": np.full(len(trees), n)})
-
-    partial = rows.select("features", label).mapInArrow(partition_losses, "round int, loss double, n bigint")
-    return partial.groupBy("round").agg(F.expr("sum(loss) / sum(n) AS log_loss"))
-
-
-def split_totals(trees: Sequence[Tree], features: Sequence[str]) -> list[tuple[str, int, float]]:
-    """Each feature with its number of splits and their summed gain."""
-    counts, gains = Counter(), Counter()
-    for tree in trees:
-        for feature, gain in zip(tree.split_feature, tree.split_gain):
-            counts[feature] += 1
-            gains[feature] += gain
-    return [(feature, counts[feature], float(gains[feature])) for feature in features]
+            return pa.array(total)
+
+        # The result is repeatable; the mark only stops Spark from scoring again inside pushed-down filters.
+        return tree_margin.asNondeterministic()("features")
+
+    def staged_log_loss(self, rows: DataFrame, label: str, weight: Column) -> list[float]:
+        """The weighted mean log loss of the first tree, the first two and so on, from one pass over ``rows``."""
+
+        def partition_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            losses, total_weight = np.zeros(len(self.trees)), np.zeros(len(self.trees))
+            for batch in batches:
+                values, margin = self.values_of(batch["features"]), np.zeros(len(batch))
+                labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+                total_weight += weights.sum()
+                for index, tree in enumerate(self.trees):
+                    margin += tree.predict(values)
+                    log_loss = np.maximum(margin, 0) - labels * margin + np.log1p(np.exp(-np.abs(margin)))
+                    losses[index] += weights @ log_loss
+            yield pa.record_batch({"tree": np.arange(len(losses)), "loss": losses, "weight": total_weight})
+
+        inputs = rows.select("features", F.col(label).cast("double").alias("label"), weight.alias("weight"))
+        partial = inputs.mapInArrow(partition_losses, "tree bigint, loss double, weight double").where("weight > 0")
+        means = partial.groupBy("tree").agg(F.sum("loss") / F.sum("weight"))
+        return [loss for _, loss in sorted(means.collect())]
+
+    def split_totals(self) -> list[tuple[str, int, float]]:
+        """Each feature with its number of splits and their summed gain."""
+        counts, gains = Counter(), Counter()
+        for tree in self.trees:
+            for feature, gain in zip(tree.split_feature, tree.split_gain):
+                counts[feature] += 1
+                gains[feature] += gain
+        return [(feature, counts[feature], float(gains[feature])) for feature in self.features]

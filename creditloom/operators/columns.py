@@ -25,8 +25,7 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Iterable[str] = ()) -> DataFrame:
     """One row per present number: ``slot``, the column's place in ``columns``, and ``value`` as a double."""
-    values = ", ".join(f"CAST({sql.quoted(column)} AS DOUBLE)" for column in columns)
-    melted = df.selectExpr(*keep, f"posexplode(CAST(array({values}) AS ARRAY<DOUBLE>)) AS (slot, value)")
+    melted = df.selectExpr(*keep, f"posexplode({sql.numbers(columns)}) AS (slot, value)")
     return melted.where("value IS NOT NULL AND NOT isnan(value)")
 
 

@@ -5,20 +5,16 @@ pair. So each task reduces its rows to one set of centred sums per pair, with a
 merges those sums. The table is read once and none of its rows is shuffled.
 """
 
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
-
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from creditloom.functions.batches import as_matrix
 
 HIGH_CORRELATION = 0.8
 
@@ -29,9 +25,10 @@ _CANCELLATION = 1e-4
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``correlation`` for each pair ``feature_a`` <= ``feature_b``; null if a side is constant."""
     names = sorted(columns)
-    partial = df.selectExpr(*(f"double({sql.quoted(c)}) AS c{i}" for i, c in enumerate(names)))
+    vectors = df.selectExpr(f"{sql.numbers(names)} AS numbers")
+    partial = vectors.mapInArrow(lambda batches: _partition_sums(batches, len(names)), _SUMS)
     # Means are taken relative to one task's, so that a constant column keeps a spread of exactly zero.
-    shifted = partial.mapInArrow(_partition_sums, _SUMS).selectExpr(
+    shifted = partial.selectExpr(
         "*", *(f"mean_{s} - min(IF(n > 0, mean_{s}, NULL)) OVER (PARTITION BY a, b) AS shift_{s}" for s in "ab")
     )
 
@@ -67,8 +64,8 @@ def linked_groups(columns: Sequence[str], links: Iterable[tuple[str, str]]) -> d
     return {column: sorted(members, key=columns.index) for column, members in groups.items()}
 
 
-def _partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns]) for batch in batches)
+def _partition_sums(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    blocks = (as_matrix(batch["numbers"], width) for batch in batches)
     sums = (_block_sums(block) for block in blocks if block.size)
     first = next(sums, None)
     if first is None:

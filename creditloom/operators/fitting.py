@@ -5,6 +5,7 @@ text columns only to drop them again. Instead, the statistics of later steps are
 values: clipping limits from order statistics, and a text feature's codes, median and variance from its counts.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -27,6 +28,8 @@ from creditloom.sources.schemas import ID_COLUMNS, LABEL, OUTCOME_COLUMNS
 from creditloom.sources.storage import materialize
 from creditloom.sources.tables import small_frame
 
+log = logging.getLogger(__name__)
+
 # Added by this library's own jobs; like ids, they are never features.
 _BOOKKEEPING = (LABEL, "split", "action", "record_id", "file_name", "exported_at")
 
@@ -54,6 +57,9 @@ def fit_preparation(loans: DataFrame, recipe: Recipe) -> Preparation:
         lambda: _fit_text(candidates, texts, total, recipe),
     )
     features = sorted([*number_features, *text_part.features], key=lambda f: candidates.columns.index(f.name))
+    flat = sorted(present.keys() - {feature.name for feature in features})
+    sparse = sorted(set(candidates.columns) - present.keys())
+    log.info("fitted %d features on %d loans; dropped as sparse: %s; as flat: %s", len(features), total, sparse, flat)
     return replace(text_part, features=tuple(features))
 
 

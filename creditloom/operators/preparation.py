@@ -7,12 +7,12 @@ lookup per large dictionary, and works on streams too.
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
 from creditloom.operators.codebook import Codebook, code_column
-from creditloom.operators.columns import nan_to_null
+from creditloom.operators.columns import nan_to_null, slot_name
 from creditloom.operators.features import RATIOS, with_ratios
 from creditloom.session import concurrently
 from creditloom.sources.storage import new_version, read_table, resolve
@@ -42,6 +42,12 @@ class Feature:
     default_category: str | None = None
     unseen_value: float | None = None
 
+    def raw(self) -> tuple[str, str]:
+        """SQL for the input's number before filling and clipping, which for text is its code, and for its text."""
+        if self.kind == NUMBER:
+            return sql.number(self.name), "NULL"
+        return sql.quoted(code_column(self.name)), sql.quoted(self.name)
+
     def cleaned(self) -> str:
         """SQL for the numeric column of this name, filled and then kept within the limits."""
         filled = f"coalesce({sql.number(self.name)}, {sql.literal(self.fill_value)})"
@@ -67,50 +73,61 @@ class Preparation:
 
     def transform(self, rows: DataFrame, keep: Sequence[str], assumed: Mapping[str, str] | None = None) -> DataFrame:
         """The ``keep`` columns, of which the first is the row id, and one double column per feature."""
-        rows = self._with_inputs(rows, keep[0], assumed)
-        return rows.selectExpr(*keep, *self._named_values(rows))
+        inputs = self._with_inputs(rows, keep[0], assumed)
+        values = zip(self._values(inputs), map(sql.quoted, self.names))
+        return inputs.selectExpr(*keep, *(f"{value} AS {name}" for value, name in values))
 
     def with_features(self, rows: DataFrame, row_id: str, assumed: Mapping[str, str] | None = None) -> DataFrame:
-        """Add the struct ``features`` and leave the raw columns beside it."""
+        """Add the array ``features`` and leave the raw columns beside it."""
         inputs = self._with_inputs(rows, row_id, assumed)
-        features = f"struct({', '.join(self._named_values(inputs))}) AS features"
-        return inputs.selectExpr(*map(sql.quoted, rows.columns), features)
+        return inputs.selectExpr(*map(sql.quoted, rows.columns), self._vector(inputs))
 
     def trace(self, rows: DataFrame, row_id: str, assumed: Mapping[str, str] | None = None) -> DataFrame:
-        """One row per row id and feature, with its ``value``, its ``origin`` and any ``unseen_text``.
+        """One row per row id and feature, with its ``value``, its ``origin`` and, for a text feature, the ``text``.
 
         The origin is "absent" (no such column), "filled", "unseen", "below" or "above" a limit, or "given".
         """
-        rows = self._with_inputs(rows, row_id, assumed)
-        entries = []
-        for feature in self.features:
-            is_given = feature.name in rows.columns
-            origin = _origin(feature) if is_given else "'absent'"
-            text = sql.quoted(feature.name) if is_given and feature.kind == TEXT else "string(NULL)"
-            entries.append(f"{sql.literal(feature.name)}, {self._value(feature, is_given)}, {origin}, {text}")
-        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (feature, value, origin, text)"
-        return rows.selectExpr(row_id, stacked).selectExpr(
-            row_id, "feature", "value", "origin", "IF(origin = 'unseen', text, NULL) AS unseen_text"
+        inputs = self._with_inputs(rows, row_id, assumed)
+        is_given = [name in inputs.columns for name in self.names]
+        numbers, texts = zip(*(f.raw() if given else ("NULL", "NULL") for f, given in zip(self.features, is_given)))
+        vectors = inputs.selectExpr(
+            row_id,
+            self._vector(inputs),
+            f"CAST(array({', '.join(texts)}) AS ARRAY<STRING>) AS texts",
+            f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>) AS numbers",
+        )
+        origin = f"""CASE
+            WHEN NOT {sql.literal(is_given)}[slot] THEN 'absent'
+            WHEN number IS NULL THEN IF(texts[slot] IS NULL, 'filled', 'unseen')
+            WHEN number < {sql.literal([f.lower_limit for f in self.features])}[slot] THEN 'below'
+            WHEN number > {sql.literal([f.upper_limit for f in self.features])}[slot] THEN 'above'
+            ELSE 'given' END"""
+        return vectors.selectExpr("*", "posexplode(numbers) AS (slot, number)").selectExpr(
+            row_id,
+            f"{slot_name(self.names)} AS feature",
+            "features[slot] AS value",
+            f"{origin} AS origin",
+            "texts[slot] AS text",
         )
 
     def audit(self, rows: DataFrame, row_id: str, assumed: Mapping[str, str] | None = None) -> DataFrame:
         """Per feature, how many rows have each origin of ``trace``, and how many different texts are unseen."""
-        cases = self.trace(rows, row_id, assumed).groupBy("feature", "origin", "unseen_text").count()
+        cases = self.trace(rows, row_id, assumed).where("origin <> 'given'").groupBy("feature", "origin", "text")
 
         def rows_with(origin: str) -> str:
             return f"sum(IF(origin = '{origin}', count, 0))"
 
         totals = {
-            "n_rows": "sum(count)",
             "n_absent": rows_with("absent"),
             "n_missing": rows_with("filled"),
             "n_unseen": rows_with("unseen"),
-            "n_unseen_values": "count(unseen_text)",
+            "n_unseen_values": "count(text)",
             "n_below": rows_with("below"),
             "n_above": rows_with("above"),
         }
-        counted = cases.groupBy("feature").agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
-        return self.describe().select("feature").join(counted, "feature", "left").fillna(0)
+        counted = cases.count().groupBy("feature").agg(*(F.expr(total).alias(name) for name, total in totals.items()))
+        features = self.describe().selectExpr("feature", f"{rows.count()}L AS n_rows")
+        return features.join(counted, "feature", "left").fillna(0)
 
     def describe(self) -> DataFrame:
         """The features as a table."""
@@ -142,7 +159,7 @@ class Preparation:
             lambda: Codebook.measure(categories.withColumnRenamed("frequency", "code")),
         )
         rows.sort(key=lambda row: (row.feature_index, row.feature))
-        features = tuple(Feature(row.feature, *row[2:]) for row in rows)
+        features = tuple(map(_as_feature, rows))
         return cls(features, codebook, codebook.codes_of({f.name: f.default_category for f in features}))
 
     def _with_inputs(self, rows: DataFrame, row_id: str, assumed: Mapping[str, str] | None) -> DataFrame:
@@ -160,9 +177,12 @@ class Preparation:
             )
         return with_ratios(rows, [name for name in self.names if name in RATIOS])
 
-    def _named_values(self, inputs: DataFrame) -> list[str]:
+    def _vector(self, inputs: DataFrame) -> str:
+        return f"array({', '.join(self._values(inputs))}) AS features"
+
+    def _values(self, inputs: DataFrame) -> list[str]:
         given = set(inputs.columns)
-        return [f"{self._value(f, f.name in given)} AS {sql.quoted(f.name)}" for f in self.features]
+        return [self._value(feature, feature.name in given) for feature in self.features]
 
     def _value(self, feature: Feature, is_given: bool) -> str:
         fill = sql.literal(feature.fill_value)
@@ -186,11 +206,7 @@ def read_categories(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, f"{folder}/{CATEGORIES_TABLE}", CATEGORIES_SCHEMA, "model category table")
 
 
-def _origin(feature: Feature) -> str:
-    if feature.kind == TEXT:
-        text, code = sql.quoted(feature.name), sql.quoted(code_column(feature.name))
-        return f"CASE WHEN {text} IS NULL THEN 'filled' WHEN {code} IS NULL THEN 'unseen' ELSE 'given' END"
-    value = sql.number(feature.name)
-    return f"""CASE WHEN {value} IS NULL THEN 'filled'
-                    WHEN {value} < {sql.literal(feature.lower_limit)} THEN 'below'
-                    WHEN {value} > {sql.literal(feature.upper_limit)} THEN 'above' ELSE 'given' END"""
+def _as_feature(row: Row) -> Feature:
+    """Limits apply to numbers only, whatever the table says of a text feature."""
+    limits = (row.lower_limit, row.upper_limit) if row.kind == NUMBER else (None, None)
+    return Feature(row.feature, row.kind, row.fill_value, *limits, row.default_category, row.unseen_value)

@@ -1,6 +1,9 @@
 """The processed table: prepared loans, published together with the preparation that made them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.errors import require_columns
 from creditloom.operators.features import with_label
@@ -15,14 +18,21 @@ from creditloom.sources.storage import new_version, read_table, resolve, write_t
 ROWS_TABLE = "prepared_loans.parquet"
 
 
-def write_processed(loans: DataFrame, recipe: Recipe, path: str) -> tuple[DataFrame, Preparation]:
-    """Fit ``recipe``, publish the prepared loans at ``path`` and return them as read back, with the preparation.
+class Processed(NamedTuple):
+    """Stored ``rows`` with id, label and one double per feature, and the ``preparation`` that made them."""
+
+    rows: DataFrame
+    preparation: Preparation
+
+
+def write_processed(loans: DataFrame, recipe: Recipe, path: str) -> Processed:
+    """Fit ``recipe``, publish the prepared loans at ``path`` and return them as read back.
 
     Loans that have a ``split`` are fitted on the training part alone and stored with one folder per part.
     """
     loans = with_label(loans)
     parts = ["split"] if "split" in loans.columns else []
-    preparation = fit_preparation(loans.where(f"split = '{TRAIN}'") if parts else loans, recipe)
+    preparation = fit_preparation(loans.where(F.col("split") == TRAIN) if parts else loans, recipe)
     prepared = preparation.transform(loans, ["loan_id", LABEL, *parts])
     with new_version(loans.sparkSession, path) as folder:
         rows, _ = concurrently(
@@ -30,11 +40,12 @@ def write_processed(loans: DataFrame, recipe: Recipe, path: str) -> tuple[DataFr
             lambda: write_table(prepared, f"{folder}/{ROWS_TABLE}", parts),
             lambda: preparation.write(folder),
         )
-    return rows, preparation
+    return Processed(rows, preparation)
 
 
-def read_processed(spark: SparkSession, path: str) -> DataFrame:
-    """The prepared loans published at ``path``; an error says so if the table or its label is missing."""
-    rows = read_table(spark, f"{resolve(spark, path, 'processed table')}/{ROWS_TABLE}", what="processed table")
+def read_processed(spark: SparkSession, path: str) -> Processed:
+    """The processed table published at ``path``; an error says so if the table or its label is missing."""
+    folder = resolve(spark, path, "processed table")
+    rows = read_table(spark, f"{folder}/{ROWS_TABLE}", what="processed table")
     require_columns(rows, LABEL)
-    return rows
+    return Processed(rows, Preparation.load(spark, folder))

@@ -111,7 +111,8 @@ def _subdivide(df: DataFrame, cells: list[_Cell], subdivisions: int) -> list[_Ce
 
 def _cells_with_ranks(values: DataFrame, cell: str, ranks: str) -> list[Row]:
     """Count each part's values by ``cell`` and fetch the cells that hold one of the part's ``ranks``."""
-    counted = values.groupBy("part", F.expr(cell).alias("cell")).agg(
+    # Rounded doubles all end in zero bits and would collide in Spark's hash table. On 64 bits xxhash64 is one-to-one.
+    counted = values.groupBy("part", F.expr(f"xxhash64({cell}) AS cell")).agg(
         F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
     in_order = "PARTITION BY part ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND"

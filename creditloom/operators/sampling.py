@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.errors import InvalidSettingError
 from creditloom.functions import sql
 from creditloom.operators.features import with_label
 from creditloom.sources.schemas import LABEL
@@ -30,7 +31,7 @@ class Holdout:
 
     def __post_init__(self) -> None:
         if self.test <= 0 or self.validation <= 0 or self.test + self.validation >= 1:
-            raise ValueError("the test and validation parts must be positive and leave some rows for training")
+            raise InvalidSettingError("the test and validation parts must be positive and leave rows for training")
 
     def ends(self, n: str) -> tuple[str, str]:
         """SQL for the last test and last validation position in a class of ``n`` rows; parts are rounded up."""

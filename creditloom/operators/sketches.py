@@ -1,6 +1,6 @@
 """One-scan estimates from mergeable sketches, for books too large to profile exactly.
 
-A sketch has a fixed size, so each task hands on a few kilobytes per column whatever it read.
+A sketch has a bounded size, so what a task hands on does not depend on how much it read.
 """
 
 from collections.abc import Sequence
@@ -13,15 +13,14 @@ from creditloom.operators.columns import melt_numbers, melt_text
 from creditloom.sources.tables import small_frame
 
 
-def estimate_quantiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.0005
-) -> DataFrame:
-    """An ``estimate`` per column and ``pct`` whose rank is off by at most ``rank_error`` of the ``n`` values."""
+def estimate_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int], size: int = 10_000) -> DataFrame:
+    """An ``estimate`` per column and ``pct`` from a KLL sketch, with the exact number ``n`` of the column's values.
+
+    At the default size a rank's standard error is about 0.01% of n, which leaves 0.1% eight such errors away.
+    """
     probabilities = sql.literal([percent / 100 for percent in percents])
-    sketched = melt_numbers(df, columns).groupBy("slot").agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"approx_percentile(value, {probabilities}, {round(1 / rank_error)}) AS estimates"),
-    )
+    quantiles = f"kll_sketch_get_quantile_double(kll_sketch_agg_double(value, {size}), {probabilities}) AS estimates"
+    sketched = melt_numbers(df, columns).groupBy("slot").agg(F.expr("count(*) AS n"), F.expr(quantiles))
     names = small_frame(df.sparkSession, enumerate(columns), "slot int, column_name string")
     return (
         names.join(sketched, "slot", "left")

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions import credit, sql
+from creditloom.models.boosting import STANDARD_BOOSTING, early_stop
 from creditloom.models.bundle import Bundle
-from creditloom.models.scoring import score_loans, scored_book
-from creditloom.models.training import STANDARD_BOOSTING, early_stop
-from creditloom.models.trees import staged_log_loss
+from creditloom.models.scoring import LABELLED_SCORE, score_loans, scored_book
 from creditloom.operators.columns import melt_numbers, melt_text, numeric_columns
 from creditloom.operators.features import with_label
 from creditloom.operators.forms import ASSUMED_TEXT, as_loans
@@ -20,13 +19,11 @@ from creditloom.operators.preparation import Preparation
 from creditloom.sources.schemas import ID_COLUMNS, LABEL, OUTCOME_COLUMNS
 from creditloom.sources.tables import read_loans, read_submissions, small_frame
 
-_LABELLED_SCORE = (f"{LABEL} AS label", "pd AS score")
-
 
 def model_diagnostics_report(spark: SparkSession, data_dir: str, bundle: str | None = None, top: int = 10) -> DataFrame:
     """The model's ranking metrics on the book, and the features that it splits on most."""
     model = Bundle.load(spark, bundle or data_dir)
-    scored = score_loans(with_label(read_loans(spark, data_dir)), model).selectExpr(*_LABELLED_SCORE)
+    scored = score_loans(with_label(read_loans(spark, data_dir)), model).selectExpr(*LABELLED_SCORE)
     figures = "'roc_auc', roc_auc, 'pr_auc', pr_auc, 'f1', f1, 'default_rate', try_divide(n_positive, n)"
     metrics = ranking_metrics(scored).selectExpr("'metric' AS section", f"stack(4, {figures}) AS (item, value)")
     importance = top_k(model.importance(spark), top, F.desc("split_count"), "feature").selectExpr(
@@ -37,7 +34,7 @@ def model_diagnostics_report(spark: SparkSession, data_dir: str, bundle: str | N
 
 def classification_report(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """Precision, recall and F1 per class, with accuracy and averages, when a pd above 0.5 predicts default."""
-    return class_report(scored_book(spark, data_dir, bundle).selectExpr(*_LABELLED_SCORE))
+    return class_report(scored_book(spark, data_dir, bundle).selectExpr(*LABELLED_SCORE))
 
 
 def ranking_curve_points(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
@@ -59,7 +56,7 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str, bundle: str | Non
 def segment_ranking_metrics(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """Exact ranking metrics within every segment, down to single job titles, to find where the model is weak."""
     features = ["grade", "term", "home_ownership", "purpose", "emp_title"]
-    scored = scored_book(spark, data_dir, bundle).selectExpr(*features, *_LABELLED_SCORE)
+    scored = scored_book(spark, data_dir, bundle).selectExpr(*features, *LABELLED_SCORE)
     members = melt_text(scored, features, keep=["label", "score"]).where("category IS NOT NULL")
     return ranking_metrics(members, ["feature", "category"]).selectExpr(
         "feature", "category", "n AS n_loans", "n_positive AS n_defaults", "roc_auc", "pr_auc"
@@ -88,11 +85,11 @@ def early_stopping_replay(
     """The book's log loss after each of the model's trees, and where early stopping would cut the model today."""
     model = Bundle.load(spark, bundle or data_dir)
     loans = model.preparation.with_features(with_label(read_loans(spark, data_dir)), "loan_id")
-    curve = sorted(staged_log_loss(loans, model.trees, LABEL).collect())
-    stop = early_stop([loss for _, loss in curve], patience)
+    losses = model.ensemble.staged_log_loss(loans, LABEL, weight=F.lit(1.0))
+    stop = early_stop(losses, patience)
     return small_frame(
         spark,
-        [(number, loss, number <= stop.last, number == stop.best) for number, loss in curve],
+        [(number, loss, number <= stop.last, number == stop.best) for number, loss in enumerate(losses, 1)],
         "round int, log_loss double, was_run boolean, is_best boolean",
     )
 

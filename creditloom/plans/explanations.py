@@ -59,7 +59,7 @@ def application_waterfalls(spark: SparkSession, data_dir: str, bundle: str | Non
     bars = named.selectExpr("*", "posexplode(array_append(factors.feature, NULL)) AS (place, feature)").selectExpr(
         "*", "margin - aggregate(slice(factors.contribution, 1, place), 0D, (total, part) -> total + part) AS bar_end"
     )
-    rest = f"bar_end - {sql.literal(model.base_value)}"
+    rest = f"bar_end - {sql.literal(model.ensemble.base_value)}"
     return bars.selectExpr("*", f"coalesce(get(factors, place).contribution, {rest}) AS contribution").selectExpr(
         "submission_id",
         "place + 1 AS position",

@@ -8,14 +8,30 @@ from creditloom.operators.columns import nan_to_null
 from creditloom.operators.ordering import first_by_id
 from creditloom.operators.profiling import narrow_types
 from creditloom.sources.csv_exports import ACCEPTED, accepted_loans, infer_column_types, parse_records, rejected_records
+from creditloom.sources.csv_files import read_loan_csv
+from creditloom.sources.schemas import LOAN_COLUMNS
 from creditloom.sources.storage import output_folder, publish_table, read_table
 from creditloom.sources.tables import read_export_records, read_loans
 
 
+def import_loan_book(
+    spark: SparkSession, data_dir: str, output: str | None = None, infer_types: bool = False, multiline: bool = True
+) -> DataFrame:
+    """Turn the book in ``loans.csv`` into ``loans.parquet``, so that ``output`` can serve other jobs as data folder.
+
+    Known columns get their declared types, unless ``infer_types``. A book without ``loan_id`` is given ids.
+    """
+    declared = {} if infer_types else LOAN_COLUMNS
+    loans = read_loan_csv(spark, f"{data_dir}/loans.csv", declared=declared, multiline=multiline)
+    if "loan_id" not in loans.columns:
+        loans = loans.select(F.monotonically_increasing_id().alias("loan_id"), "*")
+    return publish_table(loans, f"{output_folder(spark, output, 'book')}/loans.parquet")
+
+
 def ingest_loan_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse the CSV exports under the declared schema and give the verdict on every record.
 
-    Writes ``records``, partitioned by verdict: typed loans for the accepted ones, the original text for the rest.
+    Writes ``records``, partitioned by verdict: typed loans, and the original text of all but the accepted.
     """
     parsed = parse_records(read_export_records(spark, data_dir))
     stored = parsed.withColumn("record_text", F.when(F.col("verdict") != ACCEPTED, F.col("record_text")))
@@ -50,9 +66,9 @@ def upsert_loan_book(
     """
     output = output_folder(spark, output, "book")
     stored = read_table(spark, book, what="loan book") if book else read_loans(spark, data_dir)
-    parsed = parse_records(read_export_records(spark, data_dir))
-    publish_table(rejected_records(parsed), f"{output}/quarantine")
-    updated = publish_table(upsert(stored, accepted_loans(parsed)), f"{output}/book")
+    records = read_export_records(spark, data_dir)
+    publish_table(rejected_records(parse_records(records, columns=())), f"{output}/quarantine")
+    updated = publish_table(upsert(stored, accepted_loans(parse_records(records))), f"{output}/book")
     shown = ("member_id", "loan_amnt", "grade", "annual_inc", "loan_status", "out_prncp", "total_pymnt")
     return updated.select("loan_id", "action", "record_id", *shown)
 

@@ -10,11 +10,10 @@ from creditloom.operators.categories import UNKNOWN, outcome_counts, share
 from creditloom.operators.distributions import histograms
 from creditloom.operators.features import with_label
 from creditloom.operators.ordering import position
-from creditloom.operators.preparation import read_categories
 from creditloom.operators.processed import read_processed, write_processed
 from creditloom.operators.recipes import SORTED_ORDINAL
 from creditloom.sources.schemas import LABEL
-from creditloom.sources.storage import output_folder, resolve
+from creditloom.sources.storage import output_folder
 from creditloom.sources.tables import read_loans
 
 # The dashboard's income chart ends here, in dollars.
@@ -90,15 +89,15 @@ def portfolio_insights_report(
     report needs are first processed and written by the same recipe, which here keeps them however sparse or flat.
     """
     if processed is None:
-        processed = output_folder(spark, None, "dashboard")
         loans = with_label(read_loans(spark, data_dir)).select("loan_id", LABEL, "grade", "annual_inc")
-        write_processed(loans, replace(SORTED_ORDINAL, max_missing_ratio=1.0, variance=None), processed)
-    folder = resolve(spark, processed, "processed table")
-    rows = read_processed(spark, folder)
+        recipe = replace(SORTED_ORDINAL, max_missing_ratio=1.0, variance=None)
+        rows, preparation = write_processed(loans, recipe, output_folder(spark, None, "dashboard"))
+    else:
+        rows, preparation = read_processed(spark, processed)
     rows = rows.selectExpr("*", *(f"double(NULL) AS {c}" for c in ("grade", "annual_inc") if c not in rows.columns))
 
     # A sorted place, unlike a frequency, belongs to exactly one grade and so can be turned back into its text.
-    names = read_categories(spark, folder).where("feature = 'grade'").selectExpr("frequency AS grade", "category")
+    names = preparation.codebook.table.where("feature = 'grade'").selectExpr("code AS grade", "category")
     rates = rows.groupBy("grade").agg(F.count("*").alias("n"), (100 * F.avg(LABEL)).alias("default_pct"))
     grades = rates.join(names, "grade", "left").selectExpr(
         "'grade' AS section", f"coalesce(category, '{UNKNOWN}') AS item", "n", "default_pct"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions import credit, sql
-from creditloom.models import training
+from creditloom.models import dataset
 from creditloom.operators.columns import nan_to_null
 from creditloom.operators.features import with_label
 from creditloom.operators.profiling import emptiest_columns
@@ -32,7 +32,7 @@ def approx_stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class imbalance of the training loans, and the weights that the baselines and boosting offset it by."""
-    return training.class_weights(training_class_sizes(read_loans(spark, data_dir)))
+    return dataset.class_weights(training_class_sizes(read_loans(spark, data_dir)))
 
 
 def stratified_subsample(

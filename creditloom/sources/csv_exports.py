@@ -1,4 +1,4 @@
-"""Strict reading of CSV exports of the loan book.
+"""Strict reading of the records of CSV exports of the loan book.
 
 Spark's CSV parser repairs broken quoting and reads "1e3" or " 7" as numbers, which would let damaged records
 into the book. Here a record is judged by a pattern built from the declared schema, and all of it runs in the
@@ -6,61 +6,61 @@ JVM without a shuffle.
 """
 
 import re
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
-from creditloom.sources.schemas import LOAN_COLUMNS
-from creditloom.sources.storage import resolve
+from creditloom.sources.schemas import LOAN_COLUMNS, MISSING_TEXTS
 from creditloom.sources.tables import small_frame
 
-# The texts that stand for a missing value, and the two ways to write a number.
-MISSING_TEXTS = ("", "n/a", "N/A", "NA", "NaN", "NULL")
-WHOLE_NUMBER = "-?[0-9]++"
-DECIMAL_NUMBER = "-?[0-9]++(?:[.][0-9]++)?+"
+# The two ways to write a number.
+WHOLE_NUMBER = "-?[0-9]+"
+DECIMAL_NUMBER = "-?[0-9]+(?:[.][0-9]+)?"
 
 SKIPPED, ACCEPTED = "skipped", "accepted"
 REJECT_REASONS = ("malformed", "bad_number", "no_id")
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED_BODY = '(?:[^"]++|"")*+'
-_ANY_FIELD = f'(?:"{_QUOTED_BODY}"|[^",]*+)'
-_FIELD_BODY = f'\\G"?+((?<="){_QUOTED_BODY}|[^",]*+)"?+,'
-_MISSING = "(" + ", ".join(map(sql.literal, MISSING_TEXTS)) + ")"
+# A text matches these in one way only, which keeps matching linear and off the stack however long a field is.
+_QUOTED_BODY = '[^"]*(?:""[^"]*)*+'
+_ANY_FIELD = f'(?:[^",]*|"{_QUOTED_BODY}")'
+_FIELD_BODY = f'\\G"?+((?<="){_QUOTED_BODY}|[^",]*)"?+,'
+
+# A well-formed record's fields without their outer quotes.
+_FIELDS = f"""IF(contains(record_text, '"'),
+                 regexp_extract_all(record_text || ',', {sql.literal(_FIELD_BODY)}, 1),
+                 split(record_text, ',', -1))"""
 
 # A number of at most this many characters always fits its type.
 _SAFE_LENGTH = {"int": 9, "bigint": 18, "double": 308}
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Add a ``verdict`` and the typed loan columns to unparsed records. The first verdict that applies:
+def parse_records(records: DataFrame, columns: Sequence[str] = tuple(LOAN_COLUMNS)) -> DataFrame:
+    """Add a ``verdict``, ``loan_id`` and the typed loan ``columns`` to records. The first verdict that applies:
 
     - "skipped": a header, or a record without text;
-    - "malformed": broken quoting, or not one field per column;
-    - "bad_number": a numeric field that is neither missing nor a plain number that fits its column;
+    - "malformed": broken quoting, or not one field per column of the book;
+    - "bad_number": a numeric field, wanted or not, that is neither missing nor a plain number that fits its type;
     - "no_id": no loan id;
-    - "accepted". Only these records have values in the loan columns.
+    - "accepted".
+
+    The loan columns are null under the first three verdicts.
     """
-    typed = _record_pattern([_field_pattern(data_type) for data_type in LOAN_COLUMNS.values()])
-    overflows = " OR ".join(
-        _overflows(f"fields[{index}]", data_type)
-        for index, data_type in enumerate(LOAN_COLUMNS.values())
-        if data_type != "string"
-    )
+    columns = list(dict.fromkeys(["loan_id", *columns]))
+    field = {column: f"fields[{index}]" for index, column in enumerate(LOAN_COLUMNS)}
+    is_typed = _matches("record_text", map(_field_pattern, LOAN_COLUMNS.values()))
+    overflows = " OR ".join(_overflows(field[name], kind) for name, kind in LOAN_COLUMNS.items() if kind != "string")
+    values = ", ".join(f"{_typed(field[name], LOAN_COLUMNS[name])} AS {name}" for name in columns)
+    # Through a lambda the text is split once for all columns, and no filter pushed down later can repeat that.
+    readable = f"filter(IF(record_no <> 1 AND {is_typed}, array({_FIELDS}), NULL), fields -> NOT ({overflows}))"
+    loans = records.selectExpr("*", f"inline_outer(transform({readable}, fields -> struct(true AS is_read, {values})))")
     verdict = f"""CASE
         WHEN record_no = 1 OR coalesce(record_text, '') = '' THEN '{SKIPPED}'
-        WHEN NOT record_text RLIKE {typed} THEN IF({_well_formed()}, 'bad_number', 'malformed')
-        WHEN {overflows} THEN 'bad_number'
-        WHEN fields[0] IN {_MISSING} THEN 'no_id'
-        ELSE '{ACCEPTED}' END"""
-    judged = _computed_once(_with_fields(records), verdict, "verdict")
-    values = [
-        f"IF(verdict = '{ACCEPTED}' AND fields[{index}] NOT IN {_MISSING}, "
-        f"{_typed(f'fields[{index}]', data_type)}, NULL) AS {column}"
-        for index, (column, data_type) in enumerate(LOAN_COLUMNS.items())
-    ]
-    return judged.selectExpr(*records.columns, "verdict", *values)
+        WHEN is_read IS NULL THEN IF({_well_formed()}, 'bad_number', 'malformed')
+        WHEN loan_id IS NULL THEN 'no_id'
+        ELSE '{ACCEPTED}' END AS verdict"""
+    return loans.selectExpr(*records.columns, verdict, *columns)
 
 
 def accepted_loans(parsed: DataFrame) -> DataFrame:
@@ -81,50 +81,42 @@ def file_accounts(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("file_name").agg(
         F.expr("count(*) AS n_records"),
         *(F.expr(f"count_if(verdict = '{verdict}') AS n_{verdict}") for verdict in verdicts),
-        F.expr("coalesce(sum(loan_amnt), 0D) AS total_loan_amnt"),
+        F.expr(f"coalesce(sum(loan_amnt) FILTER (WHERE verdict = '{ACCEPTED}'), 0D) AS total_loan_amnt"),
     )
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
     """Decide each field's type from all well-formed records; a single odd value makes a column text."""
     data = records.where(f"record_no <> 1 AND {_well_formed()}")
-    shapes = _with_fields(data).selectExpr("posexplode(fields) AS (slot, field)").selectExpr(
+    return field_types(data.selectExpr(f"{_FIELDS} AS fields"), list(LOAN_COLUMNS))
+
+
+def field_types(rows: DataFrame, names: Sequence[str], number: str = DECIMAL_NUMBER) -> DataFrame:
+    """For each element of the text array ``fields``: its values by their shape, and the type that holds them all."""
+    shapes = rows.selectExpr("posexplode(fields) AS (slot, field)").selectExpr(
         "slot + 1 AS position",
-        f"""CASE WHEN field IN {_MISSING} THEN NULL
-                 WHEN NOT field RLIKE {_record_pattern([DECIMAL_NUMBER])} THEN 'other'
-                 WHEN contains(field, '.') THEN 'fraction' ELSE 'whole' END AS shape""",
+        f"""CASE WHEN field IS NULL OR {sql.is_in("field", MISSING_TEXTS)} THEN NULL
+                 WHEN NOT {_matches("field", [number])} THEN 'other'
+                 WHEN trim(LEADING '-0123456789' FROM field) = '' THEN 'whole' ELSE 'fraction' END AS shape""",
     )
     counts = shapes.groupBy("position").agg(
         F.count("shape").alias("n_present"),
         *(F.expr(f"count_if(shape = '{shape}') AS n_{shape}") for shape in ("whole", "fraction", "other")),
     )
-    columns = small_frame(records.sparkSession, enumerate(LOAN_COLUMNS, 1), "position int, column_name string")
-    return columns.join(counts, "position", "left").fillna(0).selectExpr(
-        "column_name", "position", "n_present", "n_whole", "n_fraction", "n_other",
-        """CASE WHEN n_present = 0 THEN 'empty' WHEN n_other > 0 THEN 'string'
-                WHEN n_fraction > 0 THEN 'double' ELSE 'integer' END AS inferred_type""",
-    )
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields`` without their outer quotes; meaningful for well-formed records only."""
-    fields = f"""IF(contains(record_text, '"'),
-                    regexp_extract_all(record_text || ',', {sql.literal(_FIELD_BODY)}, 1),
-                    split(record_text, ',', -1))"""
-    return _computed_once(records, fields, "fields")
+    columns = small_frame(rows.sparkSession, enumerate(names, 1), "position int, column_name string")
+    inferred = """CASE WHEN n_present = 0 THEN 'empty' WHEN n_other > 0 THEN 'string'
+                       WHEN n_fraction > 0 THEN 'double' ELSE 'integer' END AS inferred_type"""
+    counted = columns.join(counts, "position", "left").fillna(0)
+    return counted.selectExpr("column_name", *counts.columns, inferred)
 
 
-def _computed_once(df: DataFrame, expression: str, name: str) -> DataFrame:
-    """Add a costly column through a generator, so that pushed-down filters do not each repeat it."""
-    return df.selectExpr("*", f"explode(array({expression})) AS {name}")
+def _matches(text: str, field_patterns: Iterable[str]) -> str:
+    pattern = "\\A" + ",".join(field_patterns) + "\\z"
+    return f"{text} RLIKE {sql.literal(pattern)}"
 
 
 def _well_formed() -> str:
-    return f"record_text RLIKE {_record_pattern([_ANY_FIELD] * len(LOAN_COLUMNS))}"
-
-
-def _record_pattern(fields: list[str]) -> str:
-    return sql.literal("\\A" + ",".join(fields) + "\\z")
+    return _matches("record_text", [_ANY_FIELD] * len(LOAN_COLUMNS))
 
 
 def _field_pattern(data_type: str) -> str:
@@ -142,4 +134,5 @@ def _overflows(field: str, data_type: str) -> str:
 
 
 def _typed(field: str, data_type: str) -> str:
-    return f"""replace({field}, '""', '"')""" if data_type == "string" else f"CAST({field} AS {data_type})"
+    value = f"""replace({field}, '""', '"')""" if data_type == "string" else f"CAST({field} AS {data_type})"
+    return f"IF({sql.is_in(field, MISSING_TEXTS)}, NULL, {value})"

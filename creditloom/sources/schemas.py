@@ -44,6 +44,9 @@ LOAN_SCHEMA = """
 """
 LOAN_COLUMNS: Mapping[str, str] = dict(field.split() for field in LOAN_SCHEMA.split(","))
 
+# The texts that stand for a missing value in CSV.
+MISSING_TEXTS = ("", "n/a", "N/A", "NA", "NaN", "NULL")
+
 RECORD_SCHEMA = "record_id bigint, file_name string, record_no int, exported_at timestamp, record_text string"
 
 APPLICATION_SCHEMA = """

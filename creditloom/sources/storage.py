@@ -6,6 +6,7 @@ table that it replaces, and nothing is renamed or deleted, which suits object st
 left to the storage's retention rules.
 """
 
+import logging
 import re
 import tempfile
 import uuid
@@ -15,7 +16,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditloom.errors import MissingInputError
+from creditloom.errors import InvalidSettingError, MissingInputError
+
+log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
 
@@ -25,14 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="creditloom-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise InvalidSettingError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="creditloom-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let iterative learners cut their lineage in the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""
     return chosen or f"{shared_folder(spark)}/creditloom/{purpose}-{uuid.uuid4().hex}"
@@ -73,6 +81,7 @@ def new_version(spark: SparkSession, path: str, number: int | None = None) -> It
     yield folder
     files, marker = _locate(spark, f"{folder}/{_MARKER}")
     files.create(marker, False).close()
+    log.info("published %s", folder)
 
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

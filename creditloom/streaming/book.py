@@ -47,8 +47,8 @@ def stream_grade_default_rates(
     mentions and counts their newest state instead, so a late, older record changes nothing.
     """
     output = output_folder(spark, output, "rates")
-    exported = with_label(accepted_loans(parse_records(record_stream(spark, data_dir, files_per_batch))))
-    records = exported.select("loan_id", *EXPORT_ORDER, "grade", LABEL)
+    parsed = parse_records(record_stream(spark, data_dir, files_per_batch), ["grade", "loan_status"])
+    records = with_label(accepted_loans(parsed)).select("loan_id", *EXPORT_ORDER, "grade", LABEL)
     states = BatchTable(spark, f"{output}/loan_states", records.schema, keys=["loan_id"])
     totals_schema = StructType.fromDDL("grade string, total_loans bigint, defaults bigint")
     totals = BatchTable(spark, f"{output}/grade_totals", totals_schema, keys=["grade"])

@@ -3,11 +3,10 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from creditloom.functions.batches import is_first_in_batch
 from creditloom.sources.schemas import APPLICATION_SCHEMA, LOAN_SCHEMA, RECORD_SCHEMA
 from creditloom.sources.storage import resolve
 from creditloom.streaming.tables import BatchTable
@@ -33,14 +32,9 @@ def record_stream(spark: SparkSession, data_dir: str, files_per_batch: int | Non
 
 def submission_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Each submitted form once, on its first delivery. The state holds only the ids seen."""
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["submission_id"].to_numpy(), return_index=True)[1])
-
     deliveries = _file_stream(spark, f"{data_dir}/applications.parquet", APPLICATION_SCHEMA, files_per_batch)
     # Streaming deduplication has no partial step, so a sender stuck in a retry loop would flood one task.
-    return deliveries.mapInArrow(without_copies, deliveries.schema).dropDuplicates(["submission_id"])
+    return deliveries.where(is_first_in_batch("submission_id")).dropDuplicates(["submission_id"])
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:

@@ -33,7 +33,7 @@ class BatchTable:
             return
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if self._is_snapshot(batch_id):
-            rows = latest(rows.unionByName(self._stored(batch_id)), self.keys, ["batch_id"])
+            rows = latest(rows.unionByName(self._scan(self._folders(batch_id))), self.keys, ["batch_id"])
         with new_version(self.spark, self.path, batch_id) as folder:
             rows.write.parquet(folder)
 
@@ -45,16 +45,23 @@ class BatchTable:
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a batch; with ``matching``, only rows with one of its keys."""
-        rows = self._stored(before)
+        folders = self._folders(before)
+        rows = self._scan(folders)
         if matching is not None:
             rows = rows.join(matching.select(*self.keys), list(self.keys), "left_semi")
-        return (latest(rows, self.keys, ["batch_id"]) if self.keys else rows).select(*self.schema.names)
+        if self.keys and len(folders) > 1:
+            rows = latest(rows, self.keys, ["batch_id"])
+        return rows.select(*self.schema.names)
 
     def _is_snapshot(self, batch_id: int) -> bool:
         return bool(self.keys) and batch_id > 0 and batch_id % self.snapshot_every == 0
 
-    def _stored(self, before: int | None) -> DataFrame:
+    def _folders(self, before: int | None) -> list[str]:
+        """The folders of the last snapshot and of the batches since."""
         batches = {n: folder for n, folder in versions(self.spark, self.path).items() if before is None or n < before}
         start = max(filter(self._is_snapshot, batches), default=0)
+        return [folder for n, folder in batches.items() if n >= start]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        return self.spark.read.schema(schema).parquet(*(folder for n, folder in batches.items() if n >= start))
+        return self.spark.read.schema(schema).parquet(*folders)
