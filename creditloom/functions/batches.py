@@ -4,9 +4,11 @@ Many numbers go to Python as one array column, never as a struct or as separate
 has a cost per column and row that would be three times the cost of scoring.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +18,16 @@ def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(len(vectors), width).T)
 
 
+def sum_over_batches(rows: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """Add up the ``size`` numbers that ``terms`` gives for each batch: first in every task, then in a shuffle."""
+
+    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"slot": np.arange(size), "term": sum(map(terms, batches), np.zeros(size))})
+
+    sums = dict(rows.mapInArrow(partition_sums, "slot bigint, term double").groupBy("slot").sum("term").collect())
+    return np.array([sums.get(slot, 0.0) for slot in range(size)])
+
+
 def is_first_in_batch(id_column: str) -> Column:
     """True for one row of each id in every Arrow batch, which thins out a flood of copies before a shuffle."""
 

@@ -5,7 +5,7 @@ trees outgrow the JVM's limit on compiled methods and score ten times slower.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from statistics import fmean
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.batches import as_matrix
+from creditloom.functions.batches import as_matrix, sum_over_batches
 
 TREES_SCHEMA = """tree_id bigint, split_feature array<string>, threshold array<double>, split_gain array<double>,
     left_child array<int>, right_child array<int>, leaf_value array<double>, leaf_count array<bigint>"""
@@ -86,22 +86,18 @@ class Ensemble(NamedTuple):
     def staged_log_loss(self, rows: DataFrame, label: str, weight: Column) -> list[float]:
         """The weighted mean log loss of the first tree, the first two and so on, from one pass over ``rows``."""
 
-        def partition_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            losses, total_weight = np.zeros(len(self.trees)), np.zeros(len(self.trees))
-            for batch in batches:
-                values, margin = self.values_of(batch["features"]), np.zeros(len(batch))
-                labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
-                total_weight += weights.sum()
-                for index, tree in enumerate(self.trees):
-                    margin += tree.predict(values)
-                    log_loss = np.maximum(margin, 0) - labels * margin + np.log1p(np.exp(-np.abs(margin)))
-                    losses[index] += weights @ log_loss
-            yield pa.record_batch({"tree": np.arange(len(losses)), "loss": losses, "weight": total_weight})
+        def batch_losses(batch: pa.RecordBatch) -> np.ndarray:
+            values, margin = self.values_of(batch["features"]), np.zeros(len(batch))
+            labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+            sums = [weights.sum()]
+            for tree in self.trees:
+                margin += tree.predict(values)
+                sums.append(weights @ (np.maximum(margin, 0) - labels * margin + np.log1p(np.exp(-np.abs(margin)))))
+            return np.array(sums)
 
         inputs = rows.select("features", F.col(label).cast("double").alias("label"), weight.alias("weight"))
-        partial = inputs.mapInArrow(partition_losses, "tree bigint, loss double, weight double").where("weight > 0")
-        means = partial.groupBy("tree").agg(F.sum("loss") / F.sum("weight"))
-        return [loss for _, loss in sorted(means.collect())]
+        total_weight, *losses = sum_over_batches(inputs, batch_losses, 1 + len(self.trees)).tolist()
+        return [loss / total_weight for loss in losses] if total_weight else []
 
     def split_totals(self) -> list[tuple[str, int, float]]:
         """Each feature with its number of splits and their summed gain."""

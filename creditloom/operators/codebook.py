@@ -20,6 +20,7 @@ INLINE_ENTRIES = 128
 INLINE_BYTES = 16 << 10
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 64
+_SALTS_PER_TASK = 8
 
 
 def code_column(feature: str) -> str:
@@ -91,7 +92,7 @@ class Codebook:
         if rows.isStreaming:
             return rows.join(entries, feature, "left")
         # An entry is copied only to the salts that ask for it, so rare texts are not multiplied.
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salt = f"pmod(xxhash64({sql.quoted(row_id)}), {salts}) AS lookup_salt"
         answers = source.selectExpr(sql.quoted(feature), salt).distinct().join(entries, feature)
         return rows.selectExpr("*", salt).join(answers, [feature, "lookup_salt"], "left").drop("lookup_salt")

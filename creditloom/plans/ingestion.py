@@ -74,9 +74,9 @@ def upsert_loan_book(
 
 
 def narrow_column_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write ``loans`` with each number in the smallest type that holds it, and report the types chosen."""
+    """Write ``loans.parquet`` with each number in the smallest type that holds it, and report the types chosen."""
     narrowed, report = narrow_types(read_loans(spark, data_dir))
-    publish_table(narrowed, f"{output_folder(spark, output, 'narrowed')}/loans")
+    publish_table(narrowed, f"{output_folder(spark, output, 'narrowed')}/loans.parquet")
     return report
 
 

@@ -15,7 +15,7 @@ from creditloom.operators.fitting import candidate_features, fit_preparation
 from creditloom.operators.forms import ASSUMED_TEXT, as_loans
 from creditloom.operators.preparation import CATEGORIES_TABLE, Preparation, read_features
 from creditloom.operators.processed import write_processed
-from creditloom.operators.profiling import MIN_VARIANCE, column_verdicts, moments
+from creditloom.operators.profiling import MAX_MISSING_RATIO, MIN_VARIANCE, column_verdicts, moments
 from creditloom.operators.recipes import ALL_FREQUENCY, CLIPPED_COLUMNS, FIXED_ORDINAL, SORTED_ORDINAL, Recipe
 from creditloom.operators.sampling import TRAIN, split_exactly
 from creditloom.sources.csv_exports import accepted_loans, parse_records
@@ -24,12 +24,17 @@ from creditloom.sources.storage import output_folder, publish_table, resolve
 from creditloom.sources.tables import read_export_records, read_loans, read_submissions
 
 
-def screen_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Say which columns may feed a model and why not; write those ``verdicts``, and ``loans`` without the rest."""
+def screen_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_missing_ratio: float = MAX_MISSING_RATIO
+) -> DataFrame:
+    """Say which columns may feed a model, and which leak the outcome or are empty or sparse.
+
+    Writes those ``verdicts``, and ``loans.parquet`` with only the ids and the usable columns.
+    """
     output, loans = output_folder(spark, output, "screened"), read_loans(spark, data_dir)
-    verdicts = publish_table(column_verdicts(loans), f"{output}/verdicts")
+    verdicts = publish_table(column_verdicts(loans, max_missing_ratio), f"{output}/verdicts")
     dropped = [row.column_name for row in verdicts.where("verdict NOT IN ('id', 'keep')").collect()]
-    publish_table(loans.drop(*dropped), f"{output}/loans")
+    publish_table(loans.drop(*dropped), f"{output}/loans.parquet")
     return verdicts
 
 

@@ -39,7 +39,8 @@ def read_loan_csv(
         fields = raw.selectExpr(f"array({', '.join(map(sql.quoted, undeclared))}) AS fields")
         inferred = field_types(fields, undeclared, _SCIENTIFIC_NUMBER).collect()
         types.update((row.column_name, _STORED_AS[row.inferred_type]) for row in inferred)
-    return raw.selectExpr(*(_typed(sql.quoted(column), types[column]) for column in columns))
+    typed = raw.selectExpr(*(_typed(sql.quoted(column), types[column]) for column in columns))
+    return typed.selectExpr(*(f"{sql.value_or_null(name, kind)} AS {sql.quoted(name)}" for name, kind in typed.dtypes))
 
 
 def _typed(field: str, data_type: str) -> str:

@@ -9,21 +9,30 @@ from creditloom.operators.features import with_label
 from creditloom.operators.forms import CHOICE_FIELDS
 from creditloom.session import concurrently
 from creditloom.sources.csv_exports import accepted_loans, file_accounts, parse_records, rejected_records
-from creditloom.sources.schemas import LABEL
+from creditloom.sources.schemas import LABEL, RECORD_SCHEMA
 from creditloom.sources.storage import output_folder, publish_table
+from creditloom.sources.tables import small_frame
 from creditloom.streaming.runtime import cached, catch_up, loan_stream, record_stream, upsert_into_table
 from creditloom.streaming.tables import BatchTable
 
 
+def ingestion_tables(spark: SparkSession, output: str) -> tuple[BatchTable, BatchTable, BatchTable]:
+    """The ``loans``, ``quarantine`` and ``accounts`` that ``stream_ingest_loan_csv`` keeps below ``output``."""
+    parsed = parse_records(small_frame(spark, [], RECORD_SCHEMA))
+    return (
+        BatchTable(spark, f"{output}/loans", accepted_loans(parsed).schema),
+        BatchTable(spark, f"{output}/quarantine", rejected_records(parsed).schema),
+        BatchTable(spark, f"{output}/accounts", file_accounts(parsed).schema, keys=["file_name"]),
+    )
+
+
 def stream_ingest_loan_csv(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append accepted records to ``loans`` and rejected ones to ``quarantine``, and keep ``accounts`` of each file."""
     output = output_folder(spark, output, "ingest")
     parsed = parse_records(record_stream(spark, data_dir, files_per_batch))
-    loans = BatchTable(spark, f"{output}/loans", accepted_loans(parsed).schema)
-    quarantine = BatchTable(spark, f"{output}/quarantine", rejected_records(parsed).schema)
-    accounts = BatchTable(spark, f"{output}/accounts", file_accounts(parsed).schema, keys=["file_name"])
+    loans, quarantine, accounts = ingestion_tables(spark, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

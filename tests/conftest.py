@@ -1,7 +1,7 @@
 """One Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -16,6 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
+        # The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -30,6 +32,27 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that changes Spark settings from their defaults until the test ends."""
+    changed = []
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+            changed.append(key)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def many_tasks(configure: Callable[[dict[str, str]], None]) -> None:
+    """Treat tiny tables as large ones: no merging of shuffle partitions, and no broadcast unless asked for."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A book of a thousand loans."""

@@ -18,7 +18,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
