@@ -27,6 +27,11 @@ def share(count: str, within: Sequence[str] = ()) -> Column:
     return F.try_divide(F.col(count), F.sum(count).over(Window.partitionBy(*within)))
 
 
+def sorted_place() -> Column:
+    """A counted category's place, from 0, among its feature's categories. For grades, not for free text."""
+    return (position("category", within=["feature"]) - 1).cast("double")
+
+
 def most_frequent(counts: DataFrame, k: int) -> DataFrame:
     """Each feature's ``k`` most frequent categories. Spark applies the rank limit before the shuffle too."""
     ranked = counts.where("category IS NOT NULL").withColumn(

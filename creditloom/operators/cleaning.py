@@ -1,22 +1,42 @@
-"""Single cleaning steps that fit on a table and apply to it at once.
+"""Single cleaning steps that fit on a table and apply to it at once, for use with ``DataFrame.transform``.
 
-For the whole chain, or to fit on one table and apply to another, use ``fitting.fit_preparation``.
+``fitting.fit_preparation`` gives the result of the whole chain in fewer scans, and can apply it to other tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.functions import sql
-from creditloom.operators.categories import UNKNOWN, category_counts, modes
+from creditloom.operators.categories import UNKNOWN, category_counts, modes, sorted_place
 from creditloom.operators.codebook import Codebook, code_column
 from creditloom.operators.columns import numeric_columns, text_columns
+from creditloom.operators.profiling import MAX_MISSING_RATIO, moments, presence
 from creditloom.operators.quantiles import exact_quantiles
-from creditloom.operators.recipes import CLIP_QUANTILES
+from creditloom.operators.recipes import CLIP_QUANTILES, FIXED_SCALES, Scale, VarianceFilter
 from creditloom.session import concurrently
+from creditloom.sources.schemas import ID_COLUMNS, LABEL, OUTCOME_COLUMNS
 from creditloom.sources.storage import materialize
 
 
+def drop_outcome_columns(df: DataFrame) -> DataFrame:
+    """Drop whichever columns the table has that are known only after lending. Take the label first."""
+    return df.drop(*OUTCOME_COLUMNS)
+
+
+def drop_sparse_columns(df: DataFrame, max_missing_ratio: float = MAX_MISSING_RATIO) -> DataFrame:
+    """Drop the columns without any value, and those missing in more than ``max_missing_ratio`` of the rows."""
+    sparse = presence(df).where((F.col("n_present") == 0) | (F.col("missing_ratio") > max_missing_ratio))
+    return df.drop(*(row.column_name for row in sparse.collect()))
+
+
+def drop_flat_columns(df: DataFrame, rule: VarianceFilter) -> DataFrame:
+    """Drop the numeric columns that hardly vary; ids and the label always stay."""
+    spreads = moments(df, numeric_columns(df, (*ID_COLUMNS, LABEL))).where("n > 0").collect()
+    return df.drop(*(c.column_name for c in spreads if rule.drops(c.column_name, c.population_variance, c.n)))
+
+
 def impute(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill the gaps of ``columns`` and count them per row in ``n_filled``.
 
@@ -63,6 +83,19 @@ def frequency_encode(df: DataFrame, columns: Sequence[str], row_id: str) -> Data
     return _replace(codebook.attach(df, columns, row_id), shares).selectExpr(*map(sql.quoted, df.columns))
 
 
+def rank_encode(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+    """Replace text by its place, from 0, among the column's sorted distinct values; null stays null."""
+    categories = category_counts(df, columns).where("category IS NOT NULL")
+    codebook = Codebook.measure(materialize(categories.withColumn("code", sorted_place())))
+    places = {column: sql.quoted(code_column(column)) for column in columns}
+    return _replace(codebook.attach(df, columns, row_id), places).selectExpr(*map(sql.quoted, df.columns))
+
+
+def scale_encode(df: DataFrame, scales: Mapping[str, Scale] = FIXED_SCALES) -> DataFrame:
+    """Replace the text of each column that has a scale by its step; null counts as text that the scale lacks."""
+    return _replace(df, {name: scales[name].step_of(sql.quoted(name)) for name in df.columns if name in scales})
+
+
 def _how_many(conditions: Sequence[str]) -> str:
     return " + ".join(f"IF({condition}, 1, 0)" for condition in conditions) or "0"
 

@@ -9,20 +9,19 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
-from creditloom.operators.categories import category_counts, modes
+from creditloom.operators.categories import category_counts, modes, sorted_place
 from creditloom.operators.codebook import Codebook
 from creditloom.operators.columns import numeric_columns, text_columns
 from creditloom.operators.features import with_ratios
 from creditloom.operators.preparation import NUMBER, TEXT, Feature, Preparation
-from creditloom.operators.profiling import moments, presence
+from creditloom.operators.profiling import moments
 from creditloom.operators.quantiles import OrderStatistics, interpolate, order_statistics
-from creditloom.operators.recipes import Recipe
+from creditloom.operators.recipes import Recipe, Scale
 from creditloom.session import concurrently
 from creditloom.sources.schemas import ID_COLUMNS, LABEL, OUTCOME_COLUMNS
 from creditloom.sources.storage import materialize
@@ -42,52 +41,40 @@ def candidate_features(loans: DataFrame, recipe: Recipe) -> DataFrame:
 def fit_preparation(loans: DataFrame, recipe: Recipe) -> Preparation:
     """Fit ``recipe`` on ``loans``. Pass only the training loans to keep a holdout out of every statistic."""
     candidates = candidate_features(loans, recipe)
-    counted = presence(candidates).collect()
-    total = counted[0].n_rows
-    present = {
-        row.column_name: row.n_present
-        for row in counted
-        if row.n_present and (total - row.n_present) / total <= recipe.max_missing_ratio
-    }
-    numbers = {column: present[column] for column in numeric_columns(candidates) if column in present}
-    texts = [column for column in text_columns(candidates) if column in present]
+    texts = text_columns(candidates)
+    # Sparse text is found first, so that long descriptions are not shuffled only to be dropped.
+    total, *present = candidates.selectExpr("count(*)", *(f"count({sql.quoted(text)})" for text in texts)).first()
+    dense_texts = [text for text, n in zip(texts, present) if not recipe.is_sparse(n, total)]
     number_features, text_part = concurrently(
         loans.sparkSession,
-        lambda: _fit_numbers(candidates, numbers, total, recipe),
-        lambda: _fit_text(candidates, texts, total, recipe),
+        lambda: _fit_numbers(candidates, total, recipe),
+        lambda: _fit_text(candidates, dense_texts, total, recipe),
     )
-    features = sorted([*number_features, *text_part.features], key=lambda f: candidates.columns.index(f.name))
-    flat = sorted(present.keys() - {feature.name for feature in features})
-    sparse = sorted(set(candidates.columns) - present.keys())
-    log.info("fitted %d features on %d loans; dropped as sparse: %s; as flat: %s", len(features), total, sparse, flat)
-    return replace(text_part, features=tuple(features))
+    kept = {feature.name: feature for feature in (*number_features, *text_part.features)}
+    dropped = [column for column in candidates.columns if column not in kept]
+    log.info("fitted %d features on %d loans, and dropped %s", len(kept), total, ", ".join(dropped) or "none")
+    return replace(text_part, features=tuple(kept[column] for column in candidates.columns if column in kept))
 
 
-def _fit_numbers(loans: DataFrame, present: Mapping[str, int], total: int, recipe: Recipe) -> list[Feature]:
-    wanted = {column: [0.5] for column in present}
-    for column in wanted.keys() & recipe.clipped:
-        wanted[column] += [p for q in recipe.clip_quantiles for p in _raw_probabilities(q, present[column], total)]
+def _fit_numbers(loans: DataFrame, total: int, recipe: Recipe) -> list[Feature]:
+    # Filling inserts a run of medians in the middle, so a value keeps its rank from the bottom or from the top.
+    places = [quantile * (total - 1) for quantile in recipe.clip_quantiles]
+    from_bottom = [rank for place in places for rank in (math.floor(place), math.ceil(place))]
+    limit_ranks = dict.fromkeys(recipe.clipped, from_bottom + [rank - total for rank in from_bottom])
     features = []
-    for column, raw in order_statistics(loans, wanted).items():
-        limits = [_filled_quantile(raw, total, q) for q in recipe.clip_quantiles if column in recipe.clipped]
-        features.append(Feature(column, NUMBER, raw.quantile(0.5), *limits))
-    if not (recipe.variance and features):
+    for column, raw in order_statistics(loans, numeric_columns(loans), [0.5], limit_ranks).items():
+        if not recipe.is_sparse(raw.n, total):
+            limits = [_filled_quantile(raw, total, q) for q in recipe.clip_quantiles if column in recipe.clipped]
+            features.append(Feature(column, NUMBER, raw.quantile(0.5), *limits))
+    if not (recipe.variance_filter and features):
         return features
     cleaned = loans.selectExpr(*(f"{feature.cleaned()} AS {sql.quoted(feature.name)}" for feature in features))
-    variances = dict(moments(cleaned, list(present)).select("column_name", "population_variance").collect())
+    variances = dict(moments(cleaned, cleaned.columns).select("column_name", "population_variance").collect())
     return [feature for feature in features if not recipe.is_flat(feature.name, variances[feature.name], total)]
 
 
-def _raw_probabilities(probability: float, n: int, total: int) -> list[float]:
-    """Where among ``n`` raw values to look for a quantile of the column once it is filled to ``total`` values.
-
-    Filling inserts a run of medians in the middle, so a rank is either unchanged or moved by that run's length.
-    """
-    rank = math.floor(probability * (total - 1))
-    return [min(max((raw_rank + 0.5) / max(n - 1, 1), 0), 1) for raw_rank in (rank, rank - (total - n))]
-
-
 def _filled_quantile(raw: OrderStatistics, total: int, probability: float) -> float:
+    """A quantile of the column once it is filled to ``total`` values with its median."""
     median, filled = raw.quantile(0.5), total - raw.n
 
     def value_at(rank: int) -> float:
@@ -127,23 +114,24 @@ def _category_codes(counts: DataFrame, fills: Mapping[str, Row], total: int, rec
     filled = counts.where("category IS NOT NULL").selectExpr(
         "feature", "category", f"n + IF(category = {mode}, {missing}, 0) AS n", f"category = {mode} AS is_mode"
     )
-    ranked, scaled = sql.is_in("feature", recipe.ranked), sql.is_in("feature", recipe.scales)
-    parts = [filled.where(f"NOT ({ranked} OR {scaled})").selectExpr("*", f"n / {total} AS code")]
+    is_ranked, is_scaled = sql.is_in("feature", recipe.ranked), sql.is_in("feature", recipe.scales)
+    codes = filled.where(f"NOT ({is_ranked} OR {is_scaled})").withColumn("code", F.col("n") / total)
     if recipe.ranked:
-        place = "double(row_number() OVER (PARTITION BY feature ORDER BY category) - 1) AS code"
-        parts.append(filled.where(ranked).selectExpr("*", place))
-    if recipe.scales:
-        # A step that no loan of this book is on must still be known when it turns up later.
-        steps = [(name, text) for name in fills.keys() & recipe.scales for text in recipe.scales[name].steps]
-        unused = small_frame(counts.sparkSession, steps, "feature string, category string").selectExpr("*", "0", "false")
-        known = filled.where(scaled).union(unused).groupBy("feature", "category")
-        cases = " ".join(
-            f"WHEN {sql.literal(name)} THEN coalesce({sql.lookup(scale.steps, 'category')}, {scale.otherwise})"
-            for name, scale in recipe.scales.items()
-        )
-        merged = known.agg(F.expr("sum(n) AS n"), F.expr("max(is_mode) AS is_mode"))
-        parts.append(merged.selectExpr("*", f"CASE feature {cases} END AS code"))
-    return reduce(DataFrame.union, parts)
+        codes = codes.union(filled.where(is_ranked).withColumn("code", sorted_place()))
+    if scales := {name: scale for name, scale in recipe.scales.items() if name in fills}:
+        codes = codes.union(_scale_codes(filled.where(is_scaled), scales))
+    return codes
+
+
+def _scale_codes(filled: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
+    """Code the book's categories by their scales, and add the steps that no loan is on yet."""
+    steps = [(name, text, 0, False) for name, scale in scales.items() for text in scale.steps]
+    every_step = small_frame(filled.sparkSession, steps, "feature string, category string, n bigint, is_mode boolean")
+    known = filled.union(every_step).groupBy("feature", "category")
+    cases = " ".join(f"WHEN {sql.literal(name)} THEN {scale.step_of('category')}" for name, scale in scales.items())
+    return known.agg(F.expr("sum(n) AS n"), F.expr("max(is_mode) AS is_mode")).selectExpr(
+        "*", f"CASE feature {cases} END AS code"
+    )
 
 
 def _code_summaries(codes: DataFrame, total: int) -> DataFrame:

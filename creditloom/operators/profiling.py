@@ -20,7 +20,7 @@ _FLOAT_MAX = 3.4028234663852886e38
 
 
 def presence(df: DataFrame) -> DataFrame:
-    """One row per column: ``column_name``, ``position``, ``data_type``, ``n_rows`` and ``n_present``."""
+    """Per column: ``column_name``, ``position``, ``data_type``, ``n_rows``, ``n_present``, ``missing_ratio``."""
     counts = ", ".join(f"count({sql.value_or_null(name, kind)})" for name, kind in df.dtypes)
     names, kinds = zip(*df.dtypes)
     return (
@@ -32,14 +32,16 @@ def presence(df: DataFrame) -> DataFrame:
             f"{sql.literal(kinds)}[slot] AS data_type",
             "n_rows",
             "n_present",
+            "try_divide(n_rows - n_present, n_rows) AS missing_ratio",
         )
     )
 
 
 def emptiest_columns(df: DataFrame, k: int) -> DataFrame:
     """The ``k`` columns with the most missing values, among those that miss any."""
-    missing = presence(df).where("n_present < n_rows").selectExpr(
-        "column_name", "n_rows - n_present AS n_missing", "100 * (n_rows - n_present) / n_rows AS missing_pct"
+    with_gaps = presence(df).where("n_present < n_rows")
+    missing = with_gaps.selectExpr(
+        "column_name", "n_rows - n_present AS n_missing", "100 * missing_ratio AS missing_pct"
     )
     return top_k(missing, k, F.desc("n_missing"), "column_name")
 
@@ -81,25 +83,34 @@ def describe(df: DataFrame, unmeasured: Collection[str] = ()) -> DataFrame:
     )
     joined = presence(df).join(moments(df, numbers), "column_name", "left").join(quartiles, "column_name", "left")
     return joined.selectExpr(
-        "column_name", "position", "data_type", "n_rows", "n_present",
-        "try_divide(100 * (n_rows - n_present), n_rows) AS missing_pct",
-        "mean", "sqrt(sample_variance) AS std", "min_value", "q25", "median", "q75", "max_value",
+        "column_name",
+        "position",
+        "data_type",
+        "n_rows",
+        "n_present",
+        "100 * missing_ratio AS missing_pct",
+        "mean",
+        "sqrt(sample_variance) AS std",
+        "min_value",
+        "q25",
+        "median",
+        "q75",
+        "max_value",
     )
 
 
 def column_verdicts(df: DataFrame, max_missing_ratio: float = MAX_MISSING_RATIO) -> DataFrame:
     """Say for each column whether it may feed a model: "id", "leakage", "all_null", "sparse" or "keep"."""
     name = F.col("column_name")
-    missing_ratio = F.expr("try_divide(n_rows - n_present, n_rows)")
     verdict = (
         F.when(name.isin(*ID_COLUMNS), "id")
         .when(name.isin(*OUTCOME_COLUMNS), "leakage")
         .when(F.col("n_present") == 0, "all_null")
-        .when(missing_ratio > max_missing_ratio, "sparse")
+        .when(F.col("missing_ratio") > max_missing_ratio, "sparse")
         .otherwise("keep")
     )
     kind = F.expr("IF(data_type = 'string', 'text', 'number') AS kind")
-    return presence(df).select(name, kind, missing_ratio.alias("missing_ratio"), verdict.alias("verdict"))
+    return presence(df).select(name, kind, "missing_ratio", verdict.alias("verdict"))
 
 
 def narrowest_type(source_type: str, low: float | None, high: float | None) -> str:

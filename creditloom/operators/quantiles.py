@@ -62,22 +62,29 @@ def exact_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """Each column's quantiles at ``probabilities``, ignoring null and NaN."""
-    found = order_statistics(df, dict.fromkeys(columns, probabilities))
+    found = order_statistics(df, columns, probabilities)
     return {column: [found[column].quantile(p) for p in probabilities] for column in columns}
 
 
 def order_statistics(
-    df: DataFrame, wanted: Mapping[str, Sequence[float]], subdivisions: int = SUBDIVISIONS
+    df: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float] = (),
+    ranks: Mapping[str, Sequence[int]] | None = None,
+    subdivisions: int = SUBDIVISIONS,
 ) -> dict[str, OrderStatistics]:
-    """Find, for every column and each of its probabilities p, the two sorted values around place p * (n - 1)."""
-    columns = list(wanted)
+    """Find in every column the two sorted values around place p * (n - 1) for each of the ``probabilities``.
+
+    ``ranks`` asks for more values of single columns. A negative rank counts from the top, as in a Python list.
+    """
     found = {column: OrderStatistics() for column in columns}
     if not columns:
         return found
-    probabilities = sql.literal([[float(p) for p in wanted[column]] for column in columns])
-    ranks = f"flatten(transform({probabilities}[part], p -> array(floor(p * (n - 1)), floor(p * (n - 1)) + 1)))"
+    places = [f"{rounded}({sql.literal(float(p))} * (n - 1))" for p in probabilities for rounded in ("floor", "ceil")]
+    listed = f"CAST({sql.literal([(ranks or {}).get(column, ()) for column in columns])}[part] AS ARRAY<BIGINT>)"
+    wanted = f"array({', '.join(places)}) || transform({listed}, r -> IF(r < 0, n + r, r))"
     cells = []
-    for row in _cells_with_ranks(melt_numbers(df, columns).withColumnRenamed("slot", "part"), _COARSE_CELL, ranks):
+    for row in _cells_with_ranks(melt_numbers(df, columns).withColumnRenamed("slot", "part"), _COARSE_CELL, wanted):
         found[columns[row.part]].n = row.n
         cells.append(_Cell(columns[row.part], row.low, row.high, row.size, row.before, row.ranks))
     while cells:
@@ -98,6 +105,7 @@ def _subdivide(df: DataFrame, cells: list[_Cell], subdivisions: int) -> list[_Ce
         [(part, columns.index(cell.column), cell.low, cell.high, cell.size) for part, cell in enumerate(cells)],
         "part int, slot int, low double, high double, size bigint",
     )
+    # The broadcast side has at most one row per wanted rank.
     inside = melt_numbers(df, columns).join(F.broadcast(bounds), "slot").where("value >= low AND value <= high")
     finer = f"IF(size <= {subdivisions}, value, floor((value - low) / (high - low) * {subdivisions}))"
     ranks = sql.literal([[rank - cell.before for rank in cell.ranks] for cell in cells]) + "[part]"

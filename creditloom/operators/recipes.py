@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
 
+from creditloom.functions import sql
 from creditloom.operators.features import BURDEN_RATIO, INCOME_RATIO
 from creditloom.operators.forms import ASSUMED_TEXT, CHOICE_FIELDS
 from creditloom.operators.profiling import MAX_MISSING_RATIO, MIN_VARIANCE
@@ -20,6 +21,27 @@ class Scale:
     steps: Mapping[str, int]
     otherwise: int
 
+    def step_of(self, text: str) -> str:
+        """SQL for the number of the SQL expression ``text``."""
+        return f"coalesce({sql.lookup(self.steps, text)}, {self.otherwise})"
+
+
+@dataclass(frozen=True)
+class VarianceFilter:
+    """Drops a feature whose population variance is at most the ``minimum``, or whose sample variance is below it."""
+
+    kind: Literal["population", "sample"]
+    minimum: float = MIN_VARIANCE
+    protected: tuple[str, ...] = ()
+
+    def drops(self, feature: str, population_variance: float, n: int) -> bool:
+        """Whether a feature with ``n`` values is too flat to keep; a ``protected`` one never is."""
+        if feature in self.protected:
+            return False
+        if self.kind == "population":
+            return population_variance <= self.minimum
+        return n > 1 and population_variance * n / (n - 1) < self.minimum
+
 
 # Grades A to G count 1 to 7, their five sub-grades each 1 to 35, and employment counts its years.
 _GRADES = "ABCDEFG"
@@ -41,7 +63,7 @@ class Recipe:
     3. Fill numbers with their median and text with its mode.
     4. Cap the ``clipped`` columns at their ``clip_quantiles``.
     5. Encode text: ``ranked`` columns by sorted place, ``scales`` by their scale, the rest by frequency.
-    6. Drop features that hardly vary by the ``variance`` rule, except ``protected`` ones.
+    6. Drop features that hardly vary by the ``variance_filter``, if there is one.
     """
 
     ratios: tuple[str, ...] = (INCOME_RATIO,)
@@ -50,19 +72,17 @@ class Recipe:
     clip_quantiles: tuple[float, float] = CLIP_QUANTILES
     ranked: tuple[str, ...] = ()
     scales: Mapping[str, Scale] = field(default_factory=dict)
-    variance: Literal["population", "sample"] | None = None
-    min_variance: float = MIN_VARIANCE
-    protected: tuple[str, ...] = ()
+    variance_filter: VarianceFilter | None = None
 
-    def is_flat(self, feature: str, population_variance: float, n: int) -> bool:
-        """Whether step 6 drops a feature: a population variance up to the minimum, or a sample variance below."""
-        if self.variance is None or feature in self.protected:
-            return False
-        if self.variance == "population":
-            return population_variance <= self.min_variance
-        return n > 1 and population_variance * n / (n - 1) < self.min_variance
+    def is_sparse(self, n_present: int, n_loans: int) -> bool:
+        """Whether step 2 drops a feature. One without any value has nothing to be filled with, so it always goes."""
+        return n_present == 0 or (n_loans - n_present) / n_loans > self.max_missing_ratio
+
+    def is_flat(self, feature: str, population_variance: float, n_loans: int) -> bool:
+        """Whether step 6 drops a feature."""
+        return self.variance_filter is not None and self.variance_filter.drops(feature, population_variance, n_loans)
 
 
-SORTED_ORDINAL = Recipe(ranked=("grade", "sub_grade"), variance="population")
+SORTED_ORDINAL = Recipe(ranked=("grade", "sub_grade"), variance_filter=VarianceFilter("population"))
 FIXED_ORDINAL = Recipe(ratios=(INCOME_RATIO, BURDEN_RATIO), scales=FIXED_SCALES)
-ALL_FREQUENCY = Recipe(variance="sample", protected=(*CHOICE_FIELDS, *ASSUMED_TEXT))
+ALL_FREQUENCY = Recipe(variance_filter=VarianceFilter("sample", protected=(*CHOICE_FIELDS, *ASSUMED_TEXT)))

@@ -32,10 +32,11 @@ def estimate_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence
 def estimate_distinct(df: DataFrame, columns: Sequence[str], precision: int = 14) -> DataFrame:
     """``estimated_distinct`` values per text column; the default precision has a standard error below 1%."""
     # The sketch ignores empty text, which is a value here, so it is fed hashes.
-    sketch = f"hll_sketch_agg(IF(category IS NULL, NULL, xxhash64(category)), {precision})"
-    return melt_text(df, columns).groupBy(F.col("feature").alias("column_name")).agg(
-        F.expr("count(category) AS n_present"), F.expr(f"hll_sketch_estimate({sketch}) AS estimated_distinct")
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("category"), precision)
+    by_column = melt_text(df, columns).where("category IS NOT NULL").groupBy(F.col("feature").alias("column_name"))
+    sketched = by_column.agg(F.count("*").alias("n_present"), F.hll_sketch_estimate(sketch).alias("estimated_distinct"))
+    names = small_frame(df.sparkSession, zip(columns), "column_name string")
+    return names.join(sketched, "column_name", "left").fillna(0)
 
 
 def estimate_frequent(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from creditloom.errors import require_columns
 from creditloom.functions import credit, sql
 from creditloom.operators.categories import category_counts, frequency_maps
-from creditloom.operators.cleaning import frequency_encode, impute, winsorize
+from creditloom.operators.cleaning import (
+    drop_outcome_columns,
+    frequency_encode,
+    impute,
+    rank_encode,
+    scale_encode,
+    winsorize,
+)
 from creditloom.operators.columns import numeric_columns, text_columns
 from creditloom.operators.features import RATIOS, with_label, with_ratios
 from creditloom.operators.fitting import candidate_features, fit_preparation
@@ -16,7 +23,14 @@ from creditloom.operators.forms import ASSUMED_TEXT, as_loans
 from creditloom.operators.preparation import CATEGORIES_TABLE, Preparation, read_features
 from creditloom.operators.processed import write_processed
 from creditloom.operators.profiling import MAX_MISSING_RATIO, MIN_VARIANCE, column_verdicts, moments
-from creditloom.operators.recipes import ALL_FREQUENCY, CLIPPED_COLUMNS, FIXED_ORDINAL, SORTED_ORDINAL, Recipe
+from creditloom.operators.recipes import (
+    ALL_FREQUENCY,
+    CLIPPED_COLUMNS,
+    FIXED_ORDINAL,
+    FIXED_SCALES,
+    SORTED_ORDINAL,
+    Recipe,
+)
 from creditloom.operators.sampling import TRAIN, split_exactly
 from creditloom.sources.csv_exports import accepted_loans, parse_records
 from creditloom.sources.schemas import ID_COLUMNS, LABEL, OUTCOME_COLUMNS
@@ -60,7 +74,7 @@ def label_and_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's features with gaps filled by median or mode but text still readable, and each loan's gap count."""
-    loans = read_loans(spark, data_dir).drop("member_id", *OUTCOME_COLUMNS)
+    loans = drop_outcome_columns(read_loans(spark, data_dir)).drop("member_id")
     return impute(loans, [column for column in loans.columns if column != "loan_id"])
 
 
@@ -76,6 +90,15 @@ def frequency_encode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.withColumnsRenamed({column: f"{column}_freq" for column in columns})
 
 
+def ordinal_encode_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's grades by their rank in the book, beside the steps of grades and employment on the fixed scales."""
+    loans = read_loans(spark, data_dir).selectExpr(
+        "loan_id", "grade AS grade_rank", "sub_grade AS sub_grade_rank", *FIXED_SCALES
+    )
+    encoded = scale_encode(rank_encode(loans, ["grade_rank", "sub_grade_rank"], "loan_id"))
+    return encoded.withColumnsRenamed({column: f"{column}_step" for column in FIXED_SCALES})
+
+
 def category_frequency_maps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the frequency of every category of every text feature, with the mode that unknown text falls back on.
 

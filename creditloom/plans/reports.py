@@ -90,7 +90,7 @@ def portfolio_insights_report(
     """
     if processed is None:
         loans = with_label(read_loans(spark, data_dir)).select("loan_id", LABEL, "grade", "annual_inc")
-        recipe = replace(SORTED_ORDINAL, max_missing_ratio=1.0, variance=None)
+        recipe = replace(SORTED_ORDINAL, max_missing_ratio=1.0, variance_filter=None)
         rows, preparation = write_processed(loans, recipe, output_folder(spark, None, "dashboard"))
     else:
         rows, preparation = read_processed(spark, processed)

@@ -10,7 +10,13 @@ from pyspark.sql import SparkSession
 
 def start_session(name: str = "creditloom") -> SparkSession:
     """Return a session that takes its master, memory and partition counts from spark-submit."""
-    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.sql.session.timeZone", "UTC")
+        # HotSpot does not compile longer methods, and a stage over all columns of the book can exceed this.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        .getOrCreate()
+    )
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,5 +1,6 @@
 """Reading tables as streams, and running a stream until it has caught up."""
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -18,6 +19,10 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
+
+# A backlog is worked off in batches of this size, which bounds what is cached and what a stop has to redo.
+_BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def loan_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,14 +44,8 @@ def submission_stream(spark: SparkSession, data_dir: str, files_per_batch: int |
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     """Process everything that has arrived since the last run with this ``output``, then stop."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    try:
-        for key, value in unset.items():
-            spark.conf.set(key, value)
+    with _state_settings(spark):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     query.awaitTermination()
 
 
@@ -73,10 +72,26 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the session needs them only for that moment."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def _file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
     folder, name = resolve(spark, path).rsplit("/", 1)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # As a pattern, the name matches a single file as well as a folder of files.
     return reader.parquet(f"{folder}/{{{name}}}")

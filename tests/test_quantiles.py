@@ -25,7 +25,7 @@ def test_awkward_distributions(spark, subdivisions):
         "mostly_missing": np.where(random.random(n) < 0.99, np.nan, random.random(n)),
     }
     rows = spark.createDataFrame(pa.table(columns))
-    found = order_statistics(rows, dict.fromkeys(columns, PROBABILITIES), subdivisions)
+    found = order_statistics(rows, list(columns), PROBABILITIES, subdivisions=subdivisions)
     for name, values in columns.items():
         quantiles = [found[name].quantile(p) for p in PROBABILITIES]
         np.testing.assert_allclose(quantiles, np.nanquantile(values, PROBABILITIES), rtol=1e-12, err_msg=name)
