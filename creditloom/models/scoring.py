@@ -76,7 +76,7 @@ def top_factors(bundle: Bundle, k: int, by_size: bool) -> Column:
     """
     ranks = f"transform(contributions, contribution -> -{'abs' if by_size else ''}(contribution))"
     factors = f"sort_array(arrays_zip({ranks}, {sql.literal(bundle.preparation.names)}, contributions))"
-    return F.expr(f"slice({factors}, 1, {k})").cast("array<struct<rank: double, feature: string, contribution: double>>")
+    return F.expr(f"slice({factors}, 1, {k})").cast("array<struct<rank double, feature string, contribution double>>")
 
 
 def explained_rejections(scored: DataFrame, bundle: Bundle, threshold: float, reasons: int) -> DataFrame:

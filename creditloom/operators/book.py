@@ -10,6 +10,9 @@ from creditloom.sources.storage import materialize
 # Which of two records of a loan is the newer one.
 EXPORT_ORDER = ("exported_at", "record_id")
 
+# Up to this many changed loans, their ids are broadcast and the book's rows are not shuffled.
+_BROADCAST_IDS = 4_000_000
+
 
 def latest_states(exported: DataFrame) -> DataFrame:
     """Each loan's newest record, whatever the order in which the files arrived."""
@@ -33,7 +36,6 @@ def upsert(book: DataFrame, exported: DataFrame) -> DataFrame:
         book = book.selectExpr("*", "bigint(NULL) AS record_id", "timestamp(NULL) AS exported_at")
     version = F.struct(*EXPORT_ORDER)
     held = book.select("loan_id", version.alias("held"))
-    # Stored, so that Spark knows the size of the changes and leaves the book unshuffled when they are few.
     changes = materialize(
         latest_states(exported.drop("file_name"))
         .join(held, "loan_id", "left")
@@ -41,5 +43,8 @@ def upsert(book: DataFrame, exported: DataFrame) -> DataFrame:
         .withColumn("action", F.expr("IF(held IS NULL, 'inserted', 'updated')"))
         .drop("held")
     )
-    kept = nan_to_null(book).join(changes, "loan_id", "left_anti").withColumn("action", F.lit("kept"))
+    changed = changes.select("loan_id")
+    if changed.count() <= _BROADCAST_IDS:
+        changed = F.broadcast(changed)
+    kept = nan_to_null(book).join(changed, "loan_id", "left_anti").withColumn("action", F.lit("kept"))
     return kept.unionByName(changes, allowMissingColumns=True)

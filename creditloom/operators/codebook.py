@@ -5,13 +5,17 @@ on a third of the loans. Each dictionary is measured first and then applied in t
 
 - a tiny one becomes a constant in the projection;
 - one under a byte limit is broadcast;
-- any other is joined on the text and a salt, so that no value, however common, lands in one task.
+- of any other, the entries with the highest codes are broadcast up to that limit. With frequencies as codes,
+  these answer most rows. Only the remaining rows are shuffled, on the text and a salt, so that no value, however
+  common, lands in one task.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
@@ -28,26 +32,44 @@ def code_column(feature: str) -> str:
     return f"{feature}__code"
 
 
+class Head(NamedTuple):
+    """The part of a dictionary that may be broadcast: all of it, or else any entries from ``lowest_code`` up."""
+
+    is_whole: bool
+    lowest_code: float | None = None
+
+
 @dataclass(frozen=True)
 class Codebook:
-    """Dictionaries from text to numbers: a table with one ``code`` per ``feature`` and ``category``."""
+    """Dictionaries from text to numbers: a table with one ``code`` per ``feature`` and ``category``.
+
+    The tiny dictionaries are ``inline``, and the others have their ``heads``.
+    """
 
     table: DataFrame
-    sizes: Mapping[str, int]
     inline: Mapping[str, Mapping[str, float]]
-    broadcast_bytes: int = BROADCAST_BYTES
+    heads: Mapping[str, Head]
 
     @classmethod
-    def measure(cls, table: DataFrame) -> "Codebook":
-        """Measure the dictionaries of a stored table in bytes, and fetch the tiny ones."""
-        size = F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)
-        measured = table.groupBy("feature").agg(F.count("*"), size).collect()
-        inline = {name: {} for name, entries, size in measured if entries <= INLINE_ENTRIES and size <= INLINE_BYTES}
-        tiny = table.where(sql.is_in("feature", inline)).collect()
+    def measure(cls, table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "Codebook":
+        """Measure the dictionaries of a stored table in bytes, per doubling of the code, and fetch the tiny ones."""
+        measured = table.groupBy("feature", F.floor(F.log2("code"))).agg(
+            F.count("*").alias("entries"),
+            F.sum(F.octet_length("category") + _BYTES_PER_ENTRY).alias("size"),
+            F.min("code").alias("lowest_code"),
+        )
+        highest_first = sorted(measured.collect(), key=lambda band: (band.feature, -band.lowest_code))
+        inline, heads = {}, {}
+        for feature, group in groupby(highest_first, key=lambda band: band.feature):
+            bands = list(group)
+            if sum(band.entries for band in bands) <= INLINE_ENTRIES and _head(bands, INLINE_BYTES).is_whole:
+                inline[feature] = {}
+            else:
+                heads[feature] = _head(bands, broadcast_bytes)
         # Spark searches a constant map from the front, so the largest frequencies go first.
-        for entry in sorted(tiny, key=lambda entry: (-entry.code, entry.category)):
+        for entry in sorted(table.where(sql.is_in("feature", inline)).collect(), key=lambda e: (-e.code, e.category)):
             inline[entry.feature][entry.category] = entry.code
-        return cls(table, {name: size for name, _, size in measured}, inline)
+        return cls(table, inline, heads)
 
     def restricted_to(self, features: Sequence[str]) -> "Codebook":
         """The same codebook with only these features' entries in its table."""
@@ -59,7 +81,7 @@ class Codebook:
         stored = [
             f"(feature = {sql.literal(name)} AND category = {sql.literal(category)})"
             for name, category in categories.items()
-            if self._needs_join(name)
+            if name in self.heads
         ]
         if stored:
             codes.update(self.table.where(" OR ".join(stored)).select("feature", "code").collect())
@@ -70,29 +92,54 @@ class Codebook:
 
         ``row_id`` is a column that tells rows apart; it spreads equal texts over the tasks of a large join.
         """
-        result = rows
-        for feature in filter(self._needs_join, features):
-            result = self._join(result, rows, feature, row_id)
+        stored = [feature for feature in features if feature in self.heads]
+        large = [feature for feature in stored if not self.heads[feature].is_whole]
+        if large:
+            rows = self._attach_large(rows, large, row_id)
+        for feature in stored:
+            if feature not in large:
+                rows = rows.join(F.broadcast(self._entries(feature)), feature, "left")
         constants = [
             f"{sql.lookup(self.inline.get(feature, {}), sql.quoted(feature))} AS {sql.quoted(code_column(feature))}"
             for feature in features
-            if not self._needs_join(feature)
+            if feature not in stored
         ]
-        return result.selectExpr("*", *constants)
-
-    def _needs_join(self, feature: str) -> bool:
-        return feature in self.sizes and feature not in self.inline
+        return rows.selectExpr("*", *constants)
 
-    def _join(self, rows: DataFrame, source: DataFrame, feature: str, row_id: str) -> DataFrame:
-        entries = self.table.where(f"feature = {sql.literal(feature)}").selectExpr(
-            f"category AS {sql.quoted(feature)}", f"code AS {sql.quoted(code_column(feature))}"
-        )
-        if self.sizes[feature] <= self.broadcast_bytes:
-            return rows.join(F.broadcast(entries), feature, "left")
+    def _attach_large(self, rows: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
         if rows.isStreaming:
-            return rows.join(entries, feature, "left")
-        # An entry is copied only to the salts that ask for it, so rare texts are not multiplied.
+            # A stream cannot be joined with itself without state, but its batches are of bounded size.
+            for feature in features:
+                rows = rows.join(self._entries(feature), feature, "left")
+            return rows
+        for feature in features:
+            in_head = f"{sql.quoted(code_column(feature))} >= {sql.literal(self.heads[feature].lowest_code)}"
+            rows = rows.join(F.broadcast(self._entries(feature).where(in_head)), feature, "left")
+        is_open = " OR ".join(f"{sql.quoted(f)} IS NOT NULL AND {sql.quoted(code_column(f))} IS NULL" for f in features)
+        rest = self._join_salted(rows.where(is_open).drop(*map(code_column, features)), features, row_id)
+        return rows.where(f"NOT ({is_open})").unionByName(rest)
+
+    def _join_salted(self, rows: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
         salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = f"pmod(xxhash64({sql.quoted(row_id)}), {salts}) AS lookup_salt"
-        answers = source.selectExpr(sql.quoted(feature), salt).distinct().join(entries, feature)
-        return rows.selectExpr("*", salt).join(answers, [feature, "lookup_salt"], "left").drop("lookup_salt")
+        result = salted = rows.withColumn("lookup_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)))
+        for feature in features:
+            # An entry is copied only to the salts that ask for it, so rare texts are not multiplied.
+            asked = salted.selectExpr(sql.quoted(feature), "lookup_salt").distinct()
+            result = result.join(asked.join(self._entries(feature), feature), [feature, "lookup_salt"], "left")
+        return result.drop("lookup_salt")
+
+    def _entries(self, feature: str) -> DataFrame:
+        return self.table.where(f"feature = {sql.literal(feature)}").selectExpr(
+            f"category AS {sql.quoted(feature)}", f"code AS {sql.quoted(code_column(feature))}"
+        )
+
+
+def _head(bands: Sequence[Row], limit: int) -> Head:
+    """As many of a dictionary's bands, from the highest codes down, as fit in ``limit`` bytes."""
+    size, lowest_code = 0, None
+    for band in bands:
+        size += band.size
+        if size > limit:
+            return Head(False, lowest_code)
+        lowest_code = band.lowest_code
+    return Head(True)

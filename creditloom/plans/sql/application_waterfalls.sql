@@ -9,6 +9,7 @@ WITH bars AS (
     GROUP BY ALL
 ),
 climbed AS (
-    SELECT *, base_value + sum(contribution) OVER (PARTITION BY submission_id ORDER BY position DESC) AS bar_end FROM bars
+    SELECT *, base_value + sum(contribution) OVER (PARTITION BY submission_id ORDER BY position DESC) AS bar_end
+    FROM bars
 )
 SELECT submission_id, position, feature, contribution, bar_end - contribution AS bar_start, bar_end FROM climbed

@@ -21,5 +21,6 @@ SELECT 'accuracy', NULL, NULL, sum(correct) / sum(support), sum(support)::BIGINT
 UNION ALL
 SELECT 'macro avg', avg(p), avg(r), avg(f1), sum(support)::BIGINT FROM classes
 UNION ALL
-SELECT 'weighted avg', weighted_avg(p, support), weighted_avg(r, support), weighted_avg(f1, support), sum(support)::BIGINT
+SELECT
+    'weighted avg', weighted_avg(p, support), weighted_avg(r, support), weighted_avg(f1, support), sum(support)::BIGINT
 FROM classes

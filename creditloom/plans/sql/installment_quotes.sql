@@ -2,7 +2,8 @@ SELECT
     submission_id,
     n AS term_months,
     round(
-        CASE WHEN r > 0 THEN loan_amnt_inr * r * (1 + r) ^ n / ((1 + r) ^ n - 1) WHEN r = 0 THEN loan_amnt_inr / n END, 2
+        CASE WHEN r > 0 THEN loan_amnt_inr * r * (1 + r) ^ n / ((1 + r) ^ n - 1) WHEN r = 0 THEN loan_amnt_inr / n END,
+        2
     ) AS quote_inr,
     coalesce(installment_inr, quote_inr) / 83 AS installment_usd
 FROM (

@@ -1,11 +1,13 @@
-WITH ranked AS MATERIALIZED (SELECT 0 AS segment, is_default AS label, pd AS score FROM $scored_loans)
+WITH ranked AS MATERIALIZED (
+    SELECT 0 AS segment, is_default AS label, pd AS score, (pd > 0.5)::INTEGER AS predicted FROM $scored_loans
+)
 SELECT
     'metric' AS section,
     unnest(['roc_auc', 'pr_auc', 'f1', 'default_rate']) AS item,
     unnest([
         roc_auc,
         pr_auc,
-        (SELECT coalesce(2 * sum(label * (score > 0.5)::INT) / nullif(sum(label + (score > 0.5)::INT), 0), 0) FROM ranked),
+        (SELECT coalesce(2 * sum(label * predicted) / nullif(sum(label + predicted), 0), 0) FROM ranked),
         n_defaults / n_loans
     ]) AS value,
     NULL AS total_gain,

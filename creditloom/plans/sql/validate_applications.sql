@@ -7,7 +7,10 @@ WITH ranges(feature, lowest, highest) AS (
 ),
 fields AS (FROM $submission_inputs WHERE text IS NOT NULL),
 failures(submission_id, feature) AS (
-    SELECT id, feature FROM fields JOIN ranges USING (feature) WHERE TRY_CAST(text AS DOUBLE) NOT BETWEEN lowest AND highest
+    SELECT id, feature
+    FROM fields
+    JOIN ranges USING (feature)
+    WHERE TRY_CAST(text AS DOUBLE) NOT BETWEEN lowest AND highest
     UNION
     SELECT id, feature
     FROM (SELECT id, feature, text AS category FROM fields WHERE feature IN $choice_fields)

@@ -1,51 +1,66 @@
 """Every way of applying a dictionary gives the same codes, and a large one is neither broadcast nor skewed."""
 
-from dataclasses import replace
-
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators.codebook import Codebook, code_column
+from creditloom.operators.codebook import BROADCAST_BYTES, Codebook, Head, code_column
+from creditloom.sources.tables import small_frame
+from creditloom.streaming.runtime import append_to_table
 from tests.support.plans import plan_of
 
 N_ROWS = 6000
+LISTED = {"title": 1500, "job": 1100, "term": 2}
 
 
 @pytest.fixture
 def rows(spark):
-    """A third of the rows share one title; some have none, and titles from 1,500 up are not listed."""
+    """A third of the rows share one title, some have none, and every column has values that are not listed."""
     title = "CASE WHEN id % 3 = 0 THEN '0' WHEN id % 30 <> 1 THEN string(id % 2000) END AS title"
-    return spark.range(N_ROWS).selectExpr("id", title, "string(id % 3) AS term")
+    return spark.range(N_ROWS).selectExpr("id", title, "string(id * 7 % 1200) AS job", "string(id % 3) AS term")
 
 
 @pytest.fixture
-def codebook(spark):
-    titles = spark.range(1500).selectExpr("'title' AS feature", "string(id) AS category", "id + 0.5D AS code")
-    return Codebook.measure(titles.union(spark.range(2).selectExpr("'term'", "string(id)", "id + 0.5D")))
-
-
-def test_only_tiny_dictionaries_are_fetched(codebook):
-    assert codebook.inline == {"term": {"0": 0.5, "1": 1.5}}
-    assert codebook.codes_of({"term": "1", "title": "7", "grade": "A"}) == {"term": 1.5, "title": 7.5, "grade": None}
+def entries(spark):
+    """Each listed text has its own number as its code."""
+    counted = small_frame(spark, LISTED.items(), "feature string, n int")
+    numbered = counted.selectExpr("feature", "explode(sequence(0, n - 1)) AS number")
+    return numbered.selectExpr("feature", "string(number) AS category", "double(number) AS code")
 
 
-@pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("fits_broadcast", [True, False])
-def test_codes_do_not_depend_on_the_join(rows, codebook, fits_broadcast):
-    limit = codebook.sizes["title"] - (not fits_broadcast)
-    attached = replace(codebook, broadcast_bytes=limit).attach(rows, ["title", "term"], "id")
-    assert ("BroadcastHashJoin" in plan_of(attached)) == fits_broadcast
+def assert_right_codes(attached):
     found = attached.collect()
-    assert len(found) == N_ROWS
+    assert sorted(row.id for row in found) == list(range(N_ROWS))
     for row in found:
-        for feature, listed in (("title", 1500), ("term", 2)):
+        for feature, listed in LISTED.items():
             is_listed = row[feature] is not None and int(row[feature]) < listed
-            assert row[code_column(feature)] == (int(row[feature]) + 0.5 if is_listed else None)
+            assert row[code_column(feature)] == (int(row[feature]) if is_listed else None)
+
+
+def test_only_tiny_dictionaries_are_fetched_and_only_what_fits_is_broadcast(entries):
+    codebook = Codebook.measure(entries, broadcast_bytes=80_000)
+    assert codebook.inline == {"term": {"0": 0, "1": 1}}
+    assert codebook.heads == {"job": Head(is_whole=True), "title": Head(is_whole=False, lowest_code=512)}
+    assert codebook.codes_of({"term": "1", "title": "7", "grade": "A"}) == {"term": 1, "title": 7, "grade": None}
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("limit", [BROADCAST_BYTES, 80_000, 50_000, 0])
+def test_codes_do_not_depend_on_how_much_is_broadcast(rows, entries, limit):
+    attached = Codebook.measure(entries, limit).attach(rows, list(LISTED), "id")
+    assert ("SortMergeJoin" in plan_of(attached)) == (limit < BROADCAST_BYTES)
+    assert_right_codes(attached)
+
+
+def test_a_stream_gets_the_same_codes(spark, rows, entries, tmp_path):
+    rows.write.parquet(f"{tmp_path}/rows")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/rows")
+    attached = Codebook.measure(entries, 80_000).attach(stream, list(LISTED), "id")
+    assert_right_codes(append_to_table(attached, str(tmp_path), "codes"))
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_a_hot_title_is_spread_over_the_tasks_of_a_large_join(rows, codebook):
-    attached = replace(codebook, broadcast_bytes=0).attach(rows, ["title"], "id")
+def test_a_hot_title_is_spread_over_the_tasks_of_a_large_join(rows, entries):
+    attached = Codebook.measure(entries, broadcast_bytes=0).attach(rows, ["title"], "id")
     placed = attached.withColumn("task", F.spark_partition_id()).toPandas()
     assert placed.task[placed.title == "0"].nunique() > 4
     assert placed.task.value_counts().max() < N_ROWS / 4

@@ -37,7 +37,8 @@ def test_a_threshold_outside_the_policy_is_refused(threshold):
 def test_statuses_match_exactly(spark):
     statuses = ["Charged Off", "charged off", "Default ", "Late (16-30 days)", "Current", None]
     rows = small_frame(spark, zip(statuses), "loan_status string")
-    assert rows.select(credit.is_default(), credit.is_bad()).collect() == [(1, 1), (0, 0), (0, 0), (0, 1), (0, 0), (0, 0)]
+    labels = rows.select(credit.is_default(), credit.is_bad())
+    assert labels.collect() == [(1, 1), (0, 0), (0, 0), (0, 1), (0, 0), (0, 0)]
 
 
 def test_a_given_label_is_kept_and_a_missing_one_is_an_error(spark):
@@ -68,7 +69,11 @@ def test_one_application_worked_by_hand(spark, tmp_path):
         {"feature": "sub_grade", "kind": "text", "fill_value": 0.0, "default_category": "C1"},
     ]
     # 1,200,000 rupees are 14,458 dollars and clipped to 14,000; the ratio stays 1.25; B4 counts as C1.
-    stumps = [("loan_amnt", 14_000.0, -1.0, 9.0), ("income_to_loan_ratio", 1.26, -0.5, 9.0), ("sub_grade", 0.1, 9.0, 0.25)]
+    stumps = [
+        ("loan_amnt", 14_000.0, -1.0, 9.0),
+        ("income_to_loan_ratio", 1.26, -0.5, 9.0),
+        ("sub_grade", 0.1, 9.0, 0.25),
+    ]
     trees = [
         Tree(tree_id, [feature], [threshold], [1.0], [-1], [-2], leaves, [1, 1])._asdict()
         for tree_id, (feature, threshold, *leaves) in enumerate(stumps)

@@ -26,7 +26,8 @@ def test_groups_that_span_many_tasks(spark):
 
 
 def test_equal_scores_and_single_classes(spark):
-    rows = [("tied", 1, 0.3), ("tied", 0, 0.3), ("zeros", 1, 0.0), ("zeros", 0, -0.0), ("bad", 1, 0.9), ("good", 0, 0.1)]
+    rows = [("tied", 1, 0.3), ("tied", 0, 0.3), ("zeros", 1, 0.0), ("zeros", 0, -0.0)]
+    rows += [("bad", 1, 0.9), ("good", 0, 0.1)]
     measured = ranking_metrics(small_frame(spark, rows, "segment string, label int, score double"), ["segment"])
     assert sorted(measured.select("segment", "roc_auc", "pr_auc", "f1").collect()) == [
         ("bad", None, None, 1.0),

@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame
 from creditloom.errors import MissingColumnError, MissingInputError
 from creditloom.operators.preparation import read_categories
 from creditloom.operators.processed import read_processed
-from creditloom.plans import applications, evaluation, explanations, ingestion, portfolio, preparation, reports, training
+from creditloom.plans import (
+    applications,
+    evaluation,
+    explanations,
+    ingestion,
+    portfolio,
+    preparation,
+    reports,
+    training,
+)
 from creditloom.sources.schemas import LOAN_COLUMNS
 from creditloom.sources.storage import read_table
 from creditloom.sources.tables import read_loans
@@ -38,7 +47,8 @@ def test_exports_may_be_applied_again_and_out_of_order(spark, tmp_path):
         book = f"{tmp_path}/out/book"
     stored = read_table(spark, book)
     assert LOAN_COLUMNS.items() <= dict(stored.dtypes).items()
-    assert sorted(stored.select("loan_id", "grade", "dti").collect()) == [(1, "C", None), (2, "A", None), (3, "B", None)]
+    states = sorted(stored.select("loan_id", "grade", "dti").collect())
+    assert states == [(1, "C", None), (2, "A", None), (3, "B", None)]
     quarantine = read_table(spark, f"{tmp_path}/out/quarantine").select("record_text", "reject_reason")
     assert quarantine.collect() == [("Total: 2", "malformed")]
 
@@ -47,7 +57,8 @@ def test_narrowing_changes_no_integer_text_or_gap(spark, odd_dir, tmp_path):
     report = ingestion.narrow_column_types(spark, odd_dir, str(tmp_path))
     chosen, narrowed = dict(report.select("column_name", "narrow_type").collect()), read_loans(spark, str(tmp_path))
     assert chosen.items() <= dict(narrowed.dtypes).items()
-    assert [chosen[c] for c in ("open_acc", "total_acc", "dti", "recoveries")] == ["tinyint", "smallint", "float", "double"]
+    assert (chosen["open_acc"], chosen["total_acc"]) == ("tinyint", "smallint")
+    assert (chosen["dti"], chosen["recoveries"]) == ("float", "double")
     views = [f"{c} IS NULL AS {c}" if kind == "double" else f"{kind}({c}) AS {c}" for c, kind in LOAN_COLUMNS.items()]
     assert_same_rows(narrowed.selectExpr(*views), read_loans(spark, odd_dir).selectExpr(*views))
 
@@ -70,7 +81,8 @@ def test_the_processed_table_lacks_dropped_columns_and_feeds_the_dashboard(spark
 
 
 def test_a_saved_preparation_is_applied_without_the_book(spark, odd_dir, tmp_path):
-    stand_ins = preparation.serving_medians_and_limits(spark, odd_dir, f"{tmp_path}/saved").toPandas().set_index("feature")
+    saved = preparation.serving_medians_and_limits(spark, odd_dir, f"{tmp_path}/saved")
+    stand_ins = saved.toPandas().set_index("feature")
     add_file(tmp_path, "loan_csv_records", [record(1, record_text(loan_id=1, annual_inc=10**12))])
     (loan,) = preparation.prepare_new_loans(spark, str(tmp_path), f"{tmp_path}/saved").collect()
     assert (loan.annual_inc, loan.dti) == (stand_ins.upper_limit["annual_inc"], stand_ins["median"]["dti"])
@@ -84,8 +96,8 @@ def test_frequency_maps_load_as_a_bundles_category_table(spark, odd_dir, tmp_pat
 def test_imputing_fills_like_pandas(spark, odd_dir):
     filled = preparation.impute_missing_values(spark, odd_dir).toPandas().set_index("loan_id").sort_index()
     raw = pd.read_parquet(f"{odd_dir}/loans.parquet").set_index("loan_id").sort_index()[filled.columns[:-1]]
-    fills = raw.median(numeric_only=True).to_dict() | raw.select_dtypes(object).mode().iloc[0].fillna("Unknown").to_dict()
-    expected = raw.fillna(fills)
+    modes = raw.select_dtypes(object).mode().iloc[0].fillna("Unknown")
+    expected = raw.fillna(raw.median(numeric_only=True).to_dict() | modes.to_dict())
     expected["n_filled"] = expected.count(axis="columns") - raw.count(axis="columns")
     pd.testing.assert_frame_equal(filled, expected, check_dtype=False)
 
