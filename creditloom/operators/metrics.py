@@ -43,7 +43,7 @@ def ranking_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def estimate_ranking_metrics(
-    scored: DataFrame, groups: Sequence[str], roc_error: float, pr_error: float, bins: int = 65536
+    scored: DataFrame, groups: Sequence[str], roc_error: float, pr_error: float, bins: int = 8192
 ) -> DataFrame:
     """Both areas for a few groups, from counts in equal bins of a probability, within the given errors.
 

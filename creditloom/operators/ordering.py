@@ -23,14 +23,15 @@ def top_k(df: DataFrame, k: int, *order: Column | str) -> DataFrame:
 def first_by_id(df: DataFrame, id_column: str, n: int) -> DataFrame:
     """The ``n`` rows with the smallest unique ids, with their ``position``.
 
-    With a large n, every task's own first n would add up to much of the table. So the next id is looked up
-    first, and the scan gets a filter that lets Parquet skip the rest.
+    Unlike ``top_k`` this suits a large n. The next id is looked up first, so that the scan gets a filter that lets
+    Parquet skip the rest, and the rows are numbered range by range.
     """
     bound = order_statistics(df, [id_column], ranks={id_column: [n]})[id_column].at_rank.get(n)
     if bound is not None:
         # Ids beyond 2**53 were rounded on their way to a double.
         df = df.where(F.col(id_column) <= min(int(bound + abs(bound) * 2.0**-52), 2**63 - 1))
-    return top_k(df, n, id_column)
+    numbered = running_totals(df.withColumn("rows", F.lit(1)), [], F.col(id_column), ["rows"])
+    return numbered.where(F.col("running_rows") <= n).selectExpr(*df.columns, "int(running_rows) AS position")
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

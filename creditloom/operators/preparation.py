@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import sql
 from creditloom.operators.codebook import Codebook, code_column
-from creditloom.operators.columns import nan_to_null, slot_name
+from creditloom.operators.columns import nan_to_null
 from creditloom.operators.features import RATIOS, with_ratios
 from creditloom.session import concurrently
 from creditloom.sources.storage import new_version, read_table, resolve
@@ -42,12 +42,6 @@ class Feature:
     default_category: str | None = None
     unseen_value: float | None = None
 
-    def raw(self) -> tuple[str, str]:
-        """SQL for the input's number before filling and clipping, which for text is its code, and for its text."""
-        if self.kind == NUMBER:
-            return sql.number(self.name), "NULL"
-        return sql.quoted(code_column(self.name)), sql.quoted(self.name)
-
     def cleaned(self) -> str:
         """SQL for the numeric column of this name, filled and then kept within the limits."""
         filled = f"coalesce({sql.number(self.name)}, {sql.literal(self.fill_value)})"
@@ -73,61 +67,34 @@ class Preparation:
 
     def transform(self, rows: DataFrame, keep: Sequence[str], assumed: Mapping[str, str] | None = None) -> DataFrame:
         """The ``keep`` columns, of which the first is the row id, and one double column per feature."""
-        inputs = self._with_inputs(rows, keep[0], assumed)
+        inputs = self.with_inputs(rows, keep[0], assumed)
         values = zip(self._values(inputs), map(sql.quoted, self.names))
         return inputs.selectExpr(*keep, *(f"{value} AS {name}" for value, name in values))
 
     def with_features(self, rows: DataFrame, row_id: str, assumed: Mapping[str, str] | None = None) -> DataFrame:
         """Add the array ``features`` and leave the raw columns beside it."""
-        inputs = self._with_inputs(rows, row_id, assumed)
-        return inputs.selectExpr(*map(sql.quoted, rows.columns), self._vector(inputs))
-
-    def trace(self, rows: DataFrame, row_id: str, assumed: Mapping[str, str] | None = None) -> DataFrame:
-        """One row per row id and feature, with its ``value``, its ``origin`` and, for a text feature, the ``text``.
-
-        The origin is "absent" (no such column), "filled", "unseen", "below" or "above" a limit, or "given".
-        """
-        inputs = self._with_inputs(rows, row_id, assumed)
-        is_given = [name in inputs.columns for name in self.names]
-        numbers, texts = zip(*(f.raw() if given else ("NULL", "NULL") for f, given in zip(self.features, is_given)))
-        vectors = inputs.selectExpr(
-            row_id,
-            self._vector(inputs),
-            f"CAST(array({', '.join(texts)}) AS ARRAY<STRING>) AS texts",
-            f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>) AS numbers",
-        )
-        origin = f"""CASE
-            WHEN NOT {sql.literal(is_given)}[slot] THEN 'absent'
-            WHEN number IS NULL THEN IF(texts[slot] IS NULL, 'filled', 'unseen')
-            WHEN number < {sql.literal([f.lower_limit for f in self.features])}[slot] THEN 'below'
-            WHEN number > {sql.literal([f.upper_limit for f in self.features])}[slot] THEN 'above'
-            ELSE 'given' END"""
-        return vectors.selectExpr("*", "posexplode(numbers) AS (slot, number)").selectExpr(
-            row_id,
-            f"{slot_name(self.names)} AS feature",
-            "features[slot] AS value",
-            f"{origin} AS origin",
-            "texts[slot] AS text",
-        )
-
-    def audit(self, rows: DataFrame, row_id: str, assumed: Mapping[str, str] | None = None) -> DataFrame:
-        """Per feature, how many rows have each origin of ``trace``, and how many different texts are unseen."""
-        cases = self.trace(rows, row_id, assumed).where("origin <> 'given'").groupBy("feature", "origin", "text")
-
-        def rows_with(origin: str) -> str:
-            return f"sum(IF(origin = '{origin}', count, 0))"
-
-        totals = {
-            "n_absent": rows_with("absent"),
-            "n_missing": rows_with("filled"),
-            "n_unseen": rows_with("unseen"),
-            "n_unseen_values": "count(text)",
-            "n_below": rows_with("below"),
-            "n_above": rows_with("above"),
-        }
-        counted = cases.count().groupBy("feature").agg(*(F.expr(total).alias(name) for name, total in totals.items()))
-        features = self.describe().selectExpr("feature", f"{rows.count()}L AS n_rows")
-        return features.join(counted, "feature", "left").fillna(0)
+        inputs = self.with_inputs(rows, row_id, assumed)
+        return inputs.selectExpr(*map(sql.quoted, rows.columns), self.vector_of(inputs))
+
+    def with_raw_inputs(self, rows: DataFrame, assumed: Mapping[str, str] | None = None) -> DataFrame:
+        """Add the raw inputs that are no columns of the rows: the assumed text and the ratios."""
+        texts = {name: F.lit(text) for name, text in self._needed(assumed, rows).items()}
+        return with_ratios(rows.withColumns(texts), [name for name in self.names if name in RATIOS])
+
+    def with_inputs(self, rows: DataFrame, row_id: str, assumed: Mapping[str, str] | None = None) -> DataFrame:
+        """Add the raw inputs, and the ``code_column`` of each text feature among them."""
+        defaults = {feature.name: feature.default_category for feature in self.features if feature.kind == TEXT}
+        assumed = self._needed(assumed, rows)
+        # Assumed text is looked up once here rather than for every row.
+        unusual = {name: text for name, text in assumed.items() if text != defaults[name]}
+        codes = {**self.default_codes, **self.codebook.codes_of(unusual)}
+        coded = self.codebook.attach(rows, [name for name in defaults if name in rows.columns], row_id)
+        constants = {code_column(name): F.lit(codes[name]).cast("double") for name in assumed}
+        return self.with_raw_inputs(coded.withColumns(constants), assumed)
+
+    def vector_of(self, inputs: DataFrame) -> str:
+        """SQL for the array ``features`` of rows that went through ``with_inputs``."""
+        return f"array({', '.join(self._values(inputs))}) AS features"
 
     def describe(self) -> DataFrame:
         """The features as a table."""
@@ -162,23 +129,9 @@ class Preparation:
         features = tuple(map(_as_feature, rows))
         return cls(features, codebook, codebook.codes_of({f.name: f.default_category for f in features}))
 
-    def _with_inputs(self, rows: DataFrame, row_id: str, assumed: Mapping[str, str] | None) -> DataFrame:
-        """Add the ratios, the assumed text and the code of every text feature that the rows have."""
-        text = {f.name: f.default_category for f in self.features if f.kind == TEXT}
-        assumed = {name: value for name, value in (assumed or {}).items() if name in text.keys() - set(rows.columns)}
-        rows = self.codebook.attach(rows, [name for name in text if name in rows.columns], row_id)
-        if assumed:
-            unusual = {name: value for name, value in assumed.items() if value != text[name]}
-            codes = {**self.default_codes, **self.codebook.codes_of(unusual)}
-            rows = rows.selectExpr(
-                "*",
-                *(f"{sql.literal(value)} AS {sql.quoted(name)}" for name, value in assumed.items()),
-                *(f"double({sql.literal(codes[name])}) AS {sql.quoted(code_column(name))}" for name in assumed),
-            )
-        return with_ratios(rows, [name for name in self.names if name in RATIOS])
-
-    def _vector(self, inputs: DataFrame) -> str:
-        return f"array({', '.join(self._values(inputs))}) AS features"
+    def _needed(self, assumed: Mapping[str, str] | None, rows: DataFrame) -> dict[str, str]:
+        lacking = set(self.names) - set(rows.columns)
+        return {name: text for name, text in (assumed or {}).items() if name in lacking}
 
     def _values(self, inputs: DataFrame) -> list[str]:
         given = set(inputs.columns)

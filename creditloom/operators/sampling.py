@@ -1,8 +1,8 @@
 """Random splits and samples that are the same on any cluster.
 
 Rows are drawn in the order of a seeded hash of their unique id, so neither file layout nor a retried task
-changes a draw. Nothing sorts a whole class: the hash's first 16 bits cut it into 65,536 even buckets, the
-bucket sizes give each bucket's place in the order, and only the buckets that matter are ranked.
+changes a draw. Nothing sorts a whole class: the hash's first digits cut it into even buckets, the bucket sizes
+give each bucket's place in the order, and only the buckets that matter are ranked.
 """
 
 import math
@@ -21,6 +21,10 @@ from creditloom.sources.schemas import LABEL
 SEED = 42
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
+# A class has at most 65,536 buckets in the exact draw, and 4,096 in the approximate one.
+_MOST_BUCKET_DIGITS = 4
+_APPROXIMATE_BUCKETS = 4096
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -33,42 +37,54 @@ class Holdout:
         if self.test <= 0 or self.validation <= 0 or self.test + self.validation >= 1:
             raise InvalidSettingError("the test and validation parts must be positive and leave rows for training")
 
-    def ends(self, n: str) -> tuple[str, str]:
-        """SQL for the last test and last validation position in a class of ``n`` rows; parts are rounded up."""
-        test = _part_of(n, self.test)
-        return test, f"({test} + {_part_of(f'({n} - {test})', self.validation / (1 - self.test))})"
+    def ends(self, n: int) -> tuple[int, int]:
+        """The last test and the last validation position in a class of ``n`` rows; parts are rounded up."""
+        n_test = math.ceil(n * self.test)
+        return n_test, n_test + math.ceil((n - n_test) * self.validation / (1 - self.test))
+
+
+STANDARD_HOLDOUT = Holdout()
+
+
+def class_sizes(loans: DataFrame) -> dict[int, int]:
+    """The number of loans with each value of the label."""
+    return dict(with_label(loans).groupBy(LABEL).count().collect())
+
+
+def training_class_sizes(loans: DataFrame, holdout: Holdout = STANDARD_HOLDOUT) -> dict[int, int]:
+    """The classes that ``split_exactly`` leaves for training, whose sizes follow from those in the whole book."""
+    sizes = {label: n - holdout.ends(n)[1] for label, n in class_sizes(loans).items()}
+    return {label: n for label, n in sizes.items() if n}
 
 
 def split_exactly(
-    loans: DataFrame, holdout: Holdout = Holdout(), seed: int = SEED, id_column: str = "loan_id"
+    loans: DataFrame, holdout: Holdout = STANDARD_HOLDOUT, seed: int = SEED, id_column: str = "loan_id"
 ) -> DataFrame:
     """Add the label and ``split``: per class, in draw order, first "test", then "validation", then "train".
 
-    Two scans of id and label find the rows at which the parts end. The table itself is not shuffled.
+    Scans of id and label find the rows at which the parts end. The table itself is not shuffled.
     """
-    keyed = _with_draw(with_label(loans), id_column, seed)
-    ends = dict(zip((TEST, VALIDATION), holdout.ends("stratum_size")))
-    holds_end = " OR ".join(f"{end} BETWEEN before + 1 AND before + size" for end in ends.values())
-    last_rows = (
-        _ranked(keyed, _buckets(keyed, LABEL).where(holds_end), LABEL, id_column)
-        .selectExpr(LABEL, "draw", id_column, *(f"draw_position = {end} AS {part}" for part, end in ends.items()))
-        .where(f"{TEST} OR {VALIDATION}")
-        .collect()
-    )
-    rules = [
-        (row[LABEL], f"draw < '{row.draw}' OR draw = '{row.draw}' AND {id_column} <= {row[id_column]}", part)
-        for part in ends
-        for row in last_rows
-        if row[part]
-    ]
+    sizes = class_sizes(loans)
+    if not sizes:
+        return _with_split(with_label(loans), [])
+    keyed = _with_draw(with_label(loans), id_column, seed, sum(sizes.values()))
+    ends = {label: holdout.ends(n) for label, n in sizes.items()}
+    own_ends = f"{sql.literal(ends)}[{LABEL}]"
+    at_ends = _buckets(keyed, LABEL).where(f"exists({own_ends}, last -> last > before AND last <= before + size)")
+    last_rows = _ranked(keyed, at_ends, LABEL, id_column).where(f"array_contains({own_ends}, draw_position)")
+    up_to = {
+        (label, position): f"draw < '{draw}' OR draw = '{draw}' AND {id_column} <= {sql.literal(last_id)}"
+        for label, position, draw, last_id in last_rows.select(LABEL, "draw_position", "draw", id_column).collect()
+    }
+    rules = [(label, up_to[label, end], part) for label in ends for part, end in zip((TEST, VALIDATION), ends[label])]
     return _with_split(keyed, rules).drop("draw", "bucket")
 
 
 def split_approximately(
-    loans: DataFrame, holdout: Holdout = Holdout(), seed: int = SEED, id_column: str = "loan_id"
+    loans: DataFrame, holdout: Holdout = STANDARD_HOLDOUT, seed: int = SEED, id_column: str = "loan_id"
 ) -> DataFrame:
     """Like ``split_exactly`` with one scan and a cheaper hash: parts end at the nearest bucket border."""
-    keyed = with_label(loans).selectExpr("*", f"shiftrightunsigned(xxhash64({id_column}, {seed}), 48) AS bucket")
+    keyed = with_label(loans).selectExpr("*", f"pmod(xxhash64({id_column}, {seed}), {_APPROXIMATE_BUCKETS}) AS bucket")
     shares = {TEST: holdout.test, VALIDATION: holdout.test + holdout.validation}
     last_buckets = [
         F.expr(f"max(IF(before + size / 2 <= stratum_size * {sql.literal(float(share))}, bucket, -1)) AS {part}")
@@ -79,46 +95,40 @@ def split_approximately(
     return _with_split(keyed, rules).drop("bucket")
 
 
-def training_class_sizes(loans: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
-    """``n`` per class that ``split_exactly`` leaves for training, which follows from the class sizes alone."""
-    sizes = with_label(loans).groupBy(LABEL).agg(F.expr("count(*) AS size"))
-    return sizes.selectExpr(LABEL, f"size - {holdout.ends('size')[1]} AS n").where("n > 0")
-
-
 def sample(df: DataFrame, n: int, seed: int = SEED, id_column: str = "loan_id") -> DataFrame:
     """Exactly ``n`` random rows (all, if fewer), with their ``draw_position`` from 1."""
-    return _first_drawn(df.withColumn("stratum", F.lit(0)), "stratum", {0: n}, seed, id_column).drop("stratum")
+    keyed = _with_draw(df.withColumn("stratum", F.lit(0)), id_column, seed, df.count())
+    return _first_drawn(keyed, "stratum", {0: n}, id_column).drop("stratum")
 
 
 def stratified_samples(
     loans: DataFrame, sizes: Sequence[int], seed: int = SEED, id_column: str = "loan_id"
 ) -> DataFrame:
     """For each ``sample_size``, that many loans with the book's default rate; smaller samples nest in larger."""
-    labelled = with_label(loans)
-    total, defaults = labelled.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
-    quotas = {}
+    classes = class_sizes(loans)
+    total, quotas = sum(classes.values()), {}
     for size in sizes:
         drawn = min(size, total)
-        drawn_defaults = math.floor(Fraction(drawn * defaults, total or 1) + Fraction(1, 2))
+        drawn_defaults = math.floor(Fraction(drawn * classes.get(1, 0), total or 1) + Fraction(1, 2))
         quotas[size] = {0: drawn - drawn_defaults, 1: drawn_defaults}
-    largest = _first_drawn(labelled, LABEL, quotas[max(sizes)], seed, id_column)
+    keyed = _with_draw(with_label(loans), id_column, seed, total)
+    largest = _first_drawn(keyed, LABEL, quotas[max(sizes)], id_column)
     offered = largest.selectExpr(f"explode({sql.literal(quotas)}) AS (sample_size, quota)", "*")
     return offered.where(f"draw_position <= quota[{LABEL}]").drop("quota")
 
 
-def _part_of(n: str, part: Fraction) -> str:
-    return f"(({n} * {part.numerator} + {part.denominator - 1}) DIV {part.denominator})"
-
-
-def _with_draw(df: DataFrame, id_column: str, seed: int) -> DataFrame:
+def _with_draw(df: DataFrame, id_column: str, seed: int, n_rows: int) -> DataFrame:
+    """Add the hash ``draw`` and its ``bucket``. There are about as many buckets as rows in one."""
+    digits = min(max(round(math.log(math.sqrt(n_rows) + 1, 16)), 1), _MOST_BUCKET_DIGITS)
     drawn = df.selectExpr("*", f"md5(concat(string({id_column}), '|{seed}')) AS draw")
-    return drawn.selectExpr("*", "substring(draw, 1, 4) AS bucket")
+    return drawn.selectExpr("*", f"substring(draw, 1, {digits}) AS bucket")
 
 
 def _buckets(keyed: DataFrame, stratum: str) -> DataFrame:
-    """At most 65,536 rows per stratum: each bucket's ``size``, the rows ``before`` it and the ``stratum_size``."""
+    """Each bucket's ``size``, the rows of its stratum ``before`` it and the ``stratum_size``."""
     in_order = f"PARTITION BY {stratum} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return keyed.groupBy(stratum, "bucket").agg(F.expr("count(*) AS size")).selectExpr(
+    counted = keyed.groupBy(stratum, "bucket").agg(F.expr("count(*) AS size"))
+    return counted.selectExpr(
         "*",
         f"sum(size) OVER ({in_order} CURRENT ROW) - size AS before",
         f"sum(size) OVER ({in_order} UNBOUNDED FOLLOWING) AS stratum_size",
@@ -126,13 +136,13 @@ def _buckets(keyed: DataFrame, stratum: str) -> DataFrame:
 
 
 def _ranked(keyed: DataFrame, buckets: DataFrame, stratum: str, id_column: str) -> DataFrame:
-    """The rows of some ``_buckets``, with their ``draw_position`` in the whole stratum."""
+    """The rows of some of the boundedly many ``_buckets``, with their ``draw_position`` in the whole stratum."""
     rank = f"row_number() OVER (PARTITION BY {stratum}, bucket ORDER BY draw, {id_column})"
     return keyed.join(F.broadcast(buckets), [stratum, "bucket"]).selectExpr("*", f"before + {rank} AS draw_position")
 
 
-def _first_drawn(df: DataFrame, stratum: str, quotas: Mapping[int, int], seed: int, id_column: str) -> DataFrame:
-    keyed, quota = _with_draw(df, id_column, seed), f"{sql.literal(quotas)}[{stratum}]"
+def _first_drawn(keyed: DataFrame, stratum: str, quotas: Mapping[int, int], id_column: str) -> DataFrame:
+    quota = f"{sql.literal(quotas)}[{stratum}]"
     ranked = _ranked(keyed, _buckets(keyed, stratum).where(f"before < {quota}"), stratum, id_column)
     return ranked.where(f"draw_position <= {quota}").drop("draw", "bucket", "size", "before", "stratum_size")
 

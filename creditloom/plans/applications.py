@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from creditloom.functions import credit
 from creditloom.models.bundle import Bundle
 from creditloom.models.scoring import decisions, score_submissions
+from creditloom.operators.audit import trace_inputs
 from creditloom.operators.forms import ASSUMED_TEXT, as_loans, choice_lists, with_failed_fields
 from creditloom.operators.metrics import approval_totals
 from creditloom.operators.ordering import latest
@@ -87,11 +88,6 @@ def application_feature_vectors(spark: SparkSession, data_dir: str, bundle: str
     """The exact model input of every submission, and whether each value was given, filled, clipped or guessed."""
     folder = resolve(spark, bundle or data_dir, "model bundle")
     submissions = as_loans(read_submissions(spark, data_dir))
-    traced = Preparation.load(spark, folder).trace(submissions, "submission_id", ASSUMED_TEXT)
-    return traced.join(read_features(spark, folder).select("feature", "feature_index"), "feature").selectExpr(
-        "submission_id",
-        "feature",
-        "feature_index",
-        "value",
-        "IF(origin IN ('below', 'above'), 'clipped', origin) AS origin",
-    )
+    traced = trace_inputs(submissions, Preparation.load(spark, folder), "submission_id", ASSUMED_TEXT)
+    indexed = traced.join(read_features(spark, folder).select("feature", "feature_index"), "feature")
+    return indexed.select("submission_id", "feature", "feature_index", "value", "origin")

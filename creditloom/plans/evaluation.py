@@ -10,6 +10,7 @@ from creditloom.functions import credit, sql
 from creditloom.models.boosting import STANDARD_BOOSTING, early_stop
 from creditloom.models.bundle import Bundle
 from creditloom.models.scoring import LABELLED_SCORE, score_loans, scored_book
+from creditloom.operators.audit import audit_inputs
 from creditloom.operators.columns import melt_numbers, melt_text, numeric_columns
 from creditloom.operators.features import with_label
 from creditloom.operators.forms import ASSUMED_TEXT, as_loans
@@ -97,6 +98,6 @@ def early_stopping_replay(
 def model_input_audit(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """How often each model input is absent, missing, unknown or out of bounds, in the book and in applications."""
     preparation = Preparation.load(spark, bundle or data_dir)
-    loans = preparation.audit(read_loans(spark, data_dir), "loan_id")
-    applications = preparation.audit(as_loans(read_submissions(spark, data_dir)), "submission_id", ASSUMED_TEXT)
+    loans = audit_inputs(read_loans(spark, data_dir), preparation)
+    applications = audit_inputs(as_loans(read_submissions(spark, data_dir)), preparation, ASSUMED_TEXT)
     return loans.selectExpr("'loans' AS source", "*").union(applications.selectExpr("'applications'", "*"))

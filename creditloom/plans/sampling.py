@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions import credit, sql
-from creditloom.models import dataset
+from creditloom.models.dataset import weigh_classes
 from creditloom.operators.columns import nan_to_null
 from creditloom.operators.features import with_label
 from creditloom.operators.profiling import emptiest_columns
@@ -17,7 +17,7 @@ from creditloom.operators.sampling import (
     training_class_sizes,
 )
 from creditloom.sources.schemas import LABEL
-from creditloom.sources.tables import read_loans
+from creditloom.sources.tables import read_loans, small_frame
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -26,13 +26,17 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 
 
 def approx_stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Split each class 60/20/20 to within a few loans in 100,000, with one counting scan."""
+    """Split each class 60/20/20 to within about one loan in 10,000, with one counting scan."""
     return split_approximately(_labels(spark, data_dir), seed=seed)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class imbalance of the training loans, and the weights that the baselines and boosting offset it by."""
-    return dataset.class_weights(training_class_sizes(read_loans(spark, data_dir)))
+    return small_frame(
+        spark,
+        weigh_classes(training_class_sizes(read_loans(spark, data_dir))),
+        f"{LABEL} int, n bigint, share double, balanced_weight double, boosting_weight double",
+    )
 
 
 def stratified_subsample(

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from creditloom.models.scoring import scored_book
+from creditloom.operators import ordering
 from creditloom.operators.sampling import split_exactly
 from creditloom.plans import explanations, ingestion, profiling, reports
 from creditloom.sources.csv_exports import accepted_loans, parse_records
@@ -54,5 +55,7 @@ def test_a_filter_on_parsed_records_does_not_split_them_again(spark, small_dir):
     assert plan_of(loans).count("regexp_extract_all") == 1
 
 
-def test_an_extract_pushes_its_last_id_into_the_scan(spark, small_dir):
+def test_an_extract_pushes_its_last_id_into_the_scan(spark, small_dir, monkeypatch):
+    # Without the stored intermediate table, the returned plan reaches down to the scan of the book.
+    monkeypatch.setattr(ordering, "materialize", lambda df: df)
     assert "LessThanOrEqual(loan_id" in plan_of(ingestion.first_loans_extract(spark, small_dir, size=10))
