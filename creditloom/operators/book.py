@@ -11,7 +11,7 @@ from creditloom.sources.storage import materialize
 EXPORT_ORDER = ("exported_at", "record_id")
 
 # Up to this many changed loans, their ids are broadcast and the book's rows are not shuffled.
-_BROADCAST_IDS = 4_000_000
+BROADCAST_IDS = 4_000_000
 
 
 def latest_states(exported: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def upsert(book: DataFrame, exported: DataFrame) -> DataFrame:
         .drop("held")
     )
     changed = changes.select("loan_id")
-    if changed.count() <= _BROADCAST_IDS:
+    if changed.count() <= BROADCAST_IDS:
         changed = F.broadcast(changed)
     kept = nan_to_null(book).join(changed, "loan_id", "left_anti").withColumn("action", F.lit("kept"))
     return kept.unionByName(changes, allowMissingColumns=True)

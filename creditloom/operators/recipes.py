@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
 
+from creditloom.errors import InvalidSettingError
 from creditloom.functions import sql
 from creditloom.operators.features import BURDEN_RATIO, INCOME_RATIO
 from creditloom.operators.forms import ASSUMED_TEXT, CHOICE_FIELDS
@@ -86,3 +87,11 @@ class Recipe:
 SORTED_ORDINAL = Recipe(ranked=("grade", "sub_grade"), variance_filter=VarianceFilter("population"))
 FIXED_ORDINAL = Recipe(ratios=(INCOME_RATIO, BURDEN_RATIO), scales=FIXED_SCALES)
 ALL_FREQUENCY = Recipe(variance_filter=VarianceFilter("sample", protected=(*CHOICE_FIELDS, *ASSUMED_TEXT)))
+RECIPES = {"sorted_ordinal": SORTED_ORDINAL, "fixed_ordinal": FIXED_ORDINAL, "all_frequency": ALL_FREQUENCY}
+
+
+def recipe_named(name: str) -> Recipe:
+    """One of the three standard recipes."""
+    if name not in RECIPES:
+        raise InvalidSettingError(f"the recipe must be one of {', '.join(RECIPES)}, not {name}")
+    return RECIPES[name]

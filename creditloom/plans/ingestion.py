@@ -60,7 +60,7 @@ def append_exports_to_book(spark: SparkSession, data_dir: str, output: str | Non
 def upsert_loan_book(
     spark: SparkSession, data_dir: str, output: str | None = None, book: str | None = None
 ) -> DataFrame:
-    """Write ``book``, brought up to date from the exports, and ``quarantine`` with the rejected records.
+    """Write ``loans.parquet``, brought up to date from the exports, and ``quarantine`` with the rejected records.
 
     ``book`` names the table to start from instead of the data folder's; it may be the one being replaced.
     """
@@ -68,7 +68,7 @@ def upsert_loan_book(
     stored = read_table(spark, book, what="loan book") if book else read_loans(spark, data_dir)
     records = read_export_records(spark, data_dir)
     publish_table(rejected_records(parse_records(records, columns=())), f"{output}/quarantine")
-    updated = publish_table(upsert(stored, accepted_loans(parse_records(records))), f"{output}/book")
+    updated = publish_table(upsert(stored, accepted_loans(parse_records(records))), f"{output}/loans.parquet")
     shown = ("member_id", "loan_amnt", "grade", "annual_inc", "loan_status", "out_prncp", "total_pymnt")
     return updated.select("loan_id", "action", "record_id", *shown)
 

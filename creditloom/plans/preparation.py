@@ -30,6 +30,7 @@ from creditloom.operators.recipes import (
     FIXED_SCALES,
     SORTED_ORDINAL,
     Recipe,
+    recipe_named,
 )
 from creditloom.operators.sampling import TRAIN, split_exactly
 from creditloom.sources.csv_exports import accepted_loans, parse_records
@@ -124,9 +125,14 @@ def prepare_loans_all_frequency(spark: SparkSession, data_dir: str, output: str
     return _prepare(read_loans(spark, data_dir), ALL_FREQUENCY, output)
 
 
-def prepare_with_training_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the book and write the three prepared sets, fitted on the training loans so that no holdout leaks."""
-    return _prepare(split_exactly(read_loans(spark, data_dir)), SORTED_ORDINAL, output)
+def prepare_with_training_fit(
+    spark: SparkSession, data_dir: str, output: str | None = None, recipe: str = "sorted_ordinal"
+) -> DataFrame:
+    """Split the book and write the three prepared sets, fitted on the training loans so that no holdout leaks.
+
+    ``recipe`` is "sorted_ordinal", "fixed_ordinal" or "all_frequency".
+    """
+    return _prepare(split_exactly(read_loans(spark, data_dir)), recipe_named(recipe), output)
 
 
 def serving_medians_and_limits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

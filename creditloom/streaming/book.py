@@ -50,10 +50,10 @@ def stream_ingest_loan_csv(
 def stream_grade_default_rates(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep ``grade_totals`` current while exports change the grade and status of loans.
+    """Keep the default ``rates`` by grade current while exports change the grade and status of loans.
 
-    ``loan_states`` remembers what each loan counts as. A batch takes back the stored state of the loans that it
-    mentions and counts their newest state instead, so a late, older record changes nothing.
+    ``loan_states`` remembers what each loan counts as in ``grade_totals``. A batch takes back the stored state of
+    the loans that it mentions and counts their newest state instead, so a late, older record changes nothing.
     """
     output = output_folder(spark, output, "rates")
     parsed = parse_records(record_stream(spark, data_dir, files_per_batch), ["grade", "loan_status"])
@@ -73,7 +73,8 @@ def stream_grade_default_rates(
             states.write(new, batch_id)
 
     catch_up(spark, records.writeStream.foreachBatch(store), output)
-    return totals.read().where("total_loans > 0").selectExpr("*", "defaults / total_loans AS default_rate")
+    rates = totals.read().where("total_loans > 0").selectExpr("*", "defaults / total_loans AS default_rate")
+    return publish_table(rates, f"{output}/rates")
 
 
 def stream_frequency_maps(

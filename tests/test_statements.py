@@ -1,8 +1,11 @@
 """Every job that has a plain SQL statement returns exactly that statement's columns and rows."""
 
+from functools import partial
+
 import pytest
 
 from creditloom.cli import jobs
+from creditloom.operators.codebook import Codebook
 from creditloom.statements import statement_of
 from tests.support.compare import assert_same_table, run_sql
 
@@ -24,3 +27,14 @@ def test_on_a_usual_book(spark, small_dir, medium_dir, name):
 def test_on_odd_rows(spark, odd_dir, name):
     job = STATED[name]
     assert_same_table(job(spark, odd_dir).toArrow(), run_sql(statement_of(job), odd_dir))
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize(
+    "name", ["prepare_loans_fixed_ordinal", "score_loan_book", "segment_ranking_metrics", "upsert_loan_book"]
+)
+def test_with_the_plans_of_a_book_too_large_to_broadcast(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(Codebook, "measure", partial(Codebook.measure, broadcast_bytes=2000))
+    monkeypatch.setattr("creditloom.operators.book.BROADCAST_IDS", 0)
+    job = STATED[name]
+    assert_same_table(job(spark, odd_dir).toArrow(), run_sql(statement_of(job), odd_dir))

@@ -44,7 +44,7 @@ def test_exports_may_be_applied_again_and_out_of_order(spark, tmp_path):
     book = f"{tmp_path}/loans.parquet"
     for export in ("newer", "older", "older"):
         ingestion.upsert_loan_book(spark, f"{tmp_path}/{export}", f"{tmp_path}/out", book)
-        book = f"{tmp_path}/out/book"
+        book = f"{tmp_path}/out/loans.parquet"
     stored = read_table(spark, book)
     assert LOAN_COLUMNS.items() <= dict(stored.dtypes).items()
     states = sorted(stored.select("loan_id", "grade", "dti").collect())
