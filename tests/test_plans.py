@@ -1,15 +1,19 @@
 """The shapes of plans that decide whether a job scales."""
 
 import re
+from functools import partial
 
 import pytest
 
 from creditloom.models.scoring import scored_book
-from creditloom.operators import ordering
+from creditloom.operators import book, ordering
+from creditloom.operators.codebook import Codebook
 from creditloom.operators.sampling import split_exactly
-from creditloom.plans import explanations, ingestion, profiling, reports
+from creditloom.plans import evaluation, explanations, ingestion, portfolio, preparation, profiling, reports
 from creditloom.sources.csv_exports import accepted_loans, parse_records
 from creditloom.sources.tables import read_export_records, read_loans
+from creditloom.statements import statement_of
+from tests.support.compare import assert_same_table, run_sql
 from tests.support.plans import plan_of
 
 
@@ -59,3 +63,19 @@ def test_an_extract_pushes_its_last_id_into_the_scan(spark, small_dir, monkeypat
     # Without the stored intermediate table, the returned plan reaches down to the scan of the book.
     monkeypatch.setattr(ordering, "materialize", lambda df: df)
     assert "LessThanOrEqual(loan_id" in plan_of(ingestion.first_loans_extract(spark, small_dir, size=10))
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize(
+    "job",
+    [
+        preparation.prepare_loans_fixed_ordinal,
+        portfolio.score_loan_book,
+        evaluation.segment_ranking_metrics,
+        ingestion.upsert_loan_book,
+    ],
+)
+def test_the_plans_for_a_book_too_large_to_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(Codebook, "measure", partial(Codebook.measure, broadcast_bytes=2000))
+    monkeypatch.setattr(book, "BROADCAST_IDS", 0)
+    assert_same_table(job(spark, odd_dir).toArrow(), run_sql(statement_of(job), odd_dir))

@@ -1,11 +1,12 @@
 """Every job that has a plain SQL statement returns exactly that statement's columns and rows."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark import inheritable_thread_target
 
 from creditloom.cli import jobs
-from creditloom.operators.codebook import Codebook
 from creditloom.statements import statement_of
 from tests.support.compare import assert_same_table, run_sql
 
@@ -14,27 +15,28 @@ STATED = {name: job for name, job in jobs().items() if statement_of(job)}
 # These have thresholds that a thousand loans do not reach.
 NEED_MORE_LOANS = ("default_rate_by_segment", "dashboard_sample")
 
+CASES = [(name, "medium_dir" if name in NEED_MORE_LOANS else "small_dir") for name in STATED]
+CASES += [(name, "odd_dir") for name in STATED]
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_usual_book(spark, small_dir, medium_dir, name):
-    job, data_dir = STATED[name], medium_dir if name in NEED_MORE_LOANS else small_dir
-    expected = run_sql(statement_of(job), data_dir)
-    assert expected.num_rows > 0
-    assert_same_table(job(spark, data_dir).toArrow(), expected)
 
+@pytest.fixture(scope="module")
+def started_jobs(spark, request):
+    """The jobs of the selected cases, run four at a time because on tiny tables each one mostly waits."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return STATED[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    job = STATED[name]
-    assert_same_table(job(spark, odd_dir).toArrow(), run_sql(statement_of(job), odd_dir))
+    selected = [item.callspec.params for item in request.session.items if "started_jobs" in item.fixturenames]
+    pool, target = ThreadPoolExecutor(4), inheritable_thread_target(spark)
+    yield {
+        (case["name"], case["folder"]): pool.submit(target(run), case["name"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize(
-    "name", ["prepare_loans_fixed_ordinal", "score_loan_book", "segment_ranking_metrics", "upsert_loan_book"]
-)
-def test_with_the_plans_of_a_book_too_large_to_broadcast(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(Codebook, "measure", partial(Codebook.measure, broadcast_bytes=2000))
-    monkeypatch.setattr("creditloom.operators.book.BROADCAST_IDS", 0)
-    job = STATED[name]
-    assert_same_table(job(spark, odd_dir).toArrow(), run_sql(statement_of(job), odd_dir))
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_job_returns_what_its_statement_says(started_jobs, request, name, folder):
+    expected = run_sql(statement_of(STATED[name]), request.getfixturevalue(folder))
+    assert expected.num_rows > 0
+    assert_same_table(started_jobs[name, folder].result(), expected)
