@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
+from creditloom.session import shuffle_partitions
 
 INLINE_ENTRIES = 128
 INLINE_BYTES = 16 << 10
@@ -120,7 +121,7 @@ class Codebook:
         return rows.where(f"NOT ({is_open})").unionByName(rest)
 
     def _join_salted(self, rows: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
-        salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
         result = salted = rows.withColumn("lookup_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)))
         for feature in features:
             # An entry is copied only to the salts that ask for it, so rare texts are not multiplied.

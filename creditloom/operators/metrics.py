@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import sql
 from creditloom.functions.credit import PREDICTION_CUTOFF, THRESHOLD_PERCENTS
-from creditloom.operators.ordering import running_totals
+from creditloom.operators.ordering import Ranges
 from creditloom.sources.storage import materialize
 
+_CLASS_COUNTS = ("positives", "negatives")
 _FLAGGED = f"score > {sql.literal(PREDICTION_CUTOFF)}"
 _PAIRS = "(double(sum(positives)) * sum(negatives))"
 
@@ -24,14 +25,6 @@ _AREAS = (
 )
 
 
-def score_steps(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Per distinct score: ``positives``, ``negatives`` and their running totals from the highest score down."""
-    steps = scored.groupBy(*groups, "score").agg(
-        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
-    )
-    return running_totals(steps, groups, F.desc("score"), ["positives", "negatives"])
-
-
 def ranking_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per group, of any size: ``n``, ``n_positive``, exact ``roc_auc`` and ``pr_auc``, and ``f1``.
 
@@ -39,7 +32,8 @@ def ranking_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """
     f1 = f"""coalesce(try_divide(2 * sum(IF({_FLAGGED}, positives, 0)),
                                  sum(positives + IF({_FLAGGED}, positives + negatives, 0))), 0D) AS f1"""
-    return score_steps(scored, groups).groupBy(*groups).agg(*map(F.expr, (*_AREAS, f1)))
+    steps = _score_steps(scored, groups).running_totals(_CLASS_COUNTS)
+    return steps.groupBy(*groups).agg(*map(F.expr, (*_AREAS, f1)))
 
 
 def estimate_ranking_metrics(
@@ -56,7 +50,7 @@ def estimate_ranking_metrics(
         F.expr("IF(min(score) < max(score), double(count_if(label = 1)), 0D) AS unplaced"),
     )
     so_far = Window.partitionBy(*groups).orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
-    steps = binned.withColumns({f"running_{n}": F.sum(n).over(so_far) for n in ("positives", "negatives")})
+    steps = binned.withColumns({f"running_{n}": F.sum(n).over(so_far) for n in _CLASS_COUNTS})
     best = "running_positives / greatest(running_positives + running_negatives - negatives, 1)"
     worst = "(running_positives - positives + 1) / (running_positives - positives + 1 + running_negatives)"
     too_coarse = f"""sum(unplaced * negatives) / 2 > {sql.literal(roc_error)} * {_PAIRS}
@@ -69,9 +63,9 @@ def estimate_ranking_metrics(
 
 def curve_points(scored: DataFrame) -> DataFrame:
     """The ROC and precision-recall curves, with one point per distinct score."""
-    steps = score_steps(scored)
-    positives, negatives = steps.selectExpr("coalesce(sum(positives), 0)", "coalesce(sum(negatives), 0)").first()
-    return steps.selectExpr(
+    steps = _score_steps(scored, [])
+    positives, negatives = steps.rows.selectExpr("coalesce(sum(positives), 0)", "coalesce(sum(negatives), 0)").first()
+    return steps.running_totals(_CLASS_COUNTS).selectExpr(
         "score",
         "positives + negatives AS n",
         "running_positives AS true_positives",
@@ -138,3 +132,11 @@ def approval_totals(scored: DataFrame, measures: Mapping[str, Column]) -> DataFr
         *(f"sum({name}) OVER () AS all_{name}" for name in measures),
     )
     return accumulated.where(F.col("threshold_pct") < never)
+
+
+def _score_steps(scored: DataFrame, groups: Sequence[str]) -> Ranges:
+    """The ``positives`` and ``negatives`` of each distinct score, from the highest score down."""
+    steps = scored.groupBy(*groups, "score").agg(
+        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
+    )
+    return Ranges.cut(steps, groups, F.desc("score"))

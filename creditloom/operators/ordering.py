@@ -1,15 +1,56 @@
 """Operators that depend on an order, built so that no group has to fit in one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
 from creditloom.operators.quantiles import order_statistics
+from creditloom.session import shuffle_partitions
 from creditloom.sources.storage import materialize
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """Stored ``rows`` in ranges of equal size, numbered by ``slice``, so that a large group spans many tasks."""
+
+    rows: DataFrame
+    groups: Sequence[str]
+    order: Column
+
+    @classmethod
+    def cut(cls, df: DataFrame, groups: Sequence[str], order: Column) -> "Ranges":
+        """Cut ``df`` by its ``groups`` and then by ``order``, which must be unique within a group."""
+        # Stored, because Spark samples the range bounds anew whenever it runs the plan.
+        rows = materialize(df.repartitionByRange(*groups, order).withColumn("slice", F.spark_partition_id()))
+        return cls(rows, groups, order)
+
+    def running_totals(self, counts: Sequence[str]) -> DataFrame:
+        """Add ``running_<count>``: the sum of each count up to and including the row, within its group.
+
+        Each range sums its own rows and adds what the group had in earlier ranges.
+        """
+        part = F.struct(*self.groups, "slice").alias("part")
+        earlier = Window.partitionBy(*self.groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            self.rows.groupBy(*self.groups, "slice")
+            .agg(*(F.sum(count).alias(count) for count in counts))
+            .select(part, *(F.sum(count).over(earlier).alias(f"carried_{count}") for count in counts))
+            .where(f"carried_{counts[0]} IS NOT NULL")
+        )
+        so_far = Window.partitionBy(*self.groups, "slice").orderBy(self.order).rowsBetween(Window.unboundedPreceding, 0)
+        totals = [
+            (F.sum(count).over(so_far) + F.coalesce(f"carried_{count}", F.lit(0))).alias(f"running_{count}")
+            for count in counts
+        ]
+        # Hashing the few slice numbers would put several ranges in one task and none in others.
+        rows = self.rows.repartitionById(shuffle_partitions(self.rows.sparkSession), "slice").select("*", part)
+        # Only the first group of a range can have begun earlier, so ``carried`` has at most one row per range.
+        return rows.join(F.broadcast(carried), "part", "left").select(*self.rows.columns, *totals).drop("slice")
+
+
 def position(*order: Column | str, within: Sequence[str] = ()) -> Column:
     """A row's place, from 1, in a report. For aggregated rows only: each ``within`` group is one task."""
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order))
@@ -30,7 +71,7 @@ def first_by_id(df: DataFrame, id_column: str, n: int) -> DataFrame:
     if bound is not None:
         # Ids beyond 2**53 were rounded on their way to a double.
         df = df.where(F.col(id_column) <= min(int(bound + abs(bound) * 2.0**-52), 2**63 - 1))
-    numbered = running_totals(df.withColumn("rows", F.lit(1)), [], F.col(id_column), ["rows"])
+    numbered = Ranges.cut(df.withColumn("rows", F.lit(1)), [], F.col(id_column)).running_totals(["rows"])
     return numbered.where(F.col("running_rows") <= n).selectExpr(*df.columns, "int(running_rows) AS position")
 
 
@@ -42,31 +83,3 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     others = ", ".join(sql.quoted(column) for column in df.columns if column not in keys)
     winner = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS winner")
     return df.groupBy(*keys).agg(winner).select(*keys, "winner.*")
-
-
-def running_totals(steps: DataFrame, groups: Sequence[str], order: Column, counts: Sequence[str]) -> DataFrame:
-    """Add ``running_<count>``: the sum of each count up to and including the row, within its group.
-
-    ``order`` must be unique within a group. The rows are cut into ranges of equal size, so a large group spans
-    many tasks; each range sums its own rows and adds what its group had in earlier ranges.
-    """
-    # Stored once, because Spark samples the range bounds anew whenever it runs the plan.
-    sliced = materialize(steps.repartitionByRange(*groups, order).withColumn("slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("part", F.struct(*groups, "slice"))
-    earlier = Window.partitionBy(*groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*groups, "slice")
-        .agg(*(F.sum(count).alias(count) for count in counts))
-        .select(
-            F.struct(*groups, "slice").alias("part"),
-            *(F.sum(count).over(earlier).alias(f"carried_{count}") for count in counts),
-        )
-        .where(f"carried_{counts[0]} IS NOT NULL")
-    )
-    so_far = Window.partitionBy(*groups, "slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [
-        (F.sum(count).over(so_far) + F.coalesce(f"carried_{count}", F.lit(0))).alias(f"running_{count}")
-        for count in counts
-    ]
-    # Only the first group of a range can have begun earlier, so ``carried`` has at most one row per range.
-    return sliced.join(F.broadcast(carried), "part", "left").select(*steps.columns, *totals)

@@ -1,22 +1,41 @@
-"""The Spark session of the command line, and side-by-side execution of independent Spark actions."""
+"""Starting a Spark session, preferring settings for a while and running independent actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# HotSpot only interprets a longer method, and a stage over all columns of the book can generate one. With this
+# limit Spark generates such a stage operator by operator instead, which changes nothing but its speed.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def start_session(name: str = "creditloom") -> SparkSession:
     """Return a session that takes its master, memory and partition counts from spark-submit."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        # HotSpot does not compile longer methods, and a stage over all columns of the book can exceed this.
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
-        .getOrCreate()
-    )
+    settings = WIDE_TABLE_SETTINGS | {"spark.sql.session.timeZone": "UTC"}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle of this session starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use those ``settings`` that the session has not chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.errors import InvalidSettingError, MissingInputError
+from creditloom.session import WIDE_TABLE_SETTINGS, preferring
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return its rows as read back."""
-    df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    with preferring(df.sparkSession, WIDE_TABLE_SETTINGS):
+        df.write.parquet(folder, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

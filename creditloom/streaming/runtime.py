@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from creditloom.functions.batches import is_first_in_batch
+from creditloom.session import preferring
 from creditloom.sources.schemas import APPLICATION_SCHEMA, LOAN_SCHEMA, RECORD_SCHEMA
 from creditloom.sources.storage import resolve
 from creditloom.streaming.tables import BatchTable
@@ -19,7 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_SETTINGS_LOCK = threading.Lock()
+_STARTING = threading.Lock()
 
 # A backlog is worked off in batches of this size, which bounds what is cached and what a stop has to redo.
 _BATCH_BYTES_PER_CORE = 128 << 20
@@ -44,7 +45,8 @@ def submission_stream(spark: SparkSession, data_dir: str, files_per_batch: int |
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     """Process everything that has arrived since the last run with this ``output``, then stop."""
-    with _state_settings(spark):
+    # A query copies the session's settings when it starts, so the session needs them only for that moment.
+    with _STARTING, preferring(spark, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -72,20 +74,6 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session needs them only for that moment."""
-    with _SETTINGS_LOCK:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, _STATE_SETTINGS[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 def _file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
     folder, name = resolve(spark, path).rsplit("/", 1)
     reader = spark.readStream.schema(schema)

@@ -35,6 +35,13 @@ def test_a_half_written_first_version_is_not_read(spark, tmp_path):
         read_table(spark, str(tmp_path))
 
 
+def test_writing_leaves_the_sessions_settings_as_they_were(spark, configure):
+    configure({"spark.sql.codegen.hugeMethodLimit": "30000"})
+    before = spark.conf.getAll
+    materialize(spark.range(3))
+    assert spark.conf.getAll == before
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert {folder in file for file in materialize(spark.range(3)).inputFiles()} == {True}
