@@ -69,6 +69,8 @@ def contributions(ensemble: Ensemble) -> Column:
 
 
 def _leaves(tree: Tree) -> list[_Leaf]:
+    """The leaves from left to right, each with the way to it. A tree without a split moves no row."""
+
     def below(node: int) -> tuple[int, list[_Leaf]]:
         if node < 0:
             return tree.leaf_count[-node - 1], [_Leaf(tree.leaf_value[-node - 1], ())]
@@ -84,6 +86,7 @@ def _leaves(tree: Tree) -> list[_Leaf]:
 
 
 def _blocks(tree: Tree, rules: Mapping[int, tuple]) -> Iterator[_Block]:
+    """Gather neighbouring leaves while they have few splits above them, and tabulate each such group."""
     groups: list[tuple[set[int], list[_Leaf]]] = []
     for leaf in _leaves(tree):
         splits = {step.split for step in leaf.path}

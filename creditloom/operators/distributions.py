@@ -1,13 +1,13 @@
 """The numbers behind histograms, density curves and box plots."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
-from creditloom.operators.columns import melt_numbers
+from creditloom.operators.columns import melt_numbers, slot_name
 from creditloom.operators.profiling import moments, value_ranges
 from creditloom.operators.quantiles import exact_quantiles
 
@@ -25,23 +25,23 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
 
     A constant column has all its values in bin 0 and ``is_constant`` set; one without values has no rows.
     """
-    ranges = {name: {"low": low, "high": high} for name, (low, high) in value_ranges(df, columns).items()}
-    place = f"IF(low = high, 0, least(floor(((value - low) * {bins}) / (high - low)), {bins - 1}))"
-    hits = _with_constants(melt_numbers(df, list(ranges)), ranges, ("low", "high"))
-    every_bin = df.sparkSession.range(0, len(ranges) * bins, numPartitions=1)
+    ranges = value_ranges(df, columns)
+    low, span = _by_slot(low for low, _ in ranges.values()), _by_slot(high - low for low, high in ranges.values())
+    place = F.when(span == 0, 0).otherwise(F.least(F.floor((F.col("value") - low) * bins / span), F.lit(bins - 1)))
     counts = (
-        hits.selectExpr("slot", f"int({place}) AS bin", "1 AS n")
-        .union(every_bin.selectExpr(f"int(id DIV {bins})", f"int(id % {bins})", "0"))
+        melt_numbers(df, list(ranges))
+        .select("slot", place.cast("int").alias("bin"), F.lit(1).alias("n"))
+        .union(_zeros(df.sparkSession, len(ranges), bins))
         .groupBy("slot", "bin")
-        .agg(F.expr("sum(n) AS n"))
+        .agg(F.sum("n").alias("n"))
     )
-    return _with_constants(counts, ranges, ("low", "high")).selectExpr(
-        "feature",
+    return counts.select(
+        F.expr(slot_name(list(ranges))).alias("feature"),
         "bin",
-        f"low + bin * (high - low) / {bins} AS lower_edge",
-        f"low + (bin + 1) * (high - low) / {bins} AS upper_edge",
+        (low + F.col("bin") * span / bins).alias("lower_edge"),
+        (low + (F.col("bin") + 1) * span / bins).alias("upper_edge"),
         "n",
-        "low = high AS is_constant",
+        (span == 0).alias("is_constant"),
     )
 
 
@@ -51,79 +51,80 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], points: int) -> Data
     Values are first counted in narrow cells, and each cell adds to the points within its reach only, so the
     work after the first aggregation hardly depends on the number of rows.
     """
-    shapes = {
-        row.column_name: {
-            "low": row.min_value,
-            "span": row.max_value - row.min_value,
-            "bandwidth": math.sqrt(row.sample_variance) * row.n**-0.2,
-            "total": float(row.n),
-        }
-        for row in moments(df, columns).where("min_value < max_value").collect()
-    }
-    fields, last = ("low", "span", "bandwidth", "total"), points - 1
+    shapes = moments(df, columns).where("min_value < max_value").collect()
+    names, last = [shape.column_name for shape in shapes], points - 1
+    low, total = _by_slot(shape.min_value for shape in shapes), _by_slot(shape.n for shape in shapes)
+    span = _by_slot(shape.max_value - shape.min_value for shape in shapes)
+    bandwidth = _by_slot(math.sqrt(shape.sample_variance) * shape.n**-0.2 for shape in shapes)
+
+    from_low = F.col("value") - low
     cells = (
-        _with_constants(melt_numbers(df, list(shapes)), shapes, fields)
-        .groupBy("slot", F.expr(f"floor((value - low) / bandwidth * {_CELLS_PER_BANDWIDTH}) AS cell"))
-        .agg(F.expr("count(*) AS n"), F.expr("avg(value - low) AS offset"))
+        melt_numbers(df, names)
+        .groupBy("slot", F.floor(from_low / bandwidth * _CELLS_PER_BANDWIDTH).alias("cell"))
+        .agg(F.count("*").alias("n"), F.avg(from_low).alias("centre"))
     )
-    nearest = f"greatest(0, floor((offset - {_KERNEL_REACH} * bandwidth) / span * {last}))"
-    farthest = f"least({last}, ceil((offset + {_KERNEL_REACH} * bandwidth) / span * {last}))"
-    every_point = df.sparkSession.range(0, len(shapes) * points, numPartitions=1)
-    summed = (
-        _with_constants(cells, shapes, fields)
-        .selectExpr("*", f"explode(sequence(int({nearest}), int({farthest}))) AS point")
-        .selectExpr("slot", "point", f"n * exp(-pow((point * span / {last} - offset) / bandwidth, 2) / 2) AS mass")
-        .union(every_point.selectExpr(f"int(id DIV {points})", f"int(id % {points})", "0D"))
+    centre, at_point, reach = F.col("centre"), F.col("point") * span / last, _KERNEL_REACH * bandwidth
+    first_reached = F.greatest(F.floor((centre - reach) / span * last), F.lit(0)).cast("int")
+    last_reached = F.least(F.ceil((centre + reach) / span * last), F.lit(last)).cast("int")
+    masses = (
+        cells.withColumn("point", F.explode(F.sequence(first_reached, last_reached)))
+        .select("slot", "point", (F.col("n") * F.exp(-(((at_point - centre) / bandwidth) ** 2) / 2)).alias("mass"))
+        .union(_zeros(df.sparkSession, len(names), points))
         .groupBy("slot", "point")
-        .agg(F.expr("sum(mass) AS mass"))
+        .agg(F.sum("mass").alias("mass"))
     )
-    return _with_constants(summed, shapes, fields).selectExpr(
-        "feature",
+    return masses.select(
+        F.expr(slot_name(names)).alias("feature"),
         "point",
-        f"low + point * span / {last} AS x",
-        "bandwidth",
-        "mass / (total * bandwidth * sqrt(2 * pi())) AS density",
+        (low + at_point).alias("x"),
+        bandwidth.alias("bandwidth"),
+        (F.col("mass") / (total * bandwidth * math.sqrt(2 * math.pi))).alias("density"),
     )
 
 
-def box_plots(df: DataFrame, quartiles: Mapping[str, Sequence[float | None]]) -> DataFrame:
-    """Whiskers and outlier counts of each column with values, given its three quartiles."""
-    fields = ("q1", "median", "q3")
-    boxes = {name: dict(zip(fields, values)) for name, values in quartiles.items() if values[0] is not None}
-    reach = f"{sql.literal(FENCE_IQRS)} * (q3 - q1)"
-    placed = _with_constants(melt_numbers(df, list(boxes)), boxes, fields).selectExpr(
-        "slot", "value", f"value < q1 - {reach} AS is_low", f"value > q3 + {reach} AS is_high"
-    )
-    measured = placed.groupBy("slot").agg(
-        F.expr("count(*) AS n"),
-        F.expr("min(IF(is_low OR is_high, NULL, value)) AS whisker_low"),
-        F.expr("max(IF(is_low OR is_high, NULL, value)) AS whisker_high"),
-        F.expr("count_if(is_low) AS n_low"),
-        F.expr("count_if(is_high) AS n_high"),
-    )
-    return _with_constants(measured, boxes, fields).select(
-        "feature", "n", *fields, "whisker_low", "whisker_high", "n_low", "n_high"
-    )
+def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of each column that has values."""
+    boxes = {name: box for name, box in exact_quantiles(df, columns, QUARTILES).items() if None not in box}
+    q1, median, q3 = (_by_slot(box[quartile] for box in boxes.values()) for quartile in range(3))
+    value, reach = F.col("value"), FENCE_IQRS * (q3 - q1)
+    inside = F.when(value.between(q1 - reach, q3 + reach), value)
+    by_column = melt_numbers(df, list(boxes)).groupBy("slot")
+    return by_column.agg(
+        F.expr(slot_name(list(boxes))).alias("feature"),
+        F.count("*").alias("n"),
+        q1.alias("q1"),
+        median.alias("median"),
+        q3.alias("q3"),
+        F.min(inside).alias("whisker_low"),
+        F.max(inside).alias("whisker_high"),
+        F.count_if(value < q1 - reach).alias("n_low"),
+        F.count_if(value > q3 + reach).alias("n_high"),
+    ).drop("slot")
 
 
 def upper_tail(df: DataFrame, column: str) -> DataFrame:
     """One row on a column's high outliers by the interquartile rule; their percentage is of all rows."""
-    q1, q3, p99 = (f"double({sql.literal(q)})" for q in exact_quantiles(df, [column], (0.25, 0.75, 0.99))[column])
-    fence, value = f"{q3} + {sql.literal(FENCE_IQRS)} * ({q3} - {q1})", sql.number(column)
-    return df.selectExpr(
-        f"{q1} AS q1",
-        f"{q3} AS q3",
-        f"{q3} - {q1} AS iqr",
-        f"{fence} AS upper_bound",
-        f"count_if({value} > {fence}) AS n_outliers",
-        f"100 * count_if({value} > {fence}) / greatest(count(*), 1) AS outlier_pct",
-        f"max({value}) AS max_value",
-        f"{p99} AS p99",
+    q1, q3, p99 = (F.lit(q).cast("double") for q in exact_quantiles(df, [column], (0.25, 0.75, 0.99))[column])
+    value, fence = F.expr(sql.number(column)), q3 + FENCE_IQRS * (q3 - q1)
+    n_outliers = F.count_if(value > fence)
+    return df.agg(
+        q1.alias("q1"),
+        q3.alias("q3"),
+        (q3 - q1).alias("iqr"),
+        fence.alias("upper_bound"),
+        n_outliers.alias("n_outliers"),
+        (100 * n_outliers / F.greatest(F.count("*"), F.lit(1))).alias("outlier_pct"),
+        F.max(value).alias("max_value"),
+        p99.alias("p99"),
     )
 
 
-def _with_constants(df: DataFrame, constants: Mapping[str, Mapping[str, float]], fields: Sequence[str]) -> DataFrame:
-    """Add ``feature``, the name that ``slot`` stands for, and that feature's constants."""
-    names = f"string({sql.literal(list(constants))}[slot]) AS feature"
-    values = [f"double({sql.literal([c[name] for c in constants.values()])}[slot]) AS {name}" for name in fields]
-    return df.selectExpr("*", names, *values)
+def _by_slot(constants: Iterable[float]) -> Column:
+    """Of one constant per melted column, the one that belongs to a row's ``slot``."""
+    return F.expr(sql.literal(list(constants))).cast("array<double>")[F.col("slot")]
+
+
+def _zeros(spark: SparkSession, slots: int, places: int) -> DataFrame:
+    """A row (slot, place, 0) for every place of every slot, so that places without values appear in a sum."""
+    numbered = spark.range(0, slots * places, numPartitions=1)
+    return numbered.selectExpr(f"int(id DIV {places})", f"int(id % {places})", "0")

@@ -5,24 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions import sql
-from creditloom.functions.credit import PREDICTION_CUTOFF, THRESHOLD_PERCENTS
+from creditloom.functions.credit import THRESHOLD_PERCENTS, predicted_default
 from creditloom.operators.ordering import Ranges
 from creditloom.sources.storage import materialize
 
-_CLASS_COUNTS = ("positives", "negatives")
-_FLAGGED = f"score > {sql.literal(PREDICTION_CUTOFF)}"
-_PAIRS = "(double(sum(positives)) * sum(negatives))"
-
-# Aggregates over score steps. Average precision is the plain step sum: interpolating would flatter a model.
-_AREAS = (
-    "coalesce(sum(positives + negatives), 0) AS n",
-    "coalesce(sum(positives), 0) AS n_positive",
-    f"try_divide(sum(negatives * (running_positives - positives / 2)), {_PAIRS}) AS roc_auc",
-    f"""IF({_PAIRS} > 0,
-           sum(positives * (running_positives / (running_positives + running_negatives))) / sum(positives),
-           NULL) AS pr_auc""",
-)
+# The count columns of a score step, and the label that each counts.
+_CLASSES = {"positives": 1, "negatives": 0}
 
 
 def ranking_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -30,10 +18,10 @@ def ranking_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
     The two areas are null unless both classes occur; an undefined F1 is 0.
     """
-    f1 = f"""coalesce(try_divide(2 * sum(IF({_FLAGGED}, positives, 0)),
-                                 sum(positives + IF({_FLAGGED}, positives + negatives, 0))), 0D) AS f1"""
-    steps = _score_steps(scored, groups).running_totals(_CLASS_COUNTS)
-    return steps.groupBy(*groups).agg(*map(F.expr, (*_AREAS, f1)))
+    positives, negatives, predicted = F.col("positives"), F.col("negatives"), predicted_default(F.col("score"))
+    f1 = _f1(F.sum(predicted * positives), F.sum(predicted * (positives + negatives)), F.sum(positives))
+    steps = _score_steps(scored, groups).running_totals(list(_CLASSES))
+    return steps.groupBy(*groups).agg(*_areas(), f1.alias("f1"))
 
 
 def estimate_ranking_metrics(
@@ -44,18 +32,13 @@ def estimate_ranking_metrics(
     Binning forgets the order inside a bin. The most that this can change each area is computed with it, and
     in the rare case that it is too much, the exact metrics are returned instead.
     """
-    binned = scored.groupBy(*groups, F.floor(F.col("score") * bins).alias("bin")).agg(
-        F.expr("count_if(label = 1) AS positives"),
-        F.expr("count_if(label = 0) AS negatives"),
-        F.expr("IF(min(score) < max(score), double(count_if(label = 1)), 0D) AS unplaced"),
-    )
+    is_mixed = (F.min("score") < F.max("score")).alias("is_mixed")
+    binned = scored.groupBy(*groups, F.floor(F.col("score") * bins).alias("bin")).agg(*_class_counts(), is_mixed)
     so_far = Window.partitionBy(*groups).orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
-    steps = binned.withColumns({f"running_{n}": F.sum(n).over(so_far) for n in _CLASS_COUNTS})
-    best = "running_positives / greatest(running_positives + running_negatives - negatives, 1)"
-    worst = "(running_positives - positives + 1) / (running_positives - positives + 1 + running_negatives)"
-    too_coarse = f"""sum(unplaced * negatives) / 2 > {sql.literal(roc_error)} * {_PAIRS}
-        OR sum(unplaced * ({best} - {worst})) > {sql.literal(pr_error)} * sum(positives) AS too_coarse"""
-    estimates = materialize(steps.groupBy(*groups).agg(*map(F.expr, (*_AREAS, too_coarse))))
+    steps = binned.withColumns({f"running_{count}": F.sum(count).over(so_far) for count in _CLASSES})
+    roc_bound, pr_bound = _binning_errors()
+    too_coarse = ((roc_bound > roc_error) | (pr_bound > pr_error)).alias("too_coarse")
+    estimates = materialize(steps.groupBy(*groups).agg(*_areas(), too_coarse))
     if estimates.where("too_coarse").isEmpty():
         return estimates.drop("too_coarse")
     return ranking_metrics(scored, groups).drop("f1")
@@ -64,51 +47,40 @@ def estimate_ranking_metrics(
 def curve_points(scored: DataFrame) -> DataFrame:
     """The ROC and precision-recall curves, with one point per distinct score."""
     steps = _score_steps(scored, [])
-    positives, negatives = steps.rows.selectExpr("coalesce(sum(positives), 0)", "coalesce(sum(negatives), 0)").first()
-    return steps.running_totals(_CLASS_COUNTS).selectExpr(
+    positives, negatives = steps.rows.agg(F.sum("positives"), F.sum("negatives")).first()
+    return steps.running_totals(list(_CLASSES)).select(
         "score",
-        "positives + negatives AS n",
-        "running_positives AS true_positives",
-        "running_negatives AS false_positives",
-        "running_positives / (running_positives + running_negatives) AS precision",
-        f"try_divide(running_positives, {positives}) AS recall",
-        f"try_divide(running_negatives, {negatives}) AS false_positive_rate",
+        (F.col("positives") + F.col("negatives")).alias("n"),
+        F.col("running_positives").alias("true_positives"),
+        F.col("running_negatives").alias("false_positives"),
+        _precision_so_far().alias("precision"),
+        F.try_divide("running_positives", F.lit(positives)).alias("recall"),
+        F.try_divide("running_negatives", F.lit(negatives)).alias("false_positive_rate"),
     )
 
 
 def class_report(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support of both classes, their two averages and accuracy; undefined is 0."""
-
-    def ratio(part: str, whole: str) -> str:
-        return f"coalesce(try_divide({part}, {whole}), 0D)"
-
-    counts, figures = [], []
-    for c in (0, 1):
-        counts += [
-            f"count_if(label = {c}) AS support_{c}",
-            f"count_if(int({_FLAGGED}) = {c}) AS predicted_{c}",
-            f"count_if(label = {c} AND int({_FLAGGED}) = {c}) AS correct_{c}",
-        ]
-        figures += [
-            f"{ratio(f'correct_{c}', f'predicted_{c}')} AS precision_{c}",
-            f"{ratio(f'correct_{c}', f'support_{c}')} AS recall_{c}",
-            f"{ratio(f'2 * correct_{c}', f'predicted_{c} + support_{c}')} AS f1_{c}",
-        ]
-    measures = ("precision", "recall", "f1")
-    lines = {
-        "0": [*(f"{m}_0" for m in measures), "support_0"],
-        "1": [*(f"{m}_1" for m in measures), "support_1"],
-        "accuracy": ["NULL", "NULL", ratio("correct_0 + correct_1", "n"), "n"],
-        "macro avg": [*(f"({m}_0 + {m}_1) / 2" for m in measures), "n"],
-        "weighted avg": [*(ratio(f"{m}_0 * support_0 + {m}_1 * support_1", "n") for m in measures), "n"],
-    }
-    stacked = ", ".join(f"'{label}', {', '.join(values)}" for label, values in lines.items())
-    return (
-        scored.groupBy(*groups)
-        .agg(*map(F.expr, counts))
-        .selectExpr("*", "support_0 + support_1 AS n", *figures)
-        .selectExpr(*groups, f"stack({len(lines)}, {stacked}) AS (label, precision, recall, f1, support)")
+    label, predicted, n = F.col("label"), predicted_default(F.col("score")), F.count("*")
+
+    def figures_of(wanted: int) -> list[Column]:
+        named, support = F.count_if(predicted == wanted), F.count_if(label == wanted)
+        correct = F.count_if((predicted == wanted) & (label == wanted))
+        return [_ratio(correct, named), _ratio(correct, support), _f1(correct, named, support), support]
+
+    def line(name: str, *figures: Column) -> Column:
+        columns = zip((F.lit(name), *figures), ("label", "precision", "recall", "f1", "support"))
+        return F.struct(*(value.alias(column) for value, column in columns))
+
+    (*good, n_good), (*bad, n_bad), blank = figures_of(0), figures_of(1), F.lit(None).cast("double")
+    lines = F.array(
+        line("0", *good, n_good),
+        line("1", *bad, n_bad),
+        line("accuracy", blank, blank, _ratio(F.count_if(predicted == label), n), n),
+        line("macro avg", *((one + other) / 2 for one, other in zip(good, bad)), n),
+        line("weighted avg", *(_ratio(one * n_good + other * n_bad, n) for one, other in zip(good, bad)), n),
     )
+    return scored.groupBy(*groups).agg(lines.alias("lines")).select(*groups, F.inline("lines"))
 
 
 def approval_totals(scored: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
@@ -118,25 +90,72 @@ def approval_totals(scored: DataFrame, measures: Mapping[str, Column]) -> DataFr
     The columns are ``<measure>`` and ``all_<measure>``.
     """
     lowest, never = THRESHOLD_PERCENTS[0], THRESHOLD_PERCENTS[-1] + 1
-    first = f"greatest({lowest}, least({never}, int(rint(pd * 100)) + int(pd >= rint(pd * 100) / 100)))"
-    rows = scored.select(F.expr(first).alias("threshold_pct"), *(m.alias(name) for name, m in measures.items()))
-    thresholds = scored.sparkSession.range(lowest, never, numPartitions=1)
+    # Multiplying by 100 may round a pd across a threshold, so the nearest one is settled by the rule itself.
+    nearest = F.rint(F.col("pd") * 100).cast("int")
+    first_approving = F.when(F.col("pd") < nearest / 100, nearest).otherwise(nearest + 1)
+    rows = scored.select(
+        F.greatest(first_approving, F.lit(lowest)).alias("threshold_pct"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+    every_threshold = scored.sparkSession.range(lowest, never, numPartitions=1)
     steps = (
-        rows.union(thresholds.selectExpr("int(id)", *("0" for _ in measures)))
+        rows.union(every_threshold.select(F.col("id").cast("int"), *(F.lit(0) for _ in measures)))
         .groupBy("threshold_pct")
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
-    accumulated = steps.selectExpr(
+    accumulated = steps.select(
         "threshold_pct",
-        *(f"sum({name}) OVER (ORDER BY threshold_pct) AS {name}" for name in measures),
-        *(f"sum({name}) OVER () AS all_{name}" for name in measures),
+        *(F.sum(name).over(Window.orderBy("threshold_pct")).alias(name) for name in measures),
+        *(F.sum(name).over(Window.partitionBy()).alias(f"all_{name}") for name in measures),
     )
     return accumulated.where(F.col("threshold_pct") < never)
 
 
 def _score_steps(scored: DataFrame, groups: Sequence[str]) -> Ranges:
     """The ``positives`` and ``negatives`` of each distinct score, from the highest score down."""
-    steps = scored.groupBy(*groups, "score").agg(
-        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
-    )
-    return Ranges.cut(steps, groups, F.desc("score"))
+    return Ranges.cut(scored.groupBy(*groups, "score").agg(*_class_counts()), groups, F.desc("score"))
+
+
+def _class_counts() -> list[Column]:
+    return [F.count_if(F.col("label") == label).alias(count) for count, label in _CLASSES.items()]
+
+
+def _areas() -> list[Column]:
+    """Aggregates over score steps. Average precision is the plain step sum: interpolating would flatter a model."""
+    positives, negatives = F.col("positives"), F.col("negatives")
+    pairs_in_order = F.sum(negatives * (F.col("running_positives") - positives / 2))
+    return [
+        F.coalesce(F.sum(positives + negatives), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(positives), F.lit(0)).alias("n_positive"),
+        F.try_divide(pairs_in_order, _pairs()).alias("roc_auc"),
+        F.when(_pairs() > 0, F.sum(positives * _precision_so_far()) / F.sum(positives)).alias("pr_auc"),
+    ]
+
+
+def _binning_errors() -> tuple[Column, Column]:
+    """Aggregates over bins: the most that the unknown order inside them can change ROC-AUC and average precision."""
+    positives, negatives = F.col("positives"), F.col("negatives")
+    true_positives, false_positives = F.col("running_positives"), F.col("running_negatives")
+    unplaced = F.when(F.col("is_mixed"), positives.cast("double"))
+    # A positive's precision is best if it follows only the bin's positives, and worst if only its negatives.
+    best = F.try_divide(true_positives, true_positives + false_positives - negatives)
+    fewest_true = true_positives - positives + 1
+    worst = fewest_true / (fewest_true + false_positives)
+    return _ratio(F.sum(unplaced * negatives) / 2, _pairs()), _ratio(F.sum(unplaced * (best - worst)), F.sum(positives))
+
+
+def _pairs() -> Column:
+    """The pairs of a positive and a negative, as a double because their number overflows a bigint."""
+    return F.sum("positives").cast("double") * F.sum("negatives")
+
+
+def _precision_so_far() -> Column:
+    return F.col("running_positives") / (F.col("running_positives") + F.col("running_negatives"))
+
+
+def _f1(correct: Column, predicted: Column, support: Column) -> Column:
+    return _ratio(2 * correct, predicted + support)
+
+
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

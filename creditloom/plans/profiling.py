@@ -7,7 +7,7 @@ from creditloom.functions import credit, sql
 from creditloom.operators.categories import category_counts, most_frequent
 from creditloom.operators.columns import numeric_columns, text_columns
 from creditloom.operators.correlation import HIGH_CORRELATION, linked_groups, pairwise_correlations, strong_pairs
-from creditloom.operators.distributions import QUARTILES, box_plots, histograms, kernel_densities, upper_tail
+from creditloom.operators.distributions import box_plots, histograms, kernel_densities, upper_tail
 from creditloom.operators.ordering import position
 from creditloom.operators.profiling import describe, emptiest_columns
 from creditloom.operators.quantiles import exact_quantiles
@@ -63,7 +63,7 @@ def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         segments = {"all": "true", "good": f"is_bad = 0 AND {compared}", "bad": f"is_bad = 1 AND {compared}"}
         series += [f"IF({member}, {feature}, NULL) AS `{feature} {name}`" for name, member in segments.items()]
     values = loans.selectExpr(*series)
-    return box_plots(values, exact_quantiles(values, values.columns, QUARTILES)).selectExpr(
+    return box_plots(values, values.columns).selectExpr(
         "split_part(feature, ' ', 1) AS feature", "split_part(feature, ' ', 2) AS segment", "* EXCEPT (feature)"
     )
 
