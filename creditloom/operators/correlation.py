@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
@@ -19,6 +19,8 @@ from creditloom.functions.batches import as_matrix
 HIGH_CORRELATION = 0.8
 
 _SUMS = "a int, b int, n bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double"
+
+# A sum of squares that centring shrinks below this share has lost too many digits to be used.
 _CANCELLATION = 1e-4
 
 
@@ -28,26 +30,18 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     vectors = df.selectExpr(f"{sql.numbers(names)} AS numbers")
     partial = vectors.mapInArrow(lambda batches: _partition_sums(batches, len(names)), _SUMS)
     # Means are taken relative to one task's, so that a constant column keeps a spread of exactly zero.
-    shifted = partial.selectExpr(
-        "*", *(f"mean_{s} - min(IF(n > 0, mean_{s}, NULL)) OVER (PARTITION BY a, b) AS shift_{s}" for s in "ab")
-    )
-
-    def pooled(within: str, x: str, y: str) -> str:
-        return f"sum({within} + n * {x} * {y}) - try_divide(sum(n * {x}) * sum(n * {y}), sum(n)) AS {within}"
-
-    merged = shifted.groupBy("a", "b").agg(
-        F.expr("sum(n) AS n"),
-        F.expr(pooled("squares_a", "shift_a", "shift_a")),
-        F.expr(pooled("squares_b", "shift_b", "shift_b")),
-        F.expr(pooled("products", "shift_a", "shift_b")),
-    )
-    coefficient = "IF(a = b, 1D, greatest(-1D, least(1D, products / sqrt(squares_a) / sqrt(squares_b))))"
-    return merged.selectExpr(
-        f"string({sql.literal(names)}[a]) AS feature_a",
-        f"string({sql.literal(names)}[b]) AS feature_b",
-        "n",
-        f"IF(squares_a > 0 AND squares_b > 0, {coefficient}, NULL) AS correlation",
+    shifted = partial.withColumns({"shift_a": _above_lowest("mean_a"), "shift_b": _above_lowest("mean_b")})
+    squares_a, squares_b = _pooled("squares_a", "shift_a", "shift_a"), _pooled("squares_b", "shift_b", "shift_b")
+    pearson = _pooled("products", "shift_a", "shift_b") / F.sqrt(squares_a) / F.sqrt(squares_b)
+    coefficient = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.greatest(F.least(pearson, F.lit(1)), F.lit(-1)))
+    name = F.expr(sql.literal(names)).cast("array<string>")
+    pairs = shifted.groupBy("a", "b").agg(
+        name[F.col("a")].alias("feature_a"),
+        name[F.col("b")].alias("feature_b"),
+        F.sum("n").alias("n"),
+        F.when((squares_a > 0) & (squares_b > 0), coefficient).alias("correlation"),
     )
+    return pairs.drop("a", "b")
 
 
 def strong_pairs(pairs: DataFrame, threshold: float = HIGH_CORRELATION) -> DataFrame:
@@ -64,6 +58,17 @@ def linked_groups(columns: Sequence[str], links: Iterable[tuple[str, str]]) -> d
     return {column: sorted(members, key=columns.index) for column, members in groups.items()}
 
 
+def _above_lowest(mean: str) -> Column:
+    """How far a task's mean lies above the lowest that any task found for the pair."""
+    return F.col(mean) - F.min(F.when(F.col("n") > 0, F.col(mean))).over(Window.partitionBy("a", "b"))
+
+
+def _pooled(within: str, one_mean: str, other_mean: str) -> Column:
+    """A centred sum over all rows: that within the tasks plus that between their means."""
+    n, x, y = F.col("n"), F.col(one_mean), F.col(other_mean)
+    return F.sum(F.col(within) + n * x * y) - F.try_divide(F.sum(n * x) * F.sum(n * y), F.sum(n))
+
+
 def _partition_sums(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     blocks = (as_matrix(batch["numbers"], width) for batch in batches)
     sums = (_block_sums(block) for block in blocks if block.size)

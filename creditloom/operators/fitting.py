@@ -10,7 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
@@ -139,15 +139,14 @@ def _code_summaries(codes: DataFrame, total: int) -> DataFrame:
 
     Categories of equal count share a frequency, so even free text has at most sqrt(2 * total) distinct codes.
     """
-    weighted = codes.groupBy("feature", "code").agg(F.expr("sum(n) AS n"), F.expr("max(is_mode) AS is_mode"))
-    placed = weighted.selectExpr(
-        "*",
-        "sum(n) OVER (PARTITION BY feature ORDER BY code) AS up_to",
-        f"sum(n * code) OVER (PARTITION BY feature) / {total} AS mean",
+    n, code, feature = F.col("n"), F.col("code"), Window.partitionBy("feature")
+    weighted = codes.groupBy("feature", "code").agg(F.sum(n).alias("n"), F.max("is_mode").alias("is_mode"))
+    placed = weighted.withColumns(
+        {"up_to": F.sum(n).over(feature.orderBy(code)), "deviation": code - F.sum(n * code).over(feature) / total}
     )
-    middle = [f"min(IF(up_to > {rank}, code, NULL))" for rank in ((total - 1) // 2, total // 2)]
+    lower, upper = (F.min(F.when(F.col("up_to") > rank, code)) for rank in ((total - 1) // 2, total // 2))
     return placed.groupBy("feature").agg(
-        F.expr(f"({' + '.join(middle)}) / 2 AS median"),
-        F.expr(f"sum(n * (code - mean) * (code - mean)) / {total} AS variance"),
-        F.expr("max(IF(is_mode, code, NULL)) AS mode_code"),
+        ((lower + upper) / 2).alias("median"),
+        (F.sum(n * F.col("deviation") ** 2) / total).alias("variance"),
+        F.max(F.when(F.col("is_mode"), code)).alias("mode_code"),
     )

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
@@ -21,12 +21,6 @@ from creditloom.sources.tables import small_frame
 
 SUBDIVISIONS = 65536
 
-# A value rounded to eight significant bits (Veltkamp's splitting, scaled down first so that it cannot overflow).
-# That keeps the order, needs no prior knowledge of a column's range and is not thrown off by heavy tails.
-_SCALED = f"(value * {sql.literal(2.0**-46)})"
-_SPREAD = f"({_SCALED} * {sql.literal(2.0**45 + 1)})"
-_COARSE_CELL = f"nanvl({_SPREAD} - ({_SPREAD} - {_SCALED}), value)"
-
 
 @dataclass
 class OrderStatistics:
@@ -80,11 +74,12 @@ def order_statistics(
     found = {column: OrderStatistics() for column in columns}
     if not columns:
         return found
-    places = [f"{rounded}({sql.literal(float(p))} * (n - 1))" for p in probabilities for rounded in ("floor", "ceil")]
-    listed = f"CAST({sql.literal([(ranks or {}).get(column, ()) for column in columns])}[part] AS ARRAY<BIGINT>)"
-    wanted = f"array({', '.join(places)}) || transform({listed}, r -> IF(r < 0, n + r, r))"
+    n = F.col("n")
+    around = F.array(*(rounded(float(p) * (n - 1)) for p in probabilities for rounded in (F.floor, F.ceil)))
+    listed = _ranks_of_part([(ranks or {}).get(column, ()) for column in columns])
+    wanted = F.concat(around, F.transform(listed, lambda rank: F.when(rank < 0, n + rank).otherwise(rank)))
     cells = []
-    for row in _cells_with_ranks(melt_numbers(df, columns).withColumnRenamed("slot", "part"), _COARSE_CELL, wanted):
+    for row in _cells_with_ranks(melt_numbers(df, columns).withColumnRenamed("slot", "part"), _coarse_cell(), wanted):
         found[columns[row.part]].n = row.n
         cells.append(_Cell(columns[row.part], row.low, row.high, row.size, row.before, row.ranks))
     while cells:
@@ -107,8 +102,9 @@ def _subdivide(df: DataFrame, cells: list[_Cell], subdivisions: int) -> list[_Ce
     )
     # The broadcast side has at most one row per wanted rank.
     inside = melt_numbers(df, columns).join(F.broadcast(bounds), "slot").where("value >= low AND value <= high")
-    finer = f"IF(size <= {subdivisions}, value, floor((value - low) / (high - low) * {subdivisions}))"
-    ranks = sql.literal([[rank - cell.before for rank in cell.ranks] for cell in cells]) + "[part]"
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    finer = F.when(F.col("size") <= subdivisions, value).otherwise(F.floor((value - low) / (high - low) * subdivisions))
+    ranks = _ranks_of_part([[rank - cell.before for rank in cell.ranks] for cell in cells])
     result = []
     for row in _cells_with_ranks(inside, finer, ranks):
         parent = cells[row.part]
@@ -117,17 +113,27 @@ def _subdivide(df: DataFrame, cells: list[_Cell], subdivisions: int) -> list[_Ce
     return result
 
 
-def _cells_with_ranks(values: DataFrame, cell: str, ranks: str) -> list[Row]:
-    """Count each part's values by ``cell`` and fetch the cells that hold one of the part's ``ranks``."""
+def _coarse_cell() -> Column:
+    """A value rounded to eight significant bits (Veltkamp's splitting), scaled down first so that it cannot overflow.
+
+    That keeps the order, needs no prior knowledge of a column's range and is not thrown off by heavy tails.
+    """
+    scaled = F.col("value") * 2.0**-46
+    spread = scaled * (2.0**45 + 1)
+    return F.nanvl(spread - (spread - scaled), "value")
+
+
+def _ranks_of_part(ranks: Sequence[Sequence[int]]) -> Column:
+    return F.expr(sql.literal(ranks)).cast("array<array<bigint>>")[F.col("part")]
+
+
+def _cells_with_ranks(values: DataFrame, cell: Column, ranks: Column) -> list[Row]:
+    """Count each part's ``n`` values by ``cell`` and fetch the cells that hold one of the part's ``ranks``."""
     # Rounded doubles all end in zero bits and would collide in Spark's hash table. On 64 bits xxhash64 is one-to-one.
-    counted = values.groupBy("part", F.expr(f"xxhash64({cell}) AS cell")).agg(
-        F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
-    )
-    in_order = "PARTITION BY part ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    placed = counted.selectExpr(
-        "*",
-        f"sum(size) OVER ({in_order} CURRENT ROW) - size AS before",
-        f"sum(size) OVER ({in_order} UNBOUNDED FOLLOWING) AS n",
+    counted = values.groupBy("part", F.xxhash64(cell).alias("cell")).agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    hits = placed.selectExpr("*", f"filter({ranks}, r -> r >= before AND r < before + size) AS ranks")
-    return hits.where("cardinality(ranks) > 0").collect()
+    size, before, part = F.col("size"), F.col("before"), Window.partitionBy("part")
+    placed = counted.withColumns({"before": F.sum(size).over(part.orderBy("low")) - size, "n": F.sum(size).over(part)})
+    hits = placed.withColumn("ranks", F.filter(ranks, lambda rank: rank.between(before, before + size - 1)))
+    return hits.where(F.size("ranks") > 0).collect()

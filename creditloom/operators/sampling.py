@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.errors import InvalidSettingError
@@ -69,11 +69,11 @@ def split_exactly(
         return _with_split(with_label(loans), [])
     keyed = _with_draw(with_label(loans), id_column, seed, sum(sizes.values()))
     ends = {label: holdout.ends(n) for label, n in sizes.items()}
-    own_ends = f"{sql.literal(ends)}[{LABEL}]"
-    at_ends = _buckets(keyed, LABEL).where(f"exists({own_ends}, last -> last > before AND last <= before + size)")
-    last_rows = _ranked(keyed, at_ends, LABEL, id_column).where(f"array_contains({own_ends}, draw_position)")
+    own_ends, before = _of_stratum(ends, LABEL), F.col("before")
+    at_ends = _buckets(keyed, LABEL).where(F.exists(own_ends, lambda end: (end - before).between(1, F.col("size"))))
+    last_rows = _ranked(keyed, at_ends, LABEL, id_column).where(F.array_contains(own_ends, F.col("draw_position")))
     up_to = {
-        (label, position): f"draw < '{draw}' OR draw = '{draw}' AND {id_column} <= {sql.literal(last_id)}"
+        (label, position): (F.col("draw") < draw) | (F.col("draw") == draw) & (F.col(id_column) <= last_id)
         for label, position, draw, last_id in last_rows.select(LABEL, "draw_position", "draw", id_column).collect()
     }
     rules = [(label, up_to[label, end], part) for label in ends for part, end in zip((TEST, VALIDATION), ends[label])]
@@ -84,14 +84,13 @@ def split_approximately(
     loans: DataFrame, holdout: Holdout = STANDARD_HOLDOUT, seed: int = SEED, id_column: str = "loan_id"
 ) -> DataFrame:
     """Like ``split_exactly`` with one scan and a cheaper hash: parts end at the nearest bucket border."""
-    keyed = with_label(loans).selectExpr("*", f"pmod(xxhash64({id_column}, {seed}), {_APPROXIMATE_BUCKETS}) AS bucket")
-    shares = {TEST: holdout.test, VALIDATION: holdout.test + holdout.validation}
-    last_buckets = [
-        F.expr(f"max(IF(before + size / 2 <= stratum_size * {sql.literal(float(share))}, bucket, -1)) AS {part}")
-        for part, share in shares.items()
-    ]
-    classes = _buckets(keyed, LABEL).groupBy(LABEL).agg(*last_buckets).collect()
-    rules = [(row[LABEL], f"bucket <= {row[part]}", part) for part in shares for row in classes]
+    bucket = F.pmod(F.xxhash64(id_column, F.lit(seed)), F.lit(_APPROXIMATE_BUCKETS))
+    keyed = with_label(loans).withColumn("bucket", bucket)
+    ends = {TEST: float(holdout.test), VALIDATION: float(holdout.test + holdout.validation)}
+    middle = (F.col("before") + F.col("size") / 2) / F.sum("size").over(Window.partitionBy(LABEL))
+    last_buckets = [F.max(F.when(F.col("middle") <= end, F.col("bucket"))).alias(part) for part, end in ends.items()]
+    classes = _buckets(keyed, LABEL).withColumn("middle", middle).groupBy(LABEL).agg(*last_buckets).collect()
+    rules = [(row[LABEL], F.col("bucket") <= F.lit(row[part]), part) for part in ends for row in classes]
     return _with_split(keyed, rules).drop("bucket")
 
 
@@ -120,34 +119,36 @@ def stratified_samples(
 def _with_draw(df: DataFrame, id_column: str, seed: int, n_rows: int) -> DataFrame:
     """Add the hash ``draw`` and its ``bucket``. There are about as many buckets as rows in one."""
     digits = min(max(round(math.log(math.sqrt(n_rows) + 1, 16)), 1), _MOST_BUCKET_DIGITS)
-    drawn = df.selectExpr("*", f"md5(concat(string({id_column}), '|{seed}')) AS draw")
-    return drawn.selectExpr("*", f"substring(draw, 1, {digits}) AS bucket")
+    draw = F.md5(F.concat(F.col(id_column).cast("string"), F.lit(f"|{seed}")))
+    return df.withColumn("draw", draw).withColumn("bucket", F.substring("draw", 1, digits))
 
 
 def _buckets(keyed: DataFrame, stratum: str) -> DataFrame:
-    """Each bucket's ``size``, the rows of its stratum ``before`` it and the ``stratum_size``."""
-    in_order = f"PARTITION BY {stratum} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    counted = keyed.groupBy(stratum, "bucket").agg(F.expr("count(*) AS size"))
-    return counted.selectExpr(
-        "*",
-        f"sum(size) OVER ({in_order} CURRENT ROW) - size AS before",
-        f"sum(size) OVER ({in_order} UNBOUNDED FOLLOWING) AS stratum_size",
-    )
+    """Each bucket's ``size`` and the rows of its stratum ``before`` it."""
+    counted = keyed.groupBy(stratum, "bucket").agg(F.count("*").alias("size"))
+    up_to = F.sum("size").over(Window.partitionBy(stratum).orderBy("bucket"))
+    return counted.withColumn("before", up_to - F.col("size"))
 
 
 def _ranked(keyed: DataFrame, buckets: DataFrame, stratum: str, id_column: str) -> DataFrame:
-    """The rows of some of the boundedly many ``_buckets``, with their ``draw_position`` in the whole stratum."""
-    rank = f"row_number() OVER (PARTITION BY {stratum}, bucket ORDER BY draw, {id_column})"
-    return keyed.join(F.broadcast(buckets), [stratum, "bucket"]).selectExpr("*", f"before + {rank} AS draw_position")
+    """The rows of some ``_buckets``, with their ``draw_position`` in the whole stratum."""
+    in_bucket = F.row_number().over(Window.partitionBy(stratum, "bucket").orderBy("draw", id_column))
+    # The broadcast side has at most 65,536 rows per stratum.
+    chosen = keyed.join(F.broadcast(buckets), [stratum, "bucket"])
+    return chosen.withColumn("draw_position", F.col("before") + in_bucket).drop("size", "before")
 
 
 def _first_drawn(keyed: DataFrame, stratum: str, quotas: Mapping[int, int], id_column: str) -> DataFrame:
-    quota = f"{sql.literal(quotas)}[{stratum}]"
-    ranked = _ranked(keyed, _buckets(keyed, stratum).where(f"before < {quota}"), stratum, id_column)
-    return ranked.where(f"draw_position <= {quota}").drop("draw", "bucket", "size", "before", "stratum_size")
+    quota = _of_stratum(quotas, stratum)
+    ranked = _ranked(keyed, _buckets(keyed, stratum).where(F.col("before") < quota), stratum, id_column)
+    return ranked.where(F.col("draw_position") <= quota).drop("draw", "bucket")
 
 
-def _with_split(keyed: DataFrame, rules: Sequence[tuple[int, str, str]]) -> DataFrame:
+def _of_stratum(values: Mapping[int, object], stratum: str) -> Column:
+    return F.expr(sql.literal(values))[F.col(stratum)]
+
+
+def _with_split(keyed: DataFrame, rules: Sequence[tuple[int, Column, str]]) -> DataFrame:
     """Give each row the part of the first (class, condition, part) that it meets, or else "train"."""
-    cases = " ".join(f"WHEN {LABEL} = {sql.literal(label)} AND ({when}) THEN '{part}'" for label, when, part in rules)
-    return keyed.withColumn("split", F.expr(f"CASE {cases} ELSE '{TRAIN}' END") if rules else F.lit(TRAIN))
+    parts = [F.when((F.col(LABEL) == label) & condition, part) for label, condition, part in rules]
+    return keyed.withColumn("split", F.coalesce(*parts, F.lit(TRAIN)))

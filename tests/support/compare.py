@@ -13,7 +13,7 @@ from tests.support.tables import SCHEMAS
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB, with the tables that the data folder has as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
