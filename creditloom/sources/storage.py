@@ -118,6 +118,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume, so that a task finds the same place."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> list:
     escaped = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
     files, location = _locate(spark, f"{escaped}/{pattern}")
