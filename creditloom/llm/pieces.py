@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import offsets_of, to_lists
 from creditloom.llm.piece_model import SPACE_MARK, PieceModel
-from creditloom.llm.tasks import Batches, once_per_worker, slices, texts_of, tokenizer_file
+from creditloom.llm.tasks import Batches, once_per_worker, slices, text_or_empty, texts_of, tokenizer_file
 from creditloom.llm.transducer import Transducer
 from creditloom.llm.word_cache import WordCache
 
@@ -29,7 +29,7 @@ class SentencePieces:
             parts = slices(iter([pa.record_batch({"text": texts})]))
             return pa.concat_arrays([codec().encode(part["text"]) for part in parts])
 
-        return encode_pieces(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return encode_pieces(text_or_empty(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some ids, which is the encoded text unless that held the space mark U+2581.

@@ -17,6 +17,7 @@ from creditloom.llm.projections import StableHashing, near_duplicate_vectors
 from creditloom.llm.reply_trees import as_chains
 from creditloom.llm.suffix_tree import fit_suffix_tree
 from creditloom.llm.token_files import TokenFile, map_token_files, write_token_files
+from creditloom.llm.toxicity import THRESHOLD, ToxicityClassifier, fit_toxicity
 from creditloom.sources.storage import read_table, scratch_folder
 
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -91,6 +92,19 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> ToxicityClassifier:
+    """Train on the labelled documents, except a fifth that is held out to measure the classifier."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out(5))
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its probability of being toxic, and the predicted label."""
+    score = toxicity_classifier(spark, data_dir).score().alias("score")
+    scored = read_corpus_table(spark, data_dir, "documents").select("doc_id", is_held_out(5), score)
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str = PIECE_MODEL) -> DataFrame:
     """Encode every document to SentencePiece ``ids``, decode those, and say whether the text came back."""
     pieces = SentencePieces(spark, model_file)

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.errors import MissingInputError, require_columns
@@ -20,10 +20,15 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2 << 20
 
 
+def text_or_empty(text: Column | str) -> Column:
+    """A text that Python can read: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``. A null text is empty, and bytes that are not UTF-8 become U+FFFD."""
+    """Just ``doc_id`` and ``text``, which is never null."""
     require_columns(docs, "doc_id", "text")
-    return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
 
 
 def slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:

@@ -7,7 +7,6 @@ A file is little-endian 64-bit words: the magic word, the number of arrays, thei
 the document ids, the documents' offsets in the tokens, the chunk widths, and chunks, bitmap and ranks of each level.
 """
 
-import json
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,13 +19,13 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from creditloom.errors import InputError
 from creditloom.llm.addressable import Codes, Level
 from creditloom.llm.arrays import from_lists, offsets_of, to_lists
 from creditloom.llm.tasks import SLICE_BYTES, Batches, once_per_worker, slices, texts_of, tokenizer_file
-from creditloom.llm.word_cache import Encoder, WordCache
+from creditloom.llm.tokenizing import load_encoder
+from creditloom.llm.word_cache import Encoder
 from creditloom.operators.ordering import Ranges
 from creditloom.session import shuffle_partitions
 from creditloom.sources.storage import materialize, new_version, qualified, resolve, write_table
@@ -85,7 +84,7 @@ def write_token_files(
     all written, ordered by a hash of their text. Rows without an id are left out. No rows give an empty manifest.
     """
     spark = docs.sparkSession
-    encoder = once_per_worker(spark, tokenizer_file(tokenizer), _encoder)
+    encoder = once_per_worker(spark, tokenizer_file(tokenizer), load_encoder)
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     with new_version(spark, qualified(spark, path)) as folder:
@@ -149,33 +148,6 @@ def _fill_files(batches: Batches, encode: Encoder, end_id: int, file_tokens: int
         yield close()
 
 
-def _encoder(definition: bytes) -> Encoder:
-    # Spark already runs one task per core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        ids = []
-        for some in batched(texts.to_numpy(zero_copy_only=False), _ENCODED_AT_ONCE):
-            ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    return WordCache(encode) if _splits_before_words(tokenizer) else encode
-
-
-def _splits_before_words(tokenizer: Tokenizer) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose pattern lets no token run from a word into a blank."""
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    return (
-        tokenizer.normalizer is None
-        and {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
-
-
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:") or "://" not in uri:
         return fs.LocalFileSystem(use_mmap=True), os.path.abspath(uri.removeprefix("file:"))

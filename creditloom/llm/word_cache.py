@@ -23,7 +23,7 @@ class WordCache:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, text_offsets = from_strings(texts)
-        word_offsets = _word_offsets(data, text_offsets)
+        word_offsets = cut_into_words(data, text_offsets)
         words = to_strings(data, word_offsets).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return to_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)])
@@ -43,8 +43,8 @@ class WordCache:
         self._known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each blank that follows a character which is certainly no kind of space.
+def cut_into_words(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Offsets between texts, and before each blank that follows a character which is certainly no kind of space.
 
     The spaces of Unicode, and SentencePiece's mark for one, are ASCII or begin with the byte C2, E1, E2 or E3.
     """
