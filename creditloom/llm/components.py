@@ -35,10 +35,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     a hub is spread over tasks like any other links, and every step is stored, so that a lost executor costs one step.
     """
     links = materialize(links.selectExpr("greatest(id, other) AS id", "least(id, other) AS other").where("id > other"))
-    tasks = max(math.ceil(links.count() / links_per_task), 1)
+    tasks = math.ceil(links.count() / links_per_task)
+    if tasks <= 1:
+        return materialize(links.coalesce(1).mapInArrow(_contract, LINKS_SCHEMA).toDF("id", "component"))
     stars = materialize(links.repartitionByRange(tasks, "id", "other").mapInArrow(_contract, LINKS_SCHEMA))
-    if tasks == 1:
-        return stars.toDF("id", "component")
     roots = _roots(stars.groupBy("id").agg(F.min("other").alias("component")))
     between = _relabel(_relabel(stars, "id", roots), "other", roots).distinct()
     return materialize(_relabel(roots, "component", connected_components(between, links_per_task)))
