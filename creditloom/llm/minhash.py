@@ -24,7 +24,7 @@ _SKETCH_SCHEMA = "id bigint, text_hash bigint, n_shingles bigint, fingerprint bi
 
 # A task that checks pairs holds the shingle sets of one cell, 8 MB, and streams the texts that are compared to them.
 _SHINGLES_PER_CELL = 1_000_000
-# So many ids make a broadcast table of about 32 MB.
+# So many ids make a broadcast table of about 50 MB.
 _BROADCAST_IDS = 1_000_000
 
 
@@ -68,7 +68,7 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance(), block_ro
     sketches = materialize(_sketches(texts, rule))
     first = F.min(F.struct("id", "text_hash", "n_shingles", "signature")).alias("first")
     sets = materialize(sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first).select("fingerprint", "first.*"))
-    groups = sets.join(_link_sets(sets.drop("fingerprint"), texts, rule, block_rows), "id", "left")
+    groups = sets.join(_to_join(_link_sets(sets.drop("fingerprint"), texts, rule, block_rows)), "id", "left")
     labels = groups.select("fingerprint", F.coalesce("component", "id").alias("component"))
     return (
         sketches.join(labels, "fingerprint", "left")
@@ -105,33 +105,37 @@ def _sketches(texts: DataFrame, rule: Resemblance) -> DataFrame:
 def _link_sets(sets: DataFrame, texts: DataFrame, rule: Resemblance, block_rows: int) -> DataFrame:
     """The ``component`` of each distinct set's ``id`` that is linked to another."""
     members = materialize(rule.index.shared_buckets(sets))
-    suspects = materialize(_suspects(members, sets, texts))
+    # How often a set meets another in a bucket; the original of many edited copies has the highest figure.
+    central = _to_join(materialize(members.groupBy("id").agg(F.sum("size").alias("centrality"))))
+    same_text = ["id", "text_hash"]
+    suspects = materialize(texts.join(central, "id", "left_semi").join(sets, same_text).dropDuplicates(same_text))
     n_shingles = suspects.agg(F.sum("n_shingles")).first()[0] or 0
     cells = max(math.ceil(n_shingles / _SHINGLES_PER_CELL), sets.sparkSession.sparkContext.defaultParallelism)
-    cores = connected_components(_confirm(_central_neighbours(members, suspects, rule.index, cells), suspects, rule))
-    grouped = members.join(cores, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    undecided = rule.index.neighbours(grouped, suspects.select("id", "signature"), cells, block_rows)
+    signatures = suspects.select("id", "signature")
+    likely = _central_neighbours(members, central, signatures, rule.index, cells)
+    cores = connected_components(_confirm(likely, suspects, rule))
+    grouped = members.join(_to_join(cores), "id", "left").withColumn("group", F.coalesce("component", "id"))
+    undecided = rule.index.neighbours(grouped, signatures, cells, block_rows)
     return connected_components(_confirm(undecided, suspects, rule).union(cores))
 
 
-def _suspects(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The sets that share a bucket, with their text and their ``centrality``: how often they meet another."""
-    central = materialize(members.groupBy("id").agg(F.sum("size").alias("centrality")))
-    if central.count() <= _BROADCAST_IDS:
-        texts = texts.join(F.broadcast(central.select("id")), "id", "left_semi")
-    return texts.join(sets.join(central, "id"), ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
+def _to_join(stored: DataFrame) -> DataFrame:
+    """A stored table of ids with one number each, to be broadcast if it is short and else shuffled."""
+    return F.broadcast(stored) if stored.count() <= _BROADCAST_IDS else stored
 
 
-def _central_neighbours(members: DataFrame, suspects: DataFrame, index: MultiIndex, cells: int) -> DataFrame:
+def _central_neighbours(
+    members: DataFrame, central: DataFrame, signatures: DataFrame, index: MultiIndex, cells: int
+) -> DataFrame:
     """Pair each member with the one that is most often the centre of its buckets, laid out like ``neighbours``."""
-    ranked = members.join(suspects.select("id", "centrality"), "id")
-    centres = ranked.groupBy("bucket").agg(F.max_by("id", F.struct("centrality", "id")).alias("centre"))
+    most_central = F.max_by("id", F.struct("centrality", "id")).alias("centre")
+    centres = members.join(central, "id").groupBy("bucket").agg(most_central)
     votes = members.join(centres, "bucket").where("id != centre").groupBy("id", "centre").count()
     pairs = (
         votes.groupBy("id")
         .agg(F.max_by("centre", F.struct("count", "centre")).alias("centre"))
-        .join(suspects.select("id", "signature"), "id")
-        .join(suspects.selectExpr("id AS centre", "signature AS central_signature"), "centre")
+        .join(signatures, "id")
+        .join(signatures.toDF("centre", "central_signature"), "centre")
         .where(index.are_close("signature", "central_signature"))
         .withColumn("cell", cell_of("id", cells))
     )
