@@ -2,22 +2,23 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from creditloom.models.trees import TREES_SCHEMA, Ensemble, Tree
+from creditloom.models.trees import TERMS_SCHEMA, TREES_SCHEMA, Ensemble, Term, Tree
 from creditloom.operators.preparation import Preparation
 from creditloom.session import concurrently
 from creditloom.sources.storage import exists, new_version, read_table, resolve
 from creditloom.sources.tables import small_frame
 
-TREES_TABLE, METRICS_TABLE = "model_trees.parquet", "model_metrics.parquet"
+TREES_TABLE, TERMS_TABLE, METRICS_TABLE = "model_trees.parquet", "model_terms.parquet", "model_metrics.parquet"
 METRICS_SCHEMA = "metric string, value double"
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """Boosted trees, the preparation that they were trained behind, and their metrics on the test loans."""
+    """A model, the preparation that it was trained behind, and its metrics on the test loans."""
 
     preparation: Preparation
     ensemble: Ensemble
@@ -28,31 +29,35 @@ class Bundle:
         """Load the bundle published at ``path``, or the model tables that lie directly in that folder."""
         folder = resolve(spark, path, "model bundle")
         tree_table = read_table(spark, f"{folder}/{TREES_TABLE}", TREES_SCHEMA, "model bundle")
-        preparation, trees, metrics = concurrently(
+        preparation, trees, terms, metrics = concurrently(
             spark,
             lambda: Preparation.load(spark, folder),
             lambda: sorted(Tree(*row) for row in tree_table.collect()),
-            lambda: _read_metrics(spark, f"{folder}/{METRICS_TABLE}"),
+            lambda: sorted(Term(*row) for row in _optional_rows(spark, f"{folder}/{TERMS_TABLE}", TERMS_SCHEMA)),
+            lambda: stored_metrics(spark, folder),
         )
-        return cls(preparation, Ensemble(preparation.names, trees), metrics)
+        return cls(preparation, Ensemble(preparation.names, trees, terms), metrics)
 
     def publish(self, spark: SparkSession, path: str) -> None:
         """Replace the bundle at ``path``. Until every table is written, readers get the earlier one."""
-        trees = small_frame(spark, self.ensemble.trees, TREES_SCHEMA).coalesce(1)
-        metrics = small_frame(spark, self.metrics.items(), METRICS_SCHEMA).coalesce(1)
+        tables = {
+            TREES_TABLE: small_frame(spark, self.ensemble.trees, TREES_SCHEMA),
+            TERMS_TABLE: small_frame(spark, self.ensemble.terms, TERMS_SCHEMA),
+            METRICS_TABLE: small_frame(spark, self.metrics.items(), METRICS_SCHEMA),
+        }
         with new_version(spark, path) as folder:
-            concurrently(
-                spark,
-                lambda: self.preparation.write(folder),
-                lambda: trees.write.parquet(f"{folder}/{TREES_TABLE}"),
-                lambda: metrics.write.parquet(f"{folder}/{METRICS_TABLE}"),
-            )
+            writes = (partial(rows.coalesce(1).write.parquet, f"{folder}/{name}") for name, rows in tables.items())
+            concurrently(spark, lambda: self.preparation.write(folder), *writes)
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """Each feature's ``split_count`` and ``total_gain`` over all trees."""
         return small_frame(spark, self.ensemble.split_totals(), "feature string, split_count bigint, total_gain double")
 
 
-def _read_metrics(spark: SparkSession, path: str) -> dict[str, float | None]:
-    """A model that was trained elsewhere may come without metrics."""
-    return dict(read_table(spark, path, METRICS_SCHEMA).collect()) if exists(spark, path) else {}
+def stored_metrics(spark: SparkSession, path: str) -> dict[str, float | None]:
+    """Just the metrics of the bundle at ``path``. A model that was trained elsewhere may come without any."""
+    return dict(_optional_rows(spark, f"{resolve(spark, path, 'model bundle')}/{METRICS_TABLE}", METRICS_SCHEMA))
+
+
+def _optional_rows(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    return read_table(spark, path, schema).collect() if exists(spark, path) else []

@@ -56,6 +56,8 @@ def contributions(ensemble: Ensemble) -> Column:
     def tree_contributions(batch: pa.Array) -> pa.Array:
         values = ensemble.values_of(batch)
         totals = {feature: np.zeros(len(batch)) for feature in values}
+        for term in ensemble.terms:
+            totals[term.feature] += term.predict(values)
         for tree, tree_blocks in zip(trees, blocks):
             went_left = {split: tree.goes_left(split, values) for split in range(len(tree.threshold))}
             for block in tree_blocks:

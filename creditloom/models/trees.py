@@ -18,6 +18,7 @@ from creditloom.functions.batches import as_matrix, sum_over_batches
 
 TREES_SCHEMA = """tree_id bigint, split_feature array<string>, threshold array<double>, split_gain array<double>,
     left_child array<int>, right_child array<int>, leaf_value array<double>, leaf_count array<bigint>"""
+TERMS_SCHEMA = "feature string, coefficient double, mean double"
 
 
 class Tree(NamedTuple):
@@ -55,11 +56,24 @@ class Tree(NamedTuple):
         return right + self.goes_left(node, values).view(np.int8) * (left - right)
 
 
+class Term(NamedTuple):
+    """A linear part of the log-odds, which is 0 at the feature's ``mean`` over the training loans."""
+
+    feature: str
+    coefficient: float
+    mean: float
+
+    def predict(self, values: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The term's value for each row, which is also the feature's Shapley contribution."""
+        return self.coefficient * (values[self.feature] - self.mean)
+
+
 class Ensemble(NamedTuple):
-    """Trees whose leaves add up to the log-odds of default, and the names of the ``features`` array's elements."""
+    """The names of the ``features`` array's elements, and trees and terms that add up to the log-odds of default."""
 
     features: Sequence[str]
     trees: Sequence[Tree]
+    terms: Sequence[Term] = ()
 
     @property
     def base_value(self) -> float:
@@ -71,13 +85,13 @@ class Ensemble(NamedTuple):
         return dict(zip(self.features, as_matrix(vectors, len(self.features))))
 
     def margin(self) -> Column:
-        """A row's log-odds of default: the leaves that it reaches, added in tree order."""
+        """A row's log-odds of default: the leaves that it reaches, added in tree order, and any terms."""
 
         @F.arrow_udf("double")
         def tree_margin(vectors: pa.Array) -> pa.Array:
             values, total = self.values_of(vectors), np.zeros(len(vectors))
-            for tree in self.trees:
-                total += tree.predict(values)
+            for part in (*self.trees, *self.terms):
+                total += part.predict(values)
             return pa.array(total)
 
         # The result is repeatable; the mark only stops Spark from scoring again inside pushed-down filters.

@@ -4,23 +4,34 @@ A result is published as a new numbered folder below its path, and counts once a
 Readers take the highest marked number. So a stopped run leaves the earlier result in use, a job may read the
 table that it replaces, and nothing is renamed or deleted, which suits object stores. Expiring old versions is
 left to the storage's retention rules.
+
+A stream's table has ``batch-*`` folders instead, each with only what that batch changed, and perhaps ``snapshot-*``
+folders with the whole table. Readers merge the newest snapshot and all later batches; only earlier ones may expire.
 """
 
 import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.errors import InvalidSettingError, MissingInputError
+from creditloom.functions import sql
 from creditloom.session import WIDE_TABLE_SETTINGS, preferring
 
 log = logging.getLogger(__name__)
 
+VERSION, BATCH, SNAPSHOT = "version", "batch", "snapshot"
+
+# The column that says which batch wrote a row, and the column metadata that marks a stream table's keys.
+BATCH_ID, KEY_MARK = "batch_id", {"is_key": True}
+
 _MARKER = "_PUBLISHED"
 
 
@@ -36,10 +47,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let iterative learners cut their lineage in the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder. Unlike a table, this keeps its partitions and their order."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
@@ -68,18 +81,19 @@ def write_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """The completely written versions below ``path``: their folders by ascending number."""
-    names = sorted(marker.getParent().getName() for marker in _matches(spark, path, f"version-*/{_MARKER}"))
-    return {int(name.split("-")[1]): f"{path}/{name}" for name in names}
+def versions(spark: SparkSession, path: str, kinds: Sequence[str] = (VERSION,)) -> dict[int, str]:
+    """The completely written folders of these ``kinds`` below ``path``, by ascending number."""
+    markers = _matches(spark, path, f"{{{','.join(kinds)}}}-*/{_MARKER}")
+    names = (marker.getParent().getName() for marker in markers)
+    return dict(sorted((int(name.split("-")[1]), f"{path}/{name}") for name in names))
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str, number: int | None = None) -> Iterator[str]:
+def new_version(spark: SparkSession, path: str, number: int | None = None, kind: str = VERSION) -> Iterator[str]:
     """Yield a folder to write into, and publish it if the block ends without an error."""
     if number is None:
         number = max(versions(spark, path), default=0) + 1
-    folder = f"{path}/version-{number:010d}-{uuid.uuid4().hex[:12]}"
+    folder = f"{path}/{kind}-{number:010d}-{uuid.uuid4().hex[:12]}"
     yield folder
     files, marker = _locate(spark, f"{folder}/{_MARKER}")
     files.create(marker, False).close()
@@ -99,7 +113,9 @@ def resolve(spark: SparkSession, path: str, what: str = "table") -> str:
         return published[max(published)]
     if not exists(spark, path):
         raise MissingInputError(f"there is no {what} at {path}")
-    if _matches(spark, path, "version-*"):
+    if versions(spark, path, (BATCH, SNAPSHOT)):
+        raise InvalidSettingError(f"the {what} at {path} is a stream's table, which no one folder holds")
+    if _matches(spark, path, f"{{{VERSION},{BATCH}}}-{'[0-9]' * 10}-*"):
         raise MissingInputError(f"the {what} at {path} was never completely written")
     return path
 
@@ -107,11 +123,27 @@ def resolve(spark: SparkSession, path: str, what: str = "table") -> str:
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str | None = None, what: str = "table"
 ) -> DataFrame:
-    """Read a published or plain Parquet table; ``what`` names it in the error if it is missing."""
+    """The whole of a published, streamed or plain Parquet table; ``what`` names it in the error if it is missing."""
+    if batches := versions(spark, path, (BATCH, SNAPSHOT)):
+        rows = merge_batches(spark, batches).drop(BATCH_ID)
+        return rows if schema is None else rows.to(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(resolve(spark, path, what))
 
 
+def merge_batches(spark: SparkSession, batches: Mapping[int, str], *newer: DataFrame) -> DataFrame:
+    """A stream's table after some ``batches`` and any ``newer`` rows: all rows, or the newest of each key."""
+    start = max((number for number, folder in batches.items() if folder.split("/")[-1].startswith(SNAPSHOT)), default=0)
+    stored = spark.read.parquet(*(folder for number, folder in batches.items() if number >= start))
+    rows = reduce(DataFrame.unionByName, newer, stored)
+    keys = [field.name for field in stored.schema if KEY_MARK.items() <= field.metadata.items()]
+    if not keys:
+        return rows
+    others = F.struct(*(sql.quoted(column) for column in rows.columns if column not in keys))
+    newest = rows.groupBy(*keys).agg(F.max_by(others, BATCH_ID).alias("newest")).select(*keys, "newest.*")
+    return newest.select(*map(sql.quoted, rows.columns))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = _locate(spark, path)
