@@ -1,6 +1,6 @@
 """The application form: its choices and ranges, and how its fields become a loan's columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions import credit, sql
@@ -59,6 +59,17 @@ def as_loans(submissions: DataFrame) -> DataFrame:
     return submissions.withColumns({name: credit.to_dollars(F.col(field)) for name, field in MONEY_FIELDS.items()})
 
 
+def installment_quote() -> Column:
+    """The monthly payment, in rupees, that the form proposes for a submission's amount, rate and term."""
+    months = credit.term_months(F.col("term"))
+    return credit.amortized_installment(credit.number("loan_amnt_inr"), credit.number("int_rate"), months)
+
+
+def installment_or_quote() -> Column:
+    """The instalment as submitted, or else as proposed."""
+    return F.coalesce(credit.number("installment_inr"), installment_quote())
+
+
 def choice_lists(loans: DataFrame) -> DataFrame:
     """The sorted values of each choice field, and under each grade (``for_grade``) the sub-grades offered.
 

@@ -1,5 +1,6 @@
 """Streaming jobs. Each takes ``(spark, data_dir)``, works off all files that have arrived and returns its table.
 
+With ``every_seconds`` it stays running instead and looks for new files that often, until its query is stopped.
 Given the same ``output`` again, a job resumes where it stopped and reads only new files. No job uses a
 watermark, because a late or repeated row must be handled however late it comes; state is kept in RocksDB.
 """

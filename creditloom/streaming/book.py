@@ -1,38 +1,41 @@
 """Following the book as loans and CSV exports arrive."""
 
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from creditloom.operators.book import EXPORT_ORDER, latest_states
+from creditloom.operators.book import EXPORT_ORDER
 from creditloom.operators.categories import category_counts, frequency_maps
 from creditloom.operators.features import with_label
 from creditloom.operators.forms import CHOICE_FIELDS
-from creditloom.session import concurrently
+from creditloom.session import cached, concurrently
 from creditloom.sources.csv_exports import accepted_loans, file_accounts, parse_records, rejected_records
-from creditloom.sources.schemas import LABEL, RECORD_SCHEMA
-from creditloom.sources.storage import output_folder, publish_table
-from creditloom.sources.tables import small_frame
-from creditloom.streaming.runtime import cached, catch_up, loan_stream, record_stream, upsert_into_table
+from creditloom.sources.schemas import LABEL
+from creditloom.sources.storage import output_folder, publish_table, resolve
+from creditloom.streaming.runtime import loan_stream, record_stream, run_stream, upsert_into_table
 from creditloom.streaming.tables import BatchTable
 
-
-def ingestion_tables(spark: SparkSession, output: str) -> tuple[BatchTable, BatchTable, BatchTable]:
-    """The ``loans``, ``quarantine`` and ``accounts`` that ``stream_ingest_loan_csv`` keeps below ``output``."""
-    parsed = parse_records(small_frame(spark, [], RECORD_SCHEMA))
-    return (
-        BatchTable(spark, f"{output}/loans", accepted_loans(parsed).schema),
-        BatchTable(spark, f"{output}/quarantine", rejected_records(parsed).schema),
-        BatchTable(spark, f"{output}/accounts", file_accounts(parsed).schema, keys=["file_name"]),
-    )
+_LOAN_STATE = f"exported_at bigint, record_id bigint, grade string, {LABEL} int"
+_GRADE_CHANGES = "grade string, total_loans bigint, defaults bigint"
 
 
 def stream_ingest_loan_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Append accepted records to ``loans`` and rejected ones to ``quarantine``, and keep ``accounts`` of each file."""
     output = output_folder(spark, output, "ingest")
     parsed = parse_records(record_stream(spark, data_dir, files_per_batch))
-    loans, quarantine, accounts = ingestion_tables(spark, output)
+    loans = BatchTable(spark, f"{output}/loans", accepted_loans(parsed).schema)
+    quarantine = BatchTable(spark, f"{output}/quarantine", rejected_records(parsed).schema)
+    accounts = BatchTable(spark, f"{output}/accounts", file_accounts(parsed).schema, keys=["file_name"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -43,49 +46,81 @@ def stream_ingest_loan_csv(
                 lambda: accounts.add(file_accounts(batch), batch_id),
             )
 
-    catch_up(spark, parsed.writeStream.foreachBatch(store), output)
+    run_stream(spark, parsed.writeStream.foreachBatch(store), output, every_seconds)
     return accounts.read()
 
 
 def stream_grade_default_rates(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Keep the default ``rates`` by grade current while exports change the grade and status of loans.
 
-    ``loan_states`` remembers what each loan counts as in ``grade_totals``. A batch takes back the stored state of
-    the loans that it mentions and counts their newest state instead, so a late, older record changes nothing.
+    Spark's state store remembers what each loan counts as in ``grade_totals``, and a batch touches only the loans
+    that it mentions. A newer record takes the earlier one back, and a late, older one changes nothing.
     """
     output = output_folder(spark, output, "rates")
     parsed = parse_records(record_stream(spark, data_dir, files_per_batch), ["grade", "loan_status"])
-    records = with_label(accepted_loans(parsed)).select("loan_id", *EXPORT_ORDER, "grade", LABEL)
-    states = BatchTable(spark, f"{output}/loan_states", records.schema, keys=["loan_id"])
-    totals_schema = StructType.fromDDL("grade string, total_loans bigint, defaults bigint")
-    totals = BatchTable(spark, f"{output}/grade_totals", totals_schema, keys=["grade"])
+    records = with_label(accepted_loans(parsed)).withColumn("exported_at", F.unix_micros("exported_at"))
+    records = records.select("loan_id", *EXPORT_ORDER, "grade", LABEL)
+    # A stateful operator has no partial step, so a loan that is sent over and over is thinned before the shuffle.
+    by_loan = records.mapInPandas(_newest_in_batch, records.schema).groupBy("loan_id")
+    changes = by_loan.applyInPandasWithState(_recount, _GRADE_CHANGES, _LOAN_STATE, "append", GroupStateTimeout.NoTimeout)
+    totals = BatchTable(spark, f"{output}/grade_totals", changes.schema, keys=["grade"])
+
+    def rates() -> DataFrame:
+        return totals.read().where("total_loans > 0").selectExpr("*", "defaults / total_loans AS default_rate")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(latest_states(batch)) as arrived,
-            cached(states.read(before=batch_id, matching=arrived)) as old,
-            cached(latest_states(arrived.unionByName(old))) as new,
-        ):
-            counted = new.selectExpr("grade", "1L AS total_loans", f"bigint({LABEL}) AS defaults")
-            totals.add(counted.union(old.selectExpr("grade", "-1", f"-{LABEL}")).where("grade IS NOT NULL"), batch_id)
-            states.write(new, batch_id)
+        with cached(batch):
+            totals.add(batch, batch_id)
+        publish_table(rates(), f"{output}/rates")
 
-    catch_up(spark, records.writeStream.foreachBatch(store), output)
-    rates = totals.read().where("total_loans > 0").selectExpr("*", "defaults / total_loans AS default_rate")
-    return publish_table(rates, f"{output}/rates")
+    run_stream(spark, changes.writeStream.foreachBatch(store), output, every_seconds)
+    return rates()
 
 
 def stream_frequency_maps(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Keep the category frequency ``maps`` current as loans arrive, without reading earlier loans again.
 
-    A batch only upserts the ``counts`` that it changes. Any new loan shifts every frequency and may change a
-    mode, so the maps are published from the counts once, when the run has caught up.
+    A batch only upserts the counts that it changes. Any new loan shifts every frequency and may change a mode, so
+    the maps are published when the run has caught up, or by a standing job after every batch.
+
+    The counts belong to the folder that they were read from. A book that was published anew, as by
+    ``upsert_loan_book``, may have changed any loan, and is counted from the start.
     """
-    output = output_folder(spark, output, "maps")
-    counts = category_counts(loan_stream(spark, data_dir, files_per_batch), [*CHOICE_FIELDS, "title", "emp_title"])
-    stored = upsert_into_table(counts, ["feature", "category"], output, "counts")
-    return publish_table(frequency_maps(stored), f"{output}/maps")
+    output, book = output_folder(spark, output, "maps"), resolve(spark, f"{data_dir}/loans.parquet", "loan book")
+    progress = f"{output}/source-{hashlib.sha256(book.encode()).hexdigest()[:16]}"
+    counts = category_counts(loan_stream(spark, book, files_per_batch), [*CHOICE_FIELDS, "title", "emp_title"])
+
+    def publish(stored: DataFrame) -> DataFrame:
+        return publish_table(frequency_maps(stored), f"{output}/maps")
+
+    after_batch = None if every_seconds is None else publish
+    return publish(upsert_into_table(counts, ["feature", "category"], progress, "counts", every_seconds, after_batch))
+
+
+def _newest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.sort_values(list(EXPORT_ORDER)).drop_duplicates("loan_id", keep="last")
+
+
+def _recount(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember a loan's newest record, and say how that changes the totals of its old and its new grade."""
+    arrived = (tuple(row[1:]) for batch in batches for row in batch.to_numpy(object).tolist())
+    newest = max(arrived, key=lambda record: record[:2])
+    if state.exists and newest[:2] <= state.get[:2]:
+        return
+    counted = [(newest, 1), (state.get, -1)] if state.exists else [(newest, 1)]
+    state.update(newest)
+    if changes := [(grade, sign, sign * label) for (_, _, grade, label), sign in counted if grade is not None]:
+        yield pd.DataFrame(changes, columns=["grade", "total_loans", "defaults"])

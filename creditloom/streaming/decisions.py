@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import credit
 from creditloom.models.bundle import Bundle
-from creditloom.models.scoring import decisions, explained_rejections, score_submissions
+from creditloom.models.scoring import decisions, explained_rejections, score_submissions, top_factors, with_contributions
+from creditloom.operators.forms import installment_or_quote, with_failed_fields
+from creditloom.session import cached
 from creditloom.sources.storage import output_folder
-from creditloom.streaming.runtime import append_to_table, submission_stream, upsert_into_table
+from creditloom.streaming.runtime import append_to_table, run_stream, submission_stream, upsert_into_table
+from creditloom.streaming.tables import BatchTable
 
 
 def stream_score_applications(
@@ -20,11 +23,56 @@ def stream_score_applications(
     bundle: str | None = None,
     threshold: float = credit.APPROVAL_THRESHOLD,
     files_per_batch: int | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Append to ``decisions`` the decision on each new submission, exactly once."""
     model = Bundle.load(spark, bundle or data_dir)
     scored = score_submissions(submission_stream(spark, data_dir, files_per_batch), model)
-    return append_to_table(decisions(scored, threshold), output_folder(spark, output, "decisions"), "decisions")
+    decided = decisions(scored, threshold)
+    return append_to_table(decided, output_folder(spark, output, "decisions"), "decisions", every_seconds)
+
+
+def decide_applications_continuously(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bundle: str | None = None,
+    threshold: float = credit.APPROVAL_THRESHOLD,
+    files_per_batch: int | None = None,
+    every_seconds: float | None = None,
+) -> DataFrame:
+    """The form's whole flow: check each new submission, propose a missing instalment, decide, and name ten factors.
+
+    Every submission is appended to ``decisions`` once. One that the form would not allow is "Invalid" there, is not
+    scored, and goes to ``quarantine`` as it was submitted. Give ``every_seconds`` to run this as a standing job.
+    """
+    credit.check_threshold(threshold)
+    output, model = output_folder(spark, output, "decisions"), Bundle.load(spark, bundle or data_dir)
+    checked = with_failed_fields(submission_stream(spark, data_dir, files_per_batch), model.preparation.codebook.table)
+    checked = checked.selectExpr("* EXCEPT (failed)", "array_join(failed, ',') AS failed_fields")
+    ids = ("submission_id", "application_id", "failed_fields")
+
+    def decide(forms: DataFrame) -> DataFrame:
+        quoted = forms.where("failed_fields = ''").withColumn("installment_inr", installment_or_quote())
+        explained = with_contributions(score_submissions(quoted, model), model).withColumn(
+            "top_factors", F.array_join(top_factors(model, 10, by_size=True)["feature"], ",")
+        )
+        valid = decisions(explained, threshold, keep=["failed_fields", "installment_inr", "top_factors"]).select(
+            *ids, "decision", "installment_inr", "pd", "expected_loss_inr", "risk_class", "top_factors"
+        )
+        invalid = forms.where("failed_fields <> ''").selectExpr(*ids, "'Invalid' AS decision")
+        return valid.unionByName(invalid, allowMissingColumns=True)
+
+    quarantine = BatchTable(spark, f"{output}/quarantine", checked.schema)
+    decided = BatchTable(spark, f"{output}/decisions", decide(quarantine.read(before=0)).schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            quarantine.write(batch.where("failed_fields <> ''"), batch_id)
+            decided.write(decide(batch), batch_id)
+
+    run_stream(spark, checked.writeStream.foreachBatch(store), output, every_seconds)
+    return decided.read()
 
 
 def stream_rejection_reasons(
@@ -34,6 +82,7 @@ def stream_rejection_reasons(
     bundle: str | None = None,
     threshold: float = credit.APPROVAL_THRESHOLD,
     files_per_batch: int | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Append to ``rejections`` each rejected submission with up to three features that raised its risk most."""
     model = Bundle.load(spark, bundle or data_dir)
@@ -47,7 +96,7 @@ def stream_rejection_reasons(
         *(f"get(reasons, {place}).feature AS reason_{place + 1}" for place in range(3)),
         "get(reasons, 0).contribution AS contribution_1",
     )
-    return append_to_table(rejections, output_folder(spark, output, "rejections"), "rejections")
+    return append_to_table(rejections, output_folder(spark, output, "rejections"), "rejections", every_seconds)
 
 
 def stream_latest_decisions(
@@ -57,6 +106,7 @@ def stream_latest_decisions(
     bundle: str | None = None,
     threshold: float = credit.APPROVAL_THRESHOLD,
     files_per_batch: int | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Keep in ``current_decisions`` the decision on each application's latest submission, by the sender's clock."""
     model = Bundle.load(spark, bundle or data_dir)
@@ -68,7 +118,8 @@ def stream_latest_decisions(
     current = decisions(applications.select("*", "latest.*"), threshold, keep=["submitted_at", "n_submissions"]).select(
         "application_id", "submission_id", "submitted_at", "n_submissions", "pd", "decision", "expected_loss_inr"
     )
-    return upsert_into_table(current, ["application_id"], output_folder(spark, output, "latest"), "current_decisions")
+    output = output_folder(spark, output, "latest")
+    return upsert_into_table(current, ["application_id"], output, "current_decisions", every_seconds)
 
 
 def stream_daily_decision_totals(
@@ -78,6 +129,7 @@ def stream_daily_decision_totals(
     bundle: str | None = None,
     threshold: float = credit.APPROVAL_THRESHOLD,
     files_per_batch: int | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Keep ``daily_totals`` of submissions, amounts and expected loss by risk class; late rows go to their own day."""
     model = Bundle.load(spark, bundle or data_dir)
@@ -93,4 +145,5 @@ def stream_daily_decision_totals(
         F.sum(amount).alias("amount_inr"),
         F.sum(credit.expected_loss(pd, amount)).alias("expected_loss_inr"),
     )
-    return upsert_into_table(totals, ["day", "risk_class"], output_folder(spark, output, "totals"), "daily_totals")
+    output = output_folder(spark, output, "totals")
+    return upsert_into_table(totals, ["day", "risk_class"], output, "daily_totals", every_seconds)

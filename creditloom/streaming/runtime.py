@@ -1,8 +1,7 @@
-"""Reading tables as streams, and running a stream until it has caught up."""
+"""Reading tables as streams, and running a stream until it has caught up or is stopped."""
 
 import threading
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,9 +25,9 @@ _STARTING = threading.Lock()
 _BATCH_BYTES_PER_CORE = 128 << 20
 
 
-def loan_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The book's loans as their files arrive."""
-    return _file_stream(spark, f"{data_dir}/loans.parquet", LOAN_SCHEMA, files_per_batch)
+def loan_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The loans of the book at ``path`` as their files arrive."""
+    return _file_stream(spark, path, LOAN_SCHEMA, files_per_batch)
 
 
 def record_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -43,35 +42,40 @@ def submission_stream(spark: SparkSession, data_dir: str, files_per_batch: int |
     return deliveries.where(is_first_in_batch("submission_id")).dropDuplicates(["submission_id"])
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
-    """Process everything that has arrived since the last run with this ``output``, then stop."""
+def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every_seconds: float | None = None) -> None:
+    """Process what has arrived since the last run with this ``output``; then stop, or look again ``every_seconds``."""
+    trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds:f} seconds"}
     # A query copies the session's settings when it starts, so the session needs them only for that moment.
     with _STARTING, preferring(spark, _STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
     query.awaitTermination()
 
 
-def append_to_table(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Catch up by appending to a Parquet table, whose commit log hides the files of failed attempts."""
+def append_to_table(rows: DataFrame, output: str, name: str, every_seconds: float | None = None) -> DataFrame:
+    """Run a stream that appends to a Parquet table, whose commit log hides the files of failed attempts."""
     spark, path = rows.sparkSession, f"{output}/{name}"
-    catch_up(spark, rows.writeStream.format("parquet").option("path", path), output)
+    run_stream(spark, rows.writeStream.format("parquet").option("path", path), output, every_seconds)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def upsert_into_table(totals: DataFrame, keys: Sequence[str], output: str, name: str) -> DataFrame:
-    """Catch up by storing the rows of a streaming aggregation that each batch changes."""
+def upsert_into_table(
+    totals: DataFrame,
+    keys: Sequence[str],
+    output: str,
+    name: str,
+    every_seconds: float | None = None,
+    after_batch: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
+    """Run a streaming aggregation and store the rows that each batch changes; ``after_batch`` gets the whole table."""
     table = BatchTable(totals.sparkSession, f"{output}/{name}", totals.schema, keys)
-    catch_up(totals.sparkSession, totals.writeStream.outputMode("update").foreachBatch(table.write), output)
-    return table.read()
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch, batch_id)
+        if after_batch:
+            after_batch(table.read())
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while several tables are written from them; lost parts are computed again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
+    run_stream(totals.sparkSession, totals.writeStream.outputMode("update").foreachBatch(store), output, every_seconds)
+    return table.read()
 
 
 def _file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:

@@ -1,14 +1,14 @@
-"""A Parquet table that micro-batches append or upsert into, exactly once."""
+"""A Parquet table that micro-batches append or upsert into, exactly once. ``read_table`` reads it whole."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from creditloom.operators.ordering import latest
-from creditloom.sources.storage import new_version, versions
+from creditloom.sources.storage import BATCH, BATCH_ID, KEY_MARK, SNAPSHOT, merge_batches, new_version, versions
 
 
 @dataclass(frozen=True)
@@ -27,41 +27,32 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch; the signature suits ``foreachBatch``."""
-        if batch_id in versions(self.spark, self.path):
+        if batch_id in self._batches:
             # The rows are stored already, but stateful operators only commit once their output is read.
             rows.write.format("noop").mode("append").save()
             return
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if self._is_snapshot(batch_id):
-            rows = latest(rows.unionByName(self._scan(self._folders(batch_id))), self.keys, ["batch_id"])
-        with new_version(self.spark, self.path, batch_id) as folder:
+        rows, kind = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), BATCH
+        if self.keys and self._batches and batch_id % self.snapshot_every == 0:
+            rows, kind = merge_batches(rows.sparkSession, self._batches, rows), SNAPSHOT
+        for key in self.keys:
+            rows = rows.withMetadata(key, KEY_MARK)
+        with new_version(self.spark, self.path, batch_id, kind) as folder:
             rows.write.parquet(folder)
+        self._batches[batch_id] = folder
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
         """Add a batch's ``amounts`` to the stored totals of their keys."""
-        rows = amounts.unionByName(self.read(before=batch_id, matching=amounts))
+        stored = self.read(before=batch_id).join(amounts.select(*self.keys), list(self.keys), "left_semi")
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        self.write(rows.groupBy(*self.keys).agg(*sums), batch_id)
+        self.write(amounts.unionByName(stored).groupBy(*self.keys).agg(*sums), batch_id)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was ``before`` a batch; with ``matching``, only rows with one of its keys."""
-        folders = self._folders(before)
-        rows = self._scan(folders)
-        if matching is not None:
-            rows = rows.join(matching.select(*self.keys), list(self.keys), "left_semi")
-        if self.keys and len(folders) > 1:
-            rows = latest(rows, self.keys, ["batch_id"])
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was ``before`` a batch."""
+        batches = {number: folder for number, folder in self._batches.items() if before is None or number < before}
+        rows = merge_batches(self.spark, batches) if batches else self.spark.read.schema(self.schema).parquet()
         return rows.select(*self.schema.names)
 
-    def _is_snapshot(self, batch_id: int) -> bool:
-        return bool(self.keys) and batch_id > 0 and batch_id % self.snapshot_every == 0
-
-    def _folders(self, before: int | None) -> list[str]:
-        """The folders of the last snapshot and of the batches since."""
-        batches = {n: folder for n, folder in versions(self.spark, self.path).items() if before is None or n < before}
-        start = max(filter(self._is_snapshot, batches), default=0)
-        return [folder for n, folder in batches.items() if n >= start]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        return self.spark.read.schema(schema).parquet(*folders)
+    @cached_property
+    def _batches(self) -> dict[int, str]:
+        """Listed once, since a table has only one writer."""
+        return versions(self.spark, self.path, (BATCH, SNAPSHOT))

@@ -1,27 +1,34 @@
 """Streams give the batch result however they are cut, stopped and resumed."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from creditloom.plans import applications, explanations, ingestion
 from creditloom.sources.schemas import LOAN_COLUMNS
+from creditloom.sources.storage import read_table
 from creditloom.sources.tables import small_frame
 from creditloom.statements import statement_of
 from creditloom.streaming import book, decisions
 from creditloom.streaming.tables import BatchTable
 from tests.support.compare import assert_same_table, run_sql
+from tests.support.odd_tables import write_odd_model
+from tests.support.tables import add_file, moment, record, record_text
 
-APPENDING = {decisions.stream_score_applications: "applications", decisions.stream_rejection_reasons: "applications"}
-UPSERTING = {
-    decisions.stream_latest_decisions: "applications",
-    decisions.stream_daily_decision_totals: "applications",
-    book.stream_ingest_loan_csv: "loan_csv_records",
-    book.stream_grade_default_rates: "loan_csv_records",
-    book.stream_frequency_maps: "loans",
-}
+APPENDING = {decisions.stream_score_applications: "decisions", decisions.stream_rejection_reasons: "rejections"}
+UPSERTING = [
+    (decisions.stream_latest_decisions, "applications", "current_decisions"),
+    (decisions.stream_daily_decision_totals, "applications", "daily_totals"),
+    (book.stream_ingest_loan_csv, "loan_csv_records", "accounts"),
+    (book.stream_grade_default_rates, "loan_csv_records", "rates"),
+    (book.stream_frequency_maps, "loans", "maps"),
+]
 
 
 class Arrivals:
@@ -38,19 +45,21 @@ class Arrivals:
             shutil.copy(self.source / f"part-{part}.parquet", self.target)
 
 
-@pytest.mark.parametrize(("job", "table"), APPENDING.items())
-def test_a_resumed_stream_appends_only_new_submissions(spark, odd_dir, tmp_path, job, table):
-    arrivals, output = Arrivals(odd_dir, table, tmp_path), f"{tmp_path}/out"
+@pytest.mark.parametrize(("job", "stored"), APPENDING.items())
+def test_a_resumed_stream_appends_only_new_submissions(spark, odd_dir, tmp_path, job, stored):
+    arrivals, output = Arrivals(odd_dir, "applications", tmp_path), f"{tmp_path}/out"
     arrivals.deliver(2)
     first = job(spark, str(tmp_path), output).collect()
     arrivals.deliver(0, 1)
     result = job(spark, str(tmp_path), output, files_per_batch=1)
-    assert set(first) < set(result.collect())
+    assert set(first) < set(result.collect()) == set(read_table(spark, f"{output}/{stored}").collect())
     assert_same_table(result.toArrow(), run_sql(statement_of(job), odd_dir))
 
 
-@pytest.mark.parametrize(("job", "table"), UPSERTING.items())
-def test_a_crash_between_storing_and_committing_counts_nothing_twice(spark, odd_dir, tmp_path, monkeypatch, job, table):
+@pytest.mark.parametrize(("job", "table", "stored"), UPSERTING)
+def test_a_crash_between_storing_and_committing_counts_nothing_twice(
+    spark, odd_dir, tmp_path, monkeypatch, job, table, stored
+):
     arrivals, output, write = Arrivals(odd_dir, table, tmp_path), f"{tmp_path}/out", BatchTable.write
 
     def write_then_crash(self, rows, batch_id):
@@ -63,15 +72,58 @@ def test_a_crash_between_storing_and_committing_counts_nothing_twice(spark, odd_
         patch.setattr(BatchTable, "write", write_then_crash)
         job(spark, str(tmp_path), output, files_per_batch=1)
     arrivals.deliver(0)
-    assert_same_table(job(spark, str(tmp_path), output).toArrow(), run_sql(statement_of(job), odd_dir))
+    expected = run_sql(statement_of(job), odd_dir)
+    assert_same_table(job(spark, str(tmp_path), output).toArrow(), expected)
+    assert_same_table(read_table(spark, f"{output}/{stored}").toArrow(), expected)
+
+
+def test_a_book_that_is_published_anew_is_not_counted_twice(spark, tmp_path):
+    add_file(tmp_path, "loans", [{"loan_id": 1, "grade": "A"}, {"loan_id": 2, "grade": "A"}])
+    for loan_id, expected in ((3, {"A": 2, "B": 1}), (1, {"A": 1, "B": 2})):
+        add_file(tmp_path, "loan_csv_records", [record(loan_id, record_text(loan_id=loan_id, grade="B"))])
+        ingestion.upsert_loan_book(spark, str(tmp_path), f"{tmp_path}/book")
+        maps = book.stream_frequency_maps(spark, f"{tmp_path}/book", f"{tmp_path}/out")
+        assert dict(maps.where("feature = 'grade'").select("category", "n").collect()) == expected
+
+
+def test_a_standing_job_decides_later_arrivals_as_the_batch_jobs_would(spark, tmp_path):
+    form = {"application_id": 1, "received_at": moment(0), "loan_amnt_inr": 1e5, "int_rate": 12.0, "term": " 36 months"}
+    first = [form | {"submission_id": 1}, form | {"submission_id": 2, "dti": 101.0, "grade": "?"}]
+    later = [first[0], form | {"submission_id": 3, "installment_inr": 9000.0, "dti": 40.0}]
+    write_odd_model(tmp_path)
+    add_file(tmp_path, "applications", first)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(decisions.decide_applications_continuously, spark, str(tmp_path), f"{tmp_path}/out", every_seconds=0.2)
+        while not (spark.streams.active or job.done() and job.result()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(tmp_path / "outbox", "applications", later)
+            next((tmp_path / "outbox").glob("*/part-*")).rename(tmp_path / "applications.parquet" / "later.parquet")
+            # A trigger that had already listed the folder may report that there is nothing new.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            decided = read_table(spark, f"{tmp_path}/out/decisions").toPandas().set_index("submission_id").sort_index()
+        finally:
+            query.stop()
+    assert job.result().count() == 3 and list(decided.failed_fields) == ["", "dti,grade", ""]
+    assert decided.decision[2] == "Invalid" and decided.loc[2, "installment_inr":].isna().all()
+    assert read_table(spark, f"{tmp_path}/out/quarantine").select("submission_id", "dti").collect() == [(2, 101.0)]
+    valid = decided.drop(2)
+    assert list(valid.installment_inr) == [3321.43, 9000.0]
+    scored = applications.score_applications(spark, str(tmp_path)).toPandas().set_index("submission_id").loc[[1, 3]]
+    pd.testing.assert_frame_equal(valid[scored.columns], scored)
+    factors = explanations.explain_application_decisions(spark, str(tmp_path)).toPandas().sort_values("position")
+    assert list(valid.top_factors) == list(factors.groupby("submission_id").feature.agg(",".join)[[1, 3]])
 
 
 def test_ingestion_stores_the_rows_that_it_accounts_for(spark, odd_dir, tmp_path):
     accounts = book.stream_ingest_loan_csv(spark, odd_dir, str(tmp_path), files_per_batch=2).toPandas()
-    loans, quarantine, _ = book.ingestion_tables(spark, str(tmp_path))
-    assert LOAN_COLUMNS.items() <= dict(loans.read().dtypes).items()
-    assert loans.read().count() == accounts.n_accepted.sum()
-    reasons = quarantine.read().where("record_text IS NOT NULL").groupBy("reject_reason").count()
+    loans, quarantine = (read_table(spark, f"{tmp_path}/{name}") for name in ("loans", "quarantine"))
+    assert LOAN_COLUMNS.items() <= dict(loans.dtypes).items()
+    assert loans.count() == accounts.n_accepted.sum()
+    reasons = quarantine.where("record_text IS NOT NULL").groupBy("reject_reason").count()
     assert dict(reasons.collect()) == {r: accounts[f"n_{r}"].sum() for r in ("malformed", "bad_number", "no_id")}
 
 
@@ -80,6 +132,6 @@ def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), StructType.fromDDL(schema), keys=["name"], snapshot_every=2)
     for batch_id, name in enumerate("abaa"):
         table.add(small_frame(spark, [(name, 1)], schema), batch_id)
-    assert dict(table.read().collect()) == {"a": 3, "b": 1}
+    assert dict(read_table(spark, str(tmp_path)).collect()) == {"a": 3, "b": 1}
     assert dict(table.read(before=2).collect()) == {"a": 1, "b": 1}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
