@@ -4,10 +4,10 @@ The dictionary of ``term`` has two entries, while that of ``emp_title`` grows wi
 on a third of the loans. Each dictionary is measured first and then applied in the cheapest safe way:
 
 - a tiny one becomes a constant in the projection;
-- one under a byte limit is broadcast;
-- of any other, the entries with the highest codes are broadcast up to that limit. With frequencies as codes,
-  these answer most rows. Only the remaining rows are shuffled, on the text and a salt, so that no value, however
-  common, lands in one task.
+- the others share one broadcast budget, and those that fit in their part are broadcast whole;
+- of any other, the entries with the highest codes are broadcast. With frequencies as codes, these answer most rows.
+  Only the remaining texts, without the rest of their rows, are joined with the dictionaries: all features at once,
+  with a salt, so that no value, however common, lands in one task. Their codes are joined back once, by row id.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import sql
 from creditloom.session import shuffle_partitions
+from creditloom.sources.storage import materialize
 
 INLINE_ENTRIES = 128
 INLINE_BYTES = 16 << 10
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 64
 _SALTS_PER_TASK = 8
+_STREAM_SALTS = 8
 
 
 def code_column(feature: str) -> str:
@@ -60,13 +62,17 @@ class Codebook:
             F.min("code").alias("lowest_code"),
         )
         highest_first = sorted(measured.collect(), key=lambda band: (band.feature, -band.lowest_code))
-        inline, heads = {}, {}
+        inline, heads, larger = {}, {}, []
         for feature, group in groupby(highest_first, key=lambda band: band.feature):
             bands = list(group)
             if sum(band.entries for band in bands) <= INLINE_ENTRIES and _head(bands, INLINE_BYTES).is_whole:
                 inline[feature] = {}
             else:
-                heads[feature] = _head(bands, broadcast_bytes)
+                larger.append((sum(band.size for band in bands), feature, bands))
+        # Equal parts of the budget, smallest dictionary first, so that what one does not need goes to the others.
+        for served, (size, feature, bands) in enumerate(sorted(larger)):
+            part = broadcast_bytes // (len(larger) - served)
+            heads[feature], broadcast_bytes = _head(bands, part), broadcast_bytes - min(size, part)
         # Spark searches a constant map from the front, so the largest frequencies go first.
         for entry in sorted(table.where(sql.is_in("feature", inline)).collect(), key=lambda e: (-e.code, e.category)):
             inline[entry.feature][entry.category] = entry.code
@@ -91,15 +97,17 @@ class Codebook:
     def attach(self, rows: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
         """Add each feature's ``code_column``, null where the row's text is null or not listed.
 
-        ``row_id`` is a column that tells rows apart; it spreads equal texts over the tasks of a large join.
+        ``row_id`` is a column that is never null, and equal only in rows with equal texts.
         """
         stored = [feature for feature in features if feature in self.heads]
         large = [feature for feature in stored if not self.heads[feature].is_whole]
-        if large:
-            rows = self._attach_large(rows, large, row_id)
-        for feature in stored:
-            if feature not in large:
-                rows = rows.join(F.broadcast(self._entries(feature)), feature, "left")
+        texts = rows.select(*map(sql.quoted, [row_id, *large])) if large else None
+        rows = self._with_heads(rows, stored)
+        if large and rows.isStreaming:
+            rows = self._with_tails_in_stream(rows, large, row_id)
+        elif large:
+            tails = {code_column(f): F.coalesce(sql.quoted(code_column(f)), F.col("tail_codes")[f]) for f in large}
+            rows = rows.join(self._tail_codes(texts, large, row_id), row_id, "left").withColumns(tails).drop("tail_codes")
         constants = [
             f"{sql.lookup(self.inline.get(feature, {}), sql.quoted(feature))} AS {sql.quoted(code_column(feature))}"
             for feature in features
@@ -107,27 +115,43 @@ class Codebook:
         ]
         return rows.selectExpr("*", *constants)
 
-    def _attach_large(self, rows: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
-        if rows.isStreaming:
-            # A stream cannot be joined with itself without state, but its batches are of bounded size.
-            for feature in features:
-                rows = rows.join(self._entries(feature), feature, "left")
-            return rows
+    def _with_heads(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         for feature in features:
-            in_head = f"{sql.quoted(code_column(feature))} >= {sql.literal(self.heads[feature].lowest_code)}"
-            rows = rows.join(F.broadcast(self._entries(feature).where(in_head)), feature, "left")
-        is_open = " OR ".join(f"{sql.quoted(f)} IS NOT NULL AND {sql.quoted(code_column(f))} IS NULL" for f in features)
-        rest = self._join_salted(rows.where(is_open).drop(*map(code_column, features)), features, row_id)
-        return rows.where(f"NOT ({is_open})").unionByName(rest)
-
-    def _join_salted(self, rows: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
-        salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-        result = salted = rows.withColumn("lookup_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)))
+            entries, head = self._entries(feature), self.heads[feature]
+            if not head.is_whole:
+                entries = entries.where(f"{sql.quoted(code_column(feature))} >= {sql.literal(head.lowest_code)}")
+            rows = rows.join(F.broadcast(entries), feature, "left")
+        return rows
+
+    def _tail_codes(self, texts: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
+        """For each row with listed texts beyond the heads, ``tail_codes``: a map from their features to their codes."""
+        cells = ", ".join(f"{sql.literal(f)}, IF({sql.quoted(code_column(f))} IS NULL, {sql.quoted(f)}, NULL)" for f in features)
+        salt = f"pmod(xxhash64({row_id}), {_SALTS_PER_TASK * shuffle_partitions(texts.sparkSession)}) AS salt"
+        melted = self._with_heads(texts, features).selectExpr(row_id, salt, f"explode(map({cells})) AS (feature, category)")
+        asked, key = materialize(melted.where("category IS NOT NULL")), ["feature", "category"]
+        # An entry is copied only to the salts that ask for it, so rare texts are not multiplied.
+        answers = asked.select(*key, "salt").distinct().join(self.table.select(*key, "code"), key)
+        codes = F.map_from_entries(F.collect_set(F.struct("feature", "code"))).alias("tail_codes")
+        return materialize(asked.join(answers, [*key, "salt"]).groupBy(row_id).agg(codes))
+
+    def _with_tails_in_stream(self, rows: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
+        """A stream cannot be joined with itself without state, so every entry is offered under a few salts.
+
+        A row that needs no answer gets a salt of its own, which matches nothing and spreads the common texts.
+        """
         for feature in features:
-            # An entry is copied only to the salts that ask for it, so rare texts are not multiplied.
-            asked = salted.selectExpr(sql.quoted(feature), "lookup_salt").distinct()
-            result = result.join(asked.join(self._entries(feature), feature), [feature, "lookup_salt"], "left")
-        return result.drop("lookup_salt")
+            text, code = sql.quoted(feature), sql.quoted(code_column(feature))
+            salts = f"IF({text} IS NOT NULL AND {code} IS NULL, {_STREAM_SALTS}, {2**62})"
+            offered = self._entries(feature).selectExpr(
+                text, f"{code} AS tail_code", f"explode(sequence(0L, {_STREAM_SALTS - 1})) AS lookup_salt"
+            )
+            rows = (
+                rows.selectExpr("*", f"pmod(xxhash64({row_id}), {salts}) AS lookup_salt")
+                .join(offered, [feature, "lookup_salt"], "left")
+                .withColumn(code_column(feature), F.coalesce(code, "tail_code"))
+                .drop("lookup_salt", "tail_code")
+            )
+        return rows
 
     def _entries(self, feature: str) -> DataFrame:
         return self.table.where(f"feature = {sql.literal(feature)}").selectExpr(

@@ -1,8 +1,11 @@
 """Every way of applying a dictionary gives the same codes, and a large one is neither broadcast nor skewed."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.operators import codebook as lookups
 from creditloom.operators.codebook import BROADCAST_BYTES, Codebook, Head, code_column
 from creditloom.sources.tables import small_frame
 from creditloom.streaming.runtime import append_to_table
@@ -36,15 +39,15 @@ def assert_right_codes(attached):
             assert row[code_column(feature)] == (int(row[feature]) if is_listed else None)
 
 
-def test_only_tiny_dictionaries_are_fetched_and_only_what_fits_is_broadcast(entries):
-    codebook = Codebook.measure(entries, broadcast_bytes=80_000)
+def test_only_tiny_dictionaries_are_fetched_and_all_broadcasts_share_one_budget(entries):
+    codebook = Codebook.measure(entries, broadcast_bytes=150_000)
     assert codebook.inline == {"term": {"0": 0, "1": 1}}
     assert codebook.heads == {"job": Head(is_whole=True), "title": Head(is_whole=False, lowest_code=512)}
     assert codebook.codes_of({"term": "1", "title": "7", "grade": "A"}) == {"term": 1, "title": 7, "grade": None}
 
 
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("limit", [BROADCAST_BYTES, 80_000, 50_000, 0])
+@pytest.mark.parametrize("limit", [BROADCAST_BYTES, 150_000, 80_000, 0])
 def test_codes_do_not_depend_on_how_much_is_broadcast(rows, entries, limit):
     attached = Codebook.measure(entries, limit).attach(rows, list(LISTED), "id")
     assert ("SortMergeJoin" in plan_of(attached)) == (limit < BROADCAST_BYTES)
@@ -58,9 +61,30 @@ def test_a_stream_gets_the_same_codes(spark, rows, entries, tmp_path):
     assert_right_codes(append_to_table(attached, str(tmp_path), "codes"))
 
 
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The intermediate results that a lookup stores."""
+    steps, materialize = [], lookups.materialize
+    monkeypatch.setattr(lookups, "materialize", lambda step: steps.append(step) or materialize(step))
+    return steps
+
+
 @pytest.mark.usefixtures("many_tasks")
-def test_a_hot_title_is_spread_over_the_tasks_of_a_large_join(rows, entries):
+def test_a_hot_title_is_spread_over_the_tasks_of_a_large_join(rows, entries, stored_steps):
     attached = Codebook.measure(entries, broadcast_bytes=0).attach(rows, ["title"], "id")
+    asked, answered = stored_steps
+    assert asked.where("category = '0'").select("salt").distinct().count() > 30
+    assert re.search(r"Left keys \[3\]: \[feature#\d+, category#\d+, salt", plan_of(answered))
     placed = attached.withColumn("task", F.spark_partition_id()).toPandas()
     assert placed.task[placed.title == "0"].nunique() > 4
     assert placed.task.value_counts().max() < N_ROWS / 4
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_three_large_dictionaries_take_two_scans_and_one_shuffle_of_the_rows(spark, rows, entries, stored_steps, tmp_path):
+    rows.selectExpr("*", "job AS link", "'much else' AS rest").write.parquet(f"{tmp_path}/book")
+    entries = entries.union(entries.where("feature = 'job'").withColumn("feature", F.lit("link")))
+    attached = Codebook.measure(entries, 30_000).attach(spark.read.parquet(f"{tmp_path}/book"), ["title", "job", "link"], "id")
+    plans = "".join(map(plan_of, [*stored_steps, attached]))
+    assert len(re.findall(r"ReadSchema: .*title", plans)) == 2
+    assert len(re.findall(r"\) Exchange\nInput .*rest#", plans)) == 1
