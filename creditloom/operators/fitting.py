@@ -23,19 +23,16 @@ from creditloom.operators.profiling import moments
 from creditloom.operators.quantiles import OrderStatistics, interpolate, order_statistics
 from creditloom.operators.recipes import Recipe, Scale
 from creditloom.session import concurrently
-from creditloom.sources.schemas import ID_COLUMNS, LABEL, OUTCOME_COLUMNS
+from creditloom.sources.schemas import BOOKKEEPING_COLUMNS, ID_COLUMNS, LABEL, OUTCOME_COLUMNS
 from creditloom.sources.storage import materialize
 from creditloom.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
-# Added by this library's own jobs; like ids, they are never features.
-_BOOKKEEPING = (LABEL, "split", "action", "record_id", "file_name", "exported_at")
-
 
 def candidate_features(loans: DataFrame, recipe: Recipe) -> DataFrame:
     """The raw columns that may become features: the recipe's ratios, and all but ids and outcomes."""
-    return with_ratios(loans, recipe.ratios).drop(*ID_COLUMNS, *OUTCOME_COLUMNS, *_BOOKKEEPING)
+    return with_ratios(loans, recipe.ratios).drop(*ID_COLUMNS, *OUTCOME_COLUMNS, *BOOKKEEPING_COLUMNS, LABEL, "split")
 
 
 def fit_preparation(loans: DataFrame, recipe: Recipe) -> Preparation:

@@ -11,7 +11,7 @@ from creditloom.sources.csv_exports import ACCEPTED, accepted_loans, infer_colum
 from creditloom.sources.csv_files import read_loan_csv
 from creditloom.sources.schemas import LOAN_COLUMNS
 from creditloom.sources.storage import output_folder, publish_table, read_table
-from creditloom.sources.tables import read_export_records, read_loans
+from creditloom.sources.tables import read_export_records, read_loans, read_stored_book
 
 
 def import_loan_book(
@@ -22,9 +22,7 @@ def import_loan_book(
     Known columns get their declared types, unless ``infer_types``. A book without ``loan_id`` is given ids.
     """
     declared = {} if infer_types else LOAN_COLUMNS
-    loans = read_loan_csv(spark, f"{data_dir}/loans.csv", declared=declared, multiline=multiline)
-    if "loan_id" not in loans.columns:
-        loans = loans.select(F.monotonically_increasing_id().alias("loan_id"), "*")
+    loans = read_loan_csv(spark, f"{data_dir}/loans.csv", declared=declared, multiline=multiline, id_column="loan_id")
     return publish_table(loans, f"{output_folder(spark, output, 'book')}/loans.parquet")
 
 
@@ -65,7 +63,7 @@ def upsert_loan_book(
     ``book`` names the table to start from instead of the data folder's; it may be the one being replaced.
     """
     output = output_folder(spark, output, "book")
-    stored = read_table(spark, book, what="loan book") if book else read_loans(spark, data_dir)
+    stored = read_table(spark, book, what="loan book") if book else read_stored_book(spark, data_dir)
     records = read_export_records(spark, data_dir)
     publish_table(rejected_records(parse_records(records, columns=())), f"{output}/quarantine")
     updated = publish_table(upsert(stored, accepted_loans(parse_records(records))), f"{output}/loans.parquet")
@@ -75,7 +73,7 @@ def upsert_loan_book(
 
 def narrow_column_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write ``loans.parquet`` with each number in the smallest type that holds it, and report the types chosen."""
-    narrowed, report = narrow_types(read_loans(spark, data_dir))
+    narrowed, report = narrow_types(read_stored_book(spark, data_dir))
     publish_table(narrowed, f"{output_folder(spark, output, 'narrowed')}/loans.parquet")
     return report
 

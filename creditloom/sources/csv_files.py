@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.errors import require_columns
 from creditloom.functions import sql
+from creditloom.session import shuffle_partitions
 from creditloom.sources.csv_exports import DECIMAL_NUMBER, field_types
 from creditloom.sources.schemas import LOAN_COLUMNS, MISSING_TEXTS
-from creditloom.sources.storage import resolve
+from creditloom.sources.storage import materialize, resolve
 
 # Quotes are doubled rather than escaped, and blanks are kept: a term is " 36 months".
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -23,18 +24,27 @@ def read_loan_csv(
     columns: Sequence[str] | None = None,
     declared: Mapping[str, str] = LOAN_COLUMNS,
     multiline: bool = True,
+    id_column: str | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder, or only some of its ``columns``, with the texts for "missing" as null.
 
     A column has its ``declared`` type, and a value that does not fit it fails the job. The types of the others
-    are inferred from all their values, in one more scan. Spark cannot divide a file whose fields may hold line
-    breaks; turn ``multiline`` off where they do not, so that a large file is read by many tasks.
+    are inferred from all their values. If the file lacks ``id_column``, its rows are numbered in that column.
+
+    Spark cannot divide a file whose fields may hold line breaks. Its one task only splits it into fields, once, and
+    hands the rows to all tasks for the rest. Turn ``multiline`` off where no field does, and nothing is shuffled.
     """
     raw = spark.read.options(**DIALECT, multiLine=multiline, mode="FAILFAST").csv(resolve(spark, path, "CSV file"))
-    columns = columns or raw.columns
+    columns, types, n_files = list(columns or raw.columns), dict(declared), len(raw.inputFiles())
     require_columns(raw, *columns)
-    types = dict(declared)
-    undeclared = [column for column in columns if column not in declared]
+    raw = raw.select(*map(sql.quoted, columns))
+    if id_column and id_column not in columns:
+        raw = raw.selectExpr(f"string(monotonically_increasing_id()) AS {sql.quoted(id_column)}", "*")
+        columns, types[id_column] = raw.columns, "bigint"
+    undeclared = [column for column in columns if column not in types]
+    if multiline and n_files < shuffle_partitions(spark):
+        raw = raw.repartition(shuffle_partitions(spark))
+        raw = materialize(raw) if undeclared else raw
     if undeclared:
         fields = raw.selectExpr(f"array({', '.join(map(sql.quoted, undeclared))}) AS fields")
         inferred = field_types(fields, undeclared, _SCIENTIFIC_NUMBER).collect()
@@ -44,4 +54,7 @@ def read_loan_csv(
 
 
 def _typed(field: str, data_type: str) -> str:
-    return f"CAST(IF({sql.is_in(field, MISSING_TEXTS)}, NULL, {field}) AS {data_type}) AS {field}"
+    """pandas writes an integer column that has gaps with a zero fraction, like 36.0."""
+    whole = f"IF(endswith({field}, '.0'), left({field}, length({field}) - 2), {field})"
+    value = whole if data_type in ("int", "bigint") else field
+    return f"CAST(IF({sql.is_in(field, MISSING_TEXTS)}, NULL, {value}) AS {data_type}) AS {field}"

@@ -5,6 +5,9 @@ from collections.abc import Mapping
 LABEL = "is_default"
 ID_COLUMNS = ("loan_id", "member_id")
 
+# What this library's own jobs note about where a loan came from. Like ids, these are never features.
+BOOKKEEPING_COLUMNS = ("action", "record_id", "file_name", "exported_at")
+
 # Known only after lending, so a model that saw them would be reading the answer.
 OUTCOME_COLUMNS = (
     "collection_recovery_fee",

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creditloom.sources.schemas import APPLICATION_SCHEMA, RECORD_SCHEMA
+from creditloom.sources.schemas import APPLICATION_SCHEMA, BOOKKEEPING_COLUMNS, RECORD_SCHEMA
 from creditloom.sources.storage import read_table
 
 
 def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan book with the columns that it really has, so that jobs notice absent and extra ones."""
+    """The loan book with the columns that it really has, but without the bookkeeping that an upsert leaves in it."""
+    return read_stored_book(spark, data_dir).drop(*BOOKKEEPING_COLUMNS)
+
+
+def read_stored_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan book as it is stored, for jobs that write it again."""
     return read_table(spark, f"{data_dir}/loans.parquet", what="loan book")
 
 

@@ -4,6 +4,7 @@ import csv
 import io
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
@@ -101,3 +102,11 @@ def test_reading_some_columns_and_refusing_bad_files(spark, tmp_path):
         read_loan_csv(spark, str(path), ["grade"])
     with pytest.raises(MissingInputError, match="CSV file"):
         read_loan_csv(spark, f"{tmp_path}/absent.csv")
+
+
+def test_one_file_from_pandas_is_typed_and_written_by_many_tasks(spark, tmp_path):
+    book = pd.DataFrame({"member_id": [20000000863, None] * 20, "open_acc": [None, 10] * 20, "place": range(40)})
+    book.to_csv(tmp_path / "loans.csv", index=False)
+    imported = import_loan_book(spark, str(tmp_path))
+    assert sorted(imported.collect())[:2] == [(0, 20000000863, None, 0), (1, None, 10, 1)]
+    assert len(imported.inputFiles()) > 4
