@@ -7,6 +7,7 @@ import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
+from types import NoneType
 
 from pyspark.sql import DataFrame
 
@@ -90,8 +91,7 @@ def _parser() -> argparse.ArgumentParser:
                 for field, default in dataclasses.asdict(parameter.default).items():
                     _add_option(command, f"{parameter.name}_{field}", type(default), default)
             else:
-                kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-                _add_option(command, parameter.name, kind, parameter.default)
+                _add_option(command, parameter.name, parameter.annotation, parameter.default)
         command.add_argument("--save", metavar="PATH", help="publish the returned rows as a table")
         command.add_argument("--show", metavar="N", type=int, default=20, help="print this many rows (default: 20)")
     return parser
@@ -102,7 +102,12 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+    if NoneType in typing.get_args(kind):
+        kind = typing.get_args(kind)[0]
+    if typing.get_origin(kind) is Sequence:
+        reading = {"type": typing.get_args(kind)[0], "nargs": "+"}
+    else:
+        reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
     note = None if default is None else f"default: {default}"
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help=note, **reading)
 

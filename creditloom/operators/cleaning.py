@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.errors import InvalidSettingError
 from creditloom.functions import sql
 from creditloom.operators.categories import UNKNOWN, category_counts, modes, sorted_place
 from creditloom.operators.codebook import Codebook, code_column
@@ -83,9 +84,11 @@ def frequency_encode(df: DataFrame, columns: Sequence[str], row_id: str) -> Data
     return _replace(codebook.attach(df, columns, row_id), shares).selectExpr(*map(sql.quoted, df.columns))
 
 
-def rank_encode(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+def rank_encode(df: DataFrame, columns: Sequence[str], row_id: str, most_categories: int = 1_000_000) -> DataFrame:
     """Replace text by its place, from 0, among the column's sorted distinct values; null stays null."""
-    categories = category_counts(df, columns).where("category IS NOT NULL")
+    categories = materialize(category_counts(df, columns).where("category IS NOT NULL"))
+    if categories.count() > most_categories:
+        raise InvalidSettingError(f"one task ranks at most {most_categories} values; encode free text by frequency")
     codebook = Codebook.measure(materialize(categories.withColumn("code", sorted_place())))
     places = {column: sql.quoted(code_column(column)) for column in columns}
     return _replace(codebook.attach(df, columns, row_id), places).selectExpr(*map(sql.quoted, df.columns))

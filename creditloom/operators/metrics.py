@@ -2,16 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.functions.credit import THRESHOLD_PERCENTS, predicted_default
 from creditloom.operators.ordering import Ranges
 from creditloom.sources.storage import materialize
+from creditloom.sources.tables import small_frame
 
 # The count columns of a score step, and the label that each counts.
 _CLASSES = {"positives": 1, "negatives": 0}
 
+# An estimate that is too coarse cuts so many bins into so many parts each.
+_SUBDIVISIONS = 128
+
 
 def ranking_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per group, of any size: ``n``, ``n_positive``, exact ``roc_auc`` and ``pr_auc``, and ``f1``.
@@ -25,23 +31,33 @@ def ranking_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def estimate_ranking_metrics(
-    scored: DataFrame, groups: Sequence[str], roc_error: float, pr_error: float, bins: int = 8192
+    scored: DataFrame, targets: Sequence[str], roc_error: float, pr_error: float, bins: int = 8192
 ) -> DataFrame:
-    """Both areas for a few groups, from counts in equal bins of a probability, within the given errors.
+    """Both areas for each ``target``, a column of labels, from counts in bins of a probability, within given errors.
 
-    Binning forgets the order inside a bin. The most that this can change each area is computed with it, and
-    in the rare case that it is too much, the exact metrics are returned instead.
+    Binning forgets the order inside a bin. The most that this can change each area is computed with it. While that
+    is too much, the bins that are most to blame are subdivided and the stored scores counted again.
     """
-    is_mixed = (F.min("score") < F.max("score")).alias("is_mixed")
-    binned = scored.groupBy(*groups, F.floor(F.col("score") * bins).alias("bin")).agg(*_class_counts(), is_mixed)
-    so_far = Window.partitionBy(*groups).orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
-    steps = binned.withColumns({f"running_{count}": F.sum(count).over(so_far) for count in _CLASSES})
-    roc_bound, pr_bound = _binning_errors()
-    too_coarse = ((roc_bound > roc_error) | (pr_bound > pr_error)).alias("too_coarse")
-    estimates = materialize(steps.groupBy(*groups).agg(*_areas(), too_coarse))
-    if estimates.where("too_coarse").isEmpty():
-        return estimates.drop("too_coarse")
-    return ranking_metrics(scored, groups).drop("f1")
+    spark, scored = scored.sparkSession, materialize(scored.select("score", *targets))
+    edges = {-np.inf, *np.linspace(0, 1, bins + 1).tolist(), np.inf}
+    labels = F.explode(F.map_from_arrays(F.lit(list(targets)), F.array(*targets))).alias("target", "label")
+    so_far = Window.partitionBy("target").orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
+    roc_part, pr_part = _binning_errors(Window.partitionBy("target"))
+    while True:
+        steps = materialize(
+            Bucketizer(splits=sorted(edges), inputCol="score", outputCol="bin")
+            .transform(scored)
+            .select("score", F.col("bin").cast("int").alias("bin"), labels)
+            .groupBy("target", "bin")
+            .agg(*_class_counts(), F.min("score").alias("low"), F.max("score").alias("high"))
+            .withColumns({f"running_{count}": F.sum(count).over(so_far) for count in _CLASSES})
+            .withColumn("blame", F.greatest(roc_part / roc_error, pr_part / pr_error))
+        )
+        if steps.groupBy("target").agg(F.sum("blame").alias("blame")).where("blame > 1").isEmpty():
+            named = small_frame(spark, zip(targets), "target string")
+            return named.join(steps, "target", "left").groupBy("target").agg(*_areas())
+        for worst in steps.where("blame > 0").orderBy(F.desc("blame")).take(_SUBDIVISIONS):
+            edges.update(np.linspace(worst.low, worst.high, _SUBDIVISIONS + 1).tolist())
 
 
 def curve_points(scored: DataFrame) -> DataFrame:
@@ -132,16 +148,16 @@ def _areas() -> list[Column]:
     ]
 
 
-def _binning_errors() -> tuple[Column, Column]:
-    """Aggregates over bins: the most that the unknown order inside them can change ROC-AUC and average precision."""
+def _binning_errors(group: WindowSpec) -> tuple[Column, Column]:
+    """The most that the unknown order inside a bin can change its group's ROC-AUC and average precision."""
     positives, negatives = F.col("positives"), F.col("negatives")
     true_positives, false_positives = F.col("running_positives"), F.col("running_negatives")
-    unplaced = F.when(F.col("is_mixed"), positives.cast("double"))
+    unplaced = F.when(F.col("low") < F.col("high"), _ratio(positives, F.sum(positives).over(group)))
     # A positive's precision is best if it follows only the bin's positives, and worst if only its negatives.
     best = F.try_divide(true_positives, true_positives + false_positives - negatives)
     fewest_true = true_positives - positives + 1
     worst = fewest_true / (fewest_true + false_positives)
-    return _ratio(F.sum(unplaced * negatives) / 2, _pairs()), _ratio(F.sum(unplaced * (best - worst)), F.sum(positives))
+    return _ratio(unplaced * negatives / 2, F.sum(negatives).over(group)), unplaced * (best - worst)
 
 
 def _pairs() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.errors import require_columns
+from creditloom.operators.categories import outcome_counts
 from creditloom.operators.features import with_label
 from creditloom.operators.fitting import fit_preparation
 from creditloom.operators.preparation import Preparation
@@ -15,7 +16,7 @@ from creditloom.session import concurrently
 from creditloom.sources.schemas import LABEL
 from creditloom.sources.storage import new_version, read_table, resolve, write_table
 
-ROWS_TABLE = "prepared_loans.parquet"
+ROWS_TABLE, GRADES_TABLE = "prepared_loans.parquet", "grade_outcomes.parquet"
 
 
 class Processed(NamedTuple):
@@ -28,17 +29,20 @@ class Processed(NamedTuple):
 def write_processed(loans: DataFrame, recipe: Recipe, path: str) -> Processed:
     """Fit ``recipe``, publish the prepared loans at ``path`` and return them as read back.
 
-    Loans that have a ``split`` are fitted on the training part alone and stored with one folder per part.
+    Loans that have a ``split`` are fitted on the training part alone and stored with one folder per part. The
+    loans and defaults of each grade are stored beside them, since no encoding can be safely turned back into text.
     """
     loans = with_label(loans)
     parts = ["split"] if "split" in loans.columns else []
     preparation = fit_preparation(loans.where(F.col("split") == TRAIN) if parts else loans, recipe)
     prepared = preparation.transform(loans, ["loan_id", LABEL, *parts])
+    grades = outcome_counts(loans, [column for column in loans.columns if column == "grade"], F.col(LABEL))
     with new_version(loans.sparkSession, path) as folder:
-        rows, _ = concurrently(
+        rows, *_ = concurrently(
             loans.sparkSession,
             lambda: write_table(prepared, f"{folder}/{ROWS_TABLE}", parts),
             lambda: preparation.write(folder),
+            lambda: grades.write.parquet(f"{folder}/{GRADES_TABLE}"),
         )
     return Processed(rows, preparation)
 
@@ -49,3 +53,8 @@ def read_processed(spark: SparkSession, path: str) -> Processed:
     rows = read_table(spark, f"{folder}/{ROWS_TABLE}", what="processed table")
     require_columns(rows, LABEL)
     return Processed(rows, Preparation.load(spark, folder))
+
+
+def read_grade_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """The ``outcome_counts`` of the raw grades of the processed table at ``path``."""
+    return read_table(spark, f"{resolve(spark, path, 'processed table')}/{GRADES_TABLE}", what="table of grades")

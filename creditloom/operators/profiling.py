@@ -19,9 +19,12 @@ _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 _FLOAT_MAX = 3.4028234663852886e38
 
 
-def presence(df: DataFrame) -> DataFrame:
-    """Per column: ``column_name``, ``position``, ``data_type``, ``n_rows``, ``n_present``, ``missing_ratio``."""
-    counts = ", ".join(f"count({sql.value_or_null(name, kind)})" for name, kind in df.dtypes)
+def presence(df: DataFrame, unread: Collection[str] = ()) -> DataFrame:
+    """Per column: ``column_name``, ``position``, ``data_type``, ``n_rows``, ``n_present``, ``missing_ratio``.
+
+    The last two are null for the columns that are left ``unread``.
+    """
+    counts = ", ".join("NULL" if name in unread else f"count({sql.value_or_null(name, kind)})" for name, kind in df.dtypes)
     names, kinds = zip(*df.dtypes)
     return (
         df.selectExpr("count(*) AS n_rows", f"array({counts}) AS counts")
@@ -81,14 +84,15 @@ def describe(df: DataFrame, unmeasured: Collection[str] = ()) -> DataFrame:
         [(column, *values) for column, values in exact_quantiles(df, numbers, (0.25, 0.5, 0.75)).items()],
         "column_name string, q25 double, median double, q75 double",
     )
-    joined = presence(df).join(moments(df, numbers), "column_name", "left").join(quartiles, "column_name", "left")
+    measured = moments(df, numbers).join(quartiles, "column_name")
+    joined = presence(df, unread=numbers).join(measured, "column_name", "left")
     return joined.selectExpr(
         "column_name",
         "position",
         "data_type",
         "n_rows",
-        "n_present",
-        "100 * missing_ratio AS missing_pct",
+        "coalesce(n_present, n) AS n_present",
+        "100 * try_divide(n_rows - coalesce(n_present, n), n_rows) AS missing_pct",
         "mean",
         "sqrt(sample_variance) AS std",
         "min_value",

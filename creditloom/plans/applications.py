@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import credit
 from creditloom.models.bundle import Bundle
-from creditloom.models.scoring import decisions, score_submissions
+from creditloom.models.calibration import Calibration
+from creditloom.models.scoring import LABELLED_SCORE, decisions, score_submissions, scored_book
 from creditloom.operators.audit import trace_inputs
-from creditloom.operators.forms import ASSUMED_TEXT, as_loans, choice_lists, with_failed_fields
+from creditloom.operators.forms import (
+    ASSUMED_TEXT,
+    as_loans,
+    choice_lists,
+    installment_or_quote,
+    installment_quote,
+    with_failed_fields,
+)
 from creditloom.operators.metrics import approval_totals
 from creditloom.operators.ordering import latest
 from creditloom.operators.preparation import Preparation, read_categories, read_features
@@ -43,13 +51,11 @@ def validate_applications(
 
 def installment_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly payment that the form proposes, and the instalment in dollars: as submitted, or else as quoted."""
-    months = credit.term_months(F.col("term"))
-    quote = credit.amortized_installment(credit.number("loan_amnt_inr"), credit.number("int_rate"), months)
     return read_submissions(spark, data_dir).select(
         "submission_id",
-        months.alias("term_months"),
-        quote.alias("quote_inr"),
-        credit.to_dollars(F.coalesce(credit.number("installment_inr"), quote)).alias("installment_usd"),
+        credit.term_months(F.col("term")).alias("term_months"),
+        installment_quote().alias("quote_inr"),
+        credit.to_dollars(installment_or_quote()).alias("installment_usd"),
     )
 
 
@@ -67,6 +73,28 @@ def score_applications(
     return publish_table(decided, f"{output_folder(spark, output, 'decisions')}/decisions")
 
 
+def calibrate_expected_loss(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bundle: str | None = None,
+    calibration: str | None = None,
+) -> DataFrame:
+    """Each submission's pd corrected to the default rates seen in the book, and its expected loss at that rate.
+
+    A class-weighted model ranks well but overstates risk. ``calibration`` names a saved correction, and the book is
+    then not read. Without it, one is fitted on the book and saved as ``calibration`` below ``output``.
+    """
+    model = Bundle.load(spark, bundle or data_dir)
+    if calibration is None:
+        calibration = f"{output_folder(spark, output, 'calibrated')}/calibration"
+        Calibration.fit(scored_book(spark, data_dir, bundle).selectExpr(*LABELLED_SCORE)).save(spark, calibration)
+    scored = score_submissions(read_submissions(spark, data_dir), model)
+    corrected = scored.withColumn("calibrated_pd", Calibration.load(spark, calibration).rate_at("pd"))
+    loss = credit.expected_loss(F.col("calibrated_pd"), credit.number("loan_amnt_inr"))
+    return corrected.select("submission_id", "pd", "calibrated_pd", loss.alias("expected_loss_inr"))
+
+
 def approval_threshold_sweep(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """Approvals, amount lent and expected loss at every allowed threshold, by each application's latest form."""
     scored = score_submissions(read_applications(spark, data_dir), Bundle.load(spark, bundle or data_dir))

@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 from creditloom.functions import credit, sql
 from creditloom.models.boosting import STANDARD_BOOSTING, early_stop
 from creditloom.models.bundle import Bundle
-from creditloom.models.scoring import LABELLED_SCORE, score_loans, scored_book
+from creditloom.models.scoring import LABELLED_SCORE, score_loans, score_submissions, scored_book
 from creditloom.operators.audit import audit_inputs
 from creditloom.operators.columns import melt_numbers, melt_text, numeric_columns
+from creditloom.operators.drift import population_stability
 from creditloom.operators.features import with_label
 from creditloom.operators.forms import ASSUMED_TEXT, as_loans
 from creditloom.operators.metrics import class_report, curve_points, estimate_ranking_metrics, ranking_metrics
 from creditloom.operators.ordering import top_k
-from creditloom.operators.preparation import Preparation
+from creditloom.operators.preparation import TEXT, Preparation
 from creditloom.sources.schemas import ID_COLUMNS, LABEL, OUTCOME_COLUMNS
+from creditloom.sources.storage import materialize
 from creditloom.sources.tables import read_loans, read_submissions, small_frame
 
 
 def model_diagnostics_report(spark: SparkSession, data_dir: str, bundle: str | None = None, top: int = 10) -> DataFrame:
-    """The model's ranking metrics on the book, and the features that it splits on most."""
+    """The model's ranking metrics on the book, and the features that it splits on most.
+
+    A model that was trained on this book is flattered here; ``bundle_metrics_report`` has its held-out figures.
+    """
     model = Bundle.load(spark, bundle or data_dir)
     scored = score_loans(with_label(read_loans(spark, data_dir)), model).selectExpr(*LABELLED_SCORE)
     figures = "'roc_auc', roc_auc, 'pr_auc', pr_auc, 'f1', f1, 'default_rate', try_divide(n_positive, n)"
@@ -46,11 +51,9 @@ def ranking_curve_points(spark: SparkSession, data_dir: str, bundle: str | None
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """ROC-AUC within 0.002 and average precision within 0.005, under both labels, without sorting the scores."""
-    targets = F.create_map(F.lit("strict"), F.col(LABEL), F.lit("broad"), credit.is_bad())
-    scored = scored_book(spark, data_dir, bundle).select(
-        F.col("pd").alias("score"), F.explode(targets).alias("target", "label")
-    )
-    estimates = estimate_ranking_metrics(scored, ["target"], roc_error=0.002, pr_error=0.005)
+    labels = (F.col(LABEL).alias("strict"), credit.is_bad().alias("broad"))
+    scored = scored_book(spark, data_dir, bundle).select(F.col("pd").alias("score"), *labels)
+    estimates = estimate_ranking_metrics(scored, ["strict", "broad"], roc_error=0.002, pr_error=0.005)
     return estimates.withColumnRenamed("n", "n_loans")
 
 
@@ -101,3 +104,16 @@ def model_input_audit(spark: SparkSession, data_dir: str, bundle: str | None = N
     loans = audit_inputs(read_loans(spark, data_dir), preparation)
     applications = audit_inputs(as_loans(read_submissions(spark, data_dir)), preparation, ASSUMED_TEXT)
     return loans.selectExpr("'loans' AS source", "*").union(applications.selectExpr("'applications'", "*"))
+
+
+def application_drift_report(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
+    """How far applicants differ from the book in each model input and in pd; a ``psi`` above 0.25 is a large shift."""
+    model = Bundle.load(spark, bundle or data_dir)
+    names = model.preparation.names
+    columns = [*(f"features[{slot}] AS {sql.quoted(name)}" for slot, name in enumerate(names)), "pd"]
+    # Stored, because finding the book's deciles takes several scans.
+    book = materialize(score_loans(read_loans(spark, data_dir), model).selectExpr(*columns))
+    applicants = score_submissions(read_submissions(spark, data_dir), model).selectExpr(*columns)
+    texts = [feature.name for feature in model.preparation.features if feature.kind == TEXT]
+    drift = population_stability(book, applicants, [*names, "pd"], discrete=texts)
+    return drift.withColumnsRenamed({"base_mean": "book_mean", "current_mean": "application_mean"})

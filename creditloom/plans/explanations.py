@@ -93,7 +93,7 @@ def global_contribution_ranking(spark: SparkSession, data_dir: str, bundle: str
     means = contributions.groupBy("feature").agg(
         F.expr("avg(abs(contribution)) AS mean_abs_contribution"), F.expr("avg(contribution) AS mean_contribution")
     )
-    ranked = model.importance(spark).join(means, "feature", "left")
+    ranked = model.importance(spark).join(means, "feature", "left").fillna(0)
     return ranked.select(
         "feature",
         "mean_abs_contribution",

@@ -1,19 +1,22 @@
 """Where the book's defaults are: reports on statuses, grades and segments."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from creditloom.functions import credit
-from creditloom.operators.categories import UNKNOWN, outcome_counts, share
+from creditloom.errors import MissingColumnError, require_columns
+from creditloom.functions import credit, sql
+from creditloom.operators.categories import UNKNOWN, modes, outcome_counts, share
 from creditloom.operators.distributions import histograms
 from creditloom.operators.features import with_label
 from creditloom.operators.ordering import position
-from creditloom.operators.processed import read_processed, write_processed
+from creditloom.operators.processed import read_grade_outcomes, read_processed, write_processed
 from creditloom.operators.recipes import SORTED_ORDINAL
-from creditloom.sources.schemas import LABEL
-from creditloom.sources.storage import output_folder
+from creditloom.sources.schemas import ID_COLUMNS, LABEL, OUTCOME_COLUMNS
+from creditloom.sources.storage import output_folder, resolve
 from creditloom.sources.tables import read_loans
 
 # The dashboard's income chart ends here, in dollars.
@@ -68,6 +71,28 @@ def default_rate_by_segment(spark: SparkSession, data_dir: str, min_loans: int =
     return rated.withColumn("position", F.when(is_rated, place))
 
 
+def default_rate_by_any_column(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, min_loans: int = 1000
+) -> DataFrame:
+    """Broad default rates by each value of any ``columns``, leaving out values with fewer than ``min_loans``.
+
+    By default these are all text and integer columns but ids and outcomes. Grades and sub-grades keep their natural
+    order, and other values are ranked from the riskiest down.
+    """
+    loans = read_loans(spark, data_dir)
+    if columns is None:
+        known_in_advance = loans.drop(*ID_COLUMNS, *OUTCOME_COLUMNS, LABEL).schema
+        columns = [field.name for field in known_in_advance if isinstance(field.dataType, StringType | IntegralType)]
+    require_columns(loans, *columns)
+    texts = loans.withColumns({column: F.col(sql.quoted(column)).cast("string") for column in columns})
+    segments = outcome_counts(texts, columns, credit.is_bad()).where(f"category IS NOT NULL AND n >= {min_loans}")
+    rated = segments.selectExpr(
+        "feature", "category", "n AS n_loans", "positives AS n_bad", "100 * positives / n AS default_pct"
+    )
+    riskiest = F.expr("IF(feature IN ('grade', 'sub_grade'), 0, default_pct)").desc()
+    return rated.withColumn("position", position(riskiest, "category", within=["feature"]))
+
+
 def key_driver_report(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """The overview before training: statuses, class balance, three key predictors and default rate by grade."""
     loans = with_label(read_loans(spark, data_dir))
@@ -81,27 +106,28 @@ def key_driver_report(spark: SparkSession, data_dir: str, bins: int = 30) -> Dat
 
 
 def portfolio_insights_report(
-    spark: SparkSession, data_dir: str, processed: str | None = None, bins: int = 50
+    spark: SparkSession, data_dir: str, processed: str | None = None, output: str | None = None, bins: int = 50
 ) -> DataFrame:
     """The dashboard's history figures: default rate by grade and the income distribution in rupees.
 
-    ``processed`` names a table written by ``prepare_loans_sorted_ordinal``. Without it, the two columns that the
-    report needs are first processed and written by the same recipe, which here keeps them however sparse or flat.
+    ``processed`` names a table written by any of the jobs that prepare the book. Without it, the two columns that the
+    report needs are first processed and written to ``output``, and are kept however sparse or flat they are.
     """
     if processed is None:
         loans = with_label(read_loans(spark, data_dir)).select("loan_id", LABEL, "grade", "annual_inc")
-        recipe = replace(SORTED_ORDINAL, max_missing_ratio=1.0, variance_filter=None)
-        rows, preparation = write_processed(loans, recipe, output_folder(spark, None, "dashboard"))
-    else:
-        rows, preparation = read_processed(spark, processed)
-    rows = rows.selectExpr("*", *(f"double(NULL) AS {c}" for c in ("grade", "annual_inc") if c not in rows.columns))
-
-    # A sorted place, unlike a frequency, belongs to exactly one grade and so can be turned back into its text.
-    names = preparation.codebook.table.where("feature = 'grade'").selectExpr("code AS grade", "category")
-    rates = rows.groupBy("grade").agg(F.count("*").alias("n"), (100 * F.avg(LABEL)).alias("default_pct"))
-    grades = rates.join(names, "grade", "left").selectExpr(
-        "'grade' AS section", f"coalesce(category, '{UNKNOWN}') AS item", "n", "default_pct"
-    )
+        output = output_folder(spark, output, "dashboard")
+        write_processed(loans, replace(SORTED_ORDINAL, max_missing_ratio=1.0, variance_filter=None), output)
+    folder = resolve(spark, processed or output, "processed table")
+    rows, outcomes = read_processed(spark, folder).rows, read_grade_outcomes(spark, folder)
+    if "annual_inc" not in rows.columns:
+        if processed:
+            raise MissingColumnError(f"the recipe of the table at {processed} has dropped annual_inc")
+        rows = rows.withColumn("annual_inc", F.lit(None).cast("double"))
+
+    # The broadcast side is one row.
+    filled = outcomes.join(F.broadcast(modes(outcomes)), "feature")
+    grades = filled.groupBy(F.col("feature").alias("section"), F.coalesce("category", "mode", F.lit(UNKNOWN)).alias("item"))
+    grades = grades.agg(F.sum("n").alias("n"), (100 * F.sum("positives") / F.sum("n")).alias("default_pct"))
     incomes = histograms(rows.where(F.col("annual_inc") <= CHARTED_INCOME_LIMIT), ["annual_inc"], bins).select(
         F.lit("income").alias("section"),
         F.col("bin").cast("string").alias("item"),

@@ -15,6 +15,9 @@ ROWS = {
     "threshold_backtest": 46,
     "approval_threshold_sweep": 46,
     "model_input_audit": 28,
+    "application_drift_report": 0,
+    "default_rate_by_any_column": 0,
+    "portfolio_insights_report": 0,
     "numeric_histograms": 0,
     "correlation_matrix": 0,
     "stratified_subsample": 0,
@@ -36,3 +39,13 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize(("name", "n_rows"), ROWS.items())
 def test_number_of_rows(spark, empty_dir, name, n_rows):
     assert len(jobs()[name](spark, empty_dir).collect()) == n_rows
+
+
+def test_both_targets_are_reported_without_areas(spark, empty_dir):
+    rows = jobs()["approx_ranking_metrics"](spark, empty_dir).collect()
+    assert sorted(rows) == [("broad", 0, 0, None, None), ("strict", 0, 0, None, None)]
+
+
+def test_an_unused_feature_contributes_nothing(spark, empty_dir):
+    ranking = jobs()["global_contribution_ranking"](spark, empty_dir).drop("position")
+    assert ranking.where("feature = 'tax_liens'").collect() == [("tax_liens", 0, 0, 0)]

@@ -37,10 +37,15 @@ def test_equal_scores_and_single_classes(spark):
     ]
 
 
-def test_estimates_turn_exact_when_all_scores_share_a_bin(spark):
-    scored = spark.range(100).selectExpr("'all' AS segment", "int(id >= 80) AS label", "0.3 + id * 1e-12 AS score")
-    (estimate,) = estimate_ranking_metrics(scored, ["segment"], roc_error=0.002, pr_error=0.005).collect()
-    assert (estimate.roc_auc, estimate.pr_auc) == (1.0, 1.0)
+def test_bins_that_hide_too_much_are_subdivided(spark):
+    random = np.random.default_rng(0)
+    labels = random.integers(0, 2, 3000)
+    scores = np.where(random.random(3000) < 0.3, 0.3, 0.3 + random.normal(labels) ** 3 * 1e-12)
+    scored = spark.createDataFrame(pa.table({"score": scores, "bad": labels, "none": labels * 0}))
+    bad, none = sorted(estimate_ranking_metrics(scored, ["bad", "none"], roc_error=0.002, pr_error=0.005).collect())
+    assert bad.roc_auc == pytest.approx(roc_auc(labels, scores), abs=0.002)
+    assert bad.pr_auc == pytest.approx(average_precision(labels, scores), abs=0.005)
+    assert none == ("none", 3000, 0, None, None)
 
 
 def test_a_class_that_is_never_predicted_gets_zeros(spark):

@@ -14,6 +14,7 @@ from creditloom.plans import (
     ingestion,
     portfolio,
     preparation,
+    profiling,
     reports,
     training,
 )
@@ -80,6 +81,23 @@ def test_the_processed_table_lacks_dropped_columns_and_feeds_the_dashboard(spark
     assert_same_rows(from_stored, reports.portfolio_insights_report(spark, odd_dir))
 
 
+@pytest.mark.parametrize("prepare", [preparation.prepare_loans_fixed_ordinal, preparation.prepare_loans_all_frequency])
+def test_the_dashboard_tells_apart_grades_that_share_a_code(spark, tmp_path, prepare):
+    grades = [*"AAABBBDDDDd", None]
+    loans = [{"loan_id": i, "grade": grade, "annual_inc": 1000.0 * i} for i, grade in enumerate(grades)]
+    add_file(tmp_path, "loans", [loans[0] | {"loan_status": "Default"}, *loans[1:]])
+    prepare(spark, str(tmp_path), f"{tmp_path}/table")
+    report = reports.portfolio_insights_report(spark, "unused", f"{tmp_path}/table").where("section = 'grade'")
+    found = sorted(report.select("item", "n", "default_pct").collect())
+    assert found == [("A", 3, 100 / 3), ("B", 3, 0), ("D", 5, 0), ("d", 1, 0)]
+
+
+def test_the_bookkeeping_of_an_upsert_is_never_a_feature(spark, odd_dir, tmp_path):
+    ingestion.upsert_loan_book(spark, odd_dir, str(tmp_path))
+    for job in (preparation.screen_columns, preparation.category_frequency_maps, profiling.redundant_feature_groups):
+        assert {row[0] for row in job(spark, str(tmp_path)).collect()} <= set(LOAN_COLUMNS)
+
+
 def test_a_saved_preparation_is_applied_without_the_book(spark, odd_dir, tmp_path):
     saved = preparation.serving_medians_and_limits(spark, odd_dir, f"{tmp_path}/saved")
     stand_ins = saved.toPandas().set_index("feature")
