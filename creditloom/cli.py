@@ -6,7 +6,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType
 
 from pyspark.sql import DataFrame
@@ -59,12 +59,13 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit code, which is 2 if its input is missing or unusable."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
+    """Run one of the ``offered`` jobs and return the exit code, which is 2 if its input is missing or unusable."""
+    offered = offered or jobs()
+    arguments = _parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
-    job = jobs()[arguments.job]
+    job = offered[arguments.job]
     options = {parameter.name: _chosen_value(parameter, arguments) for parameter in _options(job)}
     try:
         result = job(start_session(f"creditloom {arguments.job}"), arguments.data_dir, **options)
@@ -78,10 +79,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creditloom", description="Retail-loan default analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

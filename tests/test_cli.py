@@ -54,4 +54,5 @@ def test_lists_and_optional_numbers_reach_the_job(spark, small_dir, tmp_path):
     options = ["--columns", "term", "pub_rec", "--min-loans", "50", "--save", str(tmp_path)]
     assert cli.main(["default_rate_by_any_column", small_dir, *options]) == 0
     assert {row.feature for row in read_table(spark, str(tmp_path)).collect()} == {"term", "pub_rec"}
-    assert cli._parser().parse_args(["stream_score_applications", "here", "--every-seconds", "2.5"]).every_seconds == 2.5
+    standing = cli._parser(cli.jobs()).parse_args(["stream_score_applications", "here", "--every-seconds", "2.5"])
+    assert standing.every_seconds == 2.5
