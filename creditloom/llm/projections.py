@@ -127,9 +127,7 @@ def _link(distinct: DataFrame, hashing: StableHashing, block_rows: int) -> DataF
         for slab in slabs:
             pairs = np.array(slab.pairs(units[slab.rows] @ units[slab.columns].T >= hashing.cosine))
             rows, places = np.unique(pairs, return_inverse=True)
-            codes = hashing.codes(units[rows], planes)
-            # A pair shares buckets in many tables, and is counted in the first.
-            left, right = pairs[:, (codes[places[0]] == codes[places[1]]).argmax(axis=1) == tables[pairs[0]]]
+            left, right = rows[_in_first_shared_table(places, hashing.codes(units[rows], planes), tables[rows])]
             if len(left):
                 nodes, roots = as_stars(ids[left], ids[right])
                 links = np.bincount(np.searchsorted(nodes, ids[np.append(left, right)]), copies[np.append(right, left)])
@@ -148,6 +146,17 @@ def _link(distinct: DataFrame, hashing: StableHashing, block_rows: int) -> DataF
     return compare_in_tiles(members, F.pmod(F.xxhash64("id"), blocks), blocks, columns, compare, schema)
 
 
+def _in_first_shared_table(pairs: np.ndarray, codes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """The pairs that share no bucket in a table before their own, so that each is counted once.
+
+    Close pairs share most buckets, so a look at the first few tables leaves little to compare in all of them.
+    """
+    for end in (1, 4, codes.shape[1]):
+        earlier = np.arange(codes.shape[1])[:end] < tables[pairs[0], None]
+        pairs = pairs[:, ~((codes[pairs[0], :end] == codes[pairs[1], :end]) & earlier).any(axis=1)]
+    return pairs
+
+
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     """Vectors of length one as the rows of a matrix, the shorter ones padded with zeros."""
     values, offsets = from_lists(vectors)
