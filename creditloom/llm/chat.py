@@ -27,7 +27,8 @@ def format_reply_trees(
     span of length 0, and long texts are kept whole. ``best_branches`` says what becomes of nulls, ties and repeats.
     """
     header = F.concat(F.lit(_BEFORE_ROLE), _escape(F.col("role"), _ROLE_ESCAPES), F.lit(_AFTER_ROLE))
-    turns = best_branches(messages, branches).withColumns({"header": header, "body": _escape(F.col("text"), _TEXT_ESCAPES)})
+    body = _escape(F.col("text"), _TEXT_ESCAPES)
+    turns = best_branches(messages, branches).withColumns({"header": header, "body": body})
     rendered = F.concat("header", "body", F.lit(_AFTER_TEXT)).alias("rendered")
     end = F.sum(F.length(rendered)).over(Window.partitionBy("tree_id", "branch").orderBy("turn")) - len(_AFTER_TEXT)
     span = F.struct((end - F.length("body")).cast("int").alias("start"), F.length("body").alias("length"))
@@ -46,7 +47,8 @@ def parse_turns(formatted: Column | str) -> Column:
 
     def parse(turn: Column) -> Column:
         parts = F.split(F.substr(turn, F.lit(len(_BEFORE_ROLE) + 1)), _AFTER_ROLE, 2)
-        return F.struct(_unescape(parts[0], _ROLE_ESCAPES).alias("role"), _unescape(parts[1], _TEXT_ESCAPES).alias("text"))
+        role, text = _unescape(parts[0], _ROLE_ESCAPES), _unescape(parts[1], _TEXT_ESCAPES)
+        return F.struct(role.alias("role"), text.alias("text"))
 
     return F.transform(F.array_remove(F.split(formatted, _AFTER_TEXT), ""), parse)
 

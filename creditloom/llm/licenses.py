@@ -65,13 +65,15 @@ class Catalogue:
 
     def __init__(self, templates: Sequence[Template], banding: Banding) -> None:
         self._templates, self._banding = templates, banding
-        values, offsets = shingles(plain_words(pa.array([t.text for t in templates], pa.string())), banding.shingle_words)
+        words = plain_words(pa.array([template.text for template in templates], pa.string()))
+        values, offsets = shingles(words, banding.shingle_words)
         self._sets, self._all = [np.unique(row) for row in np.split(values, offsets[1:-1])], pa.array(np.unique(values))
         passages: dict[int, list[tuple[int, int]]] = {}
         for template in np.flatnonzero(np.diff(offsets)):
             first, end = offsets[template : template + 2].tolist()
             length = min(1 << (end - first).bit_length() - 1, _LONGEST_PASSAGE)
-            passages.setdefault(length, []).extend((template, min(at, end - length)) for at in range(first, end, length))
+            for start in range(first, end, length):
+                passages.setdefault(length, []).append((template, min(start, end - length)))
         self._tables = {}
         for length, cut in passages.items():
             owners, starts = np.array(cut).T

@@ -53,7 +53,8 @@ class Shard:
         rows = np.flatnonzero(allowed & (scores + (reach[n_optional - 1] if n_optional else 0) >= threshold))
         scores = scores[rows]
         if len(rows) > 2 * k:
-            threshold = max(threshold, self._kth_score(rows[np.argpartition(-scores, 2 * k)[: 2 * k]], terms, weights, k))
+            leaders = rows[np.argpartition(-scores, 2 * k)[: 2 * k]]
+            threshold = max(threshold, self._kth_score(leaders, terms, weights, k))
 
         for place in reversed(range(n_optional)):
             competitive = np.flatnonzero(scores + reach[place] >= threshold)
@@ -143,7 +144,8 @@ def _measured(vectors: DataFrame) -> tuple[DataFrame, int, float]:
 
 def _dealt(vectors: DataFrame, own: str, n_own: int, met: str, n_met: int) -> DataFrame:
     """Each vector in its own part, once for every part of the other side."""
-    return vectors.selectExpr("*", f"int(pmod(xxhash64(id), {n_own})) AS {own}", f"explode(sequence(0, {n_met - 1})) AS {met}")
+    part, others = F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"), F.sequence(F.lit(0), F.lit(n_met - 1))
+    return vectors.select("*", part.alias(own), F.explode(others).alias(met))
 
 
 def _unpack(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

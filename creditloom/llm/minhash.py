@@ -67,7 +67,8 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance(), block_ro
     texts = texts_of(docs).selectExpr("doc_id AS id", "xxhash64(text) AS text_hash", "text").where("id IS NOT NULL")
     sketches = materialize(_sketches(texts, rule))
     first = F.min(F.struct("id", "text_hash", "n_shingles", "signature")).alias("first")
-    sets = materialize(sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first).select("fingerprint", "first.*"))
+    equal_sets = sketches.where("n_shingles > 0").groupBy("fingerprint")
+    sets = materialize(equal_sets.agg(first).select("fingerprint", "first.*"))
     groups = sets.join(_to_join(_link_sets(sets.drop("fingerprint"), texts, rule, block_rows)), "id", "left")
     labels = groups.select("fingerprint", F.coalesce("component", "id").alias("component"))
     return (
@@ -143,7 +144,7 @@ def _central_neighbours(
 
 
 def _confirm(neighbours: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataFrame:
-    """Links that connect the candidate pairs whose whole sets are similar. A text travels once per cell, not per pair."""
+    """Links that connect the candidates whose whole sets are similar. A text travels once per cell, not per pair."""
     lists = neighbours.groupBy("id", "cell", (F.size("partners") > 0).alias("is_visitor"))
     rows = lists.agg(F.flatten(F.collect_list("partners")).alias("partners")).join(suspects.select("id", "text"), "id")
 

@@ -122,12 +122,13 @@ def _schedule(docs: DataFrame, mixture: Mixture, block_size: int, size: Column |
         F.greatest(F.lit(1), F.lit(size)).cast("bigint").alias("size"),
     )
     earlier = F.sum("total").over(Window.partitionBy("stream").orderBy("range")) - F.col("total")
-    ranges = materialize(rows.groupBy("stream", "range").agg(F.sum("size").alias("total")).withColumn("before", earlier))
+    totals = rows.groupBy("stream", "range").agg(F.sum("size").alias("total"))
+    ranges = materialize(totals.withColumn("before", earlier))
     first_period = F.broadcast(materialize(mixture.first_period(spark)))
 
     def with_slots(starts: DataFrame) -> DataFrame:
         weight, period = f"nullif({sql.literal(mixture.streams)}[stream], 0)", mixture.period
-        blocks = starts.selectExpr("*", f"start div {block_size} AS block", f"start div {block_size} % {weight} AS turn")
+        blocks = starts.selectExpr("*", f"start div {block_size} AS block").selectExpr("*", f"block % {weight} AS turn")
         return blocks.join(first_period, ["stream", "turn"], "left").selectExpr(
             "*",
             f"block * {period} div {weight} AS release",

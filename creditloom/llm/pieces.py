@@ -60,7 +60,8 @@ class SentencePieces:
                     {"doc_id": batch["doc_id"], "n_tokens": ids.value_lengths(), "ids": ids, "restored": restored}
                 )
 
-        return texts_of(docs).mapInArrow(there_and_back, "doc_id bigint, n_tokens int, ids array<int>, restored boolean")
+        schema = "doc_id bigint, n_tokens int, ids array<int>, restored boolean"
+        return texts_of(docs).mapInArrow(there_and_back, schema)
 
 
 class _Codec:

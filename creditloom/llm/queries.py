@@ -74,7 +74,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     tree = fit_suffix_tree(docs.where(~is_held_out(10)))
     train_tokens = F.lit(tree.n_tokens).cast("bigint").alias("train_tokens")
-    return tree.score(docs).select("doc_id", is_held_out(10), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = tree.score(docs)
+    return scores.select("doc_id", is_held_out(10), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one training text, with the spans of the assistant's texts as its loss mask."""
+    chats = format_reply_trees(as_chains(read_corpus_table(spark, data_dir, "conversations")))
+    return chats.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

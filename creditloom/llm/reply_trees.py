@@ -42,7 +42,8 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     for jump in reversed(jumps):
         above = jump.selectExpr(*_MESSAGE, "ancestor", "turn AS distance")
         both = "stack(2, message_id, turn, ancestor, turn - distance) AS (message_id, turn)"
-        paths = paths.join(above, _MESSAGE, "left").selectExpr("tree_id", "branch", "branch_score", both).where("turn > 0")
+        doubled = paths.join(above, _MESSAGE, "left").selectExpr("tree_id", "branch", "branch_score", both)
+        paths = doubled.where("turn > 0")
 
     contents = same_message.agg(F.min(F.struct("parent_id", score, *said)).alias("row"))
     turns = paths.join(contents, _MESSAGE)
@@ -76,6 +77,9 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         above = reduce(DataFrame.union, arrived, climbing).toDF("tree_id", "ancestor", "next", "turns", "scores")
         climbed = materialize(
             climbing.join(above, ["tree_id", "ancestor"], "left").selectExpr(
-                *_MESSAGE, "next AS ancestor", "turn + coalesce(turns, 0) AS turn", "score + coalesce(scores, 0) AS score"
+                *_MESSAGE,
+                "next AS ancestor",
+                "turn + coalesce(turns, 0) AS turn",
+                "score + coalesce(scores, 0) AS score",
             )
         )

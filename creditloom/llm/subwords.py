@@ -40,7 +40,7 @@ class Descent(NamedTuple):
 
 
 class SubwordModel(NamedTuple):
-    """The ``vectors`` of the n-grams with these ``keys``, and the softmax's ``weights`` and ``bias`` for both classes."""
+    """The ``vectors`` of the n-grams with these ``keys``, and the two-class softmax's ``weights`` and ``bias``."""
 
     keys: np.ndarray
     vectors: np.ndarray
@@ -59,7 +59,8 @@ class SubwordModel(NamedTuple):
 
 def subwords_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit keys of all n-grams in some words, and the word of each. Punctuation around a word is dropped."""
-    marked = pc.binary_join_element_wise("", pc.ascii_trim(pc.utf8_lower(words), string.punctuation).cast("string"), "", " ")
+    bare = pc.ascii_trim(pc.utf8_lower(words), string.punctuation).cast("string")
+    marked = pc.binary_join_element_wise("", bare, "", " ")
     data, byte_offsets = from_strings(marked)
     characters, starts = code_points(data)
     word = owners(np.searchsorted(starts, byte_offsets)).astype(np.int32)
@@ -88,14 +89,17 @@ def bags_of(texts: pa.Array, keys: np.ndarray) -> Bags:
     return Bags(cells.astype(np.int32), shares, np.searchsorted(cells >> 32, np.arange(len(texts) + 1)))
 
 
-def fit_subwords(keys: np.ndarray, bags: Bags, labels: np.ndarray, weights: np.ndarray, descent: Descent) -> SubwordModel:
+def fit_subwords(
+    keys: np.ndarray, bags: Bags, labels: np.ndarray, weights: np.ndarray, descent: Descent
+) -> SubwordModel:
     """Train the vectors and the softmax together on weighted rows.
 
     The penalty on each vector's length drives those to zero that explain nothing which others do not, such as the
     rare words of a text that has many copies. Three imagined empty texts, one of class 1, keep the bias finite.
     """
     random, text = np.random.default_rng(descent.seed), owners(bags.offsets)
-    model = SubwordModel(keys, np.zeros((len(keys), descent.dimension)), random.normal(0, 0.3, (descent.dimension, 2)), np.zeros(2))
+    vectors = np.zeros((len(keys), descent.dimension))
+    model = SubwordModel(keys, vectors, random.normal(0, 0.3, (descent.dimension, 2)), np.zeros(2))
     moments = [(np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in model[1:]]
     for step in range(1, descent.steps + 1):
         errors = (model.probabilities(bags)[:, 1] - labels) * weights

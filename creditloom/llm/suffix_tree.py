@@ -101,11 +101,15 @@ class SuffixTree:
         """
         pseudo_count = self.pseudo_count
         unseen = math.log10(pseudo_count / (self.n_tokens + pseudo_count * (self.n_words + 1)))
-        tables = (np.log10(1 + self.word_counts / pseudo_count), [*map(tuple, self.runs)], [*map(tuple, self.nodes)])
+        # The extra 0 is the gain of an unlisted word, whose place is -1.
+        word_gains = np.append(np.log10(1 + self.word_counts / pseudo_count), 0)
+        # Plain tuples, because a broadcast, unlike a function, does not bring its classes along.
+        tables = (word_gains, [*map(tuple, self.runs)], [*map(tuple, self.nodes)])
         model = docs.sparkSession.sparkContext.broadcast(tables)
 
         def score_listed(batches: Batches) -> Batches:
-            gains, runs, nodes = np.append(model.value[0], 0), [Runs(*level) for level in model.value[1]], model.value[2]
+            gains, runs, nodes = model.value
+            runs = [Runs(*level) for level in runs]
             for batch in slices(batches):
                 hashes, codes, offsets = _tokens(batch["text"])
                 found = _runs_at(hashes, codes, runs)
@@ -148,7 +152,8 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     runs, counts, counted = [], [], vocabulary
     while True:
-        listed = counted.where(F.col("n") >= max(growth.min_count, growth.min_share * n_tokens)).toArrow().sort_by("key")
+        frequent = counted.where(F.col("n") >= max(growth.min_count, growth.min_share * n_tokens))
+        listed = frequent.toArrow().sort_by("key")
         keys, n = listed["key"].to_numpy(), listed["n"].to_numpy()
         # Nothing follows the end of a text, but the end token alone stands for the start of the next.
         ends_text = ends_text[keys % len(ends_text)] if runs else keys == _END
@@ -218,7 +223,7 @@ def _count(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndar
     return texts.mapInArrow(tally, "key bigint, n bigint").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _retained_nodes(runs: Sequence[Runs], counts: Sequence[np.ndarray], root: np.ndarray, growth: Growth) -> list[Nodes]:
+def _retained_nodes(runs: list[Runs], counts: list[np.ndarray], root: np.ndarray, growth: Growth) -> list[Nodes]:
     """Smooth each context against its suffix, and keep those that diverge from it or lead to one that does."""
     nodes, diverging, suffixes = [], [], []
     probabilities = at_root = root

@@ -62,7 +62,8 @@ class TokenFile(NamedTuple):
     def write(self, uri: str) -> None:
         """Write a new file."""
         levels = self.tokens.levels
-        arrays = [self.doc_ids, self.offsets, [level.width for level in levels], *chain(*(level[1:] for level in levels))]
+        widths, parts = [level.width for level in levels], chain.from_iterable(level[1:] for level in levels)
+        arrays = [self.doc_ids, self.offsets, widths, *parts]
         files, path = _locate(uri)
         files.create_dir(path.rpartition("/")[0])
         with files.open_output_stream(path) as sink:
@@ -100,7 +101,8 @@ def write_token_files(
 
         files = materialize(ordered.mapInArrow(write_files, _FILES_SCHEMA))
         totals = Ranges.cut(files, [], F.struct("task", "number")).running_totals(["n_tokens"])
-        manifest = totals.selectExpr("file", "first_doc_id", "n_docs", "n_tokens", "running_n_tokens - n_tokens AS start")
+        start = (F.col("running_n_tokens") - F.col("n_tokens")).alias("start")
+        manifest = totals.select("file", "first_doc_id", "n_docs", "n_tokens", start)
         return write_table(manifest, f"{folder}/manifest")
 
 
@@ -114,13 +116,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def map_token_files(spark: SparkSession, path: str, describe: Callable[[TokenFile], dict], schema: str) -> DataFrame:
-    """Every document's ``doc_id`` and ``start``, and the columns in ``schema`` that ``describe`` reads from its file."""
+    """Every document's ``doc_id`` and ``start``, and the columns of ``schema`` that ``describe`` reads from a file."""
     folder, manifest = _manifest(spark, path)
 
     def read_files(batches: Batches) -> Batches:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
             file = TokenFile.open(f"{folder}/{listed['file']}")
-            yield pa.record_batch({"doc_id": file.doc_ids, "start": listed["start"] + file.offsets[:-1]} | describe(file))
+            starts = listed["start"] + file.offsets[:-1]
+            yield pa.record_batch({"doc_id": file.doc_ids, "start": starts} | describe(file))
 
     files = manifest.select("file", "start").repartition(shuffle_partitions(spark))
     return files.mapInArrow(read_files, f"doc_id bigint, start bigint, {schema}")

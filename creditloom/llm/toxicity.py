@@ -43,9 +43,13 @@ class ToxicityClassifier:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, rows_per_class: int = 10_000, n_subwords: int = 2048, descent: Descent = Descent()
+    docs: DataFrame,
+    labels: DataFrame,
+    rows_per_class: int = 10_000,
+    n_subwords: int = 2048,
+    descent: Descent = Descent(),
 ) -> ToxicityClassifier:
-    """Train on the ``text`` of at most ``rows_per_class`` documents of each class in ``labels`` (``doc_id``, ``toxic``).
+    """Train on the texts of at most ``rows_per_class`` documents of each class in ``labels`` (``doc_id``, ``toxic``).
 
     The sample is drawn by a hash of the id and weighted back to the classes' true shares. Spark counts its n-grams and
     chooses the ``n_subwords`` that are most surely typical of toxic texts. Only they get a vector, since a few insults
@@ -56,7 +60,8 @@ def fit_toxicity(
     """
     require_columns(labels, "doc_id", "toxic")
     texts = texts_of(docs)
-    known = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)").join(texts, "doc_id", "left_semi")
+    usable = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
+    known = usable.join(texts, "doc_id", "left_semi")
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     class_sizes = dict(known.groupBy("toxic").count().collect())
     clean, toxic = (
@@ -73,7 +78,9 @@ def fit_toxicity(
             yield pa.record_batch({"place": batch["place"], "toxic": batch["toxic"], **lists})
 
     schema = "place bigint, toxic int, subwords array<int>, shares array<double>"
-    rows = sample.withColumn("place", F.xxhash64("text", "toxic")).mapInArrow(fill_bags, schema).toArrow().sort_by("place")
+    # Sorted by a hash, so that the sums of the descent do not depend on the layout of the table.
+    filled = sample.withColumn("place", F.xxhash64("text", "toxic")).mapInArrow(fill_bags, schema)
+    rows = filled.toArrow().sort_by("place")
     (subwords, offsets), (shares, _) = (from_lists(rows[name].combine_chunks()) for name in ("subwords", "shares"))
     classes = rows["toxic"].to_numpy()
     weights = np.array([class_sizes.get(label, 0) for label in (0, 1)])[classes] / np.bincount(classes)[classes]

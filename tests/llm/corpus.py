@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditloom.sources.tables import small_frame
 
 # Names that the operators use for their own intermediate or resulting columns.
-CLASHING = "id bucket size score ids kept component_id n_tokens matches position slot stream doc row fingerprint".split()
+CLASHING = "id bucket size score ids kept component_id n_tokens matches position slot stream doc row".split()
 
 ODD_TEXTS = [
     None,

@@ -6,7 +6,6 @@ from random import Random
 from statistics import fmean
 
 import pytest
-from pyspark.sql import functions as F
 
 from creditloom.llm.chat import format_reply_trees, learned_text, parse_turns
 from creditloom.llm.queries import conversation_digests
@@ -44,7 +43,8 @@ def test_orphans_cycles_repeats_and_nulls(spark):
 
 
 def test_no_text_can_break_out_of_its_turn(spark):
-    random, parts = Random(0), ["\\", "#", "###", "</turn>", "</", "turn>", "\n", ":\n", "### assistant:\n", *"bhen \U0001f600"]
+    random = Random(0)
+    parts = ["\\", "#", "###", "</turn>", "</", "turn>", "\n", ":\n", "### assistant:\n", *"bhen \U0001f600"]
 
     def hostile():
         return "".join(random.choices(parts, k=random.randrange(7)))
@@ -59,19 +59,21 @@ def test_no_text_can_break_out_of_its_turn(spark):
     for tree, _, _, text, spans, turns, learned in found:
         assert turns == chats[tree] and text.count("###") == text.count("</turn>") == 4
         assert learned == "".join(said for role, said in chats[tree] if role == "assistant")
-        assert all(text[:start].endswith("assistant:\n") and text[start + n :].startswith("</turn>") for start, n in spans)
+        for start, length in spans:
+            assert text[:start].endswith("assistant:\n") and text[start + length :].startswith("</turn>")
 
 
 def test_digests_count_every_row_in_turn_order(spark):
     rows = [(5, None, "user", "last"), (5, 7, "assistant", "é\\"), (5, 7, "assistant", "é\\"), (5, 0, "user", None)]
     (digest,) = conversation_digests(documents(spark, rows, CONVERSATIONS)).drop("formatted_chars").collect()
-    turns, learned = (sha256(t.encode()).hexdigest() for t in ("user\n\n" + "assistant\né\\\n" * 2 + "user\nlast\n", "é\\é\\"))
+    expected = ("user\n\n" + "assistant\né\\\n" * 2 + "user\nlast\n", "é\\é\\")
+    turns, learned = (sha256(text.encode()).hexdigest() for text in expected)
     assert digest == (5, 4, turns, 4, learned)
 
 
 def test_a_huge_tree_is_ranked_before_its_leaves_are_shuffled(spark):
     star = spark.range(3000).selectExpr("0 AS tree_id", "id AS message_id", "IF(id > 0, 0L, NULL) AS parent_id")
-    best = best_branches(star.withColumns({"role": F.lit("user"), "text": F.lit(""), "score": F.col("message_id") % 1000}))
+    best = best_branches(star.selectExpr("*", "'user' AS role", "'' AS text", "message_id % 1000 AS score"))
     assert "row_number(), 1, Partial" in plan_of(best)
     assert sorted(best.select("turn", "message_id").collect()) == [(1, 0), (2, 999)]
 

@@ -41,7 +41,8 @@ def test_each_common_notice_is_told_from_its_relatives():
     texts = [f"Some words first.\n * {template.text.upper()} */ And after." for template in COMMON_TEMPLATES]
     found = Catalogue(COMMON_TEMPLATES, Banding()).scan(pa.array(texts)).to_pylist()
     assert found == [
-        [{"license": name, "category": category, "containment": 1.0, "word": 3}] for name, category, _ in COMMON_TEMPLATES
+        [{"license": name, "category": category, "containment": 1.0, "word": 3}]
+        for name, category, _ in COMMON_TEMPLATES
     ]
 
 
@@ -50,7 +51,8 @@ def test_odd_rows_and_two_notices_at_the_end_of_a_long_text(spark):
     found = scan_licenses(documents(spark, [*odd_rows(), (99, late)])).collect()
     assert len(found) == len(odd_rows()) + 1
     for doc_id, licenses, category, _ in found:
-        assert (licenses, category) == ((["All-Rights-Reserved", "MIT"], "proprietary") if doc_id == 99 else ([], "none"))
+        expected = (["All-Rights-Reserved", "MIT"], "proprietary") if doc_id == 99 else ([], "none")
+        assert (licenses, category) == expected
     assert scan_licenses(documents(spark, [])).collect() == []
 
 

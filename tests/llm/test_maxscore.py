@@ -46,7 +46,7 @@ def test_a_shard_with_many_ties_and_signed_weights(lowest, count, k):
 def test_a_common_weak_term_is_only_probed_for_competitive_rows(monkeypatch):
     shard = shard_of([(row, [0, 1], [1, 50 + row]) if row < 20 else (row, [0], [1]) for row in range(5000)])
     find, probed = maxscore.find, []
-    monkeypatch.setattr(maxscore, "find", lambda known, rows: probed.append((len(known), len(rows))) or find(known, rows))
+    monkeypatch.setattr(maxscore, "find", lambda *arrays: probed.append(tuple(map(len, arrays))) or find(*arrays))
     assert list(shard.search(np.array([0, 1]), np.array([1, 1]), 3, None)[0]) == [19, 18, 17]
     assert probed[-1] == (5000, 3)
 

@@ -23,7 +23,8 @@ def brute_force(rows, width):
             words = words_of(text)
             sets[doc_id] = {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
     pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    groups = smallest_reached(sets, ((a, b) for a, b, n in pairs if n and 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)))
+    links = [(a, b) for a, b, common in pairs if common and 5 * common >= 4 * (len(sets[a]) + len(sets[b]) - common)]
+    groups = smallest_reached(sets, links)
     return sorted((one, len(sets[one]), groups[one], groups[one] == one) for one in sets)
 
 

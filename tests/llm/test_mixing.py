@@ -66,7 +66,8 @@ def test_odd_rows(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "unnamed"), (4, "muted")]
     mixture = Mixture({"a": 1, "absent": 1, "muted": 0}, other_weight=1)
     found = schedule_sources(documents(spark, rows, SCHEMA), mixture).collect()
-    assert sorted((row.position, row.in_mix) for row in found if row.source == "a") == [(1, True), (4, True), (7, False)]
+    repeated = sorted((row.position, row.in_mix) for row in found if row.source == "a")
+    assert repeated == [(1, True), (4, True), (7, False)]
     assert {row.position for row in found if row.source in (None, "unnamed")} == {0, 3}
     assert [(row.position, row.in_mix) for row in found if row.source == "muted"] == [(None, False)]
     with pytest.raises(InvalidSettingError, match="whole numbers"):

@@ -27,7 +27,8 @@ def unigram_model(scores, byte_fallback=True):
     """A model file with these pieces, written by hand. By default it adds a prefix and squeezes blanks."""
     pieces = [("<unk>", 0, 2), *((text, score, 1) for text, score in scores.items())]
     pieces += [(f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback)]
-    listed = (field(1, field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind)) for text, score, kind in pieces)
+    described = (field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in pieces)
+    listed = (field(1, piece) for piece in described)
     return b"".join(listed) + field(2, b"\x98\x02" + bytes([byte_fallback])) + field(3, field(1, b"identity"))
 
 

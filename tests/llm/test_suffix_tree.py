@@ -25,9 +25,10 @@ class PlainTree:
         self.total, self.listed = sum(self.counts[word,] for word in self.vocabulary), defaultdict(dict)
         for (*context, token), n in self.counts.items():
             seen = self.counts[*context,] if context else 0
-            if n >= max(growth.min_count, growth.min_share * self.total) and seen >= growth.min_context_share * self.total:
+            is_tried = seen >= growth.min_context_share * self.total
+            if is_tried and n >= max(growth.min_count, growth.min_share * self.total):
                 self.listed[tuple(context)][token] = (n - growth.discount) / seen
-        diverging = [context for context in self.listed if self.gain(context) > growth.min_gain * len(self.listed[context])]
+        diverging = [context for context, own in self.listed.items() if self.gain(context) > growth.min_gain * len(own)]
         self.nodes = {context[start:] for context in diverging for start in range(len(context))} | {()}
 
     def steps(self, text):
@@ -44,7 +45,8 @@ class PlainTree:
         return (1 - sum(own.values())) * self.probability(context[1:], token) / left_by_suffix
 
     def gain(self, context):
-        pairs = [(self.probability(context, t), self.probability(context[1:], t)) for t in [*self.vocabulary, b"unseen"]]
+        tokens = [*self.vocabulary, b"unseen"]
+        pairs = [(self.probability(context, token), self.probability(context[1:], token)) for token in tokens]
         assert sum(own for own, _ in pairs) == pytest.approx(1)
         return self.counts[context] * sum(own * math.log(own / inherited) for own, inherited in pairs)
 
@@ -59,7 +61,7 @@ class PlainTree:
 def test_scores_equal_those_of_a_plain_tree(spark):
     # What follows "the" depends on the word before it, and what follows "of the" on the one before that.
     random, phrases = Random(0), ["On the mat", "in the box", "top of the hill", "end of the day"]
-    texts = [" ".join(word for _ in range(8) for word in [*prose(random, 2, 300), random.choice(phrases)]) for _ in range(150)]
+    texts = [" ".join(" ".join([*prose(random, 2, 300), random.choice(phrases)]) for _ in range(8)) for _ in range(150)]
     training, growth = [*texts[:120], texts[0], None, ""], Growth(min_share=0.001, min_context_share=0.004)
     tree, plain = fit_suffix_tree(documents(spark, enumerate(training)), growth), PlainTree(training, growth)
     assert (b"top", b"of", b"the") in plain.nodes and len(plain.nodes) < len(plain.listed)
@@ -75,7 +77,8 @@ def test_contexts_help_on_held_out_documents(spark, medium_dir):
     scores = language_model_scores(spark, medium_dir).toPandas()
     held_out = scores[scores.held_out]
     assert list(scores.held_out) == [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in scores.doc_id]
-    assert set(scores.train_tokens) == {scores.n_tokens[~scores.held_out].sum()} == {scores.n_known[~scores.held_out].sum()}
+    training = scores[~scores.held_out]
+    assert set(scores.train_tokens) == {training.n_tokens.sum()} == {training.n_known.sum()}
     assert held_out.n_known.sum() < held_out.n_tokens.sum()
     assert (held_out.score > held_out.base_score).mean() > 0.7
 

@@ -25,7 +25,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 def library_ids(texts, name=BYTE_TOKENIZER):
     tokenizer = Tokenizer.from_buffer(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
-    return [encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
@@ -69,7 +69,8 @@ def test_odd_rows_come_back_in_order_across_many_files(spark, tmp_path):
     assert len(manifest) > 8
     for listed in manifest:
         positions = np.array([listed.n_tokens - 1, 0, listed.n_tokens // 2])
-        assert np.array_equal(TokenFile.open(str(folder / listed.file)).tokens.at(positions), stream[listed.start + positions])
+        tokens = TokenFile.open(str(folder / listed.file)).tokens
+        assert np.array_equal(tokens.at(positions), stream[listed.start + positions])
 
 
 def test_a_cut_file_is_refused(tmp_path):
