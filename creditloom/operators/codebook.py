@@ -107,7 +107,8 @@ class Codebook:
             rows = self._with_tails_in_stream(rows, large, row_id)
         elif large:
             tails = {code_column(f): F.coalesce(sql.quoted(code_column(f)), F.col("tail_codes")[f]) for f in large}
-            rows = rows.join(self._tail_codes(texts, large, row_id), row_id, "left").withColumns(tails).drop("tail_codes")
+            joined = rows.join(self._tail_codes(texts, large, row_id), row_id, "left")
+            rows = joined.withColumns(tails).drop("tail_codes")
         constants = [
             f"{sql.lookup(self.inline.get(feature, {}), sql.quoted(feature))} AS {sql.quoted(code_column(feature))}"
             for feature in features
@@ -125,9 +126,12 @@ class Codebook:
 
     def _tail_codes(self, texts: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
         """For each row with listed texts beyond the heads, ``tail_codes``: a map from their features to their codes."""
-        cells = ", ".join(f"{sql.literal(f)}, IF({sql.quoted(code_column(f))} IS NULL, {sql.quoted(f)}, NULL)" for f in features)
+        unanswered = {f: f"IF({sql.quoted(code_column(f))} IS NULL, {sql.quoted(f)}, NULL)" for f in features}
+        cells = ", ".join(f"{sql.literal(feature)}, {text}" for feature, text in unanswered.items())
         salt = f"pmod(xxhash64({row_id}), {_SALTS_PER_TASK * shuffle_partitions(texts.sparkSession)}) AS salt"
-        melted = self._with_heads(texts, features).selectExpr(row_id, salt, f"explode(map({cells})) AS (feature, category)")
+        melted = self._with_heads(texts, features).selectExpr(
+            row_id, salt, f"explode(map({cells})) AS (feature, category)"
+        )
         asked, key = materialize(melted.where("category IS NOT NULL")), ["feature", "category"]
         # An entry is copied only to the salts that ask for it, so rare texts are not multiplied.
         answers = asked.select(*key, "salt").distinct().join(self.table.select(*key, "code"), key)

@@ -25,11 +25,11 @@ def population_stability(
     found = order_statistics(base, continuous, ranks=dict.fromkeys(continuous, ranks))
     cuts = {columns.index(column): sorted(set(found[column].at_rank.values())) for column in continuous}
     cases = (
-        f"WHEN slot = {slot} THEN {' + '.join(['0', *(f'int(value > {sql.literal(cut)})' for cut in own)])}"
+        f"IF(slot = {slot}, {' + '.join(f'int(value > {sql.literal(cut)})' for cut in own) or 0}, NULL)"
         for slot, own in cuts.items()
     )
     values = melt_numbers(base, columns, keep=["true AS is_base"]).union(melt_numbers(current, columns, keep=["false"]))
-    binned = values.selectExpr("slot", f"CASE WHEN false THEN 0 {' '.join(cases)} ELSE value END AS bin", "is_base", "value")
+    binned = values.selectExpr("slot", f"coalesce({', '.join([*cases, 'value'])}) AS bin", "is_base", "value")
     every_bin = [(slot, float(place), None, None) for slot, own in cuts.items() for place in range(len(own) + 1)]
     sides = {"base": F.col("is_base"), "current": ~F.col("is_base")}
     counted = (
@@ -40,7 +40,8 @@ def population_stability(
             *(F.sum(F.when(on_side, F.col("value"))).alias(f"sum_{side}") for side, on_side in sides.items()),
         )
     )
-    was, now = ((F.col(f"n_{side}") + 0.5) / F.sum(F.col(f"n_{side}") + 0.5).over(Window.partitionBy("slot")) for side in sides)
+    padded = (F.col(f"n_{side}") + 0.5 for side in sides)
+    was, now = (n / F.sum(n).over(Window.partitionBy("slot")) for n in padded)
     return (
         counted.withColumn("term", (now - was) * F.log(now / was))
         .groupBy(F.expr(slot_name(columns)).alias("feature"))

@@ -24,7 +24,9 @@ def presence(df: DataFrame, unread: Collection[str] = ()) -> DataFrame:
 
     The last two are null for the columns that are left ``unread``.
     """
-    counts = ", ".join("NULL" if name in unread else f"count({sql.value_or_null(name, kind)})" for name, kind in df.dtypes)
+    counts = ", ".join(
+        "NULL" if name in unread else f"count({sql.value_or_null(name, kind)})" for name, kind in df.dtypes
+    )
     names, kinds = zip(*df.dtypes)
     return (
         df.selectExpr("count(*) AS n_rows", f"array({counts}) AS counts")

@@ -126,7 +126,8 @@ def portfolio_insights_report(
 
     # The broadcast side is one row.
     filled = outcomes.join(F.broadcast(modes(outcomes)), "feature")
-    grades = filled.groupBy(F.col("feature").alias("section"), F.coalesce("category", "mode", F.lit(UNKNOWN)).alias("item"))
+    item = F.coalesce("category", "mode", F.lit(UNKNOWN)).alias("item")
+    grades = filled.groupBy(F.col("feature").alias("section"), item)
     grades = grades.agg(F.sum("n").alias("n"), (100 * F.sum("positives") / F.sum("n")).alias("default_pct"))
     incomes = histograms(rows.where(F.col("annual_inc") <= CHARTED_INCOME_LIMIT), ["annual_inc"], bins).select(
         F.lit("income").alias("section"),

@@ -68,7 +68,9 @@ def stream_grade_default_rates(
     records = records.select("loan_id", *EXPORT_ORDER, "grade", LABEL)
     # A stateful operator has no partial step, so a loan that is sent over and over is thinned before the shuffle.
     by_loan = records.mapInPandas(_newest_in_batch, records.schema).groupBy("loan_id")
-    changes = by_loan.applyInPandasWithState(_recount, _GRADE_CHANGES, _LOAN_STATE, "append", GroupStateTimeout.NoTimeout)
+    changes = by_loan.applyInPandasWithState(
+        _recount, _GRADE_CHANGES, _LOAN_STATE, "append", GroupStateTimeout.NoTimeout
+    )
     totals = BatchTable(spark, f"{output}/grade_totals", changes.schema, keys=["grade"])
 
     def rates() -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import credit
 from creditloom.models.bundle import Bundle
-from creditloom.models.scoring import decisions, explained_rejections, score_submissions, top_factors, with_contributions
+from creditloom.models.scoring import (
+    decisions,
+    explained_rejections,
+    score_submissions,
+    top_factors,
+    with_contributions,
+)
 from creditloom.operators.forms import installment_or_quote, with_failed_fields
 from creditloom.session import cached
 from creditloom.sources.storage import output_folder

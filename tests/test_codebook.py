@@ -81,10 +81,11 @@ def test_a_hot_title_is_spread_over_the_tasks_of_a_large_join(rows, entries, sto
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_three_large_dictionaries_take_two_scans_and_one_shuffle_of_the_rows(spark, rows, entries, stored_steps, tmp_path):
+def test_three_large_dictionaries_take_two_scans_and_one_wide_shuffle(spark, rows, entries, stored_steps, tmp_path):
     rows.selectExpr("*", "job AS link", "'much else' AS rest").write.parquet(f"{tmp_path}/book")
     entries = entries.union(entries.where("feature = 'job'").withColumn("feature", F.lit("link")))
-    attached = Codebook.measure(entries, 30_000).attach(spark.read.parquet(f"{tmp_path}/book"), ["title", "job", "link"], "id")
+    book = spark.read.parquet(f"{tmp_path}/book")
+    attached = Codebook.measure(entries, 30_000).attach(book, ["title", "job", "link"], "id")
     plans = "".join(map(plan_of, [*stored_steps, attached]))
     assert len(re.findall(r"ReadSchema: .*title", plans)) == 2
     assert len(re.findall(r"\) Exchange\nInput .*rest#", plans)) == 1

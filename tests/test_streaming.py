@@ -93,7 +93,8 @@ def test_a_standing_job_decides_later_arrivals_as_the_batch_jobs_would(spark, tm
     write_odd_model(tmp_path)
     add_file(tmp_path, "applications", first)
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(decisions.decide_applications_continuously, spark, str(tmp_path), f"{tmp_path}/out", every_seconds=0.2)
+        standing = decisions.decide_applications_continuously
+        job = pool.submit(standing, spark, str(tmp_path), f"{tmp_path}/out", every_seconds=0.2)
         while not (spark.streams.active or job.done() and job.result()):
             time.sleep(0.1)
         (query,) = spark.streams.active

@@ -44,7 +44,7 @@ def folder(tmp_path_factory):
     grade = {"feature": "grade", "kind": "text", "fill_value": 0.5, "default_category": "A"}
     unused = {"feature": "mort_acc", "kind": "number", "fill_value": 1.0}
     add_file(folder, "model_features", [row | {"feature_index": i} for i, row in enumerate([rate, grade, unused])])
-    add_file(folder, "model_categories", [grade | {"category": c, "frequency": f} for c, f in (("A", 0.25), ("B", 0.75))])
+    add_file(folder, "model_categories", [grade | {"category": c, "frequency": f} for c, f in zip("AB", (0.25, 0.75))])
     add_file(folder, "model_trees", [stump(1, "int_rate", 10.0, [-LN4, 0.0]), stump(2, "grade", 0.5, [-LN4, LN4])])
     add_file(folder, "loans", [dict(zip(LOAN_FIELDS, loan)) for loan in LOANS])
     add_file(folder, "applications", [dict(zip(FORM_FIELDS, form), received_at=moment(0)) for form in FORMS])
@@ -81,7 +81,8 @@ def test_default_rates_by_segment_and_by_any_column(check):
 
 
 def test_box_statistics_and_histograms(check):
-    boxes = [("all", 5, 10, 12, 14, 5, 14, 1), ("bad", 3, 13, 14, 27, 12, 40, 0), ("good", 2, 6.25, 7.5, 8.75, 5, 10, 0)]
+    boxes = [("all", 5, 10, 12, 14, 5, 14, 1), ("bad", 3, 13, 14, 27, 12, 40, 0)]
+    boxes += [("good", 2, 6.25, 7.5, 8.75, 5, 10, 0)]
     check("box_statistics", "segment n q1 median q3 whisker_low whisker_high n_high", boxes, "feature = 'int_rate'")
     bins = [("int_rate", 5, 22.5, 4), ("int_rate", 22.5, 40, 1), ("loan_amnt", 100, 200, 3), ("loan_amnt", 200, 300, 2)]
     check("numeric_histograms", "feature lower_edge upper_edge n", bins, bins=2)
@@ -91,7 +92,8 @@ def test_key_drivers(check):
     rows = [("grade", "A", 2, 50), ("grade", "B", 3, 100 / 3), ("grade", "Z", 1, 0)]
     rows += [("loan_amnt", "0", 3, 60), ("loan_amnt", "1", 2, 40)]
     rows += [("status", "Charged Off", 2, 40), ("status", "Fully Paid", 2, 40), ("status", "In Grace Period", 1, 20)]
-    check("key_driver_report", "section item n pct", [*rows, ("target", "0", 4, 200 / 3), ("target", "1", 2, 100 / 3)], bins=2)
+    rows += [("target", "0", 4, 200 / 3), ("target", "1", 2, 100 / 3)]
+    check("key_driver_report", "section item n pct", rows, bins=2)
 
 
 def test_column_screens(check):
@@ -105,7 +107,7 @@ def test_column_screens(check):
 
 def test_the_forms_choice_lists(check):
     lists = {"": ["A1", "A2", "B1"], "A": ["A1", "A2"], "B": ["B1"], "Z": ["A1", "A2", "B1"]}
-    offered = [("sub_grade", grade, place, name) for grade, names in lists.items() for place, name in enumerate(names, 1)]
+    offered = [("sub_grade", grade, *placed) for grade, names in lists.items() for placed in enumerate(names, 1)]
     grades = [("grade", "", 1, "A"), ("grade", "", 2, "B"), ("grade", "", 3, "Z")]
     check("form_category_options", "feature for_grade position category", grades + offered)
 
@@ -113,11 +115,14 @@ def test_the_forms_choice_lists(check):
 def test_expected_losses_of_borrowers_and_thresholds(check):
     # The six losses are 5, 10, 50, 120, 40 and 0.
     members = [(1, 2, 500, 170, 170 / 225, 4), (2, 1, 270, 15, 15 / 225, 2)]
-    check("borrower_loss_ranking", "position member_id exposure expected_loss loss_share riskiest_loan_id", members, top=2)
-    check("portfolio_expected_loss", "risk_class n_loans mean_pd expected_loss", [("Critical", 3, 0.7, 210)], "grade = 'B'")
+    ranked = "position member_id exposure expected_loss loss_share riskiest_loan_id"
+    check("borrower_loss_ranking", ranked, members, top=2)
+    grade_b = [("Critical", 3, 0.7, 210)]
+    check("portfolio_expected_loss", "risk_class n_loans mean_pd expected_loss", grade_b, "grade = 'B'")
     columns, at_30 = "approved_good approved_defaults rejected_good expected_loss default_loss", "threshold_pct = 30"
     check("threshold_backtest", columns, [(2, 1, 2, 15, 50)], at_30)
-    check("approval_threshold_sweep", "n_approved n_rejected approved_amount_inr expected_loss_inr", [(2, 1, 170_000, 5000)], at_30)
+    columns = "n_approved n_rejected approved_amount_inr expected_loss_inr"
+    check("approval_threshold_sweep", columns, [(2, 1, 170_000, 5000)], at_30)
 
 
 def test_how_well_the_model_ranks(check):
@@ -141,11 +146,13 @@ def test_where_the_models_inputs_come_from(check):
 def test_explanations(check):
     # A split's contribution is its leaf less the mean of both leaves.
     reasons = [("grade", 2, 2 / 3, LN4, 300_000), ("int_rate", 1, 1 / 3, LN4 / 2, 0)]
-    check("rejection_reason_summary", "feature n_rejections share mean_contribution amount_inr", reasons, threshold=0.15)
+    columns = "feature n_rejections share mean_contribution amount_inr"
+    check("rejection_reason_summary", columns, reasons, threshold=0.15)
     bars = [(1, "grade", 0, LN4), (2, None, -LN4 / 2, 0)]
     check("application_waterfalls", "position feature bar_start bar_end", bars, "submission_id = 1", top=1)
     ranking = [(1, "grade", LN4, 0, 1), (2, "int_rate", LN4 / 2, 0, 1), (3, "mort_acc", 0, 0, 0)]
-    check("global_contribution_ranking", "position feature mean_abs_contribution mean_contribution split_count", ranking)
+    columns = "position feature mean_abs_contribution mean_contribution split_count"
+    check("global_contribution_ranking", columns, ranking)
 
 
 def test_calibration_pools_rates_that_fall_and_works_without_the_book(spark, check, folder, tmp_path):
