@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from creditloom.errors import InvalidSettingError
 from creditloom.llm.arrays import from_lists, to_lists
 from creditloom.llm.tasks import Batches
-from creditloom.llm.tiles import BLOCK_ROWS, Slab, blocks_for, compare_in_tiles
+from creditloom.llm.tiles import (
+    BLOCK_ROWS,
+    Slab,
+    blocks_for,
+    compare_in_tiles,
+    in_shared_buckets,
+    join_summary,
+    salts_used,
+)
 
 NEIGHBOURS_SCHEMA = "id bigint, cell bigint, partners array<bigint>"
 
@@ -67,8 +75,7 @@ class MultiIndex:
             for number, mask in enumerate(masks)
         )
         chunks = signatures.selectExpr("id", "posexplode(signature) AS (place, chunk)")
-        filed = chunks.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "id")
-        return filed.join(filed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+        return in_shared_buckets(chunks.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "id"))
 
     def neighbours(
         self, members: DataFrame, signatures: DataFrame, cells: int = 1, block_rows: int = BLOCK_ROWS
@@ -79,10 +86,11 @@ class MultiIndex:
         A bucket's largest group is never compared with itself. The partners in one row lie in one ``cell``, which is
         ``cell_of`` their id, and every partner also has a row of its own in that cell, with no partners.
         """
-        groups = members.groupBy("bucket", "group").count()
-        largest = F.max(F.struct(F.col("count").alias("insiders"), F.col("group").alias("largest"))).alias("top")
-        mixed = groups.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1")
-        open_members = members.join(mixed.select("bucket", "top.*"), "bucket").join(signatures, "id")
+        groups = members.groupBy("bucket", "group").agg(F.count("*").alias("insiders"), salts_used())
+        largest = F.max(F.struct("insiders", F.col("group").alias("largest"))).alias("top")
+        buckets = groups.groupBy("bucket").agg(largest, F.count("*").alias("groups"), F.bit_or("salts").alias("salts"))
+        mixed = buckets.where("groups > 1").select("bucket", "salts", "top.*")
+        open_members = join_summary(members, mixed).join(signatures, "id")
         outer = blocks_for(F.col("size") - F.col("insiders"), block_rows)
         inner = blocks_for(F.col("insiders"), block_rows)
         is_insider, draw = F.col("group") == F.col("largest"), F.xxhash64("id")

@@ -16,7 +16,7 @@ from creditloom.llm.arrays import find, from_lists, row_sums, scramble, take_row
 from creditloom.llm.components import LINKS_SCHEMA, as_stars, connected_components
 from creditloom.llm.hamming import MultiIndex, cell_of
 from creditloom.llm.tasks import Batches, slices, texts_of
-from creditloom.llm.tiles import BLOCK_ROWS
+from creditloom.llm.tiles import BLOCK_ROWS, join_summary, salts_used
 from creditloom.llm.words import as_sets, min_hashes, shingles, split_words
 from creditloom.sources.storage import materialize
 
@@ -130,8 +130,8 @@ def _central_neighbours(
 ) -> DataFrame:
     """Pair each member with the one that is most often the centre of its buckets, laid out like ``neighbours``."""
     most_central = F.max_by("id", F.struct("centrality", "id")).alias("centre")
-    centres = members.join(central, "id").groupBy("bucket").agg(most_central)
-    votes = members.join(centres, "bucket").where("id != centre").groupBy("id", "centre").count()
+    centres = members.join(central, "id").groupBy("bucket").agg(most_central, salts_used())
+    votes = join_summary(members, centres).where("id != centre").groupBy("id", "centre").count()
     pairs = (
         votes.groupBy("id")
         .agg(F.max_by("centre", F.struct("count", "centre")).alias("centre"))

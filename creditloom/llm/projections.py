@@ -13,7 +13,7 @@ from creditloom.errors import InvalidSettingError, require_columns
 from creditloom.llm.arrays import from_lists, scramble, to_lists
 from creditloom.llm.components import as_stars, connected_components
 from creditloom.llm.tasks import Batches
-from creditloom.llm.tiles import BLOCK_ROWS, Slab, blocks_for, compare_in_tiles
+from creditloom.llm.tiles import BLOCK_ROWS, Slab, blocks_for, compare_in_tiles, in_shared_buckets
 from creditloom.sources.storage import materialize
 
 _HASHED_AT_ONCE = 2048
@@ -139,8 +139,7 @@ def _link(distinct: DataFrame, hashing: StableHashing, block_rows: int) -> DataF
         .selectExpr("id", "space", "posexplode(codes) AS (table, code)")
         .selectExpr("id", "table", "xxhash64(space, table, code) AS bucket")
     )
-    sizes = filed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = filed.join(sizes, "bucket").join(distinct, "id")
+    members = in_shared_buckets(filed).join(distinct, "id")
     blocks = blocks_for(F.col("size"), block_rows)
     columns, schema = ["id", "copies", "table", "embedding"], "id bigint, other bigint, links bigint"
     return compare_in_tiles(members, F.pmod(F.xxhash64("id"), blocks), blocks, columns, compare, schema)

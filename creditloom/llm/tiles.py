@@ -19,6 +19,8 @@ BLOCK_ROWS = 256
 
 _TILE = ("bucket", "low_block", "high_block")
 _SLAB_ROWS = 128
+_SALTS = 32
+_SALT = f"int(pmod(xxhash64(id), {_SALTS}))"
 
 
 class Slab(NamedTuple):
@@ -34,6 +36,26 @@ class Slab(NamedTuple):
         return left + self.rows.start, right + self.columns.start
 
 
+def salts_used() -> Column:
+    """An aggregate over members: ``salts``, with one bit for each salt that an ``id`` among them has."""
+    return F.expr(f"bit_or(shiftleft(1L, {_SALT})) AS salts")
+
+
+def join_summary(members: DataFrame, summary: DataFrame) -> DataFrame:
+    """Give the members of each ``bucket`` its one row in ``summary``, which also has their ``salts``.
+
+    That row is copied to the salts in use, so a huge bucket is joined in many tasks and a small one costs no more.
+    """
+    offered = summary.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt").where("bit_get(salts, salt) = 1")
+    return members.withColumn("salt", F.expr(_SALT)).join(offered, ["bucket", "salt"]).drop("salt", "salts")
+
+
+def in_shared_buckets(filed: DataFrame) -> DataFrame:
+    """The rows whose ``bucket`` holds two or more, with its ``size``."""
+    sizes = filed.groupBy("bucket").agg(F.count("*").alias("size"), salts_used())
+    return join_summary(filed, sizes.where("size > 1"))
+
+
 def blocks_for(members: Column, block_rows: int) -> Column:
     """How many blocks so many members need."""
     return F.ceil(members / block_rows)
