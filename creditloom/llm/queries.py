@@ -48,7 +48,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer: str = BYTE_TOKENIZER
 ) -> DataFrame:
-    """Write all documents as token files, and read from those each one's start, length and checksum.
+    """Write all documents as token files, and read from those each one's start, length, checksum and first id.
 
     Without ``output`` the files last as long as the Spark application.
     """
@@ -58,9 +58,10 @@ def token_file_index(
     def checksums(file: TokenFile) -> dict:
         ids = file.tokens.all().astype("<u4", copy=False)
         sums = [zlib.crc32(ids[start:end]) for start, end in pairwise(file.offsets.tolist())]
-        return {"n_tokens": np.diff(file.offsets), "ids_crc32": sums}
+        first_ids = file.tokens.at(file.offsets[:-1]).astype(np.int64)
+        return {"n_tokens": np.diff(file.offsets), "ids_crc32": sums, "first_id": first_ids}
 
-    return map_token_files(spark, path, checksums, "n_tokens bigint, ids_crc32 bigint")
+    return map_token_files(spark, path, checksums, "n_tokens bigint, ids_crc32 bigint, first_id bigint")
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,5 +88,6 @@ def test_no_documents(spark, tmp_path):
 def test_the_index_of_a_corpus(spark, small_dir):
     docs = pq.read_table(Path(small_dir, "documents.parquet")).sort_by("doc_id").to_pydict()
     ids = [np.array([*row, 2], "<u4") for row in library_ids(docs["text"])]
-    expected = zip(docs["doc_id"], np.cumsum([0, *map(len, ids)]), map(len, ids), map(zlib.crc32, ids))
+    starts = np.cumsum([0, *map(len, ids)])
+    expected = zip(docs["doc_id"], starts, map(len, ids), map(zlib.crc32, ids), (row[0] for row in ids))
     assert sorted(token_file_index(spark, small_dir).collect()) == list(expected)
