@@ -26,6 +26,7 @@ from creditloom.llm.tiles import (
     join_summary,
     salts_used,
 )
+from creditloom.session import shuffle_partitions
 
 NEIGHBOURS_SCHEMA = "id bigint, cell bigint, partners array<bigint>"
 
@@ -74,7 +75,9 @@ class MultiIndex:
             f"chunk & {mask} | shiftleft(bigint(place * {len(masks)} + {number}), {_SYMBOLS * _SYMBOL_BITS})"
             for number, mask in enumerate(masks)
         )
-        chunks = signatures.selectExpr("id", "posexplode(signature) AS (place, chunk)")
+        # Every row is about to become over a hundred, far more than the task that read it should count.
+        spread = signatures.select("id", "signature").repartition(shuffle_partitions(signatures.sparkSession), "id")
+        chunks = spread.selectExpr("id", "posexplode(signature) AS (place, chunk)")
         return in_shared_buckets(chunks.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "id"))
 
     def neighbours(
