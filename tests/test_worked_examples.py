@@ -105,6 +105,53 @@ def test_column_screens(check):
     check("winsorize_outliers", "loan_id loan_amnt", [(4, 296)], "n_clipped > 0")
 
 
+def test_gaps_types_and_correlations(check):
+    gaps = [("int_rate", 1, 100 / 6), ("sub_grade", 2, 100 / 3)]
+    chosen = "column_name IN ('grade', 'sub_grade', 'int_rate')"
+    check("missing_value_ranking", "column_name n_missing missing_pct", gaps, chosen, top=72)
+    verdicts = [("dti", "all_null"), ("loan_status", "leakage"), ("member_id", "id"), ("sub_grade", "keep")]
+    check("screen_columns", "column_name verdict", verdicts, f"column_name IN {tuple(dict(verdicts))}")
+    check("narrow_column_types", "min_value max_value narrow_type", [(2, 10, "tinyint")], "column_name = 'open_acc'")
+    # Over loans 1 to 4, the rates deviate by -5.25, 1.75, -0.25, 3.75 and the accounts by -6, 2, 2, 2.
+    pair = ("int_rate", "open_acc", 42 / math.sqrt(44.75 * 48))
+    check("high_correlation_pairs", "feature_a feature_b correlation", [pair])
+    groups = [("int_rate", "int_rate", True), ("open_acc", "int_rate", False)]
+    check("redundant_feature_groups", "feature representative keep", groups, "group_size > 1")
+
+
+def test_labels_weights_and_extracts(check):
+    check("label_and_ratio_features", "loan_id is_default", [(2, 1), (4, 1), (5, 0)], "is_bad = 1")
+    # Test and validation each take one loan of each class, which leaves two good loans.
+    check("class_weights", "is_default share balanced_weight", [(0, 1, 1)])
+    check("first_loans_extract", "position loan_id loan_amnt", [(1, 1, 170), (2, 2, 100)], size=2)
+
+
+def test_encodings(check):
+    maps = [("A1", 1, False), ("A2", 1, False), ("B1", 4, True)]
+    check("category_frequency_maps", "category n is_mode", maps, "feature = 'sub_grade'")
+    columns, last = "loan_id grade_rank sub_grade_rank grade_step sub_grade_step", "loan_id IN (4, 6)"
+    check("ordinal_encode_grades", columns, [(4, 1, 2, 2, 6), (6, 2, None, 4, 17)], last)
+    # Loan 6 takes the median amount, after which the 99th percentile is 295.
+    columns = "loan_id grade sub_grade loan_amnt int_rate"
+    check("prepare_loans_sorted_ordinal", columns, [(4, 1, 2, 295, 14), (6, 2, 2, 170, 12)], last)
+    check("prepare_loans_fixed_ordinal", columns, [(4, 2, 6, 295, 14), (6, 4, 6, 170, 12)], last)
+    check("prepare_loans_all_frequency", columns, [(4, 1 / 2, 2 / 3, 295, 14), (6, 1 / 6, 2 / 3, 170, 12)], last)
+    forms = [(1, 2, 6, 295, 31), (2, 2, 6, 295, 12), (3, 4, 6, 170, 11), (4, 2, 6, 295, 6)]
+    check("encode_applications_ordinal", "submission_id grade sub_grade loan_amnt int_rate", forms)
+
+
+def test_scores_and_decisions(check):
+    loans = [(3, 0.5, 0, "Critical", 50), (4, 0.8, 1, "Critical", 120), (6, 1 / 17, 0, "Low", None)]
+    check("score_loan_book", "loan_id pd predicted risk_class expected_loss", loans, "loan_id IN (3, 4, 6)")
+    forms = [(1, 40_000, "Rejected"), (2, 5000, "Approved"), (3, None, "Approved"), (4, 50_000, "Rejected")]
+    check("score_applications", "submission_id expected_loss_inr decision", forms, threshold=0.3)
+    check("stream_latest_decisions", "submission_id n_submissions decision", [(2, 2, "Approved")], "application_id = 1")
+    columns = "n_submissions n_approved mean_pd amount_inr expected_loss_inr"
+    check("stream_daily_decision_totals", columns, [(2, 0, 0.65, 300_000, 90_000)], "risk_class = 'Critical'")
+    reasons = [(1, "grade", "int_rate", None), (4, "grade", None, None)]
+    check("stream_rejection_reasons", "submission_id reason_1 reason_2 reason_3", reasons, threshold=0.3)
+
+
 def test_the_forms_choice_lists(check):
     lists = {"": ["A1", "A2", "B1"], "A": ["A1", "A2"], "B": ["B1"], "Z": ["A1", "A2", "B1"]}
     offered = [("sub_grade", grade, *placed) for grade, names in lists.items() for placed in enumerate(names, 1)]
@@ -129,6 +176,14 @@ def test_how_well_the_model_ranks(check):
     check("segment_ranking_metrics", "category roc_auc pr_auc", [("A", 1, 1), ("B", 0.75, 0.5), ("Z", None, None)])
     points = [(1, 1, 1 / 2, 1 / 2), (1, 2, 1 / 3, 1 / 2), (2, 2, 1 / 2, 1), (2, 4, 1 / 3, 1)]
     check("ranking_curve_points", "true_positives false_positives precision recall", points)
+    metrics = [("default_rate", 1 / 3), ("f1", 0.5), ("pr_auc", 0.5), ("roc_auc", 5.5 / 8)]
+    check("model_diagnostics_report", "item value", metrics, "section = 'metric'")
+    classes = [("0", 0.75, 0.75, 4), ("1", 0.5, 0.5, 2), ("macro avg", 0.625, 0.625, 6)]
+    check("classification_report", "label precision recall support", classes, "label IN ('0', '1', 'macro avg')")
+    check("single_feature_auc", "n_loans roc_auc pr_auc", [(5, 4 / 6, (1 / 2 + 2 / 3) / 2)], "feature = 'int_rate'")
+    # The product of the probabilities that each number of trees gives to what really happened.
+    losses = [-math.log(0.8**3 * 0.5**3) / 6, -math.log((16 / 17) ** 2 * 0.2 * 0.5 * 0.8 * 0.2) / 6]
+    check("early_stopping_replay", "round log_loss is_best", [(1, losses[0], True), (2, losses[1], False)])
 
 
 def test_where_the_models_inputs_come_from(check):
@@ -148,6 +203,8 @@ def test_explanations(check):
     reasons = [("grade", 2, 2 / 3, LN4, 300_000), ("int_rate", 1, 1 / 3, LN4 / 2, 0)]
     columns = "feature n_rejections share mean_contribution amount_inr"
     check("rejection_reason_summary", columns, reasons, threshold=0.15)
+    factors = [(1, "Grade", LN4, "Increases Risk"), (2, "Int Rate", -LN4 / 2, "Reduces Risk")]
+    check("explain_application_decisions", "position label contribution direction", factors, "submission_id = 4", top=2)
     bars = [(1, "grade", 0, LN4), (2, None, -LN4 / 2, 0)]
     check("application_waterfalls", "position feature bar_start bar_end", bars, "submission_id = 1", top=1)
     ranking = [(1, "grade", LN4, 0, 1), (2, "int_rate", LN4 / 2, 0, 1), (3, "mort_acc", 0, 0, 0)]
