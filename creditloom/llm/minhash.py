@@ -58,7 +58,7 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance(), block_ro
     Words are split at ASCII white space, with A to Z lower-cased. Equal sets are merged first. Two other documents
     are linked if their signatures lie within the index's radius and their whole sets pass the exact check. Each is
     first tried against one central neighbour, which joins most of a large group in linear work. Then all close pairs
-    that are still in different groups are checked, so the groups are exactly those that all pairs would give.
+    that are still in different groups are checked, so no link that would join two groups is lost.
 
     A text with fewer words than a shingle is one shingle; a null or blank text has none and stays alone. Texts of any
     length are read whole. There is one row per id: of rows that share one, the text with most shingles counts, and

@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding. Neither shuffles, and both also work on streams."""
+"""SentencePiece encoding and decoding. Neither shuffles."""
 
 import numpy as np
 import pyarrow as pa

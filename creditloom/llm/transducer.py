@@ -23,6 +23,8 @@ from creditloom.llm.piece_model import SPACE_MARK, PieceModel
 
 _UNKNOWN_PENALTY = 10
 _REMEMBERED_ARCS = 1_000_000
+# Too few stretches are longer than this for arrays to pay off, so they are finished arc by arc.
+_DEPTH_SIDE_BY_SIDE = 128
 
 
 class Lattice(NamedTuple):
@@ -41,16 +43,21 @@ class MergeAcceptor:
         self._priorities = {text: model.scores[piece] for piece, text in model.pieces.items()}
         self._arcs: dict[int, float] = {}
 
+    def weight(self, state: int, piece: int) -> float:
+        """The weight of a piece after the piece that is the state."""
+        arc = state * self._states + piece
+        if arc not in self._arcs:
+            if len(self._arcs) >= _REMEMBERED_ARCS:
+                self._arcs.clear()
+            pair = [text for text in (self._texts[state], self._texts[piece]) if text]
+            self._arcs[arc] = 0.0 if _merged("".join(pair), self._priorities) == pair else np.inf
+        return self._arcs[arc]
+
     def weights(self, states: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """The weight of each piece after the piece that is its state."""
+        """The ``weight`` of many arcs, with each distinct one looked up once."""
         places, arcs = pd.factorize(states.astype(np.int64) * self._states + pieces)
-        arcs = arcs.tolist()
-        if len(self._arcs) > _REMEMBERED_ARCS:
-            self._arcs.clear()
-        for arc in [arc for arc in arcs if arc not in self._arcs]:
-            pair = [self._texts[piece] for piece in divmod(arc, self._states) if self._texts[piece]]
-            self._arcs[arc] = 0.0 if _merged("".join(pair), self._priorities) == pair else np.inf
-        return np.fromiter(map(self._arcs.get, arcs), np.float32, len(arcs))[places]
+        distinct = (part.tolist() for part in np.divmod(arcs, self._states))
+        return np.fromiter(map(self.weight, *distinct), np.float32, len(arcs))[places]
 
 
 class Transducer:
@@ -119,7 +126,8 @@ class Transducer:
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         distance, state = np.where(is_cut, 0, np.inf).astype(np.float32), np.full(length + 1, self._blank, np.int32)
         arriving, best_arc = np.full(length + 1, np.inf, np.float32), np.zeros(length + 1, np.int64)
-        for first, end in pairwise(np.cumsum(np.bincount(depths)).tolist()):
+        levels = np.cumsum(np.bincount(depths, minlength=1)[:_DEPTH_SIDE_BY_SIDE]).tolist()
+        for first, end in pairwise(levels):
             arcs = order[first:end]
             starts, ends, pieces = lattice.starts[arcs], lattice.ends[arcs], lattice.pieces[arcs]
             totals = distance[starts] + self._weights[pieces]
@@ -130,6 +138,14 @@ class Transducer:
             np.maximum.at(best_arc, ends[wins], arcs[wins])
             inner = ends[wins & ~is_cut[ends]]
             distance[inner], state[inner] = arriving[inner], lattice.pieces[best_arc[inner]]
+        for arc in order[levels[-1] :]:
+            start, end, piece = lattice.starts.item(arc), lattice.ends.item(arc), lattice.pieces.item(arc)
+            if self._acceptor and self._acceptor.weight(state.item(start), piece):
+                continue
+            if (total := distance[start] + self._weights[piece]) <= arriving[end]:
+                arriving[end], best_arc[end] = total, arc
+                if not is_cut[end]:
+                    distance[end], state[end] = total, piece
         places, on_path = np.flatnonzero(is_cut)[1:], np.zeros(len(depths), bool)
         while len(places):
             on_path[best_arc[places]] = True

@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "One",
     "one",
     "two  blanks   and more \n\n ",
-    "ÉCOLE école 梦 \U0001d518\U0001f600 no break　 wide \x00 \x1c",
+    "ÉCOLE école 梦 \U0001d518\U0001f600 no\xa0break\u3000 wide \x00 \x1c",
     "it's <s> </s> <unk> <|endoftext|> <0x41>",
     "=" * 300 + " " * 40 + "a" * 301,
 ]

@@ -40,6 +40,7 @@ def pieces(spark):
 def test_bpe_ids_are_the_librarys_and_texts_come_back(spark, pieces):
     library = SentencePieceProcessor(model_proto=tokenizer_file(PIECE_MODEL))
     rows = odd_rows() + random_texts([*"  \n\r;=a1é梦\U0001d518▁\xa0", "     ", "aa", "the", "tion", "ing"])
+    rows.append((99, "a" * 50_001 + "".join(Random(0).choices("aeinrst", k=50_000))))
     found = pieces.round_trip(documents(spark, rows)).collect()
     assert len(found) == len(rows)
     text_of = {doc_id: text or "" for doc_id, text in rows}
@@ -52,14 +53,15 @@ def test_a_unigram_model_takes_its_most_probable_path(spark, tmp_path):
     random, texts = Random(1), ["▁", "a", "b", "c", "ab", "bc", "abc", "ca", "▁a", "▁ab", "c▁", "bcab", "ad"]
     (tmp_path / "own.model").write_bytes(unigram_model({text: -random.randrange(64, 512) / 64 for text in texts}))
     own, library = SentencePieces(spark, f"{tmp_path}/own.model"), SentencePieceProcessor(f"{tmp_path}/own.model")
-    encoded = documents(spark, [(0, None), *random_texts("aabbcc dé")]).select("text", own.encode("text").alias("ids"))
+    rows = [(0, None), (1, "abc" * 300), *random_texts("aabbcc dé")]
+    encoded = documents(spark, rows).select("text", own.encode("text").alias("ids"))
     for text, ids, decoded in encoded.select("*", own.decode("ids")).collect():
         assert ids == library.encode(text or "") and decoded == " ".join((text or "").split())
 
 
 def test_decoding_odd_ids(spark, pieces):
     hello, lone_byte = SentencePieceProcessor(model_proto=tokenizer_file(PIECE_MODEL)).encode("Hello")[0], 3 + 0xC3
-    cases = [(None, ""), ([], ""), ([1, hello, None, -1, 10**6, hello, 2], "Hello Hello"), ([lone_byte], "�")]
+    cases = [(None, ""), ([], ""), ([1, hello, None, -1, 10**6, hello, 2], "Hello Hello"), ([lone_byte], "\ufffd")]
     decoded = small_frame(spark, cases, "ids array<int>, text string").select("text", pieces.decode("ids")).collect()
     assert all(expected == text for expected, text in decoded)
 

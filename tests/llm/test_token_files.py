@@ -47,7 +47,7 @@ def test_small_numbers_take_few_bits_and_misuse_is_refused():
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_by_remembered_words_gives_the_ids_of_whole_texts(name):
-    random, parts = Random(0), [*"   \n\t\x85\xa0 　a1é梦\U0001f600.'", "'s", "the", "<|endoftext|>"]
+    random, parts = Random(0), [*"   \n\t\x85\xa0\u2003\u3000a1é梦\U0001f600.'", "'s", "the", "<|endoftext|>"]
     encode = load_encoder(tokenizer_file(name))
     for _ in range(3):
         texts = ["".join(random.choices(parts, k=random.randrange(25))) for _ in range(1000)]
