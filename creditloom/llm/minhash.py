@@ -18,10 +18,13 @@ from creditloom.llm.hamming import MultiIndex, cell_of
 from creditloom.llm.tasks import Batches, slices, texts_of
 from creditloom.llm.tiles import BLOCK_ROWS, join_summary, salts_used
 from creditloom.llm.words import as_sets, min_hashes, shingles, split_words
+from creditloom.session import preferring
 from creditloom.sources.storage import materialize
 
 _SKETCH_SCHEMA = "id bigint, text_hash bigint, n_shingles bigint, fingerprint binary, signature array<bigint>"
 
+# Both the JVM and Python hold a batch of texts outside the heap, which the shuffles here fill to its limit.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 # A task that checks pairs holds the shingle sets of one cell, 8 MB, and streams the texts that are compared to them.
 _SHINGLES_PER_CELL = 1_000_000
 # So many ids make a broadcast table of about 50 MB.
@@ -65,7 +68,8 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance(), block_ro
     rows without an id are left out.
     """
     texts = texts_of(docs).selectExpr("doc_id AS id", "xxhash64(text) AS text_hash", "text").where("id IS NOT NULL")
-    sketches = materialize(_sketches(texts, rule))
+    with preferring(docs.sparkSession, _SMALL_BATCHES):
+        sketches = materialize(_sketches(texts, rule))
     first = F.min(F.struct("id", "text_hash", "n_shingles", "signature")).alias("first")
     equal_sets = sketches.where("n_shingles > 0").groupBy("fingerprint")
     sets = materialize(equal_sets.agg(first).select("fingerprint", "first.*"))
