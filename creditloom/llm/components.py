@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.tasks import Batches
+from creditloom.llm.tiles import join_summary, salts_used
 from creditloom.sources.storage import materialize
 
 LINKS_SCHEMA = "id bigint, other bigint"
@@ -40,7 +41,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         return materialize(links.coalesce(1).mapInArrow(_contract, LINKS_SCHEMA).toDF("id", "component"))
     stars = materialize(links.repartitionByRange(tasks, "id", "other").mapInArrow(_contract, LINKS_SCHEMA))
     roots = _roots(stars.groupBy("id").agg(F.min("other").alias("component")))
-    between = _relabel(_relabel(stars, "id", roots), "other", roots).distinct()
+    between = _relabel(materialize(_relabel(stars, "other", roots)), "id", roots).distinct()
     return materialize(_relabel(roots, "component", connected_components(between, links_per_task)))
 
 
@@ -61,6 +62,7 @@ def _roots(parents: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the ids in ``column`` that have a component in ``labels``."""
-    labelled = rows.join(labels.select(F.col("id").alias(column), F.col("component").alias("label")), column, "left")
+    """Replace the ids in ``column`` that have a component in ``labels``. The rows of one root are salted by ``id``."""
+    known = labels.select(F.col("id").alias(column), F.col("component").alias("label"))
+    labelled = join_summary(rows, rows.groupBy(column).agg(salts_used()).join(known, column), column, "left")
     return labelled.withColumn(column, F.coalesce("label", column)).select(*rows.columns)

@@ -72,11 +72,11 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance(), block_ro
         sketches = materialize(_sketches(texts, rule))
     first = F.min(F.struct("id", "text_hash", "n_shingles", "signature")).alias("first")
     equal_sets = sketches.where("n_shingles > 0").groupBy("fingerprint")
-    sets = materialize(equal_sets.agg(first).select("fingerprint", "first.*"))
-    groups = sets.join(_to_join(_link_sets(sets.drop("fingerprint"), texts, rule, block_rows)), "id", "left")
-    labels = groups.select("fingerprint", F.coalesce("component", "id").alias("component"))
+    sets = materialize(equal_sets.agg(first, salts_used()).select("fingerprint", "salts", "first.*"))
+    groups = sets.join(_to_join(_link_sets(sets.drop("fingerprint", "salts"), texts, rule, block_rows)), "id", "left")
+    labels = groups.select("fingerprint", "salts", F.coalesce("component", "id").alias("component"))
     return (
-        sketches.join(labels, "fingerprint", "left")
+        join_summary(sketches, labels, "fingerprint", "left")
         .selectExpr("id AS doc_id", "n_shingles", "coalesce(component, id) AS component_id")
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )

@@ -13,7 +13,15 @@ from creditloom.errors import InvalidSettingError, require_columns
 from creditloom.llm.arrays import from_lists, scramble, to_lists
 from creditloom.llm.components import as_stars, connected_components
 from creditloom.llm.tasks import Batches
-from creditloom.llm.tiles import BLOCK_ROWS, Slab, blocks_for, compare_in_tiles, in_shared_buckets
+from creditloom.llm.tiles import (
+    BLOCK_ROWS,
+    Slab,
+    blocks_for,
+    compare_in_tiles,
+    in_shared_buckets,
+    join_summary,
+    salts_used,
+)
 from creditloom.sources.storage import materialize
 
 _HASHED_AT_ONCE = 2048
@@ -85,25 +93,26 @@ def near_duplicate_vectors(
     fingerprint = F.struct(F.xxhash64("space", "embedding"), F.xxhash64("embedding", "space"))
     rows = materialize(
         vectors.where("vec_id IS NOT NULL")
-        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
+        .groupBy(F.col("vec_id").cast("bigint").alias("id"))
         .agg(F.max(described).alias("vector"))
-        .select("vec_id", "vector.*")
+        .select("id", "vector.*")
         .withColumn("fingerprint", fingerprint)
     )
     distinct = materialize(
         rows.where("space IS NOT NULL")
         .groupBy("fingerprint", "space", "embedding")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), salts_used())
     )
-    stars = materialize(_link(distinct, hashing, block_rows))
+    stars = materialize(_link(distinct.drop("salts"), hashing, block_rows))
     linked = (
         distinct.join(stars.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(connected_components(stars), "id", "left")
-        .selectExpr("fingerprint", "copies - 1 + coalesce(links, 0) AS links", "coalesce(component, id) AS component")
+        .withColumn("component", F.coalesce("component", "id"))
+        .selectExpr("fingerprint", "salts", "copies - 1 + coalesce(links, 0) AS links", "component")
     )
     return (
-        rows.join(linked, "fingerprint", "left")
-        .selectExpr("vec_id", "coalesce(links, 0) AS n_links", "coalesce(component, vec_id) AS component_id")
+        join_summary(rows, linked, "fingerprint", "left")
+        .selectExpr("id AS vec_id", "coalesce(links, 0) AS n_links", "coalesce(component, id) AS component_id")
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
 

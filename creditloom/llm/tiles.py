@@ -41,13 +41,13 @@ def salts_used() -> Column:
     return F.expr(f"bit_or(shiftleft(1L, {_SALT})) AS salts")
 
 
-def join_summary(members: DataFrame, summary: DataFrame) -> DataFrame:
-    """Give the members of each ``bucket`` its one row in ``summary``, which also has their ``salts``.
+def join_summary(members: DataFrame, summary: DataFrame, key: str = "bucket", how: str = "inner") -> DataFrame:
+    """Give the members that share a ``key`` its one row in ``summary``, which also has their ``salts``.
 
-    That row is copied to the salts in use, so a huge bucket is joined in many tasks and a small one costs no more.
+    That row is copied to the salts in use, so a huge group is joined in many tasks and a small one costs no more.
     """
     offered = summary.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt").where("bit_get(salts, salt) = 1")
-    return members.withColumn("salt", F.expr(_SALT)).join(offered, ["bucket", "salt"]).drop("salt", "salts")
+    return members.withColumn("salt", F.expr(_SALT)).join(offered, [key, "salt"], how).drop("salt", "salts")
 
 
 def in_shared_buckets(filed: DataFrame) -> DataFrame:
