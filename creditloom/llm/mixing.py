@@ -4,10 +4,11 @@ Block j, counted from 0, of a source with share w is released at slot floor(j /
 Each slot goes to the released block with the earliest deadline. All deadlines are then met, so after any t slots each
 source has had more than w * t - 1 and fewer than w * t + 1 blocks.
 
-With whole weights the schedule repeats after their sum. One period is worked out from the weights alone, and every
-document finds its slot by arithmetic on its place within its source.
+With whole weights the schedule repeats after their sum, which may be as long as the corpus. One period is worked out
+from the weights alone, as a table and in many tasks, and every document finds its slot by its place within its source.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -18,8 +19,8 @@ from creditloom.errors import InvalidSettingError, require_columns
 from creditloom.functions import sql
 from creditloom.session import shuffle_partitions
 from creditloom.sources.storage import materialize
+from creditloom.sources.tables import small_frame
 
-LONGEST_PERIOD = 10_000
 SCHEDULE_COLUMNS = ("block", "release", "deadline", "slot", "position", "in_mix")
 
 
@@ -31,60 +32,29 @@ class Mixture:
     other_weight: int = 0
 
     def __post_init__(self) -> None:
-        if not all(isinstance(weight, int) and weight >= 0 for weight in self.streams) or self.period > LONGEST_PERIOD:
-            raise InvalidSettingError(f"weights are whole numbers from 0 that add up to at most {LONGEST_PERIOD}")
-
-    @property
-    def streams(self) -> list[int]:
-        """The weight of the other sources, then those of the named ones in the order of their names."""
-        return [self.other_weight, *(self.weights[source] for source in sorted(self.weights))]
-
-    @property
-    def period(self) -> int:
-        """The number of slots after which the schedule repeats."""
-        return sum(self.streams)
-
-    def stream_of(self, source: str) -> Column:
-        """The place in ``streams`` of the source in a column."""
-        places = {name: place for place, name in enumerate(sorted(self.weights), 1)}
-        return F.expr(f"coalesce({sql.lookup(places, source, 'int')}, 0)")
-
-    def first_period(self, spark: SparkSession) -> DataFrame:
-        """The ``first_slot`` of each ``turn`` of each ``stream``: a fold over the slots, earliest deadline first."""
-        weights, period = sql.literal(self.streams), self.period
-        chosen = f"""array_min(transform(so_far.served, (turn, stream) -> CASE
-            WHEN turn * {period} < (slot + 1) * {weights}[stream]
-            THEN struct(ceil((turn + 1) * {period} / {weights}[stream]) AS deadline, stream, turn) END))"""
-        order = f"""aggregate(
-            slice(sequence(0, {period}), 1, {period}),
-            struct(array_repeat(0, {len(self.streams)}) AS served, CAST(array() AS ARRAY<INT>) AS streams),
-            (so_far, slot) -> transform(array({chosen}.stream), winner -> struct(
-                transform(so_far.served, (turn, stream) -> turn + int(stream = winner)) AS served,
-                concat(so_far.streams, array(winner)) AS streams))[0]
-        ).streams"""
-        slots = spark.range(1, numPartitions=1).selectExpr(f"posexplode({order}) AS (first_slot, stream)")
-        return slots.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("first_slot")) - 1)
-
-
-def tempered_mixture(docs: DataFrame, exponent: float = 0.5, period: int = 1000) -> Mixture:
+        if not all(isinstance(weight, int) and weight >= 0 for weight in (self.other_weight, *self.weights.values())):
+            raise InvalidSettingError("weights are whole numbers from 0")
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row for each ``source`` with its ``weight``. The null source stands for all others."""
+        return small_frame(spark, [(None, self.other_weight), *self.weights.items()], "source string, weight bigint")
+
+
+def tempered_mixture(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Weights that damp the sources with more documents than the mean and leave the others in proportion.
 
-    A source of n documents above the mean m counts as m * (n / m) ** exponent. Weights are rounded down to parts of
-    ``period``, so no source runs out early. Sources below one part are pooled, so at most ``period`` are named.
+    The table is like ``Mixture.table``, with a row for every source, null included. A weight is the number of documents
+    that the source is to give: all n of them, or above the mean m, m * (n / m) ** exponent rounded up.
     """
     require_columns(docs, "source")
     counts = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
     mean = counts.agg(F.avg("count")).scalar()
-    damped = F.least("count", mean * F.pow(F.col("count") / mean, exponent))
-    targets = counts.select("source", damped.cast("decimal(28, 6)").alias("target"))
-    parts = targets.select("source", (F.col("target") * period / targets.agg(F.sum("target")).scalar()).alias("parts"))
-    pooled = parts.groupBy(F.when(F.col("parts") >= 1, F.col("source"))).agg(F.floor(F.sum("parts")).cast("int"))
-    weights = dict(pooled.collect())
-    return Mixture(other_weight=weights.pop(None, 0), weights=weights)
+    damped = F.ceil((mean * F.pow(F.col("count") / mean, exponent)).cast("decimal(28, 6)"))
+    return materialize(counts.select("source", F.least("count", damped).cast("bigint").alias("weight")))
 
 
 def schedule_sources(
-    docs: DataFrame, mixture: Mixture, block_size: int = 1, size: Column | None = None, seed: int = 42
+    docs: DataFrame, mixture: Mixture | DataFrame, block_size: int = 1, size: Column | None = None, seed: int = 42
 ) -> DataFrame:
     """All of ``docs`` with their ``block``, its ``release``, ``deadline`` and ``slot``, ``position`` and ``in_mix``.
 
@@ -102,46 +72,111 @@ def schedule_sources(
 
 
 def mix_sources(
-    docs: DataFrame, mixture: Mixture, block_size: int = 1, size: Column | None = None, seed: int = 42
+    docs: DataFrame, mixture: Mixture | DataFrame, block_size: int = 1, size: Column | None = None, seed: int = 42
 ) -> DataFrame:
     """The documents that ``schedule_sources`` puts in the mix, in its order and with exactly their own columns."""
     return _schedule(docs, mixture, block_size, size, seed).where("in_mix").orderBy("position").select("doc.*")
 
 
-def _schedule(docs: DataFrame, mixture: Mixture, block_size: int, size: Column | None, seed: int) -> DataFrame:
+def _schedule(
+    docs: DataFrame, mixture: Mixture | DataFrame, block_size: int, size: Column | None, seed: int
+) -> DataFrame:
     require_columns(docs, "doc_id", "source")
     if block_size < 1:
         raise InvalidSettingError("a block holds at least one unit")
     spark, draw = docs.sparkSession, F.xxhash64(F.lit(seed), "doc_id")
+    weights = mixture.table(spark) if isinstance(mixture, Mixture) else mixture
+    require_columns(weights, "source", "weight")
+    # Equal deadlines go by stream: first the one that all unnamed sources share, then in the order of the names.
+    streams = weights.selectExpr("source", "coalesce(concat('+', source), '') AS stream", "weight")
     # The leading bits of the hash cut every source, however large, into a few ranges per task.
     rows = docs.select(
         F.struct(*map(sql.quoted, docs.columns)).alias("doc"),
-        mixture.stream_of("string(source)").alias("stream"),
+        F.col("source").cast("string").alias("source"),
         F.shiftright(draw, 63 - shuffle_partitions(spark).bit_length()).alias("range"),
         draw.alias("draw"),
         F.greatest(F.lit(1), F.lit(size)).cast("bigint").alias("size"),
     )
+    rows = rows.join(streams.drop("weight"), "source", "left").fillna({"stream": ""}).drop("source")
+    streams = streams.drop("source").where("weight > 0")
+    n_streams, period = streams.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).first()
     earlier = F.sum("total").over(Window.partitionBy("stream").orderBy("range")) - F.col("total")
     totals = rows.groupBy("stream", "range").agg(F.sum("size").alias("total"))
-    ranges = materialize(totals.withColumn("before", earlier))
-    first_period = F.broadcast(materialize(mixture.first_period(spark)))
-
-    def with_slots(starts: DataFrame) -> DataFrame:
-        weight, period = f"nullif({sql.literal(mixture.streams)}[stream], 0)", mixture.period
-        blocks = starts.selectExpr("*", f"start div {block_size} AS block").selectExpr("*", f"block % {weight} AS turn")
-        return blocks.join(first_period, ["stream", "turn"], "left").selectExpr(
-            "*",
-            f"block * {period} div {weight} AS release",
-            f"((block + 1) * {period} - 1) div {weight} + 1 AS deadline",
-            f"block div {weight} * {period} + first_slot AS slot",
-        )
-
-    end = with_slots(ranges.groupBy("stream").agg(F.sum("total").alias("start"))).agg(F.min("slot")).first()[0]
+    ranges = materialize(totals.withColumn("before", earlier).join(streams, "stream", "left"))
+
+    def with_blocks(starts: DataFrame) -> DataFrame:
+        return starts.selectExpr("*", f"start div {block_size} AS block").withColumns(_window_of("block", period))
+
+    unfilled = with_blocks(ranges.groupBy("stream", "weight").agg(F.sum("total").alias("start")))
+    horizon = min(period, unfilled.agg(F.max("deadline")).first()[0] or 0)
+    first_period = materialize(_first_period(streams, n_streams, period, horizon))
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        turns = blocks.selectExpr("*", "block % weight AS turn").join(first_period, ["stream", "turn"], "left")
+        return turns.selectExpr("*", f"block div weight * {period} + first_slot AS slot")
+
+    end = with_slots(unfilled).agg(F.min("slot")).first()[0]
     in_range = Window.partitionBy("stream", "range").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("before") + F.sum("size").over(in_range) - F.col("size")
-    return with_slots(rows.join(ranges, ["stream", "range"]).withColumn("start", start)).withColumns(
+    return with_slots(with_blocks(rows.join(ranges, ["stream", "range"]).withColumn("start", start))).withColumns(
         {
             "position": F.col("slot") * block_size + F.col("start") % block_size,
             "in_mix": F.coalesce(F.col("slot") < F.lit(end), F.lit(False)),
         }
     )
+
+
+def _window_of(block: str, period: int) -> dict[str, Column]:
+    """The ``release`` and ``deadline`` of a block of a stream with some ``weight``. Decimals do not overflow."""
+    return {
+        "release": F.expr(f"{block} * {period}BD div weight"),
+        "deadline": F.expr(f"(({block} + 1) * {period}BD - 1) div weight + 1"),
+    }
+
+
+def _first_period(streams: DataFrame, n_streams: int, period: int, horizon: int) -> DataFrame:
+    """The ``first_slot`` of each ``turn`` of each ``stream`` that is due by ``horizon``, earliest deadline first.
+
+    It comes to the same if the turns, by deadline, each take the first free slot from their release on. Which slots a
+    set of turns fills in that way does not depend on their order. So each chunk of deadlines learns which slots the
+    earlier ones leave, and then halves its turns, and its slots with them, until each turn is alone with its slot.
+    """
+    # With this length, a chunk's own rows and those that tell it of earlier chunks both grow as a square root.
+    length = math.isqrt(horizon * n_streams) // 4 + 1
+    spark, last = streams.sparkSession, horizon // length
+    first, end = (f"least({at} * {length}, {horizon}BD) * weight div {period or 1}" for at in ("chunk", "(chunk + 1)"))
+    turns = materialize(
+        streams.crossJoin(F.broadcast(spark.range(last + 1).toDF("chunk")))
+        .where(f"{first} < {end}")
+        .repartition(shuffle_partitions(spark), "chunk")
+        .selectExpr("*", f"explode(sequence({first}, {end} - 1)) AS turn")
+        .withColumns(_window_of("turn", period))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("chunk").orderBy("deadline", "stream")) - 1)
+    )
+    releases = turns.selectExpr("chunk", "release AS time", "1 AS step", "bigint(rank) AS rank")
+    slots = spark.range(horizon).selectExpr(f"id div {length} AS chunk", "id AS time", "-1 AS step", "0L AS rank")
+    # At most one turn of a stream is released before its chunk begins, so only a few slots of each chunk are spare.
+    is_inner = F.col("time") >= F.col("chunk") * length
+    spare = _free_slots(slots.union(releases.where(is_inner)))
+    earlier = spare.union(releases.where(~is_inner)).where(F.col("chunk") < last)
+    inherited = _free_slots(earlier.withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, F.lit(last)))))
+    events = releases.union(slots).union(inherited).repartition(shuffle_partitions(spark), "chunk")
+    # No turn has the highest rank, where the slots end up that the chunk leaves free.
+    for bit in reversed(range((length + n_streams).bit_length())):
+        halved = events.withColumn("part", F.shiftright("rank", bit + 1))
+        marked = _mark_free(halved, F.expr(f"IF(getbit(rank, {bit}) = 0, step, 0)"), "chunk", "part")
+        events = marked.selectExpr("chunk", "time", "step", f"rank + IF(is_free, {1 << bit}, 0) AS rank")
+    taken = events.where("step < 0").selectExpr("chunk", "rank", "time AS first_slot")
+    return turns.join(taken, ["chunk", "rank"]).select("stream", "turn", "first_slot")
+
+
+def _free_slots(events: DataFrame) -> DataFrame:
+    return _mark_free(events, F.col("step"), "chunk").where("is_free").select(*events.columns)
+
+
+def _mark_free(events: DataFrame, step: Column, *groups: str) -> DataFrame:
+    """A release is a ``step`` up and a slot one down. A slot ``is_free`` if their running sum reaches a new low."""
+    in_time = Window.partitionBy(*groups).orderBy("time", F.desc("step"))
+    summed = events.withColumn("level", F.sum(step).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    lowest = F.min("level").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return summed.withColumn("is_free", F.col("level") < F.least(lowest, F.lit(0)))

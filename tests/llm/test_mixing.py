@@ -74,9 +74,36 @@ def test_odd_rows(spark):
         Mixture({"a": 0.5})
 
 
-def test_tempering_damps_large_sources_and_pools_tiny_ones(spark):
-    docs = of_sources(spark, {"hot": 400, "a": 95, "b": 99, "tiny": 1, "tinier": 1, None: 4})
-    assert tempered_mixture(docs, period=100) == Mixture({"hot": 50, "a": 23, "b": 24}, other_weight=1)
+def test_tempering_damps_large_sources_and_leaves_all_others_their_size(spark):
+    sizes = {"hot": 400, "a": 95, "b": 99, "tiny": 1, "tinier": 1, None: 4}
+    assert dict(tempered_mixture(of_sources(spark, sizes)).collect()) == sizes | {"hot": 200}
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {"hot": 3000, "tiny": 2, None: 1} | {f"even {number}": 100 for number in range(19)},
+        {"hot": 5000} | {f"uneven {number}": 1 + number * 7 % 19 for number in range(450)},
+    ],
+    ids=["under a thousandth", "hundreds of sources"],
+)
+def test_only_the_surplus_of_a_damped_source_is_left_out(spark, sizes):
+    docs, mean = of_sources(spark, sizes), sum(sizes.values()) / len(sizes)
+    rows = schedule_sources(docs, tempered_mixture(docs)).collect()
+    targets = sizes | {"hot": math.ceil(math.sqrt(mean * sizes["hot"]))}
+    assert {row.source for row in rows if not row.in_mix} == {"hot"}
+    assert Counter(row.source for row in rows if row.slot < sum(targets.values())) == targets
+    assert sum(row.in_mix for row in rows) == sum(targets.values()) + 1
+    assert len({row.slot for row in rows}) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+@pytest.mark.parametrize("scale", [1, 10**14])
+def test_a_long_period_is_still_earliest_deadline_first(spark, scale):
+    sizes = {"hot": 9001, "warm": 1500, "": 3} | {f"light {number}": 1 + number**3 % 97 for number in range(12)}
+    weights = {name: size * scale for name, size in sizes.items()}
+    mixed = [row.source for row in mix_sources(of_sources(spark, sizes), Mixture(weights)).collect()]
+    assert mixed == earliest_deadline_first(weights, sum(sizes.values()))
 
 
 def test_no_documents(spark):
