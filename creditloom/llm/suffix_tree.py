@@ -5,240 +5,268 @@ the context of a text's first word. The root of the tree is the smoothed distrib
 with the corpus. Every other node is a context whose next words differ significantly from those after its suffix. It
 lists its frequent next words with discounted counts and leaves the rest of its mass to that suffix. A token is scored
 by the longest suffix of the words before it that is in the tree.
+
+The tree is held in tables, with each run of words as a 64-bit hash. A node stores only the log of the factor by which
+it differs from its suffix. Those add up on the way to the longest suffix, so a text's score is a sum over its runs.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.errors import InvalidSettingError
-from creditloom.llm.arrays import find, offsets_of, row_sums, to_lists
-from creditloom.llm.tasks import Batches, once_per_worker, slices, texts_of
+from creditloom.llm.arrays import find, offsets_of, row_sums, scramble, to_lists
+from creditloom.llm.tasks import Batches, slices, texts_of
 from creditloom.llm.words import split_words
+from creditloom.session import shuffle_partitions
 from creditloom.sources.storage import materialize
 
 _END = 0
-_TALLIED_AT_ONCE = 4_000_000
-_PARTS_SCHEMA = "doc_id bigint, n_tokens bigint, base double, lift double, rare array<bigint>"
+_TALLIED_AT_ONCE = 2_000_000
+_SIEVE_CELLS = 1 << 22
+_PARTS_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base double, lift double, rare array<bigint>"
+_TALLIES_SCHEMA = "bucket bigint, tallies binary"
+_RUNS_SCHEMA = "key bigint, context bigint, suffix bigint, n bigint"
 
 
 @dataclass(frozen=True)
 class Growth:
     """How a tree is grown and smoothed.
 
-    A run of words is listed if it is ``min_share`` of all tokens and occurs ``min_count`` times, so there are at most
-    1 / min_share of each length, and the tree can be broadcast. With ``min_context_share`` and up to ``max_depth``
+    A run of words is listed if it occurs ``min_count`` times, however large the corpus, and with up to ``max_depth``
     words it is tried as a context. It stays if its count times the Kullback-Leibler divergence from its suffix is
     ``min_gain`` nats for each next word that it lists, or if a longer context needs it.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 3
-    min_context_share: float = 1e-5
     min_gain: float = 2.0
     discount: float = 0.9
     pseudo_count: float = 0.1
 
     def __post_init__(self) -> None:
-        if not (self.min_share >= 1e-7 and 0 < self.discount < 1 <= self.min_count and self.pseudo_count > 0):
-            raise InvalidSettingError("needed are min_share >= 1e-7, 0 < discount < 1 <= min_count, pseudo_count > 0")
-
-
-class Runs(NamedTuple):
-    """The listed runs of one length, by ascending key, and which of them are tried as a context.
-
-    A word's key is its hash. A longer run's key joins the places, among the next shorter runs, of the run without
-    its last word (its context) and of the run without its first word (its suffix).
-    """
-
-    keys: np.ndarray
-    is_context: np.ndarray
-
-    def extend(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Given the run that ends at each token, or -1: the tokens at which a longer one may end, and its keys."""
-        contexts = np.roll(found, 1)
-        tokens = np.flatnonzero((found >= 0) & np.append(self.is_context, False)[contexts])
-        return tokens, contexts[tokens] * len(self.keys) + found[tokens]
-
-
-class Nodes(NamedTuple):
-    """The contexts of one length, as log10 factors on the root's probabilities.
-
-    ``lifts`` has one for each listed run that is a word longer, and ``backoffs`` one for each context, which applies
-    to unlisted words on top of the suffix's factor. It is NaN for a context that is not in the tree.
-    """
-
-    lifts: np.ndarray
-    backoffs: np.ndarray
+        if not (0 < self.discount < 1 <= self.min_count and self.pseudo_count > 0):
+            raise InvalidSettingError("needed are 0 < discount < 1 <= min_count and pseudo_count > 0")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model. ``vocabulary`` has the count ``n`` of every word's ``key``; ``word_counts`` those listed."""
+    """A trained model. ``nodes`` has a table of the retained contexts of each length.
+
+    ``terms`` has, by ``key``, the count ``n`` of every word and of every run that matters, and what it adds to a score:
+    the ``gain`` over an unseen word at the root, which only words have, and the ``lift`` from the other nodes.
+    """
 
-    vocabulary: DataFrame
+    terms: DataFrame
+    nodes: Sequence[DataFrame]
     n_tokens: int
     n_words: int
     pseudo_count: float
-    word_counts: np.ndarray
-    runs: Sequence[Runs]
-    nodes: Sequence[Nodes]
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, broadcast_share: float = 1e-6) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
         ``score`` is the log10 probability of the whole text with its end, ``base_score`` that under the root alone.
-        Listed words are scored where the texts are; only rare ones are joined with the vocabulary.
+        Runs that make up ``broadcast_share`` of the training tokens are scored where the texts are, and all rarer ones
+        by a join, so that setting changes no score.
 
         A null or empty text is just the end token. Every row is scored on its own, also with a null or repeated id.
         """
-        pseudo_count = self.pseudo_count
-        unseen = math.log10(pseudo_count / (self.n_tokens + pseudo_count * (self.n_words + 1)))
-        # The extra 0 is the gain of an unlisted word, whose place is -1.
-        word_gains = np.append(np.log10(1 + self.word_counts / pseudo_count), 0)
-        # Plain tuples, because a broadcast, unlike a function, does not bring its classes along.
-        tables = (word_gains, [*map(tuple, self.runs)], [*map(tuple, self.nodes)])
-        model = docs.sparkSession.sparkContext.broadcast(tables)
-
-        def score_listed(batches: Batches) -> Batches:
-            gains, runs, nodes = model.value
-            runs = [Runs(*level) for level in runs]
+        unseen = math.log10(self.pseudo_count / (self.n_tokens + self.pseudo_count * (self.n_words + 1)))
+        is_frequent, longest = F.col("n") >= broadcast_share * self.n_tokens, len(self.nodes) + 1
+        frequent = self.terms.where(is_frequent).select("key", "gain", "lift").toArrow().sort_by("key")
+        # The extra 0 is what a run adds that is not among them, whose place is -1.
+        addends = (np.append(frequent[name].to_numpy(), 0) for name in ("gain", "lift"))
+        head = docs.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy(), *addends))
+        sieve = _sieve_of(self.terms)
+
+        def score_frequent(batches: Batches) -> Batches:
+            known, gains, lifts = head.value
             for batch in slices(batches):
-                hashes, codes, offsets = _tokens(batch["text"])
-                found = _runs_at(hashes, codes, runs)
-                rare = found[0] < 0
+                tokens, offsets = _tokens(batch["text"])
+                keys, fits = (np.stack(levels, axis=1).ravel() for levels in zip(*_runs(tokens, offsets, longest)))
+                wanted = np.flatnonzero(fits & _passes(sieve.value, keys))
+                keys, ends = keys[wanted], np.searchsorted(wanted, offsets * longest)
+                found = find(known, keys)
+                rare, gain = found < 0, gains[found]
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
                         "n_tokens": np.diff(offsets),
-                        "base": np.diff(offsets) * unseen + row_sums(gains[found[0]], offsets),
-                        "lift": row_sums(_lifts(found, nodes), offsets),
-                        "rare": to_lists(hashes[codes[rare]], offsets_of(rare)[offsets]),
+                        "n_known": row_sums(gain > 0, ends),
+                        "base": np.diff(offsets) * unseen + row_sums(gain, ends),
+                        "lift": row_sums(lifts[found], ends),
+                        "rare": to_lists(keys[rare], offsets_of(rare)[ends]),
                     }
                 )
 
-        listed = texts_of(docs).mapInArrow(score_listed, _PARTS_SCHEMA)
-        parts = materialize(listed.selectExpr("*", "size(rare) AS n_rare", "monotonically_increasing_id() AS row"))
-        known = (
+        scored = texts_of(docs).mapInArrow(score_frequent, _PARTS_SCHEMA)
+        parts = materialize(scored.selectExpr("*", "monotonically_increasing_id() AS row"))
+        rest = (
             parts.select("row", F.explode("rare").alias("key"))
-            .join(self.vocabulary, "key")
+            .join(self.terms.where(~is_frequent), "key")
             .groupBy("row")
-            .agg(F.count("*").alias("found"), F.sum(F.log10(1 + F.col("n") / pseudo_count)).alias("gain"))
+            .agg(F.count_if(F.col("gain") > 0), F.sum("gain"), F.sum("lift"))
+            .toDF("row", "rare_known", "rare_gain", "rare_lift")
         )
-        return parts.join(known, "row", "left").selectExpr(
+        return parts.join(rest, "row", "left").selectExpr(
             "doc_id",
             "n_tokens",
-            "n_tokens - n_rare + coalesce(found, 0) AS n_known",
-            "base + coalesce(gain, 0) AS base_score",
-            "base + coalesce(gain, 0) + lift AS score",
+            "n_known + coalesce(rare_known, 0) AS n_known",
+            "base + coalesce(rare_gain, 0) AS base_score",
+            "base + lift + coalesce(rare_gain + rare_lift, 0) AS score",
         )
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Grow a tree from exact counts over all whole texts, with one pass for each length of run.
 
-    A run is only counted where its context and its suffix are listed, since it cannot be more frequent than they.
     Null texts count as empty, and repeated rows as often as they come. Without rows, every token has probability 1.
     """
-    texts = texts_of(docs).select("text")
-    vocabulary = materialize(_count(texts, lambda hashes, codes: hashes[codes]))
+    texts, n = texts_of(docs).select("text"), F.col("n")
+    vocabulary = materialize(_count_words(texts))
     n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    runs, counts, counted = [], [], vocabulary
-    while True:
-        frequent = counted.where(F.col("n") >= max(growth.min_count, growth.min_share * n_tokens))
-        listed = frequent.toArrow().sort_by("key")
-        keys, n = listed["key"].to_numpy(), listed["n"].to_numpy()
-        # Nothing follows the end of a text, but the end token alone stands for the start of the next.
-        ends_text = ends_text[keys % len(ends_text)] if runs else keys == _END
-        is_context = (n >= growth.min_context_share * n_tokens) & ~(ends_text & bool(runs))
-        runs.append(Runs(keys, is_context))
-        counts.append(n)
-        if len(runs) > growth.max_depth or not is_context.any():
-            break
-        counted = _count_longer_runs(texts, runs)
-    root = (counts[0] + growth.pseudo_count) / (n_tokens + growth.pseudo_count * (n_words + 1))
-    nodes = _retained_nodes(runs, counts, root, growth)
-    return SuffixTree(vocabulary, n_tokens, n_words, growth.pseudo_count, counts[0], runs, nodes)
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys of the distinct tokens, and each text with its end as a row of places among them."""
+    root = (n + growth.pseudo_count) / (n_tokens + growth.pseudo_count * (n_words + 1))
+    runs = [vocabulary.where(n >= growth.min_count).withColumns({"p": root, "suffix": F.lit(None).cast("bigint")})]
+    for depth in range(1, growth.max_depth + 1):
+        counted = materialize(_count_longer_runs(texts, runs[-1], depth, n_tokens, growth.min_count))
+        contexts = runs[-1].selectExpr("key AS context", "n AS total", "suffix AS parent")
+        suffixes = runs[-1].selectExpr("key AS suffix", "p AS inherited")
+        longer = counted.join(suffixes, "suffix").join(contexts, "context")
+        runs.append(materialize(longer.withColumn("p", (n - growth.discount) / F.col("total"))))
+    nodes = _retained_nodes(runs[1:], growth.min_gain)
+    terms = [vocabulary.withColumns({"gain": F.log10(1 + n / growth.pseudo_count), "lift": F.lit(0.0)})]
+    for contexts, listed in zip(nodes, runs[1:]):
+        # A context charges its back-off wherever it occurs, and a listed next word takes that back.
+        terms.append(contexts.selectExpr("context", "total", "0D", "backoff"))
+        own = listed.join(contexts.select("context", "backoff"), "context")
+        terms.append(own.selectExpr("key", "n", "0D", "log10(p / inherited) - backoff"))
+    summed = reduce(DataFrame.union, terms).groupBy("key").agg(F.max("n"), F.sum("gain"), F.sum("lift"))
+    return SuffixTree(materialize(summed.toDF(*terms[0].columns)), nodes, n_tokens, n_words, growth.pseudo_count)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text with its end as a row of keys."""
     words = split_words(texts)
-    hashes = np.append(words.vocabulary_hashes().view(np.int64), _END)
-    codes = np.insert(words.codes, words.offsets[1:], len(hashes) - 1)
-    return hashes, codes, words.offsets + np.arange(len(words.offsets))
+    tokens = np.insert(words.vocabulary_hashes().view(np.int64)[words.codes], words.offsets[1:], _END)
+    return tokens, words.offsets + np.arange(len(words.offsets))
 
 
-def _runs_at(hashes: np.ndarray, codes: np.ndarray, runs: Sequence[Runs]) -> list[np.ndarray]:
-    """For each length, the place of the listed run that ends at each token, or -1."""
-    found = [find(runs[0].keys, hashes)[codes]]
-    for shorter, longer in zip(runs, runs[1:]):
-        tokens, keys = shorter.extend(found[-1])
-        found.append(np.full(len(codes), -1))
-        found[-1][tokens] = find(longer.keys, keys)
-    return found
+def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """A run's key from those of the run without its last word (its context) and without its first (its suffix)."""
+    return scramble(scramble(~contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)
 
 
-def _lifts(found: Sequence[np.ndarray], nodes: Sequence[Nodes]) -> np.ndarray:
-    """Descend from the root for all tokens at once, each as far as its context is in the tree."""
-    total = np.zeros(len(found[0]))
-    for (lifts, backoffs), shorter, longer in zip(nodes, found, found[1:]):
-        backoff = np.append(backoffs, np.nan)[np.roll(shorter, 1)]
-        deeper = np.where(longer >= 0, np.append(lifts, 0)[longer], total + backoff)
-        total = np.where(np.isnan(backoff), total, deeper)
-    return total
+def _runs(tokens: np.ndarray, offsets: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the key of the run that ends at each token, and whether it fits into the text and its start."""
+    keys, places = tokens, np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
+    for length in range(1, longest + 1):
+        if length > 1:
+            keys = _key_of(np.roll(keys, 1), keys)
+        yield keys, places >= length - 2
 
 
-def _count_longer_runs(texts: DataFrame, runs: Sequence[Runs]) -> DataFrame:
-    known = once_per_worker(texts.sparkSession, [*map(tuple, runs)], lambda levels: [Runs(*level) for level in levels])
-    return _count(texts, lambda hashes, codes: known()[-1].extend(_runs_at(hashes, codes, known())[-1])[1])
+def _sieve_of(table: DataFrame) -> Broadcast:
+    """A Bloom filter of bounded size. It passes every ``key`` of the table, so a full one costs time, not results."""
+    cells = np.zeros(min(_SIEVE_CELLS, 1 << (table.count() // 4).bit_length()), np.int64)
+    bits = F.expr("bit_or(shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63)))")
+    filled = table.groupBy(F.shiftright("key", 12).bitwiseAND(len(cells) - 1).cast("int")).agg(bits).toArrow()
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+    return table.sparkSession.sparkContext.broadcast(cells)
 
 
-def _count(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """The number ``n`` of each ``key``. Tasks tally their own keys first, so a frequent word is a few rows each."""
+def _passes(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    held = cells[(keys >> 12) & (len(cells) - 1)]
+    return ((held >> (keys & 63)) & (held >> ((keys >> 6) & 63)) & 1).astype(bool)
 
-    def tally(batches: Batches) -> Batches:
-        held = []
 
-        def flush() -> pa.RecordBatch:
-            keys = np.concatenate(held)
-            held.clear()
-            return pa.record_batch(list(np.unique(keys, return_counts=True)), names=["key", "n"])
+def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same rows in arrays that are large enough to be worth a tally."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= _TALLIED_AT_ONCE:
+            whole, held = np.concatenate(held), []
+            yield whole
+    if held:
+        yield np.concatenate(held)
 
-        for batch in slices(batches):
-            held.append(keys_of(*_tokens(batch["text"])[:2]))
-            if sum(map(len, held)) >= _TALLIED_AT_ONCE:
-                yield flush()
-        if held:
-            yield flush()
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The number ``n`` of each ``key``. Tasks tally their own keys first, so a frequent word is a few rows each."""
+
+    def tally(batches: Batches) -> Batches:
+        for keys in _gathered(_tokens(batch["text"])[0] for batch in slices(batches)):
+            yield pa.record_batch(list(np.unique(keys, return_counts=True)), names=["key", "n"])
 
     # Shuffled first, or Spark would put the tallies through a hash table that finds next to nothing to merge.
     return texts.mapInArrow(tally, "key bigint, n bigint").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _retained_nodes(runs: list[Runs], counts: list[np.ndarray], root: np.ndarray, growth: Growth) -> list[Nodes]:
-    """Smooth each context against its suffix, and keep those that diverge from it or lead to one that does."""
-    nodes, diverging, suffixes = [], [], []
-    probabilities = at_root = root
-    for longer, n, totals in zip(runs[1:], counts[1:], counts):
-        context, suffix = np.divmod(longer.keys, len(totals))
-        inherited, at_root = probabilities[suffix], at_root[suffix]
-        probabilities = (n - growth.discount) / totals[context]
-        terms = (probabilities, inherited, probabilities * np.log(probabilities / inherited), np.ones(len(n)))
-        own, theirs, divergence, n_listed = (np.bincount(context, term, len(totals)) for term in terms)
-        backoffs = (1 - own) / (1 - theirs)
-        diverging.append(totals * (divergence + (1 - own) * np.log(backoffs)) > growth.min_gain * n_listed)
-        nodes.append(Nodes(np.log10(probabilities / at_root), np.log10(backoffs)))
-        suffixes.append(suffix)
-    for depth in reversed(range(len(nodes))):
-        nodes[depth].backoffs[~diverging[depth]] = np.nan
-        if depth:
-            diverging[depth - 1][suffixes[depth - 1][diverging[depth]]] = True
+def _count_longer_runs(texts: DataFrame, listed: DataFrame, length: int, n_tokens: int, min_count: int) -> DataFrame:
+    """All runs that are a word longer than the ``listed`` ones of this ``length`` and occur ``min_count`` times.
+
+    A run is only counted where its context and its suffix may be listed, since it cannot be more frequent than they.
+    Most runs still occur just once, so the tallies travel packed, to as many buckets as keep each of them small.
+    """
+    sieve = _sieve_of(listed)
+    n_buckets = 4 * max(shuffle_partitions(texts.sparkSession), n_tokens // _TALLIED_AT_ONCE)
+
+    def candidates(batch: pa.RecordBatch) -> np.ndarray:
+        tokens, offsets = _tokens(batch["text"])
+        *_, (keys, fits) = _runs(tokens, offsets, length)
+        is_suffix = fits & _passes(sieve.value, keys)
+        has_context = np.roll(is_suffix, 1)
+        # Nothing follows the end of a text, but the end token alone stands for the start of the next.
+        has_context[offsets[:-1]] &= length == 1
+        ends = np.flatnonzero(is_suffix & has_context)
+        return np.column_stack([keys[ends - 1], keys[ends], np.ones_like(ends)])
+
+    def tally(batches: Batches) -> Batches:
+        for keys, tallies in map(_merged, _gathered(map(candidates, slices(batches)))):
+            buckets, starts = np.unique((keys >> 32) * n_buckets >> 32, return_index=True)
+            packed = [part.tobytes() for part in np.split(tallies, starts)[1:]]
+            yield pa.record_batch({"bucket": buckets, "tallies": pa.array(packed, pa.binary())})
+
+    def total(bucket: pa.Table) -> pa.Table:
+        keys, tallies = _merged(np.frombuffer(b"".join(bucket["tallies"].to_pylist()), np.int64).reshape(-1, 3))
+        kept = tallies[:, 2] >= min_count
+        return pa.table([keys[kept], *tallies[kept].T], names=["key", "context", "suffix", "n"])
+
+    dealt = texts.mapInArrow(tally, _TALLIES_SCHEMA).repartition(n_buckets // 4, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(total, _RUNS_SCHEMA)
+
+
+def _merged(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From rows of context, suffix and count: the ascending keys of their runs, and one such row for each."""
+    keys = _key_of(tallies[:, 0], tallies[:, 1])
+    order = np.argsort(keys)
+    keys, is_new = keys[order], np.ones(len(keys), bool)
+    is_new[1:] = keys[1:] != keys[:-1]
+    merged = tallies.take(order[is_new], axis=0)
+    merged[:, 2] = np.add.reduceat(tallies[order, 2], np.flatnonzero(is_new))
+    return keys[is_new], merged
+
+
+def _retained_nodes(runs: Sequence[DataFrame], min_gain: float) -> list[DataFrame]:
+    """Each ``context`` that diverges from its suffix or leads to one that does, with its log10 ``backoff``."""
+    left = 1 - F.sum("p")
+    backoff = left / (1 - F.sum("inherited"))
+    divergence = F.expr("sum(p * ln(p / inherited))") + left * F.ln(backoff)
+    diverges = F.col("total") * divergence > min_gain * F.count("*")
+    nodes = []
+    for listed in reversed(runs):
+        by_context = listed.groupBy("context", "total", "parent")
+        tried = by_context.agg(F.log10(backoff).alias("backoff"), diverges.alias("stays"))
+        if nodes:
+            needed = nodes[0].selectExpr("parent AS context", "true AS is_needed").distinct()
+            tried = tried.join(needed, "context", "left").withColumn("stays", F.expr("stays OR is_needed"))
+        nodes.insert(0, materialize(tried.where("stays").select("context", "total", "parent", "backoff")))
     return nodes

@@ -5,7 +5,6 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
-import numpy as np
 import pytest
 
 from creditloom.llm.queries import language_model_scores
@@ -24,10 +23,8 @@ class PlainTree:
         self.vocabulary = [run[0] for run in self.counts if len(run) == 1]
         self.total, self.listed = sum(self.counts[word,] for word in self.vocabulary), defaultdict(dict)
         for (*context, token), n in self.counts.items():
-            seen = self.counts[*context,] if context else 0
-            is_tried = seen >= growth.min_context_share * self.total
-            if is_tried and n >= max(growth.min_count, growth.min_share * self.total):
-                self.listed[tuple(context)][token] = (n - growth.discount) / seen
+            if context and n >= growth.min_count:
+                self.listed[tuple(context)][token] = (n - growth.discount) / self.counts[*context,]
         diverging = [context for context, own in self.listed.items() if self.gain(context) > growth.min_gain * len(own)]
         self.nodes = {context[start:] for context in diverging for start in range(len(context))} | {()}
 
@@ -62,15 +59,26 @@ def test_scores_equal_those_of_a_plain_tree(spark):
     # What follows "the" depends on the word before it, and what follows "of the" on the one before that.
     random, phrases = Random(0), ["On the mat", "in the box", "top of the hill", "end of the day"]
     texts = [" ".join(" ".join([*prose(random, 2, 300), random.choice(phrases)]) for _ in range(8)) for _ in range(150)]
-    training, growth = [*texts[:120], texts[0], None, ""], Growth(min_share=0.001, min_context_share=0.004)
+    training, growth = [*texts[:120], texts[0], None, ""], Growth()
     tree, plain = fit_suffix_tree(documents(spark, enumerate(training)), growth), PlainTree(training, growth)
     assert (b"top", b"of", b"the") in plain.nodes and len(plain.nodes) < len(plain.listed)
-    assert sum(np.isfinite(level.backoffs).sum() for level in tree.nodes) == len(plain.nodes) - 1
+    assert sum(level.count() for level in tree.nodes) == len(plain.nodes) - 1
     rows = [*enumerate(texts, 100), *odd_rows()]
-    scored, text_of = tree.score(documents(spark, rows)).collect(), dict(rows)
-    assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
-    for doc_id, *figures in scored:
-        assert figures == pytest.approx(plain.score(text_of[doc_id]), rel=1e-9)
+    expected = {doc_id: plain.score(text) for doc_id, text in rows}
+    # All of the tree is broadcast, then a part, then nothing.
+    for broadcast_share in (1e-6, 0.004, 1):
+        scored = tree.score(documents(spark, rows), broadcast_share).collect()
+        assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
+        for doc_id, *figures in scored:
+            assert figures == pytest.approx(expected[doc_id], rel=1e-9)
+
+
+def test_a_rare_phrase_keeps_its_context_in_a_large_corpus(spark):
+    # The phrase is under a millionth of the tokens.
+    training = ["filler " * 10_000] * 320 + ["quite rare phrase"] * 3
+    tree = fit_suffix_tree(documents(spark, enumerate(training)))
+    scored = tree.score(documents(spark, [(0, training[-1])])).first()
+    assert scored.score == pytest.approx(math.log10(2.1 / 323 * (2.1 / 3) ** 3), rel=1e-9)
 
 
 def test_contexts_help_on_held_out_documents(spark, medium_dir):
