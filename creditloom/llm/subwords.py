@@ -10,8 +10,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-from creditloom.llm.arrays import code_points, from_strings, offsets_of, owners, row_sums, take_rows
+from numpy.typing import ArrayLike
+
+from creditloom.llm.arrays import (
+    code_points,
+    from_lists,
+    from_strings,
+    offsets_of,
+    owners,
+    row_sums,
+    take_rows,
+    to_lists,
+)
 from creditloom.llm.words import split_words
 
 SHORTEST, LONGEST = 3, 6
@@ -20,6 +30,10 @@ SHORTEST, LONGEST = 3, 6
 # three words would weigh as much as a hundred insults in a long one.
 _PADDING_WORDS = 100
 
+# How often the descent looks at all n-grams for vectors that should leave zero.
+_STEPS_PER_SWEEP = 10
+_WORDS_AT_ONCE, _SUBWORDS_AT_ONCE, _PILES = 10_000, 100_000, 32
+
 
 class Bags(NamedTuple):
     """Texts as rows of ``subwords``, which are places in a model, with their ``shares`` in the text's average."""
@@ -30,13 +44,17 @@ class Bags(NamedTuple):
 
 
 class Descent(NamedTuple):
-    """Settings of Adam on the whole sample. ``sparsity`` weighs the vectors' lengths against the summed log loss."""
+    """Settings of Adam on the whole sample. ``sparsity`` weighs the vectors' lengths against the summed log loss.
+
+    ``ridge`` weighs their squares, which spreads a word over all its n-grams, so that a misspelling keeps most of it.
+    """
 
     dimension: int = 8
     steps: int = 200
     learning_rate: float = 0.05
     sparsity: float = 0.1
     seed: int = 42
+    ridge: float = 3.0
 
 
 class SubwordModel(NamedTuple):
@@ -84,35 +102,135 @@ def bags_of(texts: pa.Array, keys: np.ndarray) -> Bags:
     tokens = np.flatnonzero(per_word[words.codes])
     positions, ends = take_rows(offsets_of(per_word), words.codes[tokens])
     text = np.repeat(np.searchsorted(words.offsets, tokens, "right") - 1, np.diff(ends))
-    cells, counts = np.unique(text << 32 | places[np.argsort(word)][positions], return_counts=True)
-    shares = counts * _PADDING_WORDS / (np.diff(words.offsets) + _PADDING_WORDS)[cells >> 32]
-    return Bags(cells.astype(np.int32), shares, np.searchsorted(cells >> 32, np.arange(len(texts) + 1)))
+    return _bags(text, places[np.argsort(word)][positions], np.diff(words.offsets))
+
+
+def word_shares(texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+    """The distinct words of each text, and the share in its average that each n-gram of such a word has."""
+    words = split_words(texts)
+    bags = _bags(owners(words.offsets), words.codes, np.diff(words.offsets))
+    return to_lists(words.vocabulary.take(bags.subwords), bags.offsets), to_lists(bags.shares, bags.offsets)
+
+
+def _bags(text: np.ndarray, places: np.ndarray, n_words: np.ndarray) -> Bags:
+    cells, counts = np.unique(text << 32 | places, return_counts=True)
+    shares = counts * _PADDING_WORDS / (n_words + _PADDING_WORDS)[cells >> 32]
+    return Bags(cells.astype(np.int32), shares, np.searchsorted(cells >> 32, np.arange(len(n_words) + 1)))
 
 
 def fit_subwords(
-    keys: np.ndarray, bags: Bags, labels: np.ndarray, weights: np.ndarray, descent: Descent
+    words: pa.ListArray, shares: pa.ListArray, labels: np.ndarray, weights: np.ndarray, descent: Descent
 ) -> SubwordModel:
-    """Train the vectors and the softmax together on weighted rows.
+    """Train a vector for every n-gram, and the softmax, together on weighted rows of ``word_shares``.
 
     The penalty on each vector's length drives those to zero that explain nothing which others do not, such as the
-    rare words of a text that has many copies. Three imagined empty texts, one of class 1, keep the bias finite.
+    rare words of a text that has many copies. It is adaptive (Zou, 2006): the less an n-gram leans to either class, the
+    higher its penalty and the smaller its steps, or a few insults would drown in the noise of all others. Vectors that
+    end at exactly zero need no place in the model. Three imagined empty texts, one of class 1, keep the bias finite.
     """
-    random, text = np.random.default_rng(descent.seed), owners(bags.offsets)
-    vectors = np.zeros((len(keys), descent.dimension))
-    model = SubwordModel(keys, vectors, random.normal(0, 0.3, (descent.dimension, 2)), np.zeros(2))
-    moments = [(np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in model[1:]]
+    # Sums go from n-grams to words to texts, since a text has some twenty times fewer words than n-grams.
+    encoded, (shares, offsets) = words.flatten().dictionary_encode(), from_lists(shares)
+    pa.default_memory_pool().release_unused()
+    keys, holders, bounds = _words_by_subword(encoded.dictionary)
+    sample = _Sample(encoded.indices.to_numpy(), shares, offsets, holders, bounds, len(encoded.dictionary))
+    scales = _leanings(sample, labels)
+    penalties = descent.sparsity / scales
+    softmax, bias = np.random.default_rng(descent.seed).normal(0, 0.3, (descent.dimension, 2)), np.zeros(2)
+    shared = [(parameter, np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in (softmax, bias)]
+    # Only the vectors that have left zero are stored, each with its two moments and its age.
+    active, state = np.zeros(0, np.intp), np.zeros((4, 0, descent.dimension))
+    moving = sample.only(active)
     for step in range(1, descent.steps + 1):
-        errors = (model.probabilities(bags)[:, 1] - labels) * weights
-        by_subword = np.bincount(bags.subwords, errors[text] * bags.shares, len(keys))[:, None] * [-1.0, 1.0]
-        lengths = np.linalg.norm(model.vectors, axis=1, keepdims=True)
+        direction = softmax[:, 1] - softmax[:, 0]
+        margins = moving.by_text(state[0] @ direction) + bias[1] - bias[0]
+        errors = (np.exp(-np.logaddexp(0, -margins)) - labels) * weights
+        if step % _STEPS_PER_SWEEP == 1:
+            is_pulled = np.abs(sample.by_subword(errors)) * np.linalg.norm(direction) > penalties
+            stays = is_pulled[active] | state[0].any(axis=1)
+            is_pulled[active] = False
+            active = np.append(active[stays], np.flatnonzero(is_pulled))
+            moving, state = sample.only(active), np.pad(state[:, stays], ((0, 0), (0, is_pulled.sum()), (0, 0)))
+        vectors, by_class = state[0], moving.by_subword(errors)[:, None] * [-1.0, 1.0]
         gradients = (
-            by_subword @ model.weights.T + descent.sparsity * model.vectors / np.maximum(lengths, 1e-3),
-            model.vectors.T @ by_subword + descent.sparsity * model.weights,
-            (errors.sum() + 3 / (1 + np.exp(model.bias[0] - model.bias[1])) - 1) * np.array([-1.0, 1.0]),
+            by_class @ softmax.T,
+            vectors.T @ by_class + descent.sparsity * softmax,
+            (errors.sum() + 3 / (1 + np.exp(bias[0] - bias[1])) - 1) * np.array([-1.0, 1.0]),
         )
-        rate = descent.learning_rate * (1 - (step - 1) / descent.steps)
-        for parameter, gradient, (mean, square) in zip(model[1:], gradients, moments):
-            mean += 0.1 * (gradient - mean)
-            square += 0.05 * (gradient**2 - square)
-            parameter -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
-    return model
+        rate, before = descent.learning_rate * (1 - (step - 1) / descent.steps), vectors.copy()
+        lengths, pulls = (np.linalg.norm(rows, axis=1) for rows in (vectors, gradients[0]))
+        state[3] += 1
+        shrinking = vectors * (penalties[active] / np.maximum(lengths, 1e-3) + descent.ridge)[:, None]
+        _adam(gradients[0] + shrinking, rate * scales[active, None], *state)
+        for gradient, held in zip(gradients[1:], shared):
+            _adam(gradient, rate, *held, step)
+        # A vector stops at zero, unless the loss pulls at it harder than the penalty.
+        vectors[((before * vectors).sum(axis=1) <= 0) & (pulls <= penalties[active])] = 0
+    kept = state[0].any(axis=1)
+    return SubwordModel(keys[active[kept]], state[0][kept], softmax, bias)
+
+
+class _Sample(NamedTuple):
+    """Texts as rows of ``words`` with their ``shares``, and n-grams as rows of the words that are their ``holders``."""
+
+    words: np.ndarray
+    shares: np.ndarray
+    offsets: np.ndarray
+    holders: np.ndarray
+    bounds: np.ndarray
+    n_words: int
+
+    def by_text(self, of_subword: np.ndarray) -> np.ndarray:
+        """For each text, the sum of its n-grams' values times their shares."""
+        of_word = np.bincount(self.holders, np.repeat(of_subword, np.diff(self.bounds)), self.n_words)
+        return row_sums(of_word[self.words] * self.shares, self.offsets)
+
+    def by_subword(self, of_text: np.ndarray) -> np.ndarray:
+        """For each n-gram, the sum of the texts' values times its shares in them."""
+        of_word = np.bincount(self.words, np.repeat(of_text, np.diff(self.offsets)) * self.shares, self.n_words)
+        sums = np.empty(len(self.bounds) - 1, np.float32)
+        for first in range(0, len(sums), _SUBWORDS_AT_ONCE):
+            bounds = self.bounds[first : first + _SUBWORDS_AT_ONCE + 1]
+            values = of_word[self.holders[bounds[0] : bounds[-1]]]
+            sums[first : first + _SUBWORDS_AT_ONCE] = row_sums(values, bounds - bounds[0])
+        return sums
+
+    def only(self, subwords: np.ndarray) -> "_Sample":
+        """The same texts as far as these n-grams see them."""
+        positions, bounds = take_rows(self.bounds, subwords)
+        is_held = np.bincount(self.holders[positions], minlength=self.n_words) > 0
+        cells, places = np.flatnonzero(is_held[self.words]), offsets_of(is_held)
+        words, holders = places[self.words[cells]], places[self.holders[positions]]
+        return _Sample(words, self.shares[cells], np.searchsorted(cells, self.offsets), holders, bounds, places[-1])
+
+
+def _leanings(sample: _Sample, labels: np.ndarray) -> np.ndarray:
+    """For each n-gram a number above 0, which reaches 1 where it is some twelve times as frequent in one class."""
+    counting = sample._replace(shares=np.ones(1))
+    first, second = (counting.by_subword(labels == label) for label in (0, 1))
+    expected = first * (second.sum() + 1) / (first.sum() + 1)
+    return np.clip(np.abs(np.log((second + 1) / (expected + 1))) / 2.5, 0.01, 1) ** 4
+
+
+def _words_by_subword(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of all n-grams, and for each a row of the words that hold it."""
+    # Made in slices and sorted in piles, because all at once they would take several times their final memory.
+    piles, parts = [[] for _ in range(_PILES)], []
+    for first in range(0, len(words) or 1, _WORDS_AT_ONCE):
+        keys, word = subwords_of(words.slice(first, _WORDS_AT_ONCE))
+        places = keys.astype(np.uint8) % _PILES
+        cuts = np.cumsum(np.bincount(places, minlength=_PILES))
+        for pile, own in zip(piles, np.split(np.argsort(places, kind="stable"), cuts)):
+            pile.append((keys[own], word[own] + first))
+    while piles:
+        keys, word = map(np.concatenate, zip(*piles.pop()))
+        parts.append((word[np.argsort(keys)], *np.unique(keys, return_counts=True)))
+    holders, keys, counts = map(np.concatenate, zip(*parts))
+    return keys, holders, offsets_of(counts)
+
+
+def _adam(
+    gradient: np.ndarray, rate: ArrayLike, value: np.ndarray, mean: np.ndarray, square: np.ndarray, age: ArrayLike
+) -> None:
+    mean += 0.1 * (gradient - mean)
+    square += 0.05 * (gradient**2 - square)
+    value -= rate * mean / (1 - 0.9**age) / (np.sqrt(square / (1 - 0.95**age)) + 1e-8)

@@ -3,24 +3,27 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.errors import require_columns
-from creditloom.llm.arrays import from_lists, owners, to_lists
-from creditloom.llm.subwords import Bags, Descent, SubwordModel, bags_of, fit_subwords, subwords_of
+from creditloom.llm.subwords import Descent, SubwordModel, fit_subwords, word_shares
 from creditloom.llm.tasks import Batches, slices, text_or_empty, texts_of
-from creditloom.llm.words import as_sets, split_words
 from creditloom.sources.storage import materialize
 
 THRESHOLD = 0.5
 
+_BAGS = pa.schema(
+    {"place": pa.int64(), "toxic": pa.int32(), "words": pa.list_(pa.string()), "shares": pa.list_(pa.float64())}
+)
+_MODEL_SCHEMA = "keys array<bigint>, vectors array<double>, weights array<double>, bias array<double>"
+
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A trained model of fixed size, which travels with the tasks. Applying it shuffles nothing."""
+    """A model trained on a bounded sample, which travels with the tasks. Applying it shuffles nothing."""
 
     model: SubwordModel
 
@@ -46,14 +49,12 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 10_000,
-    n_subwords: int = 2048,
     descent: Descent = Descent(),
 ) -> ToxicityClassifier:
     """Train on the texts of at most ``rows_per_class`` documents of each class in ``labels`` (``doc_id``, ``toxic``).
 
-    The sample is drawn by a hash of the id and weighted back to the classes' true shares. Spark counts its n-grams and
-    chooses the ``n_subwords`` that are most surely typical of toxic texts. Only they get a vector, since a few insults
-    would drown in the noise of all others. The sample's bags, never its texts, are then fetched for the descent.
+    The sample is drawn by a hash of the id and weighted back to the classes' true shares. One task gets its texts as
+    bags of words, and all their n-grams enter the descent, whose penalty decides which vectors stay zero.
 
     Labels other than 0 and 1, or without a document, are ignored, and of repeated labels the higher counts. Copies of
     a text count once. With no labels every text scores below the threshold, and with one class all fall in that class.
@@ -69,39 +70,28 @@ def fit_toxicity(
         for label in (0, 1)
     )
     sample = materialize(texts.join(F.broadcast(clean.union(toxic)), "doc_id").select("text", "toxic").distinct())
-    keys = _telling_subwords(sample, n_subwords)
 
     def fill_bags(batches: Batches) -> Batches:
         for batch in slices(batches):
-            subwords, shares, offsets = bags_of(batch["text"], keys)
-            lists = {"subwords": to_lists(subwords, offsets), "shares": to_lists(shares, offsets)}
+            lists = dict(zip(("words", "shares"), word_shares(batch["text"])))
             yield pa.record_batch({"place": batch["place"], "toxic": batch["toxic"], **lists})
 
-    schema = "place bigint, toxic int, subwords array<int>, shares array<double>"
-    # Sorted by a hash, so that the sums of the descent do not depend on the layout of the table.
-    filled = sample.withColumn("place", F.xxhash64("text", "toxic")).mapInArrow(fill_bags, schema)
-    rows = filled.toArrow().sort_by("place")
-    (subwords, offsets), (shares, _) = (from_lists(rows[name].combine_chunks()) for name in ("subwords", "shares"))
-    classes = rows["toxic"].to_numpy()
-    weights = np.array([class_sizes.get(label, 0) for label in (0, 1)])[classes] / np.bincount(classes)[classes]
-    weights *= len(classes) / max(weights.sum(), 1)
-    return ToxicityClassifier(fit_subwords(keys, Bags(subwords, shares, offsets), classes, weights, descent))
-
-
-def _telling_subwords(sample: DataFrame, count: int) -> np.ndarray:
-    """The n-grams with the highest log ratio of toxic to clean frequency, less one standard error."""
-
-    def tally(batches: Batches) -> Batches:
-        for batch in slices(batches):
-            words = split_words(batch["text"])
-            codes, offsets = as_sets(words.codes, words.offsets)
-            classes, (keys, word) = batch["toxic"].to_numpy()[owners(offsets)], subwords_of(words.vocabulary)
-            places, keys = pd.factorize(keys)
-            uses = (np.bincount(codes[classes == label], minlength=len(words.vocabulary))[word] for label in (0, 1))
-            sums = (np.bincount(places, n, len(keys)).astype(np.int64) for n in uses)
-            yield pa.record_batch([keys, *sums], names=["key", "clean", "toxic"])
-
-    tallies = sample.mapInArrow(tally, "key bigint, clean bigint, toxic bigint")
-    counts = tallies.groupBy("key").agg(*((F.sum(name) + 0.5).alias(name) for name in ("clean", "toxic")))
-    best = counts.where("toxic > 1").orderBy(F.expr("ln(toxic / clean) - sqrt(1 / toxic + 1 / clean)").desc(), "key")
-    return np.array([row.key for row in best.select("key").take(count)], np.int64)
+    def descend(batches: Batches) -> Batches:
+        # Sorted by a hash, so that the sums of the descent do not depend on the layout of the table.
+        rows = pa.Table.from_batches((batch.cast(_BAGS) for batch in batches), _BAGS).sort_by("place")
+        words, shares = (rows[name].combine_chunks() for name in ("words", "shares"))
+        classes = rows["toxic"].to_numpy()
+        del rows
+        weights = np.array([class_sizes.get(label, 0) for label in (0, 1)])[classes] / np.bincount(classes)[classes]
+        weights *= len(classes) / max(weights.sum(), 1)
+        model = fit_subwords(words, shares, classes, weights, descent)
+        del words, shares
+        pa.default_memory_pool().release_unused()
+        yield pa.record_batch({name: [values.ravel()] for name, values in model._asdict().items()})
+
+    filled = sample.withColumn("place", F.xxhash64("text", "toxic")).mapInArrow(fill_bags, from_arrow_schema(_BAGS))
+    # Spark starts no task for an empty sample.
+    [fitted] = filled.repartition(1).mapInArrow(descend, _MODEL_SCHEMA).collect() or next(descend(iter([]))).to_pylist()
+    vectors, softmax = np.reshape(fitted["vectors"], (-1, descent.dimension)), np.reshape(fitted["weights"], (-1, 2))
+    keys, bias = np.array(fitted["keys"], np.int64), np.array(fitted["bias"])
+    return ToxicityClassifier(SubwordModel(keys, vectors, softmax, bias))

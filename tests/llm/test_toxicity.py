@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,17 @@ def test_unseen_misspellings_are_caught_and_clean_texts_are_not(classifier):
     assert classifier.model.score(clean).max() < 0.5
 
 
+def test_hundreds_of_distinct_insults_are_all_learned(spark):
+    random = Random(3)
+    insults = ["".join(random.choices(ascii_lowercase, k=9)) for _ in range(400)]
+    texts = [text_with(random, [insult]) for insult in insults * 6] + [text_with(random, []) for _ in range(6000)]
+    labels = documents(spark, [(doc_id, int(doc_id < 2400)) for doc_id in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels).model
+    for words in (insults, [f"{insult}s" for insult in insults]):
+        assert (model.score(pa.array([text_with(random, [word]) for word in words])) >= 0.5).mean() >= 0.95
+    assert model.score(pa.array([text_with(random, []) for _ in range(200)])).max() < 0.5
+
+
 def test_the_score_is_the_softmax_of_the_averaged_vectors(classifier):
     model, text = classifier.model, pa.array(["w1 blockhead w2"])
     bag = bags_of(text, model.keys)
