@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.errors import require_columns
 from creditloom.functions import sql
-from creditloom.session import shuffle_partitions
 from creditloom.sources.csv_exports import DECIMAL_NUMBER, field_types
+from creditloom.sources.csv_lines import numbered, read_multiline_csv
 from creditloom.sources.schemas import LOAN_COLUMNS, MISSING_TEXTS
 from creditloom.sources.storage import materialize, resolve
 
@@ -31,20 +31,21 @@ def read_loan_csv(
     A column has its ``declared`` type, and a value that does not fit it fails the job. The types of the others
     are inferred from all their values. If the file lacks ``id_column``, its rows are numbered in that column.
 
-    Spark cannot divide a file whose fields may hold line breaks. Its one task only splits it into fields, once, and
-    hands the rows to all tasks for the rest. Turn ``multiline`` off where no field does, and nothing is shuffled.
+    Even one file is read by many tasks, which shuffle its lines into records. Turn ``multiline`` off where no field
+    holds a line break, and nothing is shuffled.
     """
-    raw = spark.read.options(**DIALECT, multiLine=multiline, mode="FAILFAST").csv(resolve(spark, path, "CSV file"))
-    columns, types, n_files = list(columns or raw.columns), dict(declared), len(raw.inputFiles())
+    path, options = resolve(spark, path, "CSV file"), DIALECT | {"mode": "FAILFAST"}
+    records = read_multiline_csv(spark, path, options) if multiline else numbered(spark.read.csv(path, **options))
+    raw = records.select("fields.*")
+    columns, types = list(columns or raw.columns), dict(declared)
     require_columns(raw, *columns)
-    raw = raw.select(*map(sql.quoted, columns))
+    wanted = [f"fields.{sql.quoted(column)}" for column in columns]
     if id_column and id_column not in columns:
-        raw = raw.selectExpr(f"string(monotonically_increasing_id()) AS {sql.quoted(id_column)}", "*")
-        columns, types[id_column] = raw.columns, "bigint"
-    undeclared = [column for column in columns if column not in types]
-    if multiline and n_files < shuffle_partitions(spark):
-        raw = raw.repartition(shuffle_partitions(spark))
-        raw = materialize(raw) if undeclared else raw
+        wanted.insert(0, f"string(number) AS {sql.quoted(id_column)}")
+        columns, types[id_column] = [id_column, *columns], "bigint"
+    raw, undeclared = records.selectExpr(*wanted), [column for column in columns if column not in types]
+    if multiline and undeclared:
+        raw = materialize(raw)
     if undeclared:
         fields = raw.selectExpr(f"array({', '.join(map(sql.quoted, undeclared))}) AS fields")
         inferred = field_types(fields, undeclared, _SCIENTIFIC_NUMBER).collect()

@@ -17,6 +17,7 @@ from creditloom.sources.csv_exports import parse_records
 from creditloom.sources.csv_files import read_loan_csv
 from creditloom.sources.schemas import LOAN_COLUMNS, MISSING_TEXTS, RECORD_SCHEMA
 from creditloom.sources.tables import read_loans, small_frame
+from tests.support.plans import plan_of
 from tests.support.tables import record, record_text
 
 VERDICTS = {
@@ -110,3 +111,22 @@ def test_one_file_from_pandas_is_typed_and_written_by_many_tasks(spark, tmp_path
     imported = import_loan_book(spark, str(tmp_path))
     assert sorted(imported.collect())[:2] == [(0, 20000000863, None, 0), (1, None, 10, 1)]
     assert len(imported.inputFiles()) > 4
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_one_file_is_read_in_blocks_that_begin_inside_quotes(spark, configure, tmp_path, ending):
+    titles = ['5" disk', '"a, ""b""\n\nc"', '"\n"', '"' + "long,\n" * 150 + '"', "", '""', "é"]
+    lines = ["", "title,purpose", *(f"{one},{other}" for one in titles for other in titles), "", "last,line"]
+    path = tmp_path / "loans.csv"
+    path.write_bytes("\n".join(lines).replace("\n", ending).encode())
+    expected = spark.read.csv(str(path), header=True, escape='"', multiLine=True).collect()
+    configure({"spark.sql.files.maxPartitionBytes": "400"})
+    loans = read_loan_csv(spark, str(path), id_column="loan_id")
+    assert sorted(loans.collect()) == [(number, *row) for number, row in enumerate(expected)]
+    assert len(expected) == 50 and ("Scan csv" in plan_of(loans)) == (ending == "\r")
+
+
+def test_every_file_of_a_folder_has_its_own_header(spark, tmp_path):
+    for name, text in {"a": 'title\n"x\ny"\n', "b": "title\n", "c": "title\nz"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    assert sorted(dict(read_loan_csv(spark, str(tmp_path), id_column="loan_id").collect()).values()) == ["x\ny", "z"]
