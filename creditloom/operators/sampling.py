@@ -72,12 +72,16 @@ def split_exactly(
     own_ends, before = _of_stratum(ends, LABEL), F.col("before")
     at_ends = _buckets(keyed, LABEL).where(F.exists(own_ends, lambda end: (end - before).between(1, F.col("size"))))
     last_rows = _ranked(keyed, at_ends, LABEL, id_column).where(F.array_contains(own_ends, F.col("draw_position")))
-    up_to = {
-        (label, position): (F.col("draw") < draw) | (F.col("draw") == draw) & (F.col(id_column) <= last_id)
-        for label, position, draw, last_id in last_rows.select(LABEL, "draw_position", "draw", id_column).collect()
-    }
-    rules = [(label, up_to[label, end], part) for label in ends for part, end in zip((TEST, VALIDATION), ends[label])]
-    return _with_split(keyed, rules).drop("draw", "bucket")
+    draw, within = F.col("draw"), [F.lit(False), F.lit(False)]
+    # Spark copies the hash to wherever it is named, so every scan of the training loans is made to reach only one copy.
+    for label, position, last_draw, last_id in last_rows.select(LABEL, "draw_position", "draw", id_column).collect():
+        up_to = F.when(F.col(id_column) <= last_id, draw <= last_draw).otherwise(draw < last_draw)
+        for part, end in enumerate(ends[label]):
+            if end == position:
+                within[part] = F.when(F.col(LABEL) == label, up_to).otherwise(within[part])
+    is_test, is_held_out = within
+    split = F.when(is_held_out, F.when(is_test, TEST).otherwise(VALIDATION)).otherwise(TRAIN)
+    return keyed.withColumn("split", split).drop("draw", "bucket")
 
 
 def split_approximately(

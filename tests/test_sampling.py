@@ -12,6 +12,7 @@ from creditloom.operators.ordering import first_by_id
 from creditloom.operators.sampling import Holdout, sample, split_approximately, split_exactly, stratified_samples
 from creditloom.plans.sampling import approx_stratified_split
 from creditloom.sources.tables import small_frame
+from tests.support.plans import plan_of
 
 IDS = range(-500, 1500)
 DRAW_ORDER = sorted(IDS, key=lambda loan_id: hashlib.md5(f"{loan_id}|42".encode()).hexdigest())
@@ -72,3 +73,11 @@ def test_the_smallest_ids_even_beyond_the_precision_of_doubles(spark, n):
     ids = [*range(-(2**63), -(2**63) + 100), *range(2**63 - 100, 2**63)]
     first = first_by_id(small_frame(spark, zip(ids[::-1]), "loan_id bigint"), "loan_id", n)
     assert sorted(first.collect()) == list(zip(ids, range(1, n + 1)))
+
+
+def test_training_loans_are_told_from_the_rest_by_a_single_comparison(spark):
+    loans = spark.range(500).selectExpr("id AS loan_id", "0 AS is_default")
+    training = split_exactly(loans).where("split = 'train'").select("loan_id")
+    assert training.count() == 300
+    # The comparison has one form for ids up to that of the last held-out loan, and one for the others.
+    assert plan_of(training).count("md5(") == 2
