@@ -11,26 +11,30 @@ it differs from its suffix. Those add up on the way to the longest suffix, so a
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.errors import InvalidSettingError
-from creditloom.llm.arrays import find, offsets_of, row_sums, scramble, to_lists
+from creditloom.llm.arrays import offsets_of, row_sums, scramble, to_lists
+from creditloom.llm.key_sums import sums_by_row
 from creditloom.llm.tasks import Batches, slices, texts_of
 from creditloom.llm.words import split_words
 from creditloom.session import shuffle_partitions
-from creditloom.sources.storage import materialize
+from creditloom.sources.storage import interim_tables, materialize
 
 _END = 0
 _TALLIED_AT_ONCE = 2_000_000
 _SIEVE_CELLS = 1 << 22
+# The rare runs of a text take more room than the text, so only a part of the texts is being joined at any time.
+_FEWEST_WAVES, _MOST_WAVES = 3, 8
 _PARTS_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base double, lift double, rare array<bigint>"
 _TALLIES_SCHEMA = "bucket bigint, tallies binary"
 _RUNS_SCHEMA = "key bigint, context bigint, suffix bigint, n bigint"
@@ -81,10 +85,10 @@ class SuffixTree:
         """
         unseen = math.log10(self.pseudo_count / (self.n_tokens + self.pseudo_count * (self.n_words + 1)))
         is_frequent, longest = F.col("n") >= broadcast_share * self.n_tokens, len(self.nodes) + 1
-        frequent = self.terms.where(is_frequent).select("key", "gain", "lift").toArrow().sort_by("key")
+        frequent = self.terms.where(is_frequent).select("key", "gain", "lift").toArrow()
         # The extra 0 is what a run adds that is not among them, whose place is -1.
         addends = (np.append(frequent[name].to_numpy(), 0) for name in ("gain", "lift"))
-        head = docs.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy(), *addends))
+        head = docs.sparkSession.sparkContext.broadcast((pd.Index(frequent["key"].to_numpy()), *addends))
         sieve = _sieve_of(self.terms)
 
         def score_frequent(batches: Batches) -> Batches:
@@ -94,7 +98,7 @@ class SuffixTree:
                 keys, fits = (np.stack(levels, axis=1).ravel() for levels in zip(*_runs(tokens, offsets, longest)))
                 wanted = np.flatnonzero(fits & _passes(sieve.value, keys))
                 keys, ends = keys[wanted], np.searchsorted(wanted, offsets * longest)
-                found = find(known, keys)
+                found = known.get_indexer(keys)
                 rare, gain = found < 0, gains[found]
                 yield pa.record_batch(
                     {
@@ -107,22 +111,15 @@ class SuffixTree:
                     }
                 )
 
-        scored = texts_of(docs).mapInArrow(score_frequent, _PARTS_SCHEMA)
-        parts = materialize(scored.selectExpr("*", "monotonically_increasing_id() AS row"))
-        rest = (
-            parts.select("row", F.explode("rare").alias("key"))
-            .join(self.terms.where(~is_frequent), "key")
-            .groupBy("row")
-            .agg(F.count_if(F.col("gain") > 0), F.sum("gain"), F.sum("lift"))
-            .toDF("row", "rare_known", "rare_gain", "rare_lift")
-        )
-        return parts.join(rest, "row", "left").selectExpr(
-            "doc_id",
-            "n_tokens",
-            "n_known + coalesce(rare_known, 0) AS n_known",
-            "base + coalesce(rare_gain, 0) AS base_score",
-            "base + lift + coalesce(rare_gain + rare_lift, 0) AS score",
+        rare_terms = self.terms.where(~is_frequent).selectExpr(
+            "key", "double(gain > 0) AS rare_known", "gain AS rare_gain", "lift AS rare_lift"
         )
+        # The fuller the sieve, the more runs reach the join.
+        false_passes = _passes(sieve.value, scramble(np.arange(10_000, dtype=np.uint64)).view(np.int64)).mean()
+        n_waves, texts = _FEWEST_WAVES + round(false_passes * (_MOST_WAVES - _FEWEST_WAVES)), texts_of(docs)
+        waves = (texts.where(F.pmod(F.xxhash64("text"), F.lit(n_waves)) == wave) for wave in range(n_waves))
+        scored = (_with_rare_runs(wave.mapInArrow(score_frequent, _PARTS_SCHEMA), rare_terms) for wave in waves)
+        return reduce(DataFrame.union, scored)
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
@@ -131,25 +128,53 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     Null texts count as empty, and repeated rows as often as they come. Without rows, every token has probability 1.
     """
     texts, n = texts_of(docs).select("text"), F.col("n")
-    vocabulary = materialize(_count_words(texts))
-    n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    root = (n + growth.pseudo_count) / (n_tokens + growth.pseudo_count * (n_words + 1))
-    runs = [vocabulary.where(n >= growth.min_count).withColumns({"p": root, "suffix": F.lit(None).cast("bigint")})]
+    with interim_tables(docs.sparkSession) as until_summed:
+        vocabulary = until_summed(_count_words(texts))
+        n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        root = (n + growth.pseudo_count) / (n_tokens + growth.pseudo_count * (n_words + 1))
+        words = vocabulary.where(n >= growth.min_count).withColumns({"p": root, "suffix": F.lit(None).cast("bigint")})
+        terms = [vocabulary.withColumns({"gain": F.log10(1 + n / growth.pseudo_count), "lift": F.lit(0.0)})]
+        with interim_tables(docs.sparkSession) as until_pruned:
+            runs = _listed_runs(texts, words, n_tokens, growth, until_pruned)
+            nodes = _retained_nodes(runs, growth.min_gain)
+            for contexts, listed in zip(nodes, runs):
+                # A context charges its back-off wherever it occurs, and a listed next word takes that back.
+                terms.append(contexts.selectExpr("context", "total", "0D", "backoff"))
+                own = listed.join(contexts.select("context", "backoff"), "context")
+                lift = "log10(p / inherited) - backoff AS lift"
+                terms.append(until_summed(own.selectExpr("key", "n", "0D AS gain", lift)))
+        summed = reduce(DataFrame.union, terms).groupBy("key").agg(F.max("n"), F.sum("gain"), F.sum("lift"))
+        return SuffixTree(materialize(summed.toDF(*terms[0].columns)), nodes, n_tokens, n_words, growth.pseudo_count)
+
+
+def _listed_runs(
+    texts: DataFrame, words: DataFrame, n_tokens: int, growth: Growth, store: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """For each length from two, the listed runs with their probability ``p`` and that ``inherited`` from the suffix."""
+    runs = [words]
     for depth in range(1, growth.max_depth + 1):
-        counted = materialize(_count_longer_runs(texts, runs[-1], depth, n_tokens, growth.min_count))
-        contexts = runs[-1].selectExpr("key AS context", "n AS total", "suffix AS parent")
-        suffixes = runs[-1].selectExpr("key AS suffix", "p AS inherited")
-        longer = counted.join(suffixes, "suffix").join(contexts, "context")
-        runs.append(materialize(longer.withColumn("p", (n - growth.discount) / F.col("total"))))
-    nodes = _retained_nodes(runs[1:], growth.min_gain)
-    terms = [vocabulary.withColumns({"gain": F.log10(1 + n / growth.pseudo_count), "lift": F.lit(0.0)})]
-    for contexts, listed in zip(nodes, runs[1:]):
-        # A context charges its back-off wherever it occurs, and a listed next word takes that back.
-        terms.append(contexts.selectExpr("context", "total", "0D", "backoff"))
-        own = listed.join(contexts.select("context", "backoff"), "context")
-        terms.append(own.selectExpr("key", "n", "0D", "log10(p / inherited) - backoff"))
-    summed = reduce(DataFrame.union, terms).groupBy("key").agg(F.max("n"), F.sum("gain"), F.sum("lift"))
-    return SuffixTree(materialize(summed.toDF(*terms[0].columns)), nodes, n_tokens, n_words, growth.pseudo_count)
+        with interim_tables(texts.sparkSession) as until_joined:
+            counted = until_joined(_count_longer_runs(texts, runs[-1], depth, n_tokens, growth.min_count))
+            contexts = runs[-1].selectExpr("key AS context", "n AS total", "suffix AS parent")
+            suffixes = runs[-1].selectExpr("key AS suffix", "p AS inherited")
+            longer = counted.join(suffixes, "suffix").join(contexts, "context")
+            runs.append(store(longer.withColumn("p", (F.col("n") - growth.discount) / F.col("total"))))
+    return runs[1:]
+
+
+def _with_rare_runs(scored: DataFrame, rare_terms: DataFrame) -> DataFrame:
+    """The stored scores of texts whose frequent runs are ``scored``, completed by what their ``rare`` ones add."""
+    with interim_tables(scored.sparkSession) as until_joined:
+        parts = until_joined(scored.selectExpr("*", "monotonically_increasing_id() AS row"))
+        rest = sums_by_row(parts.selectExpr("row", "rare AS keys"), rare_terms)
+        scores = parts.join(rest, "row", "left").selectExpr(
+            "doc_id",
+            "n_tokens",
+            "n_known + coalesce(bigint(rare_known), 0) AS n_known",
+            "base + coalesce(rare_gain, 0) AS base_score",
+            "base + lift + coalesce(rare_gain + rare_lift, 0) AS score",
+        )
+        return materialize(scores)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

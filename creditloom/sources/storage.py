@@ -13,7 +13,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -34,6 +34,9 @@ BATCH_ID, KEY_MARK = "batch_id", {"is_key": True}
 
 _MARKER = "_PUBLISHED"
 
+# Otherwise Spark keeps a finished query's shuffle files until a garbage collection happens to find them.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``, which only local runs may omit."""
@@ -74,6 +77,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, f"{scratch_folder(df.sparkSession)}/rows")
 
 
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``materialize`` whose tables lie in a new folder and last only until the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        with preferring(spark, _PROMPT_SHUFFLE_CLEANUP):
+            yield lambda df: write_table(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
 def write_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return its rows as read back."""
     with preferring(df.sparkSession, WIDE_TABLE_SETTINGS):
