@@ -5,13 +5,12 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
-from urllib.parse import urlparse
 
 import pytest
 
 from creditloom.llm.queries import language_model_scores
 from creditloom.llm.suffix_tree import Growth, fit_suffix_tree
-from creditloom.sources.storage import shared_folder
+from creditloom.sources import storage
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 END = b""
@@ -84,16 +83,14 @@ def test_a_rare_phrase_keeps_its_context_in_a_large_corpus(spark):
     assert scored.score == pytest.approx(math.log10(2.1 / 323 * (2.1 / 3) ** 3), rel=1e-9)
 
 
-def test_only_the_tree_and_the_scores_stay_on_disk(spark):
-    def stored() -> set[str]:
-        return {file.name for file in Path(urlparse(shared_folder(spark)).path).rglob("part-*.parquet")}
-
-    earlier, docs = stored(), documents(spark, enumerate(["the cat sat on the mat", "a dog sat on a log"] * 9))
+def test_only_the_tree_and_the_scores_stay_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    docs = documents(spark, enumerate(["the cat sat on the mat", "a dog sat on a log"] * 9))
     tree = fit_suffix_tree(docs)
     scores = tree.score(docs, broadcast_share=1)
     assert scores.where("score > base_score").count() == 18
     needed = {Path(file).name for table in (tree.terms, *tree.nodes, scores) for file in table.inputFiles()}
-    assert stored() - earlier == needed
+    assert {file.name for file in tmp_path.rglob("part-*.parquet")} == needed
 
 
 def test_contexts_help_on_held_out_documents(spark, medium_dir):
