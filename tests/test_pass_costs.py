@@ -4,7 +4,9 @@ import os
 import socket
 
 import pytest
+from pyspark import RDD
 
+from creditloom.models import boosting
 from creditloom.models.blocks import BlockSums
 from creditloom.models.boosting import Boosting, fit_boosted
 from creditloom.models.dataset import TrainingData
@@ -37,3 +39,12 @@ def test_histograms_are_sent_without_waiting_for_acknowledgements(data, monkeypa
     monkeypatch.setattr(BlockSums, "histograms", watched)
     (tree,) = fit_boosted(data, Boosting(rounds=1, max_depth=1)).last.trees
     assert tree.split_feature == ["signal"]
+
+
+def test_all_passes_over_one_cache_run_the_same_rdd_and_leave_no_request_behind(spark, data, monkeypatch):
+    collect, passes = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", lambda rows: passes.append(rows.id()) or collect(rows))
+    fit_boosted(data, Boosting(rounds=3, max_depth=2))
+    *on_training, on_validation = passes
+    assert on_training == [passes[0]] * 3 * 2 and on_validation != passes[0]
+    assert spark.sparkContext.getLocalProperty(boosting._REQUEST) is None
