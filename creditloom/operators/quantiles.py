@@ -100,8 +100,11 @@ def _subdivide(df: DataFrame, cells: list[_Cell], subdivisions: int) -> list[_Ce
         [(part, columns.index(cell.column), cell.low, cell.high, cell.size) for part, cell in enumerate(cells)],
         "part int, slot int, low double, high double, size bigint",
     )
+    # Every cell lies within one coarse cell. With that as a key, a value is not held against all cells of its column.
+    values = melt_numbers(df, columns).withColumn("coarse", F.xxhash64(_coarse_cell()))
+    bounds = bounds.withColumn("coarse", F.xxhash64(_coarse_cell("low")))
     # The broadcast side has at most one row per wanted rank.
-    inside = melt_numbers(df, columns).join(F.broadcast(bounds), "slot").where("value >= low AND value <= high")
+    inside = values.join(F.broadcast(bounds), ["slot", "coarse"]).where("value >= low AND value <= high")
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     finer = F.when(F.col("size") <= subdivisions, value).otherwise(F.floor((value - low) / (high - low) * subdivisions))
     ranks = _ranks_of_part([[rank - cell.before for rank in cell.ranks] for cell in cells])
@@ -113,14 +116,14 @@ def _subdivide(df: DataFrame, cells: list[_Cell], subdivisions: int) -> list[_Ce
     return result
 
 
-def _coarse_cell() -> Column:
+def _coarse_cell(column: str = "value") -> Column:
     """A value rounded to eight significant bits (Veltkamp's splitting), scaled down first so that it cannot overflow.
 
     That keeps the order, needs no prior knowledge of a column's range and is not thrown off by heavy tails.
     """
-    scaled = F.col("value") * 2.0**-46
+    scaled = F.col(column) * 2.0**-46
     spread = scaled * (2.0**45 + 1)
-    return F.nanvl(spread - (spread - scaled), "value")
+    return F.nanvl(spread - (spread - scaled), column)
 
 
 def _ranks_of_part(ranks: Sequence[Sequence[int]]) -> Column:

@@ -47,3 +47,13 @@ def test_clipping_limits_are_those_of_the_filled_column(spark, quantiles):
     limits = values.fillna(values.median()).quantile(quantiles)
     np.testing.assert_allclose([feature.fill_value for feature in features], values.median())
     np.testing.assert_allclose([(feature.lower_limit, feature.upper_limit) for feature in features], limits.T)
+
+
+def test_a_value_meets_at_most_one_cell_however_many_ranks_are_wanted(spark, monkeypatch):
+    values, ranks = np.random.default_rng(2).normal(size=5000), range(0, 5000, 80)
+    rows = spark.createDataFrame(pa.table({"x": values}))
+    join, pairs = type(rows).join, []
+    monkeypatch.setattr(type(rows), "join", lambda *arguments: pairs.append(join(*arguments)) or pairs[-1])
+    found = order_statistics(rows, ["x"], ranks={"x": ranks})["x"]
+    assert found.at_rank == dict(zip(ranks, np.sort(values)[ranks]))
+    assert 0 < max(joined.count() for joined in pairs) <= len(values)
