@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 # limit Spark generates such a stage operator by operator instead, which changes nothing but its speed.
 WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Once it has freed a buffer of this size, which is near the most that it heeds, glibc keeps twice as much for reuse.
+_REUSED_BYTES = 30 << 20
+
 
 def start_session(name: str = "creditloom") -> SparkSession:
     """Return a session that takes its master, memory and partition counts from spark-submit."""
@@ -62,6 +65,8 @@ def sent_once(context: SparkContext, *functions: Callable) -> list[Callable]:
             gc.unfreeze()
             gc.collect()
             gc.freeze()
+            # Otherwise each task's arrays go back to the system, and the next task faults them in page by page.
+            bytes(_REUSED_BYTES)
         return held["functions"][number](*arguments)
 
     return [partial(call, number) for number in range(len(functions))]

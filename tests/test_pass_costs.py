@@ -1,8 +1,10 @@
 """What training pays beyond its sums: waiting, defining jobs and fetching memory."""
 
 import os
+import resource
 import socket
 
+import numpy as np
 import pytest
 from pyspark import RDD
 
@@ -10,6 +12,7 @@ from creditloom.models import boosting
 from creditloom.models.blocks import BlockSums
 from creditloom.models.boosting import Boosting, fit_boosted
 from creditloom.models.dataset import TrainingData
+from creditloom.session import sent_once
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +51,15 @@ def test_all_passes_over_one_cache_run_the_same_rdd_and_leave_no_request_behind(
     *on_training, on_validation = passes
     assert on_training == [passes[0]] * 3 * 2 and on_validation != passes[0]
     assert spark.sparkContext.getLocalProperty(boosting._REQUEST) is None
+
+
+def test_short_tasks_reuse_the_memory_of_their_arrays(spark):
+    def page_faults(_: int) -> int:
+        before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+        arrays = [np.ones(100_000) for _ in range(40)]
+        arrays.clear()
+        return resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before
+
+    (counted,) = sent_once(spark.sparkContext, page_faults)
+    _, *later = spark.sparkContext.parallelize(range(4), 1).map(lambda number: counted(number)).collect()
+    assert max(later) < 500
