@@ -3,6 +3,9 @@
 import os
 import resource
 import socket
+from collections.abc import Callable
+from functools import partial
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -12,6 +15,7 @@ from creditloom.models import boosting
 from creditloom.models.blocks import BlockSums
 from creditloom.models.boosting import Boosting, fit_boosted
 from creditloom.models.dataset import TrainingData
+from creditloom.plans import training
 from creditloom.session import sent_once
 
 
@@ -63,3 +67,16 @@ def test_short_tasks_reuse_the_memory_of_their_arrays(spark):
     (counted,) = sent_once(spark.sparkContext, page_faults)
     _, *later = spark.sparkContext.parallelize(range(4), 1).map(lambda number: counted(number)).collect()
     assert max(later) < 500
+
+
+def test_the_training_losses_do_not_wait_for_the_test_metrics(spark, odd_dir, monkeypatch):
+    both_begun = Barrier(2, timeout=10)
+
+    def beside_the_other(step: Callable, *arguments):
+        both_begun.wait()
+        return step(*arguments)
+
+    for name in ("measure_on_test", "loss_curve"):
+        monkeypatch.setattr(training, name, partial(beside_the_other, getattr(training, name)))
+    first, second = training.boosting_validation_curve(spark, odd_dir, boosting=Boosting(rounds=2)).collect()
+    assert second.train_loss < first.train_loss
