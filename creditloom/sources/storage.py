stream_grade_default_rates: recount loans with a join

Symptom: Keeping default rates current took 10792 CPU seconds a GB, nearly all of it in Python.
Evidence: The stage that called pandas once for every loan took 155 task seconds on 119,917 records; parsing them took 3.
Fix: Keep each loan's newest record in the table counted_loans, and get a batch's changes from an aggregate and a join with it. Every batch now scans that narrow table, and output folders of earlier versions cannot be resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2088 -> 259 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.27 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 12649 -> 428 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.59 GB, longest task 87 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 2072 -> 223 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.27 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -146,11 +146,18 @@ def read_table(
     return reader.parquet(resolve(spark, path, what))
 
 
-def merge_batches(spark: SparkSession, batches: Mapping[int, str], *newer: DataFrame) -> DataFrame:
-    """A stream's table after some ``batches`` and any ``newer`` rows: all rows, or the newest of each key."""
+def merge_batches(
+    spark: SparkSession, batches: Mapping[int, str], *newer: DataFrame, among: DataFrame | None = None
+) -> DataFrame:
+    """A stream's table after some ``batches`` and any ``newer`` rows: all rows, or the newest of each key.
+
+    With ``among``, a frame of keys, the rows of all other keys are dropped before anything is merged.
+    """
     start = max((number for number, folder in batches.items() if folder.split("/")[-1].startswith(SNAPSHOT)), default=0)
     stored = spark.read.parquet(*(folder for number, folder in batches.items() if number >= start))
     rows = reduce(DataFrame.unionByName, newer, stored)
+    if among is not None:
+        rows = rows.join(among, among.columns, "left_semi")
     keys = [field.name for field in stored.schema if KEY_MARK.items() <= field.metadata.items()]
     if not keys:
         return rows

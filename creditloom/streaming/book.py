@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from creditloom.operators.book import EXPORT_ORDER
+from creditloom.operators.book import EXPORT_ORDER, latest_states
 from creditloom.operators.categories import category_counts, frequency_maps
 from creditloom.operators.features import with_label
 from creditloom.operators.forms import CHOICE_FIELDS
@@ -19,7 +19,6 @@ from creditloom.sources.storage import output_folder, publish_table, resolve
 from creditloom.streaming.runtime import loan_stream, record_stream, run_stream, upsert_into_table
 from creditloom.streaming.tables import BatchTable
 
-_LOAN_STATE = f"exported_at bigint, record_id bigint, grade string, {LABEL} int"
 _GRADE_CHANGES = "grade string, total_loans bigint, defaults bigint"
 
 
@@ -59,29 +58,32 @@ def stream_grade_default_rates(
 ) -> DataFrame:
     """Keep the default ``rates`` by grade current while exports change the grade and status of loans.
 
-    Spark's state store remembers what each loan counts as in ``grade_totals``, and a batch touches only the loans
-    that it mentions. A newer record takes the earlier one back, and a late, older one changes nothing.
+    The narrow table ``counted_loans`` remembers what each loan counts as in ``grade_totals``. A batch scans it once for
+    the loans that it mentions. A newer record takes the earlier one back, and a late, older one changes nothing.
     """
     output = output_folder(spark, output, "rates")
     parsed = parse_records(record_stream(spark, data_dir, files_per_batch), ["grade", "loan_status"])
     records = with_label(accepted_loans(parsed)).withColumn("exported_at", F.unix_micros("exported_at"))
     records = records.select("loan_id", *EXPORT_ORDER, "grade", LABEL)
-    # A stateful operator has no partial step, so a loan that is sent over and over is thinned before the shuffle.
-    by_loan = records.mapInPandas(_newest_in_batch, records.schema).groupBy("loan_id")
-    changes = by_loan.applyInPandasWithState(
-        _recount, _GRADE_CHANGES, _LOAN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    totals = BatchTable(spark, f"{output}/grade_totals", changes.schema, keys=["grade"])
+    # A loan that is sent over and over is thinned before the shuffle, in less memory than a partial aggregate takes.
+    thinned = records.mapInPandas(_newest_in_batch, records.schema)
+    counted = BatchTable(spark, f"{output}/counted_loans", records.schema, keys=["loan_id"])
+    totals = BatchTable(spark, f"{output}/grade_totals", StructType.fromDDL(_GRADE_CHANGES), keys=["grade"])
 
     def rates() -> DataFrame:
         return totals.read().where("total_loans > 0").selectExpr("*", "defaults / total_loans AS default_rate")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            totals.add(batch, batch_id)
+        with cached(_newest_of_each_loan(batch)) as arrived:
+            # Counted first, so that Spark knows a small batch as such and filters the stored loans without a shuffle.
+            arrived.count()
+            mentioned = counted.read(before=batch_id, among=arrived.select("loan_id"))
+            with cached(_newer_than(arrived, mentioned)) as newer:
+                counted.write(newer.drop("earlier"), batch_id)
+                totals.add(_recount(newer), batch_id)
         publish_table(rates(), f"{output}/rates")
 
-    run_stream(spark, changes.writeStream.foreachBatch(store), output, every_seconds)
+    run_stream(spark, thinned.writeStream.foreachBatch(store), output, every_seconds)
     return rates()
 
 
@@ -116,13 +118,20 @@ def _newest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.sort_values(list(EXPORT_ORDER)).drop_duplicates("loan_id", keep="last")
 
 
-def _recount(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember a loan's newest record, and say how that changes the totals of its old and its new grade."""
-    arrived = (tuple(row[1:]) for batch in batches for row in batch.to_numpy(object).tolist())
-    newest = max(arrived, key=lambda record: record[:2])
-    if state.exists and newest[:2] <= state.get[:2]:
-        return
-    counted = [(newest, 1), (state.get, -1)] if state.exists else [(newest, 1)]
-    state.update(newest)
-    if changes := [(grade, sign, sign * label) for (_, _, grade, label), sign in counted if grade is not None]:
-        yield pd.DataFrame(changes, columns=["grade", "total_loans", "defaults"])
+def _newest_of_each_loan(records: DataFrame) -> DataFrame:
+    """One record per loan. As in the thinning, a missing time or record id counts as the greatest."""
+    ordered = records.withColumns({name: F.coalesce(name, F.lit(2**63 - 1)) for name in EXPORT_ORDER})
+    return latest_states(ordered.repartition("loan_id"))
+
+
+def _newer_than(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """The records that are their loan's first or newest so far, each with the ``earlier`` one that it replaces."""
+    earlier = counted.select("loan_id", F.struct(*EXPORT_ORDER, "grade", LABEL).alias("earlier"))
+    is_newer = F.struct(*EXPORT_ORDER) > F.struct(*(f"earlier.{name}" for name in EXPORT_ORDER))
+    return arrived.join(earlier, "loan_id", "left").where(F.col("earlier").isNull() | is_newer)
+
+
+def _recount(newer: DataFrame) -> DataFrame:
+    """How each record changes the totals of its loan's new grade and of the ``earlier`` one."""
+    signed = f"stack(2, grade, 1, {LABEL}, earlier.grade, -1, -earlier.{LABEL}) AS (grade, total_loans, defaults)"
+    return newer.selectExpr(signed).where("grade IS NOT NULL")

@@ -46,11 +46,12 @@ class BatchTable:
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
         self.write(amounts.unionByName(stored).groupBy(*self.keys).agg(*sums), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was ``before`` a batch."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was ``before`` a batch; whole, or for the keys in the frame ``among``."""
         batches = {number: folder for number, folder in self._batches.items() if before is None or number < before}
-        rows = merge_batches(self.spark, batches) if batches else self.spark.read.schema(self.schema).parquet()
-        return rows.select(*self.schema.names)
+        if not batches:
+            return self.spark.read.schema(self.schema).parquet()
+        return merge_batches(self.spark, batches, among=among).select(*self.schema.names)
 
     @cached_property
     def _batches(self) -> dict[int, str]:

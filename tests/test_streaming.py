@@ -1,5 +1,6 @@
 """Streams give the batch result however they are cut, stopped and resumed."""
 
+import re
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +9,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import GroupedData
 from pyspark.sql.types import StructType
 
 from creditloom.plans import applications, explanations, ingestion
@@ -19,6 +21,7 @@ from creditloom.streaming import book, decisions
 from creditloom.streaming.tables import BatchTable
 from tests.support.compare import assert_same_table, run_sql
 from tests.support.odd_tables import write_odd_model
+from tests.support.plans import plan_of
 from tests.support.tables import add_file, moment, record, record_text
 
 APPENDING = {decisions.stream_score_applications: "decisions", decisions.stream_rejection_reasons: "rejections"}
@@ -77,6 +80,49 @@ def test_a_crash_between_storing_and_committing_counts_nothing_twice(
     assert_same_table(read_table(spark, f"{output}/{stored}").toArrow(), expected)
 
 
+def graded(record_id: int, loan_id: int, grade: str, hours: float, status: str = "Current") -> dict:
+    return record(record_id, record_text(loan_id=loan_id, grade=grade, loan_status=status), hours)
+
+
+def test_rates_follow_late_repeated_and_incomplete_records(spark, tmp_path):
+    first = [graded(1, 1, "A", 1), graded(2, 2, "B", 1, "Charged Off"), graded(3, 3, "", 1), graded(4, 4, "C", 1)]
+    undated = graded(5, 5, "D", 0) | {"exported_at": None}
+    later = [graded(7, 1, "G", 0), graded(8, 2, "A", 1, ""), graded(9, 3, "A", 2, "Charged Off"), graded(10, 4, "", 2)]
+    settled = [("A", 3, 1, 1 / 3), ("D", 1, 0, 0.0)]
+    for rows, expected in (
+        ([record(0, None)], []),
+        ([*first, first[1]], [("A", 1, 0, 0.0), ("B", 1, 1, 1.0), ("C", 1, 0, 0.0)]),
+        ([*later, undated, graded(6, 5, "E", 9)], settled),
+        ([*first, *later], settled),
+    ):
+        add_file(tmp_path, "loan_csv_records", rows)
+        assert sorted(book.stream_grade_default_rates(spark, str(tmp_path), f"{tmp_path}/out").collect()) == expected
+
+
+def test_rates_are_recounted_without_a_python_call_per_loan(spark, odd_dir, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a Python call for each group")
+
+    for method in ("applyInPandasWithState", "applyInPandas", "applyInArrow"):
+        monkeypatch.setattr(GroupedData, method, refuse)
+    rates = book.stream_grade_default_rates(spark, odd_dir, str(tmp_path), files_per_batch=1)
+    assert_same_table(rates.toArrow(), run_sql(statement_of(book.stream_grade_default_rates), odd_dir))
+
+
+def test_a_small_batch_does_not_shuffle_the_counted_loans(spark, tmp_path, monkeypatch):
+    plans, add = [], BatchTable.add
+
+    def explain_then_add(self, amounts, batch_id):
+        plans.append(plan_of(amounts))
+        add(self, amounts, batch_id)
+
+    monkeypatch.setattr(BatchTable, "add", explain_then_add)
+    for number in range(2):
+        add_file(tmp_path, "loan_csv_records", [graded(number, 1, "A", number)])
+    book.stream_grade_default_rates(spark, str(tmp_path), f"{tmp_path}/out", files_per_batch=1)
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(.*(Filter|ColumnarToRow).*\n)*.*Scan parquet", plans[1])
+
+
 def test_a_book_that_is_published_anew_is_not_counted_twice(spark, tmp_path):
     add_file(tmp_path, "loans", [{"loan_id": 1, "grade": "A"}, {"loan_id": 2, "grade": "A"}])
     for loan_id, expected in ((3, {"A": 2, "B": 1}), (1, {"A": 1, "B": 2})):
