@@ -43,10 +43,10 @@ def sums_by_row(rows: DataFrame, table: DataFrame) -> DataFrame:
         for batch in batches:
             held.append(np.column_stack([column.to_numpy().view(np.int64) for column in batch.columns]))
             if sum(map(len, held)) >= _KEYS_AT_ONCE:
-                yield parcels(np.concatenate(held), _TABLE)
+                yield parcels(_by_value(np.concatenate(held)), _TABLE)
                 held = []
         if any(map(len, held)):
-            yield parcels(np.concatenate(held), _TABLE)
+            yield parcels(_by_value(np.concatenate(held)), _TABLE)
 
     def deal_keys(batches: Batches) -> Batches:
         for batch in batches:
@@ -82,6 +82,11 @@ def sums_by_row(rows: DataFrame, table: DataFrame) -> DataFrame:
     return sums.groupBy("row").sum(*names).toDF("row", *names)
 
 
+def _by_value(entries: np.ndarray) -> np.ndarray:
+    """The table's rows with equal values side by side, where the shuffle's compression stores those just once."""
+    return entries.take(np.lexsort(np.flip(entries[:, 1:].T, axis=0)), axis=0)
+
+
 def _packed(entries: np.ndarray) -> bytes:
     """The first bytes of all entries, then the second and so on, so that those which hardly vary compress away."""
     return entries.view(np.uint8).T.tobytes()

@@ -18,6 +18,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +34,13 @@ from creditloom.sources.storage import interim_tables, materialize
 _END = 0
 _TALLIED_AT_ONCE = 2_000_000
 _SIEVE_CELLS = 1 << 22
+# Only contexts with this share of all tokens are broadcast, so there are at most 100,000 however large the corpus.
+_COMMON_SHARE = 1e-5
+_PIECES_PER_BUCKET = 32
 # The rare runs of a text take more room than the text, so only a part of the texts is being joined at any time.
 _FEWEST_WAVES, _MOST_WAVES = 3, 8
 _PARTS_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base double, lift double, rare array<bigint>"
-_TALLIES_SCHEMA = "bucket bigint, tallies binary"
+_TALLIES_SCHEMA = "bucket int, context array<bigint>, suffix array<bigint>, n array<int>"
 _RUNS_SCHEMA = "key bigint, context bigint, suffix bigint, n bigint"
 
 
@@ -239,10 +243,12 @@ def _count_longer_runs(texts: DataFrame, listed: DataFrame, length: int, n_token
     """All runs that are a word longer than the ``listed`` ones of this ``length`` and occur ``min_count`` times.
 
     A run is only counted where its context and its suffix may be listed, since it cannot be more frequent than they.
-    Most runs still occur just once, so the tallies travel packed, to as many buckets as keep each of them small.
+    Most runs still occur just once, so the tallies travel in lists, to as many buckets as keep each of them small.
+    Those of one context lie side by side, where the shuffle's compression stores that context just once.
     """
     sieve = _sieve_of(listed)
     n_buckets = 4 * max(shuffle_partitions(texts.sparkSession), n_tokens // _TALLIED_AT_ONCE)
+    piece_of = _context_pieces(listed, n_tokens, n_buckets * _PIECES_PER_BUCKET)
 
     def candidates(batch: pa.RecordBatch) -> np.ndarray:
         tokens, offsets = _tokens(batch["text"])
@@ -254,21 +260,48 @@ def _count_longer_runs(texts: DataFrame, listed: DataFrame, length: int, n_token
         ends = np.flatnonzero(is_suffix & has_context)
         return np.column_stack([keys[ends - 1], keys[ends], np.ones_like(ends)])
 
+    def by_bucket(runs: np.ndarray) -> pa.RecordBatch:
+        contexts, suffixes, counts = _merged(runs)[1].T
+        pieces = piece_of(contexts, suffixes)
+        order = np.argsort(pieces)
+        sizes = np.bincount(pieces * n_buckets >> 32)
+        buckets = np.flatnonzero(sizes).astype(np.int32)
+        columns = {"context": contexts, "suffix": suffixes, "n": counts.astype(np.int32)}
+        lists = {name: to_lists(column[order], offsets_of(sizes[buckets])) for name, column in columns.items()}
+        return pa.record_batch({"bucket": buckets, **lists})
+
     def tally(batches: Batches) -> Batches:
-        for keys, tallies in map(_merged, _gathered(map(candidates, slices(batches)))):
-            buckets, starts = np.unique((keys >> 32) * n_buckets >> 32, return_index=True)
-            packed = [part.tobytes() for part in np.split(tallies, starts)[1:]]
-            yield pa.record_batch({"bucket": buckets, "tallies": pa.array(packed, pa.binary())})
+        return map(by_bucket, _gathered(map(candidates, slices(batches))))
 
     def total(bucket: pa.Table) -> pa.Table:
-        keys, tallies = _merged(np.frombuffer(b"".join(bucket["tallies"].to_pylist()), np.int64).reshape(-1, 3))
+        keys, tallies = _merged(np.column_stack([pc.list_flatten(bucket[name]) for name in ("context", "suffix", "n")]))
         kept = tallies[:, 2] >= min_count
         return pa.table([keys[kept], *tallies[kept].T], names=["key", "context", "suffix", "n"])
 
-    dealt = texts.mapInArrow(tally, _TALLIES_SCHEMA).repartition(n_buckets // 4, "bucket")
+    dealt = texts.mapInArrow(tally, _TALLIES_SCHEMA).repartitionById(n_buckets // 4, "bucket")
     return dealt.groupBy("bucket").applyInArrow(total, _RUNS_SCHEMA)
 
 
+def _context_pieces(listed: DataFrame, n_tokens: int, n_pieces: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A 32-bit hash of runs that is the same for those of one context, unless that context is too common.
+
+    Then its runs are cut by their suffix into pieces, each with about one in ``n_pieces`` of all tokens.
+    """
+    common = listed.where(F.col("n") >= _COMMON_SHARE * n_tokens).select("key", "n").toArrow()
+    # The extra share is the most that a context has that is not among them, whose place is -1.
+    shares = np.append(common["n"].to_numpy() / n_tokens, _COMMON_SHARE)
+    head = listed.sparkSession.sparkContext.broadcast(
+        (pd.Index(common["key"].to_numpy()), np.ceil(shares * n_pieces).astype(np.int64))
+    )
+
+    def piece_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        known, cuts = head.value
+        salted = contexts + suffixes % cuts[known.get_indexer(contexts)]
+        return (scramble(salted.view(np.uint64)) >> 32).view(np.int64)
+
+    return piece_of
+
+
 def _merged(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From rows of context, suffix and count: the ascending keys of their runs, and one such row for each."""
     keys = _key_of(tallies[:, 0], tallies[:, 1])

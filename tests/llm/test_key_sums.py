@@ -3,6 +3,7 @@
 from random import Random
 
 from creditloom.llm import key_sums
+from tests.support.plans import shuffled_bytes
 
 
 def test_sums_count_every_key_that_the_table_has(spark, monkeypatch):
@@ -17,3 +18,11 @@ def test_sums_count_every_key_that_the_table_has(spark, monkeypatch):
         spark.createDataFrame([(key, *values) for key, values in table.items()], "key bigint, value double, n int"),
     )
     assert sorted(summed.collect()) == [(row, *map(sum, zip(*values))) for row, values in found.items() if values]
+
+
+def test_values_that_many_keys_share_add_little_to_the_shuffle(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    n_keys = 100_000
+    table = spark.range(n_keys, numPartitions=1).selectExpr("xxhash64(id) AS key", "ln(2 + id % 50) AS value")
+    rows = spark.range(1).selectExpr("id AS row", "array(xxhash64(id)) AS keys")
+    assert 8 * n_keys < shuffled_bytes(key_sums.sums_by_row(rows, table)) < 10 * n_keys

@@ -6,12 +6,15 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 
+from creditloom.llm import suffix_tree
 from creditloom.llm.queries import language_model_scores
 from creditloom.llm.suffix_tree import Growth, fit_suffix_tree
 from creditloom.sources import storage
 from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.support.plans import shuffled_bytes
 
 END = b""
 
@@ -83,6 +86,28 @@ def test_a_rare_phrase_keeps_its_context_in_a_large_corpus(spark):
     assert scored.score == pytest.approx(math.log10(2.1 / 323 * (2.1 / 3) ** 3), rel=1e-9)
 
 
+def test_tallies_do_not_repeat_their_context_in_the_shuffle(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    n_tokens = 100_000
+    text = " ".join(map(str, Random(0).choices(range(10_000), k=n_tokens)))
+    texts = documents(spark, [(0, text)]).select("text")
+    pairs = suffix_tree._count_longer_runs(texts, suffix_tree._count_words(texts), 1, n_tokens, min_count=3)
+    # The two hashes of a pair take 16 bytes.
+    assert 0 < shuffled_bytes(pairs) < 16 * n_tokens
+
+
+def test_only_a_common_context_is_cut_into_pieces(spark):
+    listed = spark.createDataFrame([(1000, 500_000), (2000, 100), (3000, 3)], "key bigint, n bigint")
+    piece_of, suffixes = suffix_tree._context_pieces(listed, 1_000_000, n_pieces=64), np.arange(-500, 500)
+    assert [len(set(piece_of(np.full_like(suffixes, key), suffixes))) for key in (1000, 2000, 3000)] == [32, 1, 1]
+
+
+def test_texts_without_a_listed_word_grow_no_context(spark):
+    rows = [(1, "each word once"), (1, None)]
+    tree = fit_suffix_tree(documents(spark, rows))
+    assert (tree.n_tokens, tree.terms.count(), [level.count() for level in tree.nodes]) == (5, 4, [0, 0, 0])
+
+
 def test_only_the_tree_and_the_scores_stay_on_disk(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
     docs = documents(spark, enumerate(["the cat sat on the mat", "a dog sat on a log"] * 9))

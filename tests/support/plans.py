@@ -11,3 +11,14 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_bytes(df: DataFrame) -> int:
+    """Run a plan that was made without adaptive execution, and add up what its shuffles write."""
+    df.collect()
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleBytesWritten").value()
+    return total
