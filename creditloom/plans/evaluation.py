@@ -19,7 +19,7 @@ from creditloom.operators.metrics import class_report, curve_points, estimate_ra
 from creditloom.operators.ordering import top_k
 from creditloom.operators.preparation import TEXT, Preparation
 from creditloom.sources.schemas import ID_COLUMNS, LABEL, OUTCOME_COLUMNS
-from creditloom.sources.storage import materialize
+from creditloom.sources.storage import in_small_tasks, materialize
 from creditloom.sources.tables import read_loans, read_submissions, small_frame
 
 
@@ -61,10 +61,13 @@ def segment_ranking_metrics(spark: SparkSession, data_dir: str, bundle: str | No
     """Exact ranking metrics within every segment, down to single job titles, to find where the model is weak."""
     features = ["grade", "term", "home_ownership", "purpose", "emp_title"]
     scored = scored_book(spark, data_dir, bundle).selectExpr(*features, *LABELLED_SCORE)
-    members = melt_text(scored, features, keep=["label", "score"]).where("category IS NOT NULL")
-    return ranking_metrics(members, ["feature", "category"]).selectExpr(
-        "feature", "category", "n AS n_loans", "n_positive AS n_defaults", "roc_auc", "pr_auc"
-    )
+    # Equal scores meet in one task, where counting merges them. Most differ, and then every row reaches the sort.
+    with in_small_tasks(scored, "score", fan_out=len(features)) as scored:
+        members = melt_text(scored, features, keep=["label", "score"]).where("category IS NOT NULL")
+        metrics = ranking_metrics(members, ["feature", "category"]).selectExpr(
+            "feature", "category", "n AS n_loans", "n_positive AS n_defaults", "roc_auc", "pr_auc"
+        )
+        return materialize(metrics)
 
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ folders with the whole table. Readers merge the newest snapshot and all later ba
 """
 
 import logging
+import math
 import re
 import tempfile
 import uuid
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.errors import InvalidSettingError, MissingInputError
 from creditloom.functions import sql
-from creditloom.session import WIDE_TABLE_SETTINGS, preferring
+from creditloom.session import WIDE_TABLE_SETTINGS, preferring, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,16 @@ _MARKER = "_PUBLISHED"
 # Otherwise Spark keeps a finished query's shuffle files until a garbage collection happens to find them.
 _PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# So many narrow rows take some tens of MB in a hash table or a sort.
+ROWS_PER_TASK = 250_000
+
+# The fewest tasks of a scan, the partitions that a shuffle starts with, and the fewest that those are merged into.
+_TASK_COUNTS = (
+    "spark.sql.files.minPartitionNum",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.adaptive.coalescePartitions.minPartitionNum",
+)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``, which only local runs may omit."""
@@ -77,6 +88,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, f"{scratch_folder(df.sparkSession)}/rows")
 
 
+@contextmanager
+def in_small_tasks(df: DataFrame, by: str, fan_out: int = 1) -> Iterator[DataFrame]:
+    """Yield the rows in ranges of ``by``, which have about ``ROWS_PER_TASK`` when each row becomes ``fan_out``.
+
+    Spark sizes tasks by compressed bytes, which for narrow rows means millions of them in one hash table or sort.
+    So scans and shuffles that run within the block get as many tasks too, unless the session has chosen their number.
+    """
+    spark = df.sparkSession
+    with preferring(spark, {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK)}):
+        rows = materialize(df)
+    n_tasks = max(shuffle_partitions(spark), math.ceil(rows.count() * fan_out / ROWS_PER_TASK))
+    with preferring(spark, dict.fromkeys(_TASK_COUNTS, str(n_tasks))):
+        # A row's place in its file breaks ties, so that a very common value spans many ranges.
+        yield rows.repartitionByRange(n_tasks, by, "_metadata.row_index")
+
+
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a ``materialize`` whose tables lie in a new folder and last only until the block ends."""

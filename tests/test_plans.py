@@ -10,11 +10,14 @@ from creditloom.operators import book, ordering
 from creditloom.operators.codebook import Codebook
 from creditloom.operators.sampling import split_exactly
 from creditloom.plans import evaluation, explanations, ingestion, portfolio, preparation, profiling, reports
+from creditloom.sources import storage
 from creditloom.sources.csv_exports import accepted_loans, parse_records
 from creditloom.sources.tables import read_export_records, read_loans
 from creditloom.statements import statement_of
 from tests.support.compare import assert_same_table, run_sql
+from tests.support.odd_tables import write_odd_model
 from tests.support.plans import plan_of
+from tests.support.tables import add_file
 
 
 def operators(plan: str) -> list[str]:
@@ -65,6 +68,41 @@ def test_an_extract_pushes_its_last_id_into_the_scan(spark, small_dir, monkeypat
     assert "LessThanOrEqual(loan_id" in plan_of(ingestion.first_loans_extract(spark, small_dir, size=10))
 
 
+def test_segments_are_ranked_by_tasks_of_bounded_size(spark, small_dir, configure, monkeypatch):
+    largest, rank, store = [], evaluation.ranking_metrics, ordering.materialize
+
+    def measured(rows, task):
+        largest.append(rows.selectExpr(f"{task} AS task").groupBy("task").count().agg({"count": "max"}).first()[0])
+        return rows
+
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(evaluation, "ranking_metrics", lambda df, by: rank(measured(df, "spark_partition_id()"), by))
+    monkeypatch.setattr(ordering, "materialize", lambda df: measured(store(df), "slice"))
+    job, settings = evaluation.segment_ranking_metrics, spark.conf.getAll
+    assert_same_table(job(spark, small_dir).toArrow(), run_sql(statement_of(job), small_dir))
+    counted, ranked = largest
+    assert counted <= 400 and ranked <= 400
+    assert spark.conf.getAll == settings
+
+
+def test_a_very_common_score_is_spread_over_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 500)
+    scores = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS score")
+    with storage.in_small_tasks(scores, "score", fan_out=5) as rows:
+        sizes = dict(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()).values()
+    assert rows.columns == ["score"] and sum(sizes) == 3000 and max(sizes) <= 200
+
+
+def test_segments_keep_repeated_loans_and_ties_that_span_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 1)
+    good, bad = {"loan_id": 1, "emp_title": ""}, {"loan_id": 2, "emp_title": "", "loan_status": "Charged Off"}
+    write_odd_model(tmp_path)
+    for loans, expected in (([{"loan_id": 3}], []), ([good, good, bad, good], [("emp_title", "", 4, 1, 0.5, 0.25)])):
+        add_file(tmp_path, "loans", loans)
+        assert evaluation.segment_ranking_metrics(spark, str(tmp_path)).collect() == expected
+
+
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize(
     "job",
